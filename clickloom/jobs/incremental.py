@@ -13,7 +13,7 @@ from clickloom.functions import extend
 from clickloom.operators.events import clean_events
 from clickloom.operators.profiles import REACH, RFM, USER, observed_events, with_rfm_measures
 from clickloom.operators.sessions import SESSION, SESSION_COLUMNS, TRAINING, described_sessions
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import Lookup
 from clickloom.operators.summary import Summary
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.batches import BatchTable, KeyedTable
@@ -36,11 +36,13 @@ class IncrementalTotals:
             if not self._facts.has(batch):
                 raise ValueError(f"batch {batch} cannot follow batch {last}")
             return
+        if (begun := self._facts.last_batch()) not in (last, batch):
+            raise ValueError(f"batch {begun} broke off and must be applied before batch {batch}")
         self._facts.write(self._summary.facts(events, self._keys), batch)
         facts = self._facts.read_batch(batch)
         if last >= 0:
             touched = extend(facts.select(*self._keys).distinct(), touched="true")
-            theirs = salted_join(self._facts.read(), touched, self._keys).where("touched")
+            theirs = Lookup(touched, self._keys).attach(self._facts.read()).where("touched")
             facts = self._summary.merge(theirs, self._keys)
         self.table.upsert(self._summary.totals(facts, self._keys), batch)
 

@@ -1,5 +1,7 @@
 """Fitting the session models, one at a time or all three together."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.numbers import only_if
@@ -44,9 +46,9 @@ class TrainingTable:
         self.features = described_sessions(self._totals, definition).selectExpr(*SESSION_COLUMNS)
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, location: str) -> "TrainingTable":
+    def from_exports(cls, spark: SparkSession, location: str, definition: FeatureDefinition = TRAINING) -> Self:
         exports = read_exports(spark, location)
-        return cls(exports.events(), TRAINING, exports.sample().events())
+        return cls(exports.events(), definition, exports.sample().events())
 
     def holdout(self) -> Holdout:
         return stratified_holdout(self.features, SESSION_KEY)

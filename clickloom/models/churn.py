@@ -36,7 +36,7 @@ _CATEGORY_KEY = "xxhash64(top1_category)"
 _RATES = Schema(category_key="bigint", category_rate="double")
 _INPUTS = {name: name for name in USER_BEHAVIOUR} | {"top1_category": "category_rate"}
 _COLUMNS = list(_INPUTS.values())
-_TABLE = "churn_trees"
+_TABLE, _MANIFEST = "churn_trees", "churn_model.json"
 
 
 def _with_category_rate(users: DataFrame, rates: Mapping[int, float], overall: float) -> DataFrame:
@@ -80,7 +80,7 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the model in place of an earlier one. Until that is complete, none will load."""
-        folder = ModelFolder(spark, location)
+        folder = ModelFolder(spark, location, _MANIFEST)
         folder.write_manifest({"complete": False})
         folder.write_records(_TABLE, BoostedTrees.SCHEMA, self.trees)
         folder.write_manifest(
@@ -95,7 +95,7 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ChurnModel":
-        folder = ModelFolder(spark, location)
+        folder = ModelFolder(spark, location, _MANIFEST)
         records, manifest = folder.read_records(_TABLE, BoostedTrees.SCHEMA), folder.read_manifest()
         if not manifest.get("complete") or manifest["features"] != list(_INPUTS):
             raise ValueError(f"{location} holds no complete model of the profile's columns")

@@ -27,10 +27,10 @@ _TREES, _NETWORK, _FOREST = "purchase_trees", "network_layers", "anomaly_trees"
 class ModelFolder:
     """Reads and writes the tables and the manifest of one folder."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, manifest: str = "session_models.json"):
         self.spark = spark
         self.location = location
-        self._manifest = Location(spark, location) / "manifest.json"
+        self._manifest = Location(spark, location) / manifest
 
     def write_records(self, name: str, schema: Schema, model: Model | None) -> None:
         """A model that could not be fitted is saved as a table without rows."""

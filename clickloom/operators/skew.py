@@ -4,8 +4,9 @@ A crawler's session or one huge export can hold a third of all rows. A thin samp
 keys are that heavy. The sample only decides how work is divided; results never depend on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -65,6 +66,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no map-side step, so every copy of a hot row would
+    travel to one task. This goes in front of it.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class Lookup:
     """A table with one row per key, computed once and measured before it is joined."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions import extend, named
 from clickloom.functions.numbers import only_if
-from clickloom.operators.skew import hot_key_condition, skew_sample
+from clickloom.operators.skew import hot_key_condition, skew_sample, thin_repeats
 
 _WHOLE_ROW = -1
 
@@ -86,7 +86,7 @@ class Summary:
         if not self.distinct:
             return self.totals(inputs, keys)
         values = self._split(inputs, self._all_parts()).where(self._has_value())
-        first_seen = values.select(*keys, *self.distinct).dropDuplicates()
+        first_seen = thin_repeats(values.select(*keys, *self.distinct)).dropDuplicates()
         facts = inputs.drop(*self.distinct).unionByName(first_seen, allowMissingColumns=True)
         return self.totals(facts, keys)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.jobs import maintenance, serving
 from clickloom.operators import dashboard, evaluation, monitoring
 from clickloom.operators.reports import for_each
+from clickloom.operators.sessions import attach_labels
 from clickloom.schemas import METRIC_STORE
 from clickloom.sources.batches import SnapshotTable
 from clickloom.sources.storage import scratch_folder
@@ -74,6 +75,11 @@ def session_score_trend(spark: SparkSession, data: str) -> DataFrame:
     return monitoring.session_score_trend(_log(spark, data))
 
 
+def label_scored_sessions(spark: SparkSession, data: str) -> DataFrame:
+    """Each scored session's last probabilities, with label 1 if the event log shows a purchase."""
+    return attach_labels(monitoring.latest_probabilities(_log(spark, data)), load_table(spark, data, "shop_events"))
+
+
 def high_intent_non_buyers(spark: SparkSession, data: str) -> DataFrame:
     """The sessions last rated likely to buy that never did."""
     return monitoring.high_intent_non_buyers(_log(spark, data), load_table(spark, data, "shop_events"))

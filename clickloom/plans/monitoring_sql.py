@@ -96,6 +96,12 @@ SELECT session_id, count(*) AS log_rows, last(event_type ORDER BY id) AS last_ev
     max(rise) AS biggest_rise, min(anomaly_score) AS lowest_anomaly
 FROM score_log LEFT JOIN steps USING (id) WHERE session_id <> '' GROUP BY session_id"""
 
+LABEL_SCORED_SESSIONS = f"""
+WITH {_OUTCOME_TABLES}
+SELECT session_id AS user_session, buy_prob_xgb, buy_prob_mlp, (EXISTS (
+    FROM shop_events e WHERE e.user_session = session_id AND e.event_type = 'purchase'))::INT AS label
+FROM latest"""
+
 HIGH_INTENT_NON_BUYERS = f"""
 WITH {_OUTCOME_TABLES}
 SELECT session_id, buy_prob_xgb,

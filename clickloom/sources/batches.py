@@ -55,6 +55,10 @@ class BatchTable:
     def has(self, batch: int) -> bool:
         return Location(self.spark, self._folder(batch)).exists()
 
+    def last_batch(self) -> int:
+        """The last batch that was written completely, or -1 without one."""
+        return _newest_complete(Location(self.spark, self.location), "batch", _NO_LIMIT)
+
     def read_batch(self, batch: int) -> DataFrame:
         return read_table_or_empty(self.spark, self._folder(batch), self.schema)
 
@@ -101,8 +105,7 @@ class KeyedTable:
         return self._newest(self._history(before))
 
     def last_batch(self) -> int:
-        """The last batch that was written completely, or -1 without one."""
-        return _newest_complete(self._root, "batch", _NO_LIMIT)
+        return self._batches.last_batch()
 
     def _history(self, before: int) -> DataFrame:
         start = _newest_complete(self._root, "batch", before, self._full_every)

@@ -37,6 +37,7 @@ class FolderFeed:
         self.spark = spark
         self.location = location
         self.schema = schema
+        self.batch_limit = batch_limit
         self._reading, self._writing = {}, {}
         if batch_limit:
             files = min(_FILES_PER_BATCH, batch_limit)
@@ -89,6 +90,7 @@ class KafkaTopic:
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
+        self.batch_limit = batch_limit
         shared = {"kafka.bootstrap.servers": servers, **(options or {})}
         limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
         self.producer_options = {"topic": name, **_PRODUCER_OPTIONS, **shared}

@@ -141,13 +141,13 @@ class IntentAlerts(StreamJob):
     def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
         return self._digests.start(interval_seconds) + super().start(interval_seconds)
 
-    def drain(self) -> list[int]:
-        sizes = self._digests.drain()
+    def drain(self, flush: bool = True) -> list[int]:
+        sizes = self._digests.drain(flush)
         super().drain()
         return sizes
 
-    def close(self) -> None:
-        self._digests.close()
+    def finish(self) -> None:
+        self._digests.finish()
         super().drain()
 
     def result(self) -> DataFrame:

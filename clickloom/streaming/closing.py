@@ -30,7 +30,7 @@ from clickloom.streaming.job import IDLE_SECONDS, StreamJob
 class _ClosingJob(StreamJob):
     """Moves groups from ``open_groups`` to the result in numbered steps.
 
-    Micro-batch b is step 2b, and closing the input after it is step 2b + 1. A step reads only
+    Micro-batch b is step 2b, and ending the input after it is step 2b + 1. A step reads only
     what earlier steps wrote, so repeating it gives the same tables.
     """
 
@@ -59,7 +59,8 @@ class _ClosingJob(StreamJob):
     def _writer(self) -> DataStreamWriter:
         return self._events.writeStream.foreachBatch(self._on_batch)
 
-    def close(self) -> None:
+    def finish(self) -> None:
+        self.drain()
         last_step = self.open_groups.latest_version()
         if last_step % 2 == 0:
             self._settle(self.open_groups.read(), "true", last_step + 1)

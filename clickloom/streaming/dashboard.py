@@ -15,6 +15,7 @@ from clickloom.operators.dashboard import (
 )
 from clickloom.operators.metrics import upsert_metrics
 from clickloom.operators.sketches import minute_sketches, sessions_by_minute
+from clickloom.operators.skew import thin_repeats
 from clickloom.operators.summary import Summary
 from clickloom.schemas import METRIC_STORE, Schema
 from clickloom.session import cached
@@ -54,7 +55,7 @@ class DashboardMetrics(StreamJob):
     def __init__(self, log: Feed, store: str, location: str):
         super().__init__(log.spark, location)
         rows = log.stream()
-        debuts = rows.select("session_id").dropna().dropDuplicates().selectExpr("1 AS total_sessions")
+        debuts = thin_repeats(rows.select("session_id").dropna()).dropDuplicates().selectExpr("1 AS total_sessions")
         self._increments = self._SUMMARY.inputs(rows, self._KEYS).unionByName(debuts, allowMissingColumns=True)
         totals = Schema(self._SUMMARY.merge(self._increments, self._KEYS).dtypes)
         self._totals = SnapshotTable(self.spark, f"{location}/totals", totals)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a checkpoint, three ways to run, and a result table."""
+"""What all streaming jobs share: a checkpoint, ways to run, and a result table."""
 
 import logging
 import time
@@ -47,18 +47,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def _start(self, **trigger: object) -> StreamingQuery:
+    def _start(self, flush: bool = True, **trigger: object) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.location}/checkpoint")
-        with session_settings(self.spark, _state_settings(self.spark)):
+        flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
+        with session_settings(self.spark, _state_settings(self.spark) | flushing):
             return writer.trigger(**trigger).start()
 
     def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
         """Follow the source in the background. The first query returned is the one reading it."""
         return [self._start(processingTime=f"{interval_seconds} seconds")]
 
-    def drain(self) -> list[int]:
-        """Work off what the source holds now, then stop. Returns the latest batches' sizes."""
-        query = self._start(availableNow=True)
+    def drain(self, flush: bool = True) -> list[int]:
+        """Work off what the source holds now, then stop. Returns the latest batches' sizes.
+
+        Groups that the last batch has closed take one more batch to be written. A caller who
+        is about to deliver more input can save that batch with ``flush=False``.
+        """
+        query = self._start(flush, availableNow=True)
         query.awaitTermination()
         batches = query.recentProgress
         if late := sum(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
@@ -71,7 +76,7 @@ class StreamJob(ABC):
         interval_seconds: float = TRIGGER_SECONDS,
         input_ended: Callable[[], bool] = lambda: False,
     ) -> None:
-        """Follow the source until it has been silent that long, or is known to have ended."""
+        """Follow the source until it is silent that long or known to have ended, then finish."""
         reader, *_ = queries = self.start(interval_seconds)
         last_batch, last_input = -1, time.monotonic()
         try:
@@ -85,10 +90,11 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        self.drain()
+        self.finish()
 
-    def close(self) -> None:
-        """Declare that the drained input has ended, so that whatever is still open is written."""
+    def finish(self) -> None:
+        """Drain an input that has ended, and write the groups that are still open as well."""
+        self.drain()
 
 
 class UpsertingJob(StreamJob):

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.functions import extend, named
 from clickloom.functions.numbers import indicator, only_if
 from clickloom.functions.times import utc_date
+from clickloom.operators.skew import thin_repeats
 from clickloom.operators.summary import Summary
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.batches import SnapshotTable
@@ -105,7 +106,7 @@ class EventArchive(StreamJob):
 
     def __init__(self, topic: Feed, location: str, horizon: str | None = None):
         super().__init__(topic.spark, location)
-        events = decode_messages(topic.stream())
+        events = decode_messages(thin_repeats(topic.stream()))
         self._events = events.withWatermark("arrived_at", horizon) if horizon else events
 
     def _writer(self) -> DataStreamWriter:

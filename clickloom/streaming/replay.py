@@ -28,8 +28,10 @@ def replay(recording: DataFrame, clock: str, feed: FolderFeed, job: StreamJob, c
 
     The job is started from its checkpoint for each wave and stops when it has caught up.
     """
-    for wave in waves(recording, clock, count):
+    *earlier, last = waves(recording, clock, count)
+    for wave in earlier:
         feed.append(wave)
-        job.drain()
-    job.close()
+        job.drain(flush=False)
+    feed.append(last)
+    job.finish()
     return job.result()

@@ -56,8 +56,11 @@ class SlicedJob(StreamJob):
         marked = timed.withWatermark("arrived_at", f"{self._grace_seconds} seconds")
         return extend(marked, slice=f"window(arrived_at, '{SLICE_SECONDS} seconds')")
 
-    def close(self) -> None:
+    def finish(self) -> None:
         """Only input moves a watermark, so a tick moves it to the end of the last slice."""
+        if self._topic.batch_limit:
+            # The backlog may take several batches, and the tick must not overtake any of them.
+            self.drain(flush=False)
         tick = shifted(floor_time("arrived_at", SLICE_SECONDS), SLICE_SECONDS + self._grace_seconds)
         self._clock.append(extend(self._topic.last_arrival(), arrived_at=tick).dropna())
         self.drain()
