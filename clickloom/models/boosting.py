@@ -61,12 +61,11 @@ class Variant(NamedTuple):
 
 
 class _Cells(NamedTuple):
-    """A shard of cells. Arrays have one entry per cell along their last axis."""
+    """A shard of cells: bins by column, row counts by label, and the rest by variant."""
 
     number: int
     bins: np.ndarray
-    positives: np.ndarray
-    negatives: np.ndarray
+    counts: np.ndarray
     in_variant: np.ndarray
     margins: np.ndarray
 
@@ -94,12 +93,11 @@ class _Tree:
 
 
 def _pack(n_columns: int, priors: np.ndarray, number: int, matrix: np.ndarray) -> _Cells:
-    bins, in_variant, (positives, negatives) = np.split(matrix.T, [n_columns, -2])
+    bins, in_variant, counts = np.split(matrix.T, [n_columns, -2])
     return _Cells(
         number,
         bins.astype(np.uint8, order="C"),
-        positives.astype(np.int64),
-        negatives.astype(np.int64),
+        counts.astype(np.int64, order="C"),
         in_variant.astype(bool, order="C"),
         np.repeat(priors[:, None], len(matrix), axis=1),
     )
@@ -112,6 +110,18 @@ def _with_trees(finished: Sequence[_Tree], cells: _Cells) -> _Cells:
     return cells._replace(margins=margins)
 
 
+def _derivatives(cells: _Cells, tree: _Tree, positive_weight: float, params: BoostingParams) -> np.ndarray:
+    """Gradient and curvature of the loss of each cell's rows, or of the tree's sample of them."""
+    counts = cells.counts * cells.in_variant[tree.variant]
+    if params.row_share < 1:
+        counts = np.random.default_rng([params.seed, tree.number, cells.number, 1]).binomial(counts, params.row_share)
+    probability = sigmoid(cells.margins[tree.variant])
+    negative = np.stack([probability, probability * (1 - probability)])
+    positive = positive_weight * (negative - [[1], [0]])
+    steps = counts[0] * np.rint(negative / _GRADIENT_STEP) + counts[1] * np.rint(positive / _GRADIENT_STEP)
+    return steps * _GRADIENT_STEP
+
+
 def _histograms(
     params: BoostingParams,
     positive_weights: Sequence[float],
@@ -120,18 +130,11 @@ def _histograms(
     cells: _Cells,
 ) -> list[np.ndarray]:
     """Per growing tree: sums of gradient and curvature by node, column and bin."""
-    probabilities = sigmoid(_with_trees(finished, cells).margins)
+    cells = _with_trees(finished, cells)
     derivatives, histograms = {}, []
     for tree in growing:
         if params.row_share < 1 or tree.variant not in derivatives:
-            counts = np.stack([cells.positives, cells.negatives]) * cells.in_variant[tree.variant]
-            if params.row_share < 1:
-                random = np.random.default_rng([params.seed, tree.number, cells.number, 1])
-                counts = random.binomial(counts, params.row_share)
-            positives, probability = counts[0] * positive_weights[tree.variant], probabilities[tree.variant]
-            expected = (positives + counts[1]) * probability
-            exact = np.stack([expected - positives, expected * (1 - probability)])
-            derivatives[tree.variant] = np.rint(exact / _GRADIENT_STEP) * _GRADIENT_STEP
+            derivatives[tree.variant] = _derivatives(cells, tree, positive_weights[tree.variant], params)
         nodes, starts = 2 ** len(tree.levels), tree.route(cells.bins) * BINS
         histogram = np.empty((2, nodes, len(tree.columns), BINS))
         for place, column in enumerate(tree.columns):
@@ -231,7 +234,7 @@ def _binned_cells(rows: DataFrame, columns: Sequence[str], edges: Sequence[np.nd
     splits = [[-np.inf, *(edge.tolist() or [np.finfo(float).max.item()]), np.inf] for edge in edges]
     binned = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=bins).transform(rows)
     cells = binned.groupBy(*named(**{name: f"tinyint({name})" for name in bins}), *flags)
-    return materialize(cells.agg(*named(positives="count_if(label = 1)", negatives="count_if(label = 0)")))
+    return materialize(cells.agg(*named(negatives="count_if(label = 0)", positives="count_if(label = 1)")))
 
 
 def fit_boosted_variants(

@@ -61,11 +61,13 @@ class RfmSpace:
 
     def centres(self, k: int, seed: int = SEED) -> Centres:
         """The centres of a converged grouping that uses ``k`` clusters, or one per point."""
+        if self.distinct_points <= k:
+            return sorted(self._points.select(*_AXES).collect())
         dealt = self._points.repartition(shard_count(self.distinct_points), *RFM_MEASURES)
         points = dealt.sortWithinPartitions(*RFM_MEASURES).select(
             array_to_vector(F.array(*_AXES)).alias("features"), "users"
         )
-        kmeans = KMeans(k=k, weightCol="users", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        kmeans = KMeans(k=k, weightCol="users", initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
         for attempt in range(_ATTEMPTS):
             start = {kmeans.seed: seed + attempt, kmeans.initMode: "random" if attempt else "k-means||"}
             centres = sorted(centre.tolist() for centre in kmeans.fit(points, start).clusterCenters())
