@@ -7,6 +7,9 @@ expression reaches the JVM in one call. :func:`named` turns such text into colum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row's place, from 0, among the rows that its task reads.
+PLACE_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
+
 
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, written as ``name="SQL"``."""

@@ -4,7 +4,9 @@ A crawler's session or one huge export can hold a third of all rows. A thin samp
 keys are that heavy. The sample only decides how work is divided; results never depend on it.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
@@ -40,16 +42,26 @@ def _hot_fingerprints(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(f"count >= {HOT_SAMPLED_ROWS}")
 
 
-def hot_key_condition(sample: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL that holds for every hot key, or None if there is none.
+class HotKeys(NamedTuple):
+    """SQL that holds for every hot key, and into how many parts of ordinary size the hottest falls."""
+
+    condition: str
+    parts: int
+
+
+def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of the rows behind a :func:`skew_sample`, or None if there are none.
 
     Keys are hashed into a fixed number of slots and whole slots are marked. That bounds the
     size of the condition however many hot keys exist, at the price of also marking a few
     ordinary ones.
     """
-    slots = _hot_fingerprints(sample, keys).agg(F.expr(f"collect_set(pmod(fingerprint, {_SLOTS}))"))
-    marked = ", ".join(f"{slot}L" for slot in sorted(slots.first()[0]))
-    return f"pmod({_fingerprint(keys)}, {_SLOTS}) IN ({marked})" if marked else None
+    found = named(slots=f"sort_array(collect_set(pmod(fingerprint, {_SLOTS})))", most="max(count)")
+    slots, most = _hot_fingerprints(sample, keys).agg(*found).first()
+    if not slots:
+        return None
+    marked = ", ".join(f"{slot}L" for slot in slots)
+    return HotKeys(f"pmod({_fingerprint(keys)}, {_SLOTS}) IN ({marked})", math.ceil(most / HOT_SAMPLED_ROWS))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

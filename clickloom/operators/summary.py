@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions import extend, named
 from clickloom.functions.numbers import only_if
-from clickloom.operators.skew import hot_key_condition, skew_sample, thin_repeats
+from clickloom.operators.skew import find_hot_keys, skew_sample, thin_repeats
 
 _WHOLE_ROW = -1
 
@@ -40,7 +40,8 @@ class Summary:
 
         Ordinary groups count their few distinct values in small sets, which takes one shuffle
         and far less work than several ``count(DISTINCT)``. Hot groups are first divided into
-        lanes by the hash of each value. Lanes share no values, so their set sizes add up.
+        lanes by the hash of each value, as many as it takes to make each lane an ordinary group.
+        Lanes share no values, so their set sizes add up. No set grows with the data.
 
         ``sample`` is a :func:`skew_sample` of the rows, for callers who can draw it more
         cheaply at an earlier step.
@@ -48,12 +49,12 @@ class Summary:
         inputs = self.inputs(rows, keys)
         sizes = {name: f"bigint(size(collect_set({name})))" for name in self.distinct}
         in_sets = named(**self._merged(), **sizes)
-        hot = self.distinct and hot_key_condition(sample or skew_sample(rows), keys)
+        hot = self.distinct and find_hot_keys(sample or skew_sample(rows), keys)
         if not hot:
             return inputs.groupBy(*keys).agg(*in_sets)
-        parts = self._split(inputs, f"if({hot}, {self._all_parts()}, array({_WHOLE_ROW}))")
-        lane = f"if(part = {_WHOLE_ROW}, hash({', '.join(keys)}), hash({', '.join(self.distinct)}))"
-        lanes = parts.groupBy(*named(lane=lane), *keys).agg(*in_sets)
+        parts = self._split(inputs, f"if({hot.condition}, {self._all_parts()}, array({_WHOLE_ROW}))")
+        lane = f"pmod(xxhash64({', '.join(self.distinct)}), {hot.parts * len(self.distinct)})"
+        lanes = parts.groupBy(*keys, *named(lane=f"if(part = {_WHOLE_ROW}, 0, {lane})")).agg(*in_sets)
         added = {name: f"sum({name})" for name in self.distinct}
         return lanes.groupBy(*keys).agg(*named(**self._merged(), **added))
 

@@ -7,11 +7,10 @@ file is bound by its own header, and a line that does not fit it is rejected wit
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions import extend, extend_once, named
+from clickloom.functions import PLACE_IN_TASK, extend, extend_once, named
 from clickloom.functions.numbers import only_if
 from clickloom.functions.text import (
     csv_fields,
@@ -24,7 +23,7 @@ from clickloom.functions.text import (
 from clickloom.operators.skew import Lookup, skew_sample
 from clickloom.schemas import EVENT, EXPORT_LINES, Schema
 from clickloom.session import session_settings
-from clickloom.sources.storage import read_table
+from clickloom.sources.storage import materialize, read_table
 
 REJECTED_LINES = Schema(EXPORT_LINES, reason="string")
 
@@ -36,9 +35,8 @@ _READERS = {
     "user_id": read_id("user_id"),
     "price": read_decimal("price"),
 }
-_FILE_NAME = "_metadata.file_path AS file_name"
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": str(1 << 40),
+_LIKE_A_HEADER = "contains(line_text, 'event_t')"
+_ONE_SPLIT_PER_TASK = {
     "spark.sql.files.openCostInBytes": str(1 << 40),
     "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
 }
@@ -58,18 +56,19 @@ class Exports:
 
     @classmethod
     def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> "Exports":
-        """Exports kept as files. Blank lines are skipped, and lines carry no number.
+        """Exports kept as files, which are read in splits. Their lines carry no number.
 
-        Headers come from one short task per file that stops after the first line. The lines
-        are then read in splits, so a huge file is still shared among many tasks.
+        Only a task that reads a single split knows which line is a file's first. One such scan
+        sets aside the first lines and any others that look like a header. Later scans then skip
+        all of those by content, however their work is divided.
         """
-        with session_settings(spark, _ONE_TASK_PER_FILE):
-            text = spark.read.text(paths).selectExpr(_FILE_NAME, "value")
-            first_lines = text.rdd.mapPartitions(lambda rows: islice(rows, 1))
-        headers = spark.createDataFrame(first_lines, "file_name string, line_text string")
-        # No line holds a carriage return, so with it as the separator each line is one field.
-        lines = spark.read.csv(paths, "line_text string", header=True, sep="\r", quote="")
-        return cls(_layouts(headers), lines.selectExpr(_FILE_NAME, "bigint(NULL) line_no", "line_text"))
+        text = spark.read.text(paths)
+        columns = named(file_name="_metadata.file_path", line_no="bigint(NULL)", line_text="value")
+        is_first = f"_metadata.file_block_start = 0 AND {PLACE_IN_TASK} = 0"
+        with session_settings(spark, _ONE_SPLIT_PER_TASK):
+            aside = materialize(text.select(*columns, *named(first=is_first)).where(f"first OR {_LIKE_A_HEADER}"))
+        lines = text.select(*columns).where(f"NOT {_LIKE_A_HEADER}").union(aside.where("NOT first").drop("first"))
+        return cls(_layouts(aside.where("first")), lines)
 
     def sample(self) -> "Exports":
         """A :func:`skew_sample`, drawn before any line is parsed."""

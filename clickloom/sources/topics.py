@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions import named
+from clickloom.functions import PLACE_IN_TASK, named
 from clickloom.schemas import MESSAGES, Schema
 from clickloom.sources.storage import Location, read_table_or_empty
 
@@ -69,10 +69,9 @@ class FolderTopic(FolderFeed):
     def publish(self, payloads: DataFrame) -> None:
         """Append payloads. Each task is a topic partition and continues after the last offset."""
         start = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
-        place_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
         address = named(
             topic_partition="spark_partition_id()",
-            msg_offset=f"{start} + {place_in_task}",
+            msg_offset=f"{start} + {PLACE_IN_TASK}",
             arrived_at="current_timestamp()",
         )
         self.append(payloads.select(*address, "payload"))

@@ -23,7 +23,7 @@ def one_file(spark, *lines) -> Exports:
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     reordered = [",".join(f'"{field}"' for field in reversed(line.split(","))) for line in (HEADER, LINE)]
     (tmp_path / "plain.csv").write_text(f"{HEADER}\n{LINE}")
-    (tmp_path / "extra column.csv").write_bytes(f"﻿{HEADER},category_id\r\n{LINE},5\r\n\r\n".encode())
+    (tmp_path / "extra column.csv").write_bytes(f"\ufeff{HEADER},category_id\r\n{LINE},5\r\n\r\n".encode())
     (tmp_path / "reversed.csv.gz").write_bytes(gzip.compress("\n".join(reordered).encode()))
     assert rows_of(read_exports(spark, str(tmp_path)).events(), *EVENT) == [TYPED] * 3
 
@@ -37,7 +37,7 @@ def test_a_large_file_is_read_in_splits_and_loses_only_its_header(spark, tmp_pat
 
 
 def test_files_deliver_their_lines_unchanged(spark, tmp_path):
-    lines = ["  padded  ", '"open quote', "#comment", "back\\", 'a"b,"c""d"', "tab\tand\x00nul", "x" * 100_000]
+    lines = ["", "  padded  ", '"open quote', "#comment", "back\\", 'a"b,"c""d"', "tab\tand\x00nul", "x" * 100_000]
     (tmp_path / "odd.csv").write_text("\n".join([HEADER, *lines]))
     assert [row.line_text for row in read_exports(spark, str(tmp_path)).lines.collect()] == lines
 

@@ -35,9 +35,10 @@ def largest_task_share(rows) -> float:
 
 
 def test_only_the_hot_key_is_marked(skewed):
-    condition = skew.hot_key_condition(skew.skew_sample(skewed), ["key"])
+    condition, parts = skew.find_hot_keys(skew.skew_sample(skewed), ["key"])
+    assert 2_500 < 50_000 / parts < 10_000
     assert rows_of(skewed.where(condition).select("key").distinct()) == [(-1,)]
-    assert skew.hot_key_condition(skew.skew_sample(skewed.where("key >= 0")), ["key"]) is None
+    assert skew.find_hot_keys(skew.skew_sample(skewed.where("key >= 0")), ["key"]) is None
 
 
 @pytest.mark.parametrize("believed_hot", [None, "true", "false"])
