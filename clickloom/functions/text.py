@@ -37,14 +37,16 @@ def read_utc_time(text: str, suffix: str = "") -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The fields of a CSV line with their quotes still on; null if it is wrongly quoted.
+    """The fields of a CSV line for :func:`unquoted`; null if it is wrongly quoted.
 
-    A field is either free of quotes or wholly quoted with inner quotes doubled. Lines
-    without any quote, the usual case, take a plain split.
+    A field is either free of quotes or wholly quoted with inner quotes doubled. The two
+    usual cases need no pattern: no quotes at all, and plain quotes around every field.
     """
     closed = f"({line} || ',')"
-    return f"""CASE
+    between_quotes = rf"""replace(substr({line}, 2, length({line}) - 2), '","', '\n')"""
+    return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} LIKE '"%"' AND NOT contains({between_quotes}, '"') THEN split({between_quotes}, '\n')
         WHEN {_matches(closed, f"(?:(?:{_CSV_FIELD}),)++")}
             THEN regexp_extract_all({closed}, r'({_CSV_FIELD}),', 1)
     END"""

@@ -38,7 +38,8 @@ def build_user_profiles(events: DataFrame, output: str, cutoff: date = DEFAULT_C
     profiles = extend(RfmSpace(with_rfm_scores(users)).segment(), feature_dt=f"DATE '{cutoff}'")
     fitted = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in USER_PROFILE.items())
     replace_table(profiles.selectExpr(*fitted), output)
-    return finished("profiles", read_table(events.sparkSession, output, USER_PROFILE), users=rows, churn_rate=churn_rate)
+    stored = read_table(events.sparkSession, output, USER_PROFILE)
+    return finished("profiles", stored, users=rows, churn_rate=churn_rate)
 
 
 def _fit_churn(events: DataFrame, cutoff: date) -> tuple[DataFrame, ChurnModel]:

@@ -229,8 +229,12 @@ def _bin_edges(quantiles: np.ndarray) -> np.ndarray:
     return values[np.unique(np.arange(BINS) * len(values) // BINS)][1:]
 
 
-def _binned_cells(rows: DataFrame, columns: Sequence[str], edges: Sequence[np.ndarray], flags: Sequence[str]) -> DataFrame:
+def _binned_cells(
+    rows: DataFrame, columns: Sequence[str], edges: Sequence[np.ndarray], flags: Sequence[str]
+) -> DataFrame:
+    """One row per combination of bins and variants, with its number of rows of each label."""
     bins = [f"bin_{name}" for name in columns]
+    # The bucketizer wants two bins at least, so a constant column gets an edge out of reach.
     splits = [[-np.inf, *(edge.tolist() or [np.finfo(float).max.item()]), np.inf] for edge in edges]
     binned = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=bins).transform(rows)
     cells = binned.groupBy(*named(**{name: f"tinyint({name})" for name in bins}), *flags)

@@ -12,7 +12,7 @@ from clickloom.operators.sampling import drawn
 # Models are applied to this many rows at a time, so that their scratch arrays stay in cache.
 CHUNK_ROWS = 256
 
-_GRID_POINTS = 1_001
+_GRID_STEPS = 1_000
 _GRID_SAMPLE_ROWS = 100_000
 
 
@@ -60,6 +60,8 @@ def quantile_grid(rows: DataFrame, columns: Sequence[str], key: str, size: int)
     """
     sample = rows.where(drawn(_GRID_SAMPLE_ROWS / size, key, "'grid'"))
     ordered = sample.selectExpr(*(f"sort_array(collect_list(double({name}))) {name}" for name in columns))
-    points = f"sequence(0, {_GRID_POINTS - 1})"
-    picks = (f"transform({points}, i -> {name}[int(i * (size({name}) - 1) div {_GRID_POINTS - 1})])" for name in columns)
+    picks = (
+        f"transform(sequence(0L, {_GRID_STEPS}), i -> {name}[int(i * (size({name}) - 1) div {_GRID_STEPS})])"
+        for name in columns
+    )
     return np.array(ordered.selectExpr(*picks).first(), dtype=float)

@@ -15,7 +15,6 @@ from clickloom.schemas import Schema
 _LOG_REGISTERS = 14
 
 DAILY_SKETCHES = Schema(event_date="date", events="bigint", sessions="binary", users="binary", products="binary")
-MINUTE_SKETCHES = Schema(minute_start="timestamp", log_rows="bigint", sessions="binary")
 
 
 def _sketch(column: str) -> str:

@@ -54,7 +54,9 @@ class Summary:
             return inputs.groupBy(*keys).agg(*in_sets)
         parts = self._split(inputs, f"if({hot.condition}, {self._all_parts()}, array({_WHOLE_ROW}))")
         lane = f"pmod(xxhash64({', '.join(self.distinct)}), {hot.parts * len(self.distinct)})"
-        lanes = parts.groupBy(*keys, *named(lane=f"if(part = {_WHOLE_ROW}, 0, {lane})")).agg(*in_sets)
+        # Spark sorts these groups, and a leading number that differs between them sorts fastest.
+        lane = f"if(part = {_WHOLE_ROW}, xxhash64({', '.join(keys)}), {lane})"
+        lanes = parts.groupBy(*named(lane=lane), *keys).agg(*in_sets)
         added = {name: f"sum({name})" for name in self.distinct}
         return lanes.groupBy(*keys).agg(*named(**self._merged(), **added))
 

@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import extend, named
 from clickloom.schemas import Schema
-from clickloom.sources.storage import (
-    Location,
-    OwnFolder,
-    read_table,
-    read_table_or_empty,
-    replace_table,
-)
+from clickloom.sources.storage import Location, OwnFolder, read_table, read_table_or_empty
 
 _NO_LIMIT = (1 << 63) - 1
 
@@ -28,8 +22,7 @@ def _write_complete(rows: DataFrame, folder: str) -> None:
 
 
 def _newest_complete(root: Location, column: str, before: int, multiple_of: int = 1) -> int:
-    numbers = (int(name.removeprefix(f"{column}=")) for name in root.names())
-    candidates = sorted((n for n in numbers if n < before and n % multiple_of == 0), reverse=True)
+    candidates = (n for n in root.numbered(column) if n < before and n % multiple_of == 0)
     return next((n for n in candidates if (root / f"{column}={n}/_SUCCESS").exists()), -1)
 
 
@@ -62,12 +55,6 @@ class BatchTable:
     def read_batch(self, batch: int) -> DataFrame:
         return read_table_or_empty(self.spark, self._folder(batch), self.schema)
 
-    def reset(self) -> None:
-        """Leave a table without rows, whose schema any Parquet reader can still see."""
-        nothing = self.schema.empty(self.spark)
-        replace_table(extend(nothing, batch="0L"), self.location, ["batch"])
-        self.write(nothing, -1)
-
     def read(self) -> DataFrame:
         return read_table_or_empty(self.spark, self.location, self.schema)
 

@@ -10,6 +10,7 @@ from clickloom.operators.ordering import over
 from clickloom.schemas import SCORE_LOG
 from clickloom.session import cached
 from clickloom.sources.batches import BatchTable
+from clickloom.sources.storage import Location, read_table_or_empty
 from clickloom.sources.topics import FolderFeed
 
 # The log's table name and column widths in the reporting database.
@@ -35,12 +36,37 @@ def with_log_ids(rows: DataFrame, flush: str) -> DataFrame:
     return extend(extend(rows, id=place), id=f"bigint({flush}) * {_IDS_PER_FLUSH} + {checked}")
 
 
+class _Runs:
+    """Log rows in a folder, under ``run=N/batch=M``. Only the newest run is read or added to.
+
+    Emptying the log begins a new run. Earlier ones stay on disk until their owner clears them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.root = Location(spark, location)
+
+    def _table(self, ahead: int) -> BatchTable:
+        run = max(self.root.numbered("run"), default=0) + ahead
+        return BatchTable(self.root.spark, f"{self.root.url}/run={run}", SCORE_LOG)
+
+    def current(self) -> BatchTable:
+        return self._table(ahead=0)
+
+    def begin(self) -> None:
+        """A file without rows lets any Parquet reader see the schema."""
+        self._table(ahead=1).add(SCORE_LOG.empty(self.root.spark), batch=-1)
+
+
 class ScoreLog(ABC):
     """Appends that may be repeated, with rows too wide for the log set aside in Parquet."""
 
     def __init__(self, spark: SparkSession, quarantine: str):
         self.spark = spark
-        self.quarantine = BatchTable(spark, quarantine, SCORE_LOG)
+        self._too_wide = _Runs(spark, quarantine)
+
+    @property
+    def quarantine(self) -> BatchTable:
+        return self._too_wide.current()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add one batch. Delivering the same batch again adds nothing."""
@@ -54,7 +80,7 @@ class ScoreLog(ABC):
     def reset(self) -> None:
         """Leave an empty log with its declared schema, whether or not there was one."""
         self._empty()
-        self.quarantine.reset()
+        self._too_wide.begin()
 
     @abstractmethod
     def read(self) -> DataFrame: ...
@@ -71,23 +97,26 @@ class FolderScoreLog(ScoreLog):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, f"{location}/_too_wide")
-        self._table = BatchTable(spark, location, SCORE_LOG)
+        self._runs = _Runs(spark, location)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The current run, or all of a plain table that was written without runs."""
+        if self._runs.root.numbered("run"):
+            return self._runs.current().read()
+        return read_table_or_empty(self.spark, self._runs.root.url, SCORE_LOG)
 
     def stream(self) -> DataFrame:
-        return FolderFeed(self.spark, self._table.location, SCORE_LOG).stream()
+        """Follow the run that is current now."""
+        return FolderFeed(self.spark, self._runs.current().location, SCORE_LOG).stream()
 
     def _write(self, rows: DataFrame, batch: int) -> None:
         # Streams follow the log by file name and would read rewritten files a second time,
         # so a repeated batch only adds the rows that its first attempt did not store.
-        if self._table.has(batch):
-            rows = rows.join(self._table.read_batch(batch), "id", "anti")
-        self._table.add(rows, batch)
+        table = self._runs.current()
+        table.add(rows.join(table.read_batch(batch), "id", "anti") if table.has(batch) else rows, batch)
 
     def _empty(self) -> None:
-        self._table.reset()
+        self._runs.begin()
 
 
 class DatabaseScoreLog(ScoreLog):

@@ -43,6 +43,11 @@ class Location:
         found = (entry.getPath().getName() for entry in files.listStatus(path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def numbered(self, column: str) -> list[int]:
+        """The numbers of the ``column=N`` folders inside, greatest first."""
+        entries = (name.partition("=") for name in self.names())
+        return sorted((int(number) for name, _, number in entries if name == column), reverse=True)
+
     def write_text(self, text: str) -> None:
         files, path = self._resolve()
         stream = files.create(path, True)
@@ -119,23 +124,18 @@ def read_table_or_empty(spark: SparkSession, location: str, schema: Schema) -> D
     return schema.empty(spark)
 
 
-def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def replace_table(rows: DataFrame, location: str) -> None:
     """Write a table in place of its earlier version.
 
     A location that holds anything but a table with the same columns is refused, so a
     mistyped path cannot cost unrelated data.
     """
     spark = rows.sparkSession
-    names = Location(spark, location).names()
-    if names:
-        if partition_by:
-            is_table = all(name.startswith(f"{partition_by[0]}=") for name in names)
-        else:
-            is_table = all(name.startswith("part-") for name in names)
-        if not is_table or set(spark.read.parquet(location).columns) != set(rows.columns):
+    if names := Location(spark, location).names():
+        is_table = all(name.startswith("part-") for name in names)
+        if not is_table or spark.read.parquet(location).columns != rows.columns:
             raise FileExistsError(f"{location} holds something other than this table")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)
+    rows.write.mode("overwrite").parquet(location)
 
 
 def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:

@@ -1,17 +1,19 @@
 """One alert per live session, when it first looks likely to buy and has not bought yet.
 
-Two queries run in a chain, because Spark allows no custom state after an aggregation. The first
-reduces messages to a few digests per session and slice, so a crawler reaches the second as a
-handful of rows. The second folds digests into per-session state and applies the trees.
+Two queries run in a chain, because ``applyInPandasWithState`` cannot follow an aggregation. The
+first reduces messages to a few digests per session and slice, so even a crawler reaches the second
+as a handful of rows. The second folds digests into per-session state and applies the trees.
 
 The state is small and still exact. The trees only compare a distinct count with thresholds, so
 values beyond the greatest threshold cannot change a score and need not be remembered.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import astuple, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickloom.functions import extend
+from clickloom.functions import extend, named
 from clickloom.models.matrices import chunks
 from clickloom.models.trees import BoostedTrees
 from clickloom.operators.evaluation import DECISION_THRESHOLD
@@ -30,61 +32,65 @@ from clickloom.sources.topics import FolderFeed, Topic
 from clickloom.streaming.job import TRIGGER_SECONDS, StreamJob
 from clickloom.streaming.slices import GRACE_SECONDS, SLICE_KEYS, SlicedJob
 
-_LANES = 256
-_DISTINCT = Schema(np="array<bigint>", nc="array<string>", nb="array<string>")
-_STATE = Schema(label="int", n="bigint", v="bigint", c="bigint", pmax="double", pmin="double", **_DISTINCT)
-_DIGESTS = Schema(user_session="string", slice_end="bigint", **_STATE)
+_LANES = 64
+_DISTINCT_COUNTS = ("np", "nc", "nb")
 _ALERTS = Schema(user_session="string", alert_at="timestamp", n="bigint", c="bigint", buy_prob="double")
 
 
-def _value_limits(trees: BoostedTrees) -> list[int]:
-    """How many distinct products, categories and brands the trees can tell apart."""
-    return [max(math.ceil(trees.greatest_threshold(FEATURES.index(name))), 1) for name in _DISTINCT]
-
-
 @dataclass
 class _SoFar:
-    """A session's state. Once it has bought or been alerted, only ``settled`` remains."""
+    """A session's state. Once it has bought or been alerted, only ``settled`` is kept."""
 
-    settled: int = 0
+    settled: bool = False
     n: int = 0
     v: int = 0
     c: int = 0
     pmax: float = 0.0
     pmin: float = 0.0
-    products: list = field(default_factory=list)
-    categories: list = field(default_factory=list)
-    brands: list = field(default_factory=list)
+    values: dict[str, list] = field(default_factory=dict)
 
-    def absorb(self, digest: Sequence, limits: Sequence[int]) -> None:
-        bought, n, v, c, pmax, pmin, *found = digest
-        self.settled |= bought
-        self.n, self.v, self.c = self.n + n, self.v + v, self.c + c
-        self.pmax, self.pmin = max(self.pmax, pmax), min(filter(None, (self.pmin, pmin)), default=0.0)
-        for known, values, limit in zip(self._values(), found, limits, strict=True):
-            known[:] = list(dict.fromkeys(known + values.tolist()))[:limit]
-
-    def _values(self) -> tuple[list, list, list]:
-        return self.products, self.categories, self.brands
+    def absorb(self, digest: Mapping, limits: Mapping[str, int]) -> None:
+        self.settled |= digest["label"] == 1
+        self.n, self.v, self.c = self.n + digest["n"], self.v + digest["v"], self.c + digest["c"]
+        self.pmax = max(self.pmax, digest["pmax"])
+        self.pmin = min(filter(None, (self.pmin, digest["pmin"])), default=0.0)
+        for name, limit in limits.items():
+            self.values[name] = list({*self.values.get(name, ()), *digest[name]})[:limit]
 
     def features(self) -> tuple:
-        return (self.n, self.v, self.c, self.c / self.n, *map(len, self._values()), self.pmax, self.pmin)
+        distinct = (len(self.values[name]) for name in _DISTINCT_COUNTS)
+        return (self.n, self.v, self.c, self.c / self.n, *distinct, self.pmax, self.pmin)
+
+    def advance(self, digests: Iterable[Mapping], limits: Mapping[str, int]) -> dict[int, tuple]:
+        """Take in digests, and give the features at each slice end until the session is settled."""
+        features, slice_end = {}, itemgetter("slice_end")
+        for end, of_slice in groupby(sorted(digests, key=slice_end), slice_end):
+            for digest in of_slice:
+                self.absorb(digest, limits)
+            if self.settled:
+                break
+            features[end] = self.features()
+        return features
 
 
 class _SliceDigests(SlicedJob):
-    """Counts, prices and a bounded list of distinct values per session, slice and lane."""
+    """Counts, prices and bounded lists of distinct values per session, slice and lane.
 
-    def __init__(self, topic: Topic, limits: Sequence[int], location: str, grace_seconds: int):
+    A digest travels as one JSON column, as the state operator pays for each column of each group.
+    """
+
+    def __init__(self, topic: Topic, limits: Mapping[str, int], location: str, grace_seconds: int):
         super().__init__(topic, location, grace_seconds)
         self._limits = limits
-        self.output = FolderFeed(self.spark, f"{location}/table", _DIGESTS)
+        self.output = FolderFeed(self.spark, f"{location}/table", Schema(user_session="string", digest="string"))
 
     def _writer(self) -> DataStreamWriter:
         events = extend(self._events(), lane=f"pmod(hash(product_id, category_code, brand), {_LANES})")
-        lanes = TRAINING.summary().with_value_sets(events, [*SLICE_KEYS, "lane"])
-        bounded = {name: f"slice({name}, 1, {limit})" for name, limit in zip(_DISTINCT, self._limits, strict=True)}
-        digests = extend(TRAINING.finish(lanes.where("n + label > 0")), slice_end="unix_micros(slice.end)", **bounded)
-        return _DIGESTS.conform(digests).writeStream.format("parquet").option("path", self.output.location)
+        lanes = TRAINING.summary().with_value_sets(events, [*SLICE_KEYS, "lane"]).where("n + label > 0")
+        bounded = ", ".join(f"slice({name}, 1, {limit}) AS {name}" for name, limit in self._limits.items())
+        digest = f"to_json(struct(unix_micros(slice.end) AS slice_end, label, n, v, c, pmax, pmin, {bounded}))"
+        digests = TRAINING.finish(lanes).select(*SESSION, *named(digest=digest))
+        return digests.writeStream.format("parquet").option("path", self.output.location)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -104,36 +110,28 @@ class IntentAlerts(StreamJob):
         super().__init__(topic.spark, location)
         self._trees = trees
         self._threshold = threshold
-        self._digests = _SliceDigests(topic, _value_limits(trees), f"{location}/digests", grace_seconds)
+        self._limits = {
+            name: max(math.ceil(trees.greatest_threshold(FEATURES.index(name))), 1) for name in _DISTINCT_COUNTS
+        }
+        self._digests = _SliceDigests(topic, self._limits, f"{location}/digests", grace_seconds)
 
     def _writer(self) -> DataStreamWriter:
-        trees, threshold, limits = self._trees, self._threshold, _value_limits(self._trees)
+        trees, threshold, limits = self._trees, self._threshold, self._limits
 
         def judge(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            session = _SoFar(*state.get) if state.exists else _SoFar()
-            digests = sorted((row[1:] for frame in frames for row in frame.to_numpy()), key=lambda row: row[0])
-            ends, features = [], []
-            for end, of_slice in groupby(digests, key=lambda row: row[0]):
-                for digest in of_slice:
-                    session.absorb(digest[1:], limits)
-                if session.settled:
-                    break
-                ends.append(end)
-                features.append(session.features())
-            scores = (score for chunk in chunks(np.array(features)) for score in trees.score(chunk))
-            for end, (n, _, c, *_), score in zip(ends, features, scores, strict=True):
+            session = _SoFar(**json.loads(state.get[0])) if state.exists else _SoFar()
+            features = session.advance((json.loads(text) for frame in frames for text in frame["digest"]), limits)
+            scores = (score for chunk in chunks(np.array(list(features.values()))) for score in trees.score(chunk))
+            for (end, (n, _, c, *_)), score in zip(features.items(), scores, strict=True):
                 if score > threshold:
-                    session.settled = 1
+                    session.settled = True
                     yield pd.DataFrame([(key[0], end, n, c, score)], columns=list(_ALERTS))
                     break
-            state.update(astuple(_SoFar(settled=1) if session.settled else session))
-
-        alerts = (
-            self._digests.output.stream()
-            .groupBy(*SESSION)
-            .applyInPandasWithState(
-                judge, Schema(_ALERTS, alert_at="bigint").ddl, _STATE.ddl, "append", GroupStateTimeout.NoTimeout
-            )
+            state.update((json.dumps({"settled": True} if session.settled else vars(session)),))
+
+        sessions, in_micros = self._digests.output.stream().groupBy(*SESSION), Schema(_ALERTS, alert_at="bigint")
+        alerts = sessions.applyInPandasWithState(
+            judge, in_micros.ddl, "so_far string", "append", GroupStateTimeout.NoTimeout
         )
         timed = extend(alerts, alert_at="timestamp_micros(alert_at)")
         return timed.writeStream.format("parquet").option("path", f"{self.location}/table")

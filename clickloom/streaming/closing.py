@@ -107,13 +107,11 @@ class ClosedWindows(_ClosingJob):
             is_closed = f"window_start <= {shifted(seen, -self._lateness - REPLAY_WINDOW_SECONDS)}"
             # The next batch may bring more messages of the last arrival instant. They are judged
             # by what was seen before that instant, so both marks are kept.
-            marks = self.spark.sql(
-                f"VALUES ({shifted(last_arrival, -1e-6)}, {seen}), ({last_arrival}, {newest}) AS marks(arrived_at, newest)"
-            )
+            marks = self.spark.sql(f"VALUES ({shifted(last_arrival, -1e-6)}, {seen}), ({last_arrival}, {newest})")
             concurrently(
                 self.spark,
                 lambda: self.late_messages.write(judged.where(is_late), step),
-                lambda: self._marks.write(marks.dropna(), step),
+                lambda: self._marks.write(marks.toDF(*self._MARKS).dropna(), step),
                 lambda: self._settle(windows, is_closed, step),
             )
 

@@ -13,14 +13,16 @@ WAVES = 3
 def waves(recording: DataFrame, clock: str, count: int = WAVES) -> list[DataFrame]:
     """Cut a recording into consecutive parts of similar size by a null-free time or id column.
 
-    Rows that tie on ``clock`` stay in one part.
+    Rows that tie on ``clock`` stay in one part. Each part is spread evenly again, since in an
+    ordered recording it comes from only a few of the files.
     """
     is_time = dict(recording.dtypes)[clock] == "timestamp"
     number, value = (f"unix_micros({clock})", "timestamp_micros({}L)") if is_time else (clock, "{}L")
     shares = ", ".join(f"{part / count}D" for part in range(count))
     starts = recording.selectExpr(f"percentile_approx({number}, array({shares}), 100)").first()[0] or []
     before = [f"{clock} < {value.format(start)}" for start in sorted(set(starts))[1:]]
-    return [recording.where(f"NOT {earlier} AND {own}") for earlier, own in pairwise(["false", *before, "true"])]
+    parts = (f"NOT {earlier} AND {own}" for earlier, own in pairwise(["false", *before, "true"]))
+    return [recording.where(part).hint("rebalance") for part in parts]
 
 
 def replay(recording: DataFrame, clock: str, feed: FolderFeed, job: StreamJob, count: int = WAVES) -> DataFrame:

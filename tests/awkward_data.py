@@ -20,10 +20,10 @@ from tests.support import at
 
 DAY = 86_400
 SESSIONS = ["crawler"] * 25 + [f"s{n}" for n in range(40)]
-SESSIONS += [None, "", " ", "S1", "s1 ", "café", "café", "x" * 100, "x" * 101, "\U0001f6d2" * 60]
+SESSIONS += [None, "", " ", "S1", "s1 ", "caf\u00e9", "cafe\u0301", "x" * 100, "x" * 101, "\U0001f6d2" * 60]
 TYPES = ["view"] * 12 + ["cart"] * 4 + ["purchase", None, "", "View", "cart ", "t" * 21]
 PRODUCTS = [None, 0, 2**53, 2**53 + 1, 2**63 - 1, *range(1, 150)]
-CATEGORIES = [None, "", "a.b", "a.B", "z", "～", "\U0001f600"]
+CATEGORIES = [None, "", "a.b", "a.B", "z", "\uff5e", "\U0001f600"]
 BRANDS = [None, "", " ", "acme", 'say "hi"', "a,b", "back\\slash", "#tag"]
 PRICES = [None, 0.0, -3.0, 0.004, 2.675, 1.005, 19.99, 250.0, 3999.0, 99_999_999.999, 1e8]
 USERS = [7] * 15 + [None, 2**62, 2**62 + 1, *range(10, 38)]

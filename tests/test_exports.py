@@ -1,11 +1,14 @@
 """Reading CSV exports. The lines here are made up for the tests, and some are broken on purpose."""
 
+import csv
 import gzip
+from itertools import product
 
 import pytest
 
+from clickloom.functions.text import csv_fields, unquoted
 from clickloom.jobs.ingest import ingest_exports, read_rejected_lines
-from clickloom.schemas import EVENT, EXPORT_LINES
+from clickloom.schemas import EVENT, EXPORT_LINES, Schema
 from clickloom.session import session_settings
 from clickloom.sources.exports import Exports, read_exports
 from tests.support import at, rows_of, table
@@ -59,6 +62,18 @@ def test_quoting_rules(spark):
     assert found == [(brand, None) for brand in brands.values()] + [(None, reason) for reason in reasons]
 
 
+def test_every_short_line_is_split_as_by_a_strict_csv_reader(spark):
+    def strictly(line: str) -> list[str] | None:
+        fields = next(csv.reader([line])) or [""]
+        spellings = ([f'"{text.replace('"', '""')}"'] + [text] * (not set(text) & set('",')) for text in fields)
+        return fields if line in map(",".join, product(*spellings)) else None
+
+    lines = ["".join(characters) for size in range(9) for characters in product('a,"', repeat=size)]
+    rows = table(spark, Schema(line="string"), zip(lines))
+    found = rows_of(rows, "line", f"transform({csv_fields('line')}, it -> {unquoted('it')})")
+    assert dict(found) == {line: strictly(line) for line in lines}
+
+
 @pytest.mark.parametrize(
     ("column", "readings"),
     [
@@ -87,7 +102,8 @@ def test_a_rerun_adds_nothing_and_another_location_adds_its_own_rows(spark, tmp_
     (tmp_path / "first.csv").write_text(f"{HEADER}\n{LINE}\n{LINE}\ncut,off")
     (tmp_path / "second.csv").write_text(f"{HEADER}\n{LINE}")
     output = tmp_path / "out"
-    reports = [ingest_exports(spark, str(tmp_path / f"{n}.csv"), str(output)).report for n in ("first", "first", "second")]
+    loads = ("first.csv", "first.csv", "second.csv")
+    reports = [ingest_exports(spark, str(tmp_path / name), str(output)).report for name in loads]
     assert [report["events"] for report in reports] == [2, 2, 3]
     assert (output / "table=events" / "event_date=2019-10-01").is_dir()
     assert rows_of(read_rejected_lines(spark, str(output)), "line_text", "reason") == [("cut,off", "wrong_field_count")]

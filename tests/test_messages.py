@@ -55,7 +55,8 @@ def test_unusual_but_valid_messages_are_kept(spark):
         ('{"user_session": 12, "brand": true}', {"user_session": "12", "brand": "true"}),
         ('{"user_session": "s", "brand": {"a":[1]}, "price": 1e3}', {"brand": '{"a":[1]}', "price": 1000.0}),
         ('{"user\\u005fsession": "caf\\u00e9", "corrupt": 1, "items": 2}', {"user_session": "café"}),
-        ('{"user_session": "s", "product_id": 9007199254740993, "user_id": 1.0}', {"product_id": 2**53 + 1, "user_id": None}),
+        ('{"user_session": "s", "product_id": 9007199254740993}', {"product_id": 2**53 + 1}),
+        ('{"user_session": "s", "user_id": 1.0}', {"user_id": None}),
         ('{"user_session": "a", "user_session": "b", "price": -0.1}', {"user_session": "b", "price": -0.1}),
         ('{"user_session": "s", "event_time": "2019-10-01T00:00:00"}', {"event_time": None}),
     ]

@@ -10,6 +10,7 @@ from clickloom.models.boosting import BoostingParams, Variant, fit_boosted_trees
 from clickloom.models.forest import fit_isolation_forest
 from clickloom.models.matrices import chunks, log_loss, sigmoid
 from clickloom.models.scoring import with_scores_by_group
+from clickloom.models.shards import Shards
 from clickloom.models.store import SessionModels, load_purchase_network
 from clickloom.models.trees import BoostedTrees, tree_record
 from clickloom.operators.sessions import FEATURES, SERVING, TRAINING
@@ -89,6 +90,20 @@ def test_variants_that_share_passes_equal_separate_fits(planted):
     assert scored.p[y == 0].isna().all() and scored.p[y == 1].tolist() == last.score(x[y == 1]).tolist()
 
 
+def test_a_fit_that_keeps_losing_its_cached_shards_gives_the_same_trees(spark, planted, monkeypatch):
+    params = replace(FEW_TREES, trees=12, row_share=0.8)
+    undisturbed = fit_boosted_trees(planted, INPUTS, "id", params=params)
+    run_pass = Shards.total
+
+    def after_losing_the_cache(shards, measure):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return run_pass(shards, measure)
+
+    monkeypatch.setattr(Shards, "total", after_losing_the_cache)
+    assert fit_boosted_trees(planted, INPUTS, "id", params=params).records == undisturbed.records
+
+
 def test_sampled_rows_and_columns_still_find_the_signal(planted):
     params = replace(FEW_TREES, trees=20, row_share=0.8, column_share=0.5)
     trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, "id", params=params)

@@ -6,7 +6,8 @@ from tests.support import rows_of
 
 
 def labelled(spark, negatives: int, positives: int):
-    return spark.range(negatives + positives).selectExpr("id", """'it''s ' || id AS key""", f"int(id < {positives}) label")
+    rows = spark.range(negatives + positives)
+    return rows.selectExpr("id", "'it' || chr(39) || id AS key", f"int(id < {positives}) AS label")
 
 
 @pytest.mark.parametrize(("negatives", "positives"), [(9_003, 997), (12, 40), (8, 2), (7, 0), (0, 0)])

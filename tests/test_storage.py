@@ -36,8 +36,6 @@ def test_only_an_earlier_version_of_the_same_table_is_replaced(spark, tmp_path):
         replace_table(spark.range(1), location)
     with pytest.raises(FileExistsError):
         replace_table(table(spark, PAIRS, []), str(tmp_path))
-    with pytest.raises(FileExistsError):
-        FolderScoreLog(spark, str(tmp_path)).reset()
     assert rows_of(spark.read.parquet(location)) == [("a", 2)]
 
 
@@ -88,10 +86,23 @@ def test_a_reload_drops_leftovers_and_stores_each_fitting_row_once(spark, tmp_pa
 
 def test_an_emptied_log_keeps_its_schema(spark, tmp_path):
     open_score_log(spark, str(tmp_path / "missing")).reset()
-    stored = spark.read.parquet(str(tmp_path / "missing")).drop("batch")
+    stored = spark.read.parquet(str(tmp_path / "missing")).drop("run", "batch")
     assert stored.isEmpty() and stored.dtypes == list(SCORE_LOG.items())
 
 
+def test_emptying_a_log_removes_no_files(spark, tmp_path):
+    log = FolderScoreLog(spark, str(tmp_path))
+    log.append(table(spark, SCORE_LOG, [{"id": 1}]), 0)
+    files = set(tmp_path.rglob("*"))
+    log.reset()
+    assert log.read().isEmpty() and files < set(tmp_path.rglob("*"))
+
+
+def test_a_plain_table_can_be_read_as_a_log(spark, tiny):
+    location = f"{tiny}/score_log.parquet"
+    assert open_score_log(spark, location).read().count() == spark.read.parquet(location).count()
+
+
 def test_log_ids_are_unique_rise_with_the_flush_and_ignore_partitioning(spark):
     rows = spark.range(6_000).selectExpr("string(id div 3) AS session_id", "id % 3 AS flush")
     first, second = (rows_of(with_log_ids(rows.repartition(n), "flush"), "id", "flush", "session_id") for n in (1, 7))

@@ -75,11 +75,13 @@ def test_a_stop_after_a_log_write_and_inside_a_slice_loses_and_repeats_nothing(
 
 
 def test_slices_follow_the_definition_that_the_models_were_fitted_on(topic, models, state):
-    topic.send((0, payload("a", product_id=1)), (1, payload("a", "purchase", product_id=2)), (2, payload("b", "purchase")))
+    sent = [payload("a", product_id=1), payload("a", "purchase", product_id=2), payload("b", "purchase")]
+    topic.send(*enumerate(sent))
     job = ScoredSlices(topic, SessionModels(models.trees, None, None, TRAINING), state)
     job.finish()
-    columns = ("user_session", "n", "np", "last_event_type", "buy_prob_xgb > 0", "buy_prob_mlp", "anomaly_score")
-    assert rows_of(job.result(), *columns) == [("a", 1, 1, "purchase", True, None, 0), ("b", 0, 0, "purchase", True, None, 0)]
+    assert rows_of(job.result(), "user_session", "n", "np") == [("a", 1, 1), ("b", 0, 0)]
+    scores = rows_of(job.result(), "last_event_type", "buy_prob_xgb > 0", "buy_prob_mlp", "anomaly_score")
+    assert scores == [("purchase", True, None, 0)] * 2
 
 
 def test_the_wall_clock_scorer_stops_when_idle_and_forgets_between_triggers(spark, topic, models, state, tmp_path):
@@ -174,7 +176,8 @@ def test_metrics_follow_the_log_and_a_repeated_batch_counts_once(spark, state, t
 
     def grow(batch: int, second: int, *sessions: str) -> None:
         view = {"event_type": "view", "created_at": at(second)}
-        log.append(table(spark, SCORE_LOG, [view | {"id": 9 * batch + n, "session_id": s} for n, s in enumerate(sessions)]), batch)
+        rows = [view | {"id": 9 * batch + n, "session_id": session} for n, session in enumerate(sessions)]
+        log.append(table(spark, SCORE_LOG, rows), batch)
 
     def current() -> list[str]:
         values = dict(rows_of(job.result(), "metric_key", "metric_value"))

@@ -9,6 +9,7 @@ from clickloom.models.store import SessionModels, load_purchase_trees
 from clickloom.operators.sessions import FEATURE_SETS, FEATURES, TRAINING
 from clickloom.plans import sessions_sql
 from clickloom.plans import training as plans
+from clickloom.schemas import SCORES
 from clickloom.sources.tables import load_table
 from tests.support import auc, sql_result
 
@@ -42,12 +43,13 @@ def test_the_training_job(spark, small, table, tmp_path):
     assert auc(test.buy_prob_mlp, test.label) >= best_single(test) - 0.02
     assert 0.45 < train.groupby("label").buy_prob_xgb.mean().mean() < 0.55
     assert rows.is_anomaly.equals(rows.anomaly_score < rows.anomaly_score.quantile(0.05))
-    assert (rows.groupby(list(FEATURES))[["buy_prob_xgb", "buy_prob_mlp", "anomaly_score"]].nunique() == 1).all(axis=None)
+    assert (rows.groupby(list(FEATURES))[list(SCORES)].nunique() == 1).all(axis=None)
 
     trees, network, forest = result.report["models"]
     assert (trees["n_fit"], network["n_eval"]) == (len(train), 2 * test.label.sum())
     assert trees["metric"] == pytest.approx(auc(test.buy_prob_xgb, test.label))
-    assert (forest["metric"], result.report["purchase_rate"]) == pytest.approx((rows.is_anomaly.mean(), rows.label.mean()))
+    assert forest["metric"] == pytest.approx(rows.is_anomaly.mean())
+    assert result.report["purchase_rate"] == pytest.approx(rows.label.mean())
     saved = SessionModels.load(spark, str(tmp_path))
     assert saved.definition == TRAINING and len(saved.trees.records) == len(saved.forest.records) == 100
 
