@@ -49,7 +49,8 @@ class RfmSpace:
 
     def __init__(self, users: DataFrame):
         spreads = (f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in RFM_MEASURES)
-        moments = users.selectExpr(*(f"avg(double({name}))" for name in RFM_MEASURES), *spreads).first()
+        means = (f"avg(double({name}))" for name in RFM_MEASURES)
+        self._size, *moments = users.selectExpr("count(*)", *means, *spreads).first()
         axes = {
             axis: f"(double({name}) - {literal(mean)}) / {literal(spread)}" if spread else "0D"
             for axis, name, mean, spread in zip(_AXES, RFM_MEASURES, moments[:3], moments[3:], strict=True)
@@ -59,19 +60,27 @@ class RfmSpace:
         self._points = extend(materialize(distinct), **axes)
         self.distinct_points = self._points.count()
 
+    def _weighted_vectors(self) -> DataFrame:
+        """The points for MLlib, whose choice of starting centres ignores weights.
+
+        Crowded points are therefore split into copies of average weight, which at most doubles
+        the rows. Otherwise nearly all starts would fall among the few heavy spenders.
+        """
+        copies = f"ceil(users / {self._size / self.distinct_points}D)"
+        split = extend(self._points, copy=f"explode(sequence(1, {copies}))", weight=f"users / {copies}")
+        dealt = split.repartition(shard_count(self.distinct_points), *RFM_MEASURES, "copy")
+        vectors = array_to_vector(F.array(*_AXES)).alias("features")
+        return dealt.sortWithinPartitions(*RFM_MEASURES).select(vectors, "weight")
+
     def centres(self, k: int, seed: int = SEED) -> Centres:
         """The centres of a converged grouping that uses ``k`` clusters, or one per point."""
         if self.distinct_points <= k:
             return sorted(self._points.select(*_AXES).collect())
-        dealt = self._points.repartition(shard_count(self.distinct_points), *RFM_MEASURES)
-        points = dealt.sortWithinPartitions(*RFM_MEASURES).select(
-            array_to_vector(F.array(*_AXES)).alias("features"), "users"
-        )
-        kmeans = KMeans(k=k, weightCol="users", initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        kmeans = KMeans(k=k, weightCol="weight", initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
         for attempt in range(_ATTEMPTS):
             start = {kmeans.seed: seed + attempt, kmeans.initMode: "random" if attempt else "k-means||"}
-            centres = sorted(centre.tolist() for centre in kmeans.fit(points, start).clusterCenters())
-            if len(self._means(centres)) == len(centres) == min(k, self.distinct_points):
+            centres = sorted(centre.tolist() for centre in kmeans.fit(self._weighted_vectors(), start).clusterCenters())
+            if len(self._means(centres)) == k:
                 return centres
         raise RuntimeError(f"k-means left a cluster empty in {_ATTEMPTS} attempts")
 
