@@ -4,6 +4,7 @@ Most users share their three values with many others. So the distinct points are
 each weighted by its users, and users are then assigned by a plain expression.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -72,15 +73,28 @@ class RfmSpace:
         vectors = array_to_vector(F.array(*_AXES)).alias("features")
         return dealt.sortWithinPartitions(*RFM_MEASURES).select(vectors, "weight")
 
+    def _fit(self, k: int, start: str, seed: int) -> tuple[float, Centres]:
+        """The scatter and centres of one run. A run that leaves a cluster empty does not count."""
+        kmeans = KMeans(
+            k=k, weightCol="weight", initMode=start, initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
+        )
+        model = kmeans.fit(self._weighted_vectors())
+        uses_all = sum(size > 0 for size in model.summary.clusterSizes) == k
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        return model.summary.trainingCost if uses_all else math.inf, centres
+
     def centres(self, k: int, seed: int = SEED) -> Centres:
-        """The centres of a converged grouping that uses ``k`` clusters, or one per point."""
+        """The centres of a converged grouping that uses ``k`` clusters, or one per point.
+
+        Spread-out starts can spend clusters on single outliers, and random ones can miss a small
+        segment. One of each is tried, and the tighter result is kept.
+        """
         if self.distinct_points <= k:
             return sorted(self._points.select(*_AXES).collect())
-        kmeans = KMeans(k=k, weightCol="weight", initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
         for attempt in range(_ATTEMPTS):
-            start = {kmeans.seed: seed + attempt, kmeans.initMode: "random" if attempt else "k-means||"}
-            centres = sorted(centre.tolist() for centre in kmeans.fit(self._weighted_vectors(), start).clusterCenters())
-            if len(self._means(centres)) == k:
+            runs = (partial(self._fit, k, start, seed + attempt) for start in ("k-means||", "random"))
+            scatter, centres = min(concurrently(self._points.sparkSession, *runs))
+            if scatter < math.inf:
                 return centres
         raise RuntimeError(f"k-means left a cluster empty in {_ATTEMPTS} attempts")
 

@@ -31,6 +31,7 @@ def test_every_user_is_nearest_to_the_mean_of_their_own_segment(spark, small):
     to_means = distances(points, np.array([points[rows.cluster == cluster].mean(axis=0) for cluster in range(4)]))
     assert to_means.argmin(axis=1).tolist() == rows.cluster.tolist()
     assert rows.distance.to_numpy() == pytest.approx(to_means.min(axis=1))
+    assert (rows.distance**2).sum() < (points**2).sum() / 3
 
 
 def test_the_sweep_describes_converged_groupings(spark, tiny):
