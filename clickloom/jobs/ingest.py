@@ -20,8 +20,8 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> JobResult:
     """Load exports into ``output/table=events`` by day, and rejects into ``table=quarantine``.
 
     Both tables come from one pass over the files. Under each day, a ``load`` folder is named
-    after the input location. Loading the same location again therefore replaces its own rows,
-    and loading another adds to them.
+    after the input location. Loading the same location again therefore replaces its own rows
+    on the days that it covers, and loading another adds to them.
     """
     records = extend(
         read_exports(spark, exports).typed_records(),

@@ -7,6 +7,7 @@ each weighted by its users, and users are then assigned by a plain expression.
 import math
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import batched, product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -30,6 +31,7 @@ _MEANS = {f"centre_{axis[-1]}": f"sum({axis} * users) / sum(users)" for axis in
 _SWEEP = Schema(k="int", cluster="int", users="bigint", **dict.fromkeys(_MEANS, "double"), within_ss="double")
 _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-6
+_RESTARTS = 3
 _ATTEMPTS = 10
 
 
@@ -83,16 +85,16 @@ class RfmSpace:
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return model.summary.trainingCost if uses_all else math.inf, centres
 
-    def centres(self, k: int, seed: int = SEED) -> Centres:
+    def centres(self, k: int, seed: int = SEED, restarts: int = 1) -> Centres:
         """The centres of a converged grouping that uses ``k`` clusters, or one per point.
 
         Spread-out starts can spend clusters on single outliers, and random ones can miss a small
-        segment. One of each is tried, and the tighter result is kept.
+        segment. Each kind is tried ``restarts`` times, and the tightest result is kept.
         """
         if self.distinct_points <= k:
             return sorted(self._points.select(*_AXES).collect())
-        for attempt in range(_ATTEMPTS):
-            runs = (partial(self._fit, k, start, seed + attempt) for start in ("k-means||", "random"))
+        for seeds in batched(range(seed, seed + _ATTEMPTS * restarts), restarts):
+            runs = (partial(self._fit, k, *start) for start in product(("k-means||", "random"), seeds))
             scatter, centres = min(concurrently(self._points.sparkSession, *runs))
             if scatter < math.inf:
                 return centres
@@ -107,7 +109,7 @@ class RfmSpace:
         """The users with their ``cluster`` and their ``distance`` to its mean."""
         if not self.distinct_points:
             return extend(self._users, cluster="0", distance="0D").drop(*_AXES)
-        centres = self.centres(k, seed)
+        centres = self.centres(k, seed, _RESTARTS)
         assigned = extend(self._users, cluster=_nearest(centres))
         distance = f"sqrt({_squared_distances(self._means(centres))}[cluster])"
         return extend(assigned, distance=distance).drop(*_AXES)

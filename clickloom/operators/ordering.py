@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
 from clickloom.functions.numbers import only_if
+from clickloom.session import SEED
 
 Number = int | float | Decimal
 
 # A search for a rank ends by sorting what is left of it, once that is no more than this.
 SORTABLE_VALUES = 100_000
-_SKETCH_ACCURACY = 5_000
+_SKETCHED_VALUES = 4_000_000
+_SKETCH_ACCURACY = 2_000
 _SERIAL_BLOCKS = 8_192
 
 # How two partial results of each running aggregate combine; either may be null.
@@ -56,21 +58,17 @@ def with_running(
     ``block`` must not fall as ``order`` rises. Each block runs its own window; a second
     window over one row per block supplies what came before it.
     """
-    blocked, keys = extend(rows, block=block), [*by, "block"]
+    # One struct names a block even where ``by`` is null, so the join can reuse the window's shuffle.
+    blocked = extend(rows, block=f"struct({', '.join([*by, f'{block} AS place'])})")
     calls = {name: f"{function}({column})" for name, (function, column) in aggregates.items()}
-    carried = {
-        f"carried_{name}": f"lag({function}({name}) {over(by, 'block', UP_TO_HERE)}) {over(by, 'block')}"
-        for name, (function, _) in aggregates.items()
-    }
-    carried |= {f"carried_{key}": key for key in keys}
-    earlier = blocked.groupBy(*keys).agg(*named(**calls)).select(*named(**carried))
-    within = extend(blocked, **{name: f"{call} {over(keys, order, frame)}" for name, call in calls.items()})
-    joined = within.join(earlier, F.expr(" AND ".join(f"{key} <=> carried_{key}" for key in keys)))
-    combined = {
-        name: _COMBINE[function].format(name, f"carried_{name}")
-        for name, (function, _) in aggregates.items()
-    }
-    return extend(joined, **combined).drop("block", *carried)
+    groups, carried, combined = [f"block.{column}" for column in by], {}, {}
+    for name, (function, _) in aggregates.items():
+        through = f"{function}({name}) {over(groups, 'block.place', UP_TO_HERE)}"
+        carried[f"carried_{name}"] = f"lag({through}) {over(groups, 'block.place')}"
+        combined[name] = _COMBINE[function].format(name, f"carried_{name}")
+    earlier = blocked.groupBy("block").agg(*named(**calls)).select("block", *named(**carried))
+    within = extend(blocked, **{name: f"{call} {over(['block'], order, frame)}" for name, call in calls.items()})
+    return extend(within.join(earlier, "block"), **combined).drop("block", *carried)
 
 
 def with_serial(rows: DataFrame, key: str) -> DataFrame:
@@ -123,7 +121,8 @@ class _Search:
     def bracket_sql(self) -> str:
         share, slack = self.place / self.remaining, 3 / _SKETCH_ACCURACY
         shares = f"array({max(share - slack, 0)}D, {min(share + slack, 1)}D)"
-        return f"percentile_approx({self.values}, {shares}, {_SKETCH_ACCURACY})"
+        sample = only_if(f"draw < {_SKETCHED_VALUES / self.remaining}D", self.values)
+        return f"percentile_approx({sample}, {shares}, {_SKETCH_ACCURACY})"
 
     def counts_sql(self, bracket: Sequence[Number]) -> str:
         tests = (f"{self.values} {sign} {literal(end)}" for end in bracket for sign in ("<", "<="))
@@ -152,15 +151,15 @@ def _evaluate(rows: DataFrame, aggregates: Sequence[str]) -> DataFrame:
 def values_at_ranks(rows: DataFrame, ranks: Sequence[Rank]) -> list[Ranked]:
     """Exact order statistics, found by scans alone.
 
-    A quantile sketch brackets each rank and exact counts tell where the bracket lies. That
-    leaves about a thousandth of the values; it is repeated until few enough remain to sort.
+    A sketch of a sample brackets each rank, and exact counts tell where the bracket lies. That
+    leaves about one value in 300; it is repeated until few enough remain to sort.
     All ranks share the scans, so ``rows`` should be cheap to read again.
     """
     searches = [_Search(rank, rank.size) for rank in ranks]
     stalled = False
     while wide := [s for s in searches if not s.found and s.remaining > SORTABLE_VALUES]:
         sizes = [search.remaining for search in wide]
-        brackets = _midpoints(rows, wide) if stalled else _evaluate(rows, [s.bracket_sql() for s in wide]).first()
+        brackets = _midpoints(rows, wide) if stalled else _sketched_brackets(rows, wide)
         counts = _evaluate(rows, list(map(_Search.counts_sql, wide, brackets))).first()
         for search, bracket, count in zip(wide, brackets, counts, strict=True):
             search.narrow(bracket, count)
@@ -170,6 +169,10 @@ def values_at_ranks(rows: DataFrame, ranks: Sequence[Rank]) -> list[Ranked]:
     return [search.found for search in searches]
 
 
+def _sketched_brackets(rows: DataFrame, searches: Sequence[_Search]) -> Sequence[list[Number]]:
+    return _evaluate(extend(rows, draw=f"rand({SEED})"), [search.bracket_sql() for search in searches]).first()
+
+
 def _midpoints(rows: DataFrame, searches: Sequence[_Search]) -> list[list[Number]]:
     """Brackets for values so close that the sketch, which holds doubles, cannot part them."""
     ends = _evaluate(rows, [f"array(min({s.values}), max({s.values}))" for s in searches]).first()

@@ -96,8 +96,11 @@ class KeyedTable:
 
     def _history(self, before: int) -> DataFrame:
         start = _newest_complete(self._root, "batch", before, self._full_every)
-        rows = read_table_or_empty(self.spark, self._root.url, Schema(self.schema, batch="bigint"))
-        return rows.where(f"batch >= {start} AND batch < {before}")
+        folders = [f"{self._root.url}/batch={n}" for n in self._root.numbered("batch") if start <= n < before]
+        with_batch = Schema(self.schema, batch="bigint")
+        if not folders:
+            return with_batch.empty(self.spark)
+        return self.spark.read.schema(with_batch.ddl).option("basePath", self._root.url).parquet(*folders)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = {name: f"max_by({name}, batch)" for name in self.schema if name not in self._keys}

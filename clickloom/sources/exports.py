@@ -68,7 +68,8 @@ class Exports:
         with session_settings(spark, _ONE_SPLIT_PER_TASK):
             aside = materialize(text.select(*columns, *named(first=is_first)).where(f"first OR {_LIKE_A_HEADER}"))
         lines = text.select(*columns).where(f"NOT {_LIKE_A_HEADER}").union(aside.where("NOT first").drop("first"))
-        return cls(_layouts(aside.where("first")), lines)
+        headers = aside.where("first")
+        return cls(_layouts(headers), _without_one_copy(lines, headers.where(f"NOT {_LIKE_A_HEADER}")))
 
     def sample(self) -> "Exports":
         """A :func:`skew_sample`, drawn before any line is parsed."""
@@ -122,6 +123,15 @@ class Exports:
         return report.selectExpr("file_name", *defaults).fillna(defaults)
 
 
+def _without_one_copy(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Take out the rare first lines that look like no header. Only equal lines are shuffled."""
+    if first_lines.isEmpty():
+        return lines
+    marked = Lookup(first_lines.drop("line_no"), ["file_name", "line_text"]).attach(lines)
+    copies = marked.where("first").select(*EXPORT_LINES).exceptAll(first_lines.select(*EXPORT_LINES))
+    return marked.where("first IS NULL").select(*EXPORT_LINES).union(copies)
+
+
 def _layouts(headers: DataFrame) -> Lookup:
     """Where each file keeps the event columns, and which it does not name exactly once."""
     names = f"transform({csv_fields('line_text')}, field -> {unquoted('field')})"

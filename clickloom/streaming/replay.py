@@ -20,7 +20,7 @@ def waves(recording: DataFrame, clock: str, count: int = WAVES) -> list[DataFram
     number, value = (f"unix_micros({clock})", "timestamp_micros({}L)") if is_time else (clock, "{}L")
     shares = ", ".join(f"{part / count}D" for part in range(count))
     starts = recording.selectExpr(f"percentile_approx({number}, array({shares}), 100)").first()[0] or []
-    before = [f"{clock} < {value.format(start)}" for start in sorted(set(starts))[1:]]
+    before = [f"{clock} < {value.format(start)}" for start in starts[1:]]
     parts = (f"NOT {earlier} AND {own}" for earlier, own in pairwise(["false", *before, "true"]))
     return [recording.where(part).hint("rebalance") for part in parts]
 

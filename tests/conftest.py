@@ -1,4 +1,5 @@
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -28,6 +29,14 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="module")
+def in_background(spark):
+    """Starts ``work(session, ...)`` and gives its future. Tiny jobs mostly wait, so they overlap well."""
+    pool = ThreadPoolExecutor(4)
+    yield lambda work, *arguments: pool.submit(work, spark.newSession(), *arguments)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return data_folder("sf0.001")
@@ -38,6 +47,11 @@ def small() -> str:
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium() -> str:
+    return data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tiny, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")

@@ -104,6 +104,13 @@ def test_a_fit_that_keeps_losing_its_cached_shards_gives_the_same_trees(spark, p
     assert fit_boosted_trees(planted, INPUTS, "id", params=params).records == undisturbed.records
 
 
+def test_many_shards_are_summed_in_stages_to_the_same_total(planted, monkeypatch):
+    monkeypatch.setattr("clickloom.models.shards.MAX_SHARD_ROWS", 50)
+    with Shards(planted, 4_000, ["id"], INPUTS, lambda number, matrix: matrix) as shards:
+        count, sums = shards.total(lambda matrix: [1, matrix.sum(axis=0)])
+    assert count == 80 and sums.tolist() == arrays(planted)[0].sum(axis=0).tolist()
+
+
 def test_sampled_rows_and_columns_still_find_the_signal(planted):
     params = replace(FEW_TREES, trees=20, row_share=0.8, column_share=0.5)
     trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, "id", params=params)

@@ -32,14 +32,23 @@ CORE = stated(events, events_sql) + stated(sessions, sessions_sql) + stated(scor
 OTHERS = stated(monitoring, monitoring_sql) + stated(users, users_sql) + stated(streams, streams_sql)
 
 
+@pytest.fixture(scope="module")
+def results(request, in_background, awkward, tiny):
+    """The result of each selected comparison's query, by query and data folder."""
+    folders = {test_on_awkward_rows: awkward, test_on_the_sample_shop: tiny}
+    selected = [item for item in request.session.items if item.function in folders]
+    cases = [(item.callspec.params["query"], folders[item.function]) for item in selected]
+    return {case: in_background(lambda spark, query, data: query(spark, data).toArrow(), *case) for case in cases}
+
+
 @pytest.mark.parametrize(("query", "statement"), CORE + OTHERS)
-def test_on_awkward_rows(spark, awkward, query, statement):
-    assert_same_table(query(spark, awkward).toArrow(), sql_result(awkward, statement))
+def test_on_awkward_rows(results, awkward, query, statement):
+    assert_same_table(results[query, awkward].result(), sql_result(awkward, statement))
 
 
 @pytest.mark.parametrize(("query", "statement"), CORE)
-def test_on_the_sample_shop(spark, tiny, query, statement):
-    assert_same_table(query(spark, tiny).toArrow(), sql_result(tiny, statement))
+def test_on_the_sample_shop(results, tiny, query, statement):
+    assert_same_table(results[query, tiny].result(), sql_result(tiny, statement))
 
 
 def test_merged_metrics_keep_old_ids_and_get_unused_new_ones(spark, awkward):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from clickloom.models.store import SessionModels
 from clickloom.models.trees import BoostedTrees, tree_record
 from clickloom.operators.sessions import FEATURES, TRAINING
+from clickloom.plans import streams, streams_sql
 from clickloom.schemas import SCORE_LOG
 from clickloom.sources.batches import SnapshotTable
 from clickloom.sources.score_log import FolderScoreLog
@@ -18,7 +19,7 @@ from clickloom.streaming.dashboard import DashboardMetrics
 from clickloom.streaming.exports import ExportWatcher
 from clickloom.streaming.offsets import EventArchive, NewMessageCounts, OffsetLedger
 from clickloom.streaming.slices import ScoredSlices, SliceScorer, WallClockScorer
-from tests.support import at, messages, payload, rows_of, table
+from tests.support import at, messages, payload, rows_of, sql_result, table
 from tests.test_exports import HEADER, LINE
 
 
@@ -96,6 +97,13 @@ def test_the_wall_clock_scorer_stops_when_idle_and_forgets_between_triggers(spar
     assert first.created_at < second.created_at and first[1:-1] == second[1:-1]
 
 
+def test_a_recording_played_live_logs_every_session(spark, tiny):
+    log = streams.stream_wall_clock_scoring(spark, tiny).toPandas()
+    expected = sql_result(tiny, streams_sql.SCORE_MESSAGE_STREAM)["session_id"].to_pylist()
+    assert set(log.session_id) == set(expected) and log.id.is_unique
+    assert not log.duplicated(["created_at", "session_id"]).any()
+
+
 def test_messages_of_one_instant_do_not_make_each_other_late_across_batches(topic, state, monkeypatch):
     job = ClosedWindows(topic, state)
     topic.send((0, payload("old", second=0)), (1, payload("a", second=20_000)), (2, payload("b", second=90_000)))

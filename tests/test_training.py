@@ -1,33 +1,66 @@
-"""The training and audit jobs with their real settings, judged on held-out sessions."""
+"""The fitting jobs with their real settings, judged on held-out rows."""
 
 import pandas as pd
 import pytest
 
-from clickloom.jobs import audits, training
+from clickloom.jobs import audits, training, users
 from clickloom.jobs.training import TrainingTable
 from clickloom.models.store import SessionModels, load_purchase_trees
 from clickloom.operators.sessions import FEATURE_SETS, FEATURES, TRAINING
-from clickloom.plans import sessions_sql
-from clickloom.plans import training as plans
-from clickloom.schemas import SCORES
-from clickloom.sources.tables import load_table
+from clickloom.plans import events_sql, sessions_sql, streams, streams_sql, users_sql
+from clickloom.plans import training as training_plans
+from clickloom.plans import users as user_plans
+from clickloom.schemas import SCORES, USER_BEHAVIOUR
+from clickloom.sources.tables import load_table, table_location
 from tests.support import auc, sql_result
 
-
-@pytest.fixture(scope="module")
-def events(spark, small):
-    return load_table(spark, small, "shop_events")
+EXPORTED_SESSIONS = f"WITH {events_sql.CSV_TABLES} {sessions_sql.sessions_of('csv_events')}"
 
 
 @pytest.fixture(scope="module")
-def table(events):
-    return TrainingTable(events)
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("training")
 
 
-def with_features(rows, data: str) -> pd.DataFrame:
-    features = sql_result(data, sessions_sql.SESSION_FEATURES).to_pandas()
-    joined = rows.toPandas().merge(features, validate="1:1")
-    assert len(joined) == len(features)
+@pytest.fixture(scope="module")
+def running(request, in_background, small, medium, folder):
+    """The jobs of the selected tests, started side by side."""
+
+    def events(spark):
+        return load_table(spark, small, "shop_events")
+
+    def exported(spark):
+        return TrainingTable.from_exports(spark, table_location(small, "event_csv_lines"))
+
+    jobs = {
+        test_the_training_job: lambda spark: training.train_session_models(exported(spark), f"{folder}/models"),
+        test_the_trees: lambda spark: training_plans.fit_purchase_trees(spark, small),
+        test_the_network: lambda spark: training.train_purchase_network(TrainingTable(events(spark))),
+        test_the_forest: lambda spark: training_plans.fit_anomaly_forest(spark, small),
+        test_the_prototype_models: lambda spark: training_plans.train_prototype_models(spark, small),
+        test_the_feature_audit: lambda spark: audits.audit_feature_sets(exported(spark)),
+        test_purchases_in_the_features_inflate_the_auc: lambda spark: audits.audit_leakage(events(spark)),
+        test_cross_validation: lambda spark: audits.cross_validate_trees(TrainingTable(events(spark))),
+        test_the_challenger: lambda spark: audits.challenge_saved_trees(events(spark), small, f"{folder}/new"),
+        test_new_models_score_every_live_slice: lambda spark: streams.train_then_score_stream(spark, small),
+        test_the_churn_job: lambda spark: users.predict_churn(events(spark), f"{folder}/churn", f"{folder}/out"),
+        test_the_churn_model: lambda spark: user_plans.fit_churn_model(spark, medium),
+        test_churn_factors: lambda spark: user_plans.top_churn_factors(spark, small),
+    }
+    selected = {item.function for item in request.session.items}
+    return {test: in_background(job) for test, job in jobs.items() if test in selected}
+
+
+@pytest.fixture
+def result(request, running):
+    return running[request.function].result()
+
+
+def beside(rows, data: str, statement: str = sessions_sql.SESSION_FEATURES) -> pd.DataFrame:
+    """The rows joined one to one with those of a statement, on all the columns they share."""
+    expected = sql_result(data, statement).to_pandas()
+    joined = rows.toArrow().to_pandas().merge(expected, validate="1:1")
+    assert len(joined) == len(expected) == rows.count()
     return joined
 
 
@@ -35,13 +68,11 @@ def best_single(rows: pd.DataFrame, columns=FEATURES) -> float:
     return max(auc(rows[name], rows.label) for name in columns)
 
 
-def test_the_training_job(spark, small, table, tmp_path):
-    result = training.train_session_models(table, str(tmp_path))
-    rows = with_features(result.rows, small)
+def test_the_training_job(spark, result, small, folder):
+    rows = beside(result.rows, small, EXPORTED_SESSIONS)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert auc(test.buy_prob_xgb, test.label) >= best_single(test) - 0.02
     assert auc(test.buy_prob_mlp, test.label) >= best_single(test) - 0.02
-    assert 0.45 < train.groupby("label").buy_prob_xgb.mean().mean() < 0.55
     assert rows.is_anomaly.equals(rows.anomaly_score < rows.anomaly_score.quantile(0.05))
     assert (rows.groupby(list(FEATURES))[list(SCORES)].nunique() == 1).all(axis=None)
 
@@ -50,21 +81,39 @@ def test_the_training_job(spark, small, table, tmp_path):
     assert trees["metric"] == pytest.approx(auc(test.buy_prob_xgb, test.label))
     assert forest["metric"] == pytest.approx(rows.is_anomaly.mean())
     assert result.report["purchase_rate"] == pytest.approx(rows.label.mean())
-    saved = SessionModels.load(spark, str(tmp_path))
+    saved = SessionModels.load(spark, f"{folder}/models")
     assert saved.definition == TRAINING and len(saved.trees.records) == len(saved.forest.records) == 100
 
 
-def test_the_network_is_fitted_on_balanced_classes(small, table):
-    result = training.train_purchase_network(table)
-    rows = with_features(result.rows, small)
+def test_the_trees(result, small):
+    sides = dict(list(beside(result, small).groupby("split")))
+    assert all(auc(rows.buy_prob, rows.label) >= best_single(rows) - 0.02 for rows in sides.values())
+    assert 0.45 < sides["train"].groupby("label").buy_prob.mean().mean() < 0.55
+
+
+def test_the_network(result, small):
+    rows = beside(result.rows, small)
     train, test = (rows[rows.balanced & (rows.split == side)] for side in ("train", "test"))
     assert train.label.mean() == test.label.mean() == 0.5 and 0.4 < train.buy_prob.mean() < 0.6
     assert result.report["balanced_test_auc"] == pytest.approx(auc(test.buy_prob, test.label))
+    assert result.report["balanced_test_auc"] >= best_single(test) - 0.02
+
+
+def test_the_forest(result, small):
+    rows = beside(result, small)
+    assert rows.is_anomaly.equals(rows.anomaly_score < rows.anomaly_score.quantile(0.05))
+    assert rows.nlargest(5, "n").is_anomaly.all()
+
 
+def test_the_prototype_models(result, small):
+    sessions = sql_result(small, sessions_sql.PROTOTYPE_FEATURES).to_pandas()
+    trees, network, forest = result.collect()
+    assert trees.n_fit + trees.n_eval == forest.n_fit == len(sessions)
+    assert min(trees.metric, network.metric) > best_single(sessions) and forest.metric <= 0.05 + 1 / len(sessions)
 
-def test_the_feature_audit(small, table):
-    result = audits.audit_feature_sets(table)
-    sessions = with_features(table.features.select("user_session"), small)
+
+def test_the_feature_audit(result, small):
+    sessions = sql_result(small, EXPORTED_SESSIONS).to_pandas()
     rows = {row.feature_set: row for row in result.rows.collect()}
     for name, columns in FEATURE_SETS.items():
         row = rows[name]
@@ -74,34 +123,57 @@ def test_the_feature_audit(small, table):
     assert sum(side["buyers"] for side in result.report["conversion_by_cart"]) == sessions.label.sum()
 
 
-def test_purchases_in_the_features_inflate_the_auc(small, events):
-    result = audits.audit_leakage(events)
-    test = with_features(result.rows, small).query("split == 'test'")
+def test_purchases_in_the_features_inflate_the_auc(result, small):
+    test = beside(result.rows, small).query("split == 'test'")
     inflation = auc(test.prob_leaky, test.label) - auc(test.prob_guarded, test.label)
     assert result.report["inflation"] == pytest.approx(inflation) and inflation > 0.05
 
 
-def test_cross_validation(small, table):
-    result = audits.cross_validate_trees(table)
-    rows = with_features(result.rows, small)
+def test_cross_validation(result, small):
+    rows = beside(result.rows, small)
     assert auc(rows.buy_prob, rows.label) >= best_single(rows) - 0.02
     by_fold = [auc(fold.buy_prob, fold.label) for _, fold in rows.groupby("fold")]
     assert list(result.report["auc"].values()) == pytest.approx(by_fold)
 
 
-def test_the_challenger_is_judged_on_later_sessions_and_overwrites_nothing(spark, small, events, tmp_path):
-    rows = audits.challenge_saved_trees(events, small, str(tmp_path)).rows.toPandas()
+def test_the_challenger(spark, result, small, folder):
+    rows = result.rows.toPandas()
     later = """SELECT user_session FROM shop_events WHERE user_session <> '' AND event_time IS NOT NULL GROUP BY 1
         HAVING min(event_time) >= '2019-10-22' AND bool_or(event_type NOT IN ('', 'purchase'))"""
     assert sorted(rows.user_session) == sorted(sql_result(small, later)["user_session"].to_pylist())
     assert auc(rows.new_prob, rows.label) > auc(rows.saved_prob, rows.label) - 0.03
-    assert len(load_purchase_trees(spark, str(tmp_path)).records) == 100
+    assert len(load_purchase_trees(spark, f"{folder}/new").records) == 100
     with pytest.raises(FileExistsError):
-        audits.challenge_saved_trees(events, small, str(tmp_path))
+        audits.challenge_saved_trees(load_table(spark, small, "shop_events"), small, f"{folder}/new")
+
+
+def test_new_models_score_every_live_slice(result, small):
+    slices = f"SELECT slice_end, user_session, last_event_type, v, c FROM ({streams_sql.STREAM_SLICE_FEATURES})"
+    rows = beside(result, small, slices)
+    without_cart, with_cart = rows.buy_prob_xgb.astype(float).groupby(rows.c > 0).mean()
+    assert with_cart > without_cart and (rows.n == 0).any()
+    assert (rows.groupby(list(FEATURES))[list(SCORES)].nunique() == 1).all(axis=None)
+
+
+def test_the_churn_job(result, small):
+    rows = beside(result.rows, small, users_sql.USER_FEATURES_WITHOUT_CLUSTER)
+    probability = rows.churn_probability.astype(float)
+    assert rows.id.is_unique and auc(probability, rows.is_churn) > auc(rows.recency_days, rows.is_churn)
+    assert result.report["test_auc"] > 0.65 and probability.mean() == pytest.approx(rows.is_churn.mean(), abs=0.03)
+    assert (rows.prediction_label == "Yes").equals(probability >= 0.5)
+    factors = rows[["top_factor1", "top_factor2", "top_factor3"]]
+    assert (factors.nunique(axis=1) == 3).all() and factors.isin(list(USER_BEHAVIOUR)).all(axis=None)
+
+
+def test_the_churn_model(result, medium):
+    rows = beside(result, medium, users_sql.USER_FEATURES_WITHOUT_CLUSTER)
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert test.is_churn.value_counts().min() >= 200, "too few users to compare two AUCs"
+    assert train.churn_prob.mean() == pytest.approx(train.is_churn.mean(), abs=0.01)
+    assert auc(test.churn_prob, test.is_churn) >= auc(test.recency_days, test.is_churn) - 0.05
 
 
-def test_the_prototype_models_use_the_prototype_sessions(spark, tiny):
-    sessions = sql_result(tiny, sessions_sql.PROTOTYPE_FEATURES).num_rows
-    trees, network, forest = plans.train_prototype_models(spark, tiny).collect()
-    assert trees.n_fit + trees.n_eval == forest.n_fit == sessions
-    assert trees.metric > 0.75 and network.metric > 0.75 and forest.metric <= 0.05 + 1 / sessions
+def test_churn_factors(result, small):
+    beside(result.where("factor_rank = 1"), small, users_sql.CHURN_LABELS)
+    by_user = result.toPandas().sort_values("factor_rank").groupby("user_id")
+    assert (by_user.feature.nunique() == 3).all() and by_user.margin_drop.is_monotonic_decreasing.all()

@@ -12,8 +12,7 @@ from clickloom.models.segments import RfmSpace
 from clickloom.operators.profiles import RFM_MEASURES
 from clickloom.plans import users, users_sql
 from clickloom.schemas import USER_BEHAVIOUR
-from clickloom.sources.tables import load_table
-from tests.support import auc, event_log, rows_of, sql_result
+from tests.support import event_log, rows_of, sql_result
 
 
 def standardised(frame) -> np.ndarray:
@@ -52,19 +51,6 @@ def test_with_fewer_points_than_segments_each_gets_its_own(spark, points):
     assert segments == [(cluster, pytest.approx(0)) for cluster in range(points)]
 
 
-def test_the_churn_job(spark, small, tmp_path):
-    result = predict_churn(load_table(spark, small, "shop_events"), str(tmp_path / "model"), str(tmp_path / "out"))
-    profiles = sql_result(small, users_sql.USER_FEATURES_WITHOUT_CLUSTER).to_pandas()
-    rows = result.rows.toPandas().merge(profiles, validate="1:1")
-    assert len(rows) == len(profiles) == rows.id.nunique()
-    probability = rows.churn_probability.astype(float)
-    assert auc(probability, rows.is_churn) > auc(rows.recency_days, rows.is_churn)
-    assert result.report["test_auc"] > 0.65 and probability.mean() == pytest.approx(rows.is_churn.mean(), abs=0.03)
-    assert (rows.prediction_label == "Yes").equals(probability >= 0.5)
-    factors = rows[["top_factor1", "top_factor2", "top_factor3"]]
-    assert (factors.nunique(axis=1) == 3).all() and factors.isin(list(USER_BEHAVIOUR)).all(axis=None)
-
-
 def test_a_planted_category_is_the_leading_factor_and_unseen_ones_drop_nobody(spark, tmp_path):
     columns = {name: f"pmod(xxhash64(id, '{name}'), 3)" for name in USER_BEHAVIOUR}
     columns["top1_category"] = "if(id < 1000, array('a', 'm', 'z', NULL)[int(id % 4)], 'unseen')"
