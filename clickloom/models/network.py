@@ -34,17 +34,25 @@ _NEGLIGIBLE_PROBABILITY = 1e-300
 
 @dataclass(frozen=True)
 class NetworkParams:
-    """Fitting stops after ``patience`` passes that gain less than ``tolerance`` in loss."""
+    """Fitting stops once the held-back loss fails to fall by ``min_gain`` for a while.
+
+    That is ``patience_passes`` on small data. On large data each pass is many optimiser steps, so
+    two passes suffice if they add up to ``patience_steps``.
+    """
 
     hidden: tuple[int, ...] = (128, 64, 32)
     max_passes: int = 500
     batch_size: int = 200
     learning_rate: float = 1e-3
     l2: float = 1e-4
-    patience: int = 10
-    tolerance: float = 1e-4
+    min_gain: float = 0.002
+    patience_passes: int = 10
+    patience_steps: int = 200
     seed: int = SEED
 
+    def is_out_of_patience(self, passes: int, steps: float) -> bool:
+        return passes >= self.patience_passes or (passes >= 2 and steps >= self.patience_steps)
+
 
 def _activations(layers: Layers, inputs: np.ndarray, bias_scale: np.ndarray | float = 1.0) -> list[np.ndarray]:
     """The inputs and the output of every layer. All but the last are rectified."""
@@ -195,17 +203,16 @@ def fit_network(
     centre, spread = _robust_scale(quantile_grid(rows, columns, key, size))
     widths = (len(columns), *params.hidden, 1)
     state = best = _initial(widths, params.seed)
-    losses, last_gain = [], 0
+    losses, target, pass_of_gain, steps_of_gain = [], np.inf, 0, 0.0
     with Shards(rows, size, [key], [*columns, label, "int(held_back)"], partial(_pack, centre, spread)) as shards:
         for passes in range(params.max_passes + 1):
             loss, *sums = shards.total(partial(_run_pass, params, widths, passes, state))
-            loss, least = loss / max(judged, 1), min(losses, default=np.inf)
-            losses.append(float(loss))
-            if loss <= least:
+            losses.append(float(loss) / max(judged, 1))
+            if losses[-1] == min(losses):
                 best = state
-            if loss < least - params.tolerance:
-                last_gain = passes
-            if passes - last_gain >= params.patience:
+            if losses[-1] < target:
+                target, pass_of_gain, steps_of_gain = losses[-1] - params.min_gain, passes, state.steps
+            elif params.is_out_of_patience(passes - pass_of_gain, state.steps - steps_of_gain):
                 break
             state = _Adam(*(part / (size - judged) for part in sums))
     return NetworkFit(_stored(_as_layers(best.parameters, widths), centre, spread), losses)

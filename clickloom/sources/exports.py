@@ -20,9 +20,9 @@ from clickloom.functions.text import (
     read_utc_time,
     unquoted,
 )
-from clickloom.operators.skew import Lookup, skew_sample
+from clickloom.operators.skew import SAMPLE_RATE, Lookup, skew_sample
 from clickloom.schemas import EVENT, EXPORT_LINES, Schema
-from clickloom.session import session_settings
+from clickloom.session import SEED, session_settings
 from clickloom.sources.storage import materialize, read_table
 
 REJECTED_LINES = Schema(EXPORT_LINES, reason="string")
@@ -35,7 +35,7 @@ _READERS = {
     "user_id": read_id("user_id"),
     "price": read_decimal("price"),
 }
-_LIKE_A_HEADER = "contains(line_text, 'event_t')"
+_LIKE_A_HEADER = "contains(value, 'event_t')"
 _ONE_SPLIT_PER_TASK = {
     "spark.sql.files.openCostInBytes": str(1 << 40),
     "spark.sql.files.maxPartitionNum": str((1 << 31) - 1),
@@ -44,36 +44,49 @@ _ONE_SPLIT_PER_TASK = {
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of CSV files: the column layout of each, and all their lines after the header."""
+    """A set of CSV files: the column layout of each, and all their lines after the header.
+
+    ``sampled_lines`` is a :func:`skew_sample` of the lines.
+    """
 
     layouts: Lookup
     lines: DataFrame
+    sampled_lines: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Exports":
         """Exports kept as a table of ``file_name``, ``line_no`` and ``line_text``."""
-        return cls(_layouts(lines.where("line_no = 1")), lines.where("line_no <> 1"))
+        data_lines = lines.where("line_no <> 1")
+        return cls(_layouts(lines.where("line_no = 1")), data_lines, skew_sample(data_lines))
 
     @classmethod
     def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> "Exports":
         """Exports kept as files, which are read in splits. Their lines carry no number.
 
         Only a task that reads a single split knows which line is a file's first. One such scan
-        sets aside the first lines and any others that look like a header. Later scans then skip
-        all of those by content, however their work is divided.
+        sets aside the first lines, any others that look like a header, and the sample. Later scans
+        then skip header-like lines by content, however their work is divided.
         """
         text = spark.read.text(paths)
         columns = named(file_name="_metadata.file_path", line_no="bigint(NULL)", line_text="value")
-        is_first = f"_metadata.file_block_start = 0 AND {PLACE_IN_TASK} = 0"
+        marks = named(
+            first=f"{PLACE_IN_TASK} = 0 AND _metadata.file_block_start = 0",
+            header_like=_LIKE_A_HEADER,
+            sampled=f"rand({SEED}) < {SAMPLE_RATE}",
+        )
         with session_settings(spark, _ONE_SPLIT_PER_TASK):
-            aside = materialize(text.select(*columns, *named(first=is_first)).where(f"first OR {_LIKE_A_HEADER}"))
-        lines = text.select(*columns).where(f"NOT {_LIKE_A_HEADER}").union(aside.where("NOT first").drop("first"))
-        headers = aside.where("first")
-        return cls(_layouts(headers), _without_one_copy(lines, headers.where(f"NOT {_LIKE_A_HEADER}")))
+            marked = materialize(text.select(*columns, *marks).where("first OR header_like OR sampled"))
+
+        def aside(condition: str) -> DataFrame:
+            return marked.where(condition).select(*EXPORT_LINES)
+
+        lines = text.where(f"NOT {_LIKE_A_HEADER}").select(*columns).union(aside("header_like AND NOT first"))
+        lines = _without_one_copy(lines, aside("first AND NOT header_like"))
+        return cls(_layouts(aside("first")), lines, aside("sampled AND NOT first"))
 
     def sample(self) -> "Exports":
-        """A :func:`skew_sample`, drawn before any line is parsed."""
-        return replace(self, lines=skew_sample(self.lines))
+        """The same files with only the sampled lines, so that no others need parsing."""
+        return replace(self, lines=self.sampled_lines)
 
     def records(self) -> DataFrame:
         """Every line, with either its eight event fields as text or a ``reason`` to reject it."""
@@ -127,8 +140,8 @@ def _without_one_copy(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
     """Take out the rare first lines that look like no header. Only equal lines are shuffled."""
     if first_lines.isEmpty():
         return lines
-    marked = Lookup(first_lines.drop("line_no"), ["file_name", "line_text"]).attach(lines)
-    copies = marked.where("first").select(*EXPORT_LINES).exceptAll(first_lines.select(*EXPORT_LINES))
+    marked = Lookup(extend(first_lines.drop("line_no"), first="true"), ["file_name", "line_text"]).attach(lines)
+    copies = marked.where("first").select(*EXPORT_LINES).exceptAll(first_lines)
     return marked.where("first IS NULL").select(*EXPORT_LINES).union(copies)
 
 

@@ -152,6 +152,12 @@ def test_the_network_stops_early_and_is_not_thrown_by_a_crawler(spark, planted):
     assert -np.log(np.abs(1 - y - fit.network.score(x))).mean() == pytest.approx(min(fit.losses))
 
 
+def test_the_network_does_not_go_on_memorising_rows_that_repeat(planted):
+    copies = planted.where("id < 2000").selectExpr("*", "explode(sequence(0, 59)) AS copy")
+    rows = copies.selectExpr("id * 60 + copy AS id", *INPUTS, "label", "copy < 9 AS held_back")
+    assert len(network.fit_network(rows, INPUTS, "id").losses) < 100
+
+
 def test_network_scores_ignore_a_rows_place_and_survive_huge_inputs(spark, tiny):
     saved = load_purchase_network(spark, tiny)
     rows = np.random.default_rng(0).uniform(0, 9, (700, 9))
