@@ -15,7 +15,7 @@ from clickloom.models.store import SessionModels, load_purchase_trees
 from clickloom.operators.dashboard import REFRESH_SECONDS
 from clickloom.operators.profiles import DEFAULT_CUTOFF
 from clickloom.operators.sessions import DEFINITIONS, TRAINING
-from clickloom.schemas import EVENT_LOG, METRIC_UPDATES, USER_PROFILE
+from clickloom.schemas import EVENT_LOG, METRIC_STORE, METRIC_UPDATES, USER_PROFILE
 from clickloom.session import build_session
 from clickloom.sources.exports import read_exports
 from clickloom.sources.score_log import FolderScoreLog, ScoreLog, open_score_log
@@ -28,7 +28,7 @@ from clickloom.streaming.exports import ExportWatcher
 from clickloom.streaming.features import ProfiledSessions, RunningFeatures, WindowFeatures
 from clickloom.streaming.job import IDLE_SECONDS, StreamJob
 from clickloom.streaming.offsets import EventArchive, NewMessageCounts, OffsetLedger
-from clickloom.streaming.slices import SliceFeatures, SliceScorer, WallClockScorer
+from clickloom.streaming.slices import GRACE_SECONDS, SliceFeatures, SliceScorer, WallClockScorer
 
 Arguments = argparse.Namespace
 
@@ -76,6 +76,8 @@ _OPTIONS = {
     "as-of": {"type": _utc_time, "default": None, "help": "the time that stands for now"},
     "repeat": {"action": "store_true", "default": False, "help": f"refresh every {REFRESH_SECONDS} seconds"},
     "wall-clock": {"action": "store_true", "default": False, "help": "slice by the consumer's own clock"},
+    "grace": {"type": int, "default": GRACE_SECONDS, "help": "seconds that a slice waits for lagging partitions"},
+    "initial": {"default": None, "help": "a plain Parquet table with which an empty store begins"},
     "batch-limit": {"type": int, "default": None, "help": "the most messages in one batch"},
     "until": {
         "choices": ("stopped", "idle", "drained", "ended"),
@@ -189,11 +191,11 @@ def publish(spark: SparkSession, args: Arguments) -> dict:
     return serving.publish_exports(args.exports, _topic(spark, args), _log(spark, args)).report
 
 
-@_command("models", "wall-clock", *_CONSUMER, *_LOG)
+@_command("models", "wall-clock", "grace", *_CONSUMER, *_LOG)
 def score(spark: SparkSession, args: Arguments) -> dict:
     """Score the topic's sessions into the log."""
-    models, scorer = SessionModels.load(spark, args.models), WallClockScorer if args.wall_clock else SliceScorer
-    return _run(scorer(_topic(spark, args), models, _log(spark, args), args.state), args)
+    parts = _topic(spark, args), SessionModels.load(spark, args.models), _log(spark, args), args.state
+    return _run(WallClockScorer(*parts) if args.wall_clock else SliceScorer(*parts, args.grace), args)
 
 
 @_command("payload", "as-of", "repeat", *_LOG)
@@ -240,9 +242,11 @@ def refresh_profiles(spark: SparkSession, args: Arguments) -> dict:
     return dict(table.read().groupBy("outcome").count().collect())
 
 
-@_command("updates", "store", "output")
+@_command("updates", "store", "initial", "output")
 def merge_metrics(spark: SparkSession, args: Arguments) -> dict:
     """Merge updates into the metric store, writing the invalid ones to the output."""
+    if args.initial:
+        maintenance.start_metric_store(read_table(spark, args.initial, METRIC_STORE), args.store)
     updates = read_table(spark, args.updates, METRIC_UPDATES)
     return maintenance.merge_metric_updates(updates, args.store, args.output).report
 
@@ -265,10 +269,11 @@ def follow_topic(spark: SparkSession, args: Arguments) -> dict:
     return _run(_TOPIC_JOBS[args.topic_job](_topic(spark, args), args.state), args)
 
 
-@_command("models", *_CONSUMER)
+@_command("models", "grace", *_CONSUMER)
 def alerts(spark: SparkSession, args: Arguments) -> dict:
     """Alert when a live session first looks likely to buy."""
-    return _run(IntentAlerts(_topic(spark, args), load_purchase_trees(spark, args.models), args.state), args)
+    trees = load_purchase_trees(spark, args.models)
+    return _run(IntentAlerts(_topic(spark, args), trees, args.state, grace_seconds=args.grace), args)
 
 
 @_command("profiles", *_CONSUMER)

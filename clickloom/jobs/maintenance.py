@@ -21,6 +21,13 @@ from clickloom.sources.storage import (
 )
 
 
+def start_metric_store(rows: DataFrame, store: str) -> None:
+    """Give a store its first version, unless it has one already."""
+    table = SnapshotTable(rows.sparkSession, store, METRIC_STORE)
+    if table.latest_version() < 0:
+        table.write(rows)
+
+
 def merge_metric_updates(updates: DataFrame, store: str, quarantine: str) -> JobResult:
     """Give each key of the store its latest valid value, and set the invalid updates aside.
 

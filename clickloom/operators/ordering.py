@@ -8,7 +8,6 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
 from clickloom.functions.numbers import only_if

@@ -43,8 +43,8 @@ class Summary:
         lanes by the hash of each value, as many as it takes to make each lane an ordinary group.
         Lanes share no values, so their set sizes add up. No set grows with the data.
 
-        ``sample`` is a :func:`skew_sample` of the rows, for callers who can draw it more
-        cheaply at an earlier step.
+        Hot groups are looked for at once, by a small job over a :func:`skew_sample` of the key
+        columns. Callers who can draw that more cheaply at an earlier step pass it as ``sample``.
         """
         inputs = self.inputs(rows, keys)
         sizes = {name: f"bigint(size(collect_set({name})))" for name in self.distinct}

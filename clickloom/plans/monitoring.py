@@ -6,8 +6,6 @@ from clickloom.jobs import maintenance, serving
 from clickloom.operators import dashboard, evaluation, monitoring
 from clickloom.operators.reports import for_each
 from clickloom.operators.sessions import attach_labels
-from clickloom.schemas import METRIC_STORE
-from clickloom.sources.batches import SnapshotTable
 from clickloom.sources.storage import scratch_folder
 from clickloom.sources.tables import load_table
 
@@ -30,7 +28,7 @@ def _for_each_model(quality: DataFrame) -> DataFrame:
 def metric_store_copy(spark: SparkSession, data: str) -> str:
     """The location of a working copy of the metric store, which leaves the original as it is."""
     location = scratch_folder(spark, "metrics")
-    SnapshotTable(spark, location, METRIC_STORE).write(load_table(spark, data, "metric_store"))
+    maintenance.start_metric_store(load_table(spark, data, "metric_store"), location)
     return location
 
 

@@ -121,6 +121,8 @@ class SnapshotTable:
         self.schema = schema
         self._root = Location(spark, location)
         self._written: list[OwnFolder] = []
+        if not all(name.startswith("version=") for name in self._root.names()):
+            raise FileExistsError(f"{location} holds something other than versions of a table")
 
     def _folder(self, version: int) -> Location:
         return self._root / f"version={version}"

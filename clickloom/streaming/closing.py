@@ -24,7 +24,7 @@ from clickloom.session import cached, concurrently
 from clickloom.sources.batches import BatchTable, SnapshotTable
 from clickloom.sources.messages import ARRIVAL_ORDER, decode_messages
 from clickloom.sources.topics import Feed
-from clickloom.streaming.job import IDLE_SECONDS, StreamJob
+from clickloom.streaming.job import IDLE_SECONDS, TRIGGER_SECONDS, StreamJob
 
 
 class _ClosingJob(StreamJob):
@@ -87,32 +87,44 @@ class ClosedWindows(_ClosingJob):
         self._marks = SnapshotTable(self.spark, f"{location}/marks", self._MARKS)
         self.late_messages = BatchTable(self.spark, f"{location}/late", Schema(events.dtypes, delay_seconds="double"))
 
-    def _step(self, events: DataFrame, step: int) -> None:
+    def _arrivals(self, events: DataFrame, step: int) -> DataFrame:
+        """Per arrival instant: its ``newest`` event time, and the newest ``seen`` before it."""
         times = events.selectExpr("arrived_at", "event_time AS newest").union(self._marks.read(before=step))
-        arrivals = with_running(
+        return with_running(
             times.groupBy("arrived_at").agg(*named(newest="max(newest)")),
             {"seen": ("max", "newest")},
             order="arrived_at",
-            block=interval_number("arrived_at", 10),
+            block=interval_number("arrived_at", TRIGGER_SECONDS),
             frame=BEFORE_HERE,
         )
-        with cached(arrivals):
+
+    def _save_marks(self, last_arrival: str, seen: str, newest: str, step: int) -> None:
+        """Sum up all arrivals so far in two, from which the next batch carries on.
+
+        That batch may bring more messages of the last instant. They are judged by what was seen
+        before it, so that is kept as well as the newest time of all.
+        """
+        marks = self.spark.sql(f"VALUES ({shifted(last_arrival, -1 / MICROS)}, {seen}), ({last_arrival}, {newest})")
+        self._marks.write(marks.toDF(*self._MARKS).dropna(), step)
+
+    def _add_to_windows(self, on_time: DataFrame, seen: str, step: int) -> None:
+        """A window closes once any further message for it would be late."""
+        counts = EVENT_COUNTS.inputs(on_time, self._KEYS).union(self.open_groups.read(before=step))
+        is_closed = f"window_start <= {shifted(seen, -self._lateness - REPLAY_WINDOW_SECONDS)}"
+        self._settle(EVENT_COUNTS.merge(counts, self._KEYS), is_closed, step)
+
+    def _step(self, events: DataFrame, step: int) -> None:
+        with cached(self._arrivals(events, step)) as arrivals:
             peaks = arrivals.selectExpr(*(f"unix_micros(max({name}))" for name in ("arrived_at", "seen", "newest")))
             last_arrival, seen, newest = map(instant, peaks.first())
             delay = f"(unix_micros(seen) - unix_micros(event_time)) / {MICROS}"
             judged = extend(salted_join(events, arrivals, ["arrived_at"]), delay_seconds=delay)
-            is_late = f"delay_seconds > {self._lateness}"
-            counts = EVENT_COUNTS.facts(judged.where(f"({is_late}) IS NOT TRUE"), self._KEYS)
-            windows = EVENT_COUNTS.merge(counts.union(self.open_groups.read(before=step)), self._KEYS)
-            is_closed = f"window_start <= {shifted(seen, -self._lateness - REPLAY_WINDOW_SECONDS)}"
-            # The next batch may bring more messages of the last arrival instant. They are judged
-            # by what was seen before that instant, so both marks are kept.
-            marks = self.spark.sql(f"VALUES ({shifted(last_arrival, -1e-6)}, {seen}), ({last_arrival}, {newest})")
+            is_late = f"(delay_seconds > {self._lateness})"
             concurrently(
                 self.spark,
                 lambda: self.late_messages.write(judged.where(is_late), step),
-                lambda: self._marks.write(marks.toDF(*self._MARKS).dropna(), step),
-                lambda: self._settle(windows, is_closed, step),
+                lambda: self._add_to_windows(judged.where(f"{is_late} IS NOT TRUE"), seen, step),
+                lambda: self._save_marks(last_arrival, seen, newest, step),
             )
 
 

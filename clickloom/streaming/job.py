@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.schemas import Schema
 from clickloom.session import session_settings
@@ -53,6 +54,10 @@ class StreamJob(ABC):
         with session_settings(self.spark, _state_settings(self.spark) | flushing):
             return writer.trigger(**trigger).start()
 
+    def _warn_of_late_input(self, batches: Sequence[StreamingQueryProgress]) -> None:
+        if late := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
+            log.warning("%s: %d groups arrived behind the watermark and were dropped", self.location, late)
+
     def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
         """Follow the source in the background. The first query returned is the one reading it."""
         return [self._start(processingTime=f"{interval_seconds} seconds")]
@@ -66,8 +71,7 @@ class StreamJob(ABC):
         query = self._start(flush, availableNow=True)
         query.awaitTermination()
         batches = query.recentProgress
-        if late := sum(state.numRowsDroppedByWatermark for b in batches for state in b.stateOperators):
-            log.warning("%s: %d groups arrived behind the watermark", self.location, late)
+        self._warn_of_late_input(batches)
         return [batch.numInputRows for batch in batches if batch.numInputRows]
 
     def run_until_idle(
@@ -81,9 +85,9 @@ class StreamJob(ABC):
         last_batch, last_input = -1, time.monotonic()
         try:
             while not any(query.awaitTermination(1) for query in queries):
-                batch = max((b.batchId for b in reader.recentProgress if b.numInputRows), default=-1)
-                if batch > last_batch:
-                    last_batch, last_input = batch, time.monotonic()
+                if new := [b for b in reader.recentProgress if b.numInputRows and b.batchId > last_batch]:
+                    last_batch, last_input = new[-1].batchId, time.monotonic()
+                    self._warn_of_late_input(new)
                 is_over = input_ended() or time.monotonic() - last_input >= idle_seconds
                 if is_over and not reader.status["isTriggerActive"]:
                     break

@@ -1,4 +1,3 @@
-import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -21,8 +20,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.unix.domain.socket.enabled": str(len(tempfile.gettempdir()) < 60).lower(),
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.python.unix.domain.socket.dir": "/tmp",
         },
     )
     session.sparkContext.setLogLevel("OFF")

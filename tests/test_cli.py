@@ -42,6 +42,12 @@ def test_loaded_events_feed_the_other_jobs(run, exports, tmp_path):
     assert run("refresh-profiles", events=events, output=tmp_path / "users", cutoff="2019-10-02") == {"new": 1}
 
 
+def test_a_metric_store_begins_with_its_initial_rows_only_once(run, tiny, tmp_path):
+    inputs = {"updates": f"{tiny}/metric_updates.parquet", "initial": f"{tiny}/metric_store.parquet"}
+    first, second = (run("merge-metrics", **inputs, store=tmp_path / "s", output=tmp_path / "o") for _ in range(2))
+    assert second == {"kept": first["kept"], "updated": first["updated"] + first["inserted"]}
+
+
 def test_training_takes_exactly_one_input(run):
     for inputs in ({}, {"exports": "a", "events": "b"}):
         with pytest.raises(SystemExit):

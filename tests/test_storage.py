@@ -36,6 +36,8 @@ def test_only_an_earlier_version_of_the_same_table_is_replaced(spark, tmp_path):
         replace_table(spark.range(1), location)
     with pytest.raises(FileExistsError):
         replace_table(table(spark, PAIRS, []), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, location, PAIRS)
     assert rows_of(spark.read.parquet(location)) == [("a", 2)]
 
 

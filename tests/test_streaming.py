@@ -18,7 +18,7 @@ from clickloom.streaming.closing import ClosedWindows, Visits
 from clickloom.streaming.dashboard import DashboardMetrics
 from clickloom.streaming.exports import ExportWatcher
 from clickloom.streaming.offsets import EventArchive, NewMessageCounts, OffsetLedger
-from clickloom.streaming.slices import ScoredSlices, SliceScorer, WallClockScorer
+from clickloom.streaming.slices import ScoredSlices, SliceFeatures, SliceScorer, WallClockScorer
 from tests.support import at, messages, payload, rows_of, sql_result, table
 from tests.test_exports import HEADER, LINE
 
@@ -75,6 +75,16 @@ def test_a_stop_after_a_log_write_and_inside_a_slice_loses_and_repeats_nothing(
     assert rows_of(log.quarantine.read(), "length(session_id)") == [(101,)]
 
 
+def test_a_lagging_message_counts_within_the_grace_and_is_reported_beyond_it(topic, state, caplog):
+    job = SliceFeatures(topic, state, grace_seconds=30)
+    topic.send((100, payload("ahead")))
+    job.drain()
+    topic.send((75, payload("lagging")), (10, payload("too late")))
+    job.finish()
+    assert rows_of(job.result(), "user_session") == [("ahead",), ("lagging",)]
+    assert "behind the watermark" in caplog.text
+
+
 def test_slices_follow_the_definition_that_the_models_were_fitted_on(topic, models, state):
     sent = [payload("a", product_id=1), payload("a", "purchase", product_id=2), payload("b", "purchase")]
     topic.send(*enumerate(sent))
