@@ -10,7 +10,7 @@ from clickloom.operators.skew import thin_repeats
 from clickloom.operators.summary import Summary
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.batches import SnapshotTable
-from clickloom.sources.messages import ADDRESS, ARRIVAL_ORDER, KEPT, decode_messages, inspect_messages
+from clickloom.sources.messages import ADDRESS, KEPT, decode_messages, inspect_messages
 from clickloom.sources.storage import read_table_or_empty
 from clickloom.sources.topics import Feed, Topic
 from clickloom.streaming.job import StreamJob, UpsertingJob
@@ -107,11 +107,14 @@ class EventArchive(StreamJob):
     def __init__(self, topic: Feed, location: str, horizon: str | None = None):
         super().__init__(topic.spark, location)
         events = decode_messages(thin_repeats(topic.stream()))
-        self._events = events.withWatermark("arrived_at", horizon) if horizon else events
+        if horizon:
+            self._events = events.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(list(ADDRESS))
+        else:
+            self._events = events.dropDuplicates(list(ADDRESS))
 
     def _writer(self) -> DataStreamWriter:
-        once = extend(self._events.dropDuplicates(list(ARRIVAL_ORDER)), event_date=utc_date("event_time"))
-        writer = self._SCHEMA.conform(once).writeStream.partitionBy("event_date")
+        dated = extend(self._events, event_date=utc_date("event_time"))
+        writer = self._SCHEMA.conform(dated).writeStream.partitionBy("event_date")
         return writer.format("parquet").option("path", f"{self.location}/table")
 
     def result(self) -> DataFrame:
