@@ -10,12 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.jobs import audits, incremental, ingest, maintenance, scoring, serving, training, users
+from clickloom.jobs import JobResult, audits, incremental, ingest, maintenance, scoring, serving, training, users
 from clickloom.models.store import SessionModels, load_purchase_trees
 from clickloom.operators.dashboard import REFRESH_SECONDS
 from clickloom.operators.profiles import DEFAULT_CUTOFF
 from clickloom.operators.sessions import DEFINITIONS, TRAINING
-from clickloom.schemas import EVENT_LOG, METRIC_STORE, METRIC_UPDATES, USER_PROFILE
+from clickloom.schemas import EVENT, EVENT_LOG, METRIC_STORE, METRIC_UPDATES, USER_PROFILE, Schema
 from clickloom.session import build_session
 from clickloom.sources.exports import read_exports
 from clickloom.sources.score_log import FolderScoreLog, ScoreLog, open_score_log
@@ -26,7 +26,7 @@ from clickloom.streaming.closing import ClosedWindows, Visits
 from clickloom.streaming.dashboard import DashboardMetrics, LiveActivity, SessionEstimates
 from clickloom.streaming.exports import ExportWatcher
 from clickloom.streaming.features import ProfiledSessions, RunningFeatures, WindowFeatures
-from clickloom.streaming.job import IDLE_SECONDS, StreamJob
+from clickloom.streaming.job import IDLE_SECONDS, Job
 from clickloom.streaming.offsets import EventArchive, NewMessageCounts, OffsetLedger
 from clickloom.streaming.slices import GRACE_SECONDS, SliceFeatures, SliceScorer, WallClockScorer
 
@@ -45,9 +45,12 @@ _TOPIC_JOBS = {
 _LOG_JOBS = {"activity": LiveActivity, "sessions": SessionEstimates}
 
 
-def _utc_time(text: str) -> datetime:
+def _clock(text: str) -> Callable[[], datetime]:
+    """The real clock for 'now', else one that stands at the given time, by default in UTC."""
+    if text == "now":
+        return lambda: datetime.now(UTC)
     moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return lambda: moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 # An option without a default is required.
@@ -73,10 +76,12 @@ _OPTIONS = {
     "features": {"choices": DEFINITIONS, "default": TRAINING.name, "help": "the feature definition"},
     "cutoff": {"type": date.fromisoformat, "default": DEFAULT_CUTOFF, "help": "the first day not observed"},
     "day": {"type": date.fromisoformat, "default": None, "help": "rescore only this day"},
-    "as-of": {"type": _utc_time, "default": None, "help": "the time that stands for now"},
+    "as-of": {"type": _clock, "default": None, "help": "what 'recent' is measured against: a time, or 'now'"},
+    "date": {"type": date.fromisoformat, "help": "the day of the forecast, which sees the events before it"},
+    "in-parts": {"action": "store_true", "default": False, "help": "each export is a folder of headed files"},
     "repeat": {"action": "store_true", "default": False, "help": f"refresh every {REFRESH_SECONDS} seconds"},
     "wall-clock": {"action": "store_true", "default": False, "help": "slice by the consumer's own clock"},
-    "grace": {"type": int, "default": GRACE_SECONDS, "help": "seconds that a slice waits for lagging partitions"},
+    "grace": {"type": int, "default": GRACE_SECONDS, "help": "seconds that a slice waits for messages in transit"},
     "initial": {"default": None, "help": "a plain Parquet table with which an empty store begins"},
     "batch-limit": {"type": int, "default": None, "help": "the most messages in one batch"},
     "until": {
@@ -106,7 +111,9 @@ def _command(*options: str) -> Callable:
 
 
 def _events(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_table(spark, args.events, EVENT_LOG)
+    """A table that ``load`` wrote has no ids, so its events are ordered by file and line."""
+    events = read_table(spark, args.events, Schema(EVENT_LOG, file_name="string", line_place="bigint"))
+    return events.selectExpr("struct(event_id, file_name, line_place) AS event_id", *EVENT)
 
 
 def _training_table(spark: SparkSession, args: Arguments) -> training.TrainingTable:
@@ -123,7 +130,7 @@ def _log(spark: SparkSession, args: Arguments) -> ScoreLog:
     return open_score_log(spark, args.log, args.quarantine, args.connections.get("jdbc"))
 
 
-def _run(job: StreamJob, args: Arguments) -> dict:
+def _run(job: Job, args: Arguments) -> dict:
     ways = {
         "stopped": lambda: job.run_until_idle(float("inf")),
         "idle": job.run_until_idle,
@@ -198,14 +205,25 @@ def score(spark: SparkSession, args: Arguments) -> dict:
     return _run(WallClockScorer(*parts) if args.wall_clock else SliceScorer(*parts, args.grace), args)
 
 
-@_command("payload", "as-of", "repeat", *_LOG)
-def dashboard(spark: SparkSession, args: Arguments) -> dict:
-    """Write the dashboard's JSON payload from the score log."""
+def _refresh(refresh: Callable[[datetime | None], JobResult], args: Arguments) -> dict:
     while True:
-        report = serving.refresh_dashboard(_log(spark, args).read(), args.payload, args.as_of).report
+        due = time.monotonic() + REFRESH_SECONDS
+        report = refresh(args.as_of and args.as_of()).report
         if not args.repeat:
             return report
-        time.sleep(REFRESH_SECONDS)
+        time.sleep(max(due - time.monotonic(), 0))
+
+
+@_command("payload", "as-of", "repeat", *_LOG)
+def dashboard(spark: SparkSession, args: Arguments) -> dict:
+    """Write the dashboard's JSON payload from the whole score log."""
+    return _refresh(lambda now: serving.refresh_dashboard(_log(spark, args).read(), args.payload, now), args)
+
+
+@_command("log", "payload", "state", "as-of", "repeat")
+def live_dashboard(spark: SparkSession, args: Arguments) -> dict:
+    """Keep the dashboard's JSON payload current from a log folder, reading each row once."""
+    return _refresh(serving.LiveDashboard(FolderScoreLog(spark, args.log), args.payload, args.state).refresh, args)
 
 
 @_command("exports", "models", *_LOG)
@@ -226,6 +244,12 @@ def churn(spark: SparkSession, args: Arguments) -> dict:
     return users.predict_churn(_events(spark, args), args.models, args.output, args.cutoff).report
 
 
+@_command("events", "models", "output", "date", "cutoff")
+def forecast(spark: SparkSession, args: Arguments) -> dict:
+    """Apply the saved churn model to all users at a later date. Users first seen from the cutoff on are new."""
+    return users.forecast_churn(_events(spark, args), args.models, args.output, args.date, args.cutoff).report
+
+
 @_command(_EITHER_INPUT, "output", "batch")
 def merge_features(spark: SparkSession, args: Arguments) -> dict:
     """Merge new events into a stored training table."""
@@ -295,10 +319,10 @@ def live_metrics(spark: SparkSession, args: Arguments) -> dict:
     return _run(DashboardMetrics(FolderScoreLog(spark, args.log), args.store, args.state), args)
 
 
-@_command("exports", "state", "until")
+@_command("exports", "in-parts", "state", "until")
 def watch(spark: SparkSession, args: Arguments) -> dict:
     """Keep daily event counts current as CSV exports appear in a folder."""
-    return _run(ExportWatcher(spark, args.exports, args.state), args)
+    return _run(ExportWatcher(spark, args.exports, args.state, args.in_parts), args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -4,10 +4,11 @@ Spark's casts are lenient: they trim, and accept signs, exponents and partial da
 check the exact form first and give null for anything else.
 """
 
-from clickloom.functions.numbers import only_if
+from clickloom.functions.numbers import is_finite, only_if
 
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-_DECIMAL = r"-?\d{1,308}+(?:\.\d++)?"
+_DECIMAL = r"-?\d++(?:\.\d++)?"
+_ALWAYS_FINITE_LENGTH = 309
 # Possessive quantifiers keep matching linear and off the stack, however long the field is.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -26,8 +27,9 @@ def read_id(text: str) -> str:
 
 
 def read_decimal(text: str) -> str:
-    """An optional minus, digits, and an optional point with digits, as a double."""
-    return only_if(_matches(text, _DECIMAL), f"double({text})")
+    """An optional minus, digits, and an optional point with digits, if a double can hold that number."""
+    finite = f"(length({text}) < {_ALWAYS_FINITE_LENGTH} OR {is_finite(f'try_cast({text} AS double)')})"
+    return only_if(f"{_matches(text, _DECIMAL)} AND {finite}", f"double({text})")
 
 
 def read_utc_time(text: str, suffix: str = "") -> str:

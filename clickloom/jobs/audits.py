@@ -51,7 +51,7 @@ def audit_feature_sets(table: TrainingTable) -> JobResult:
     """Refit the trees on each feature subset, with one split, to see how much the cart explains."""
     holdout = table.holdout()
     variants = [Variant(columns) for columns in FEATURE_SETS.values()]
-    fitted = fit_boosted_variants(holdout.rows.where(IS_TRAIN), variants, SESSION_KEY)
+    fitted = fit_boosted_variants(holdout.rows.where(IS_TRAIN), variants)
     test = holdout.rows.where(IS_TEST)
     for (name, columns), trees in zip(FEATURE_SETS.items(), fitted, strict=True):
         test = with_scores(test, columns, {f"prob_{name}": trees})
@@ -74,7 +74,7 @@ def audit_leakage(events: DataFrame) -> JobResult:
     """Fit the trees with and without purchases in their features, on one split."""
     holdout = stratified_holdout(materialize(guarded_and_leaky_features(events)), SESSION_KEY)
     inputs = {"prob_guarded": FEATURES, "prob_leaky": [LEAKY + name for name in FEATURES]}
-    fitted = fit_boosted_variants(holdout.rows.where(IS_TRAIN), list(map(Variant, inputs.values())), SESSION_KEY)
+    fitted = fit_boosted_variants(holdout.rows.where(IS_TRAIN), list(map(Variant, inputs.values())))
     scored = holdout.rows
     for (name, columns), trees in zip(inputs.items(), fitted, strict=True):
         scored = with_scores(scored, columns, {name: trees})
@@ -88,7 +88,7 @@ def cross_validate_trees(table: TrainingTable, folds: int = FOLDS) -> JobResult:
     """Give every session the probability from trees that were fitted without its fold."""
     numbers = range(1, folds + 1)
     sessions = with_folds(table.features, SESSION_KEY, folds)
-    fitted = fit_boosted_variants(sessions, [Variant(FEATURES, f"fold <> {n}") for n in numbers], SESSION_KEY)
+    fitted = fit_boosted_variants(sessions, [Variant(FEATURES, f"fold <> {n}") for n in numbers])
     scored = with_scores_by_group(sessions, FEATURES, "fold", dict(zip(numbers, fitted, strict=True)), "buy_prob")
     rows = materialize(scored.select(*SESSION, "label", "fold", "buy_prob"))
     by_fold = auc_report(rows, {f"fold_{n}": only_if(f"fold = {n}", "buy_prob") for n in numbers})
@@ -112,7 +112,7 @@ def challenge_saved_trees(events: DataFrame, saved: str, challenger: str, cutoff
     early = periods.where("early")
     later = periods.where("NOT early").join(early, SESSION, "anti")
 
-    new_trees = fit_boosted_trees(described_sessions(early), FEATURES, SESSION_KEY)
+    new_trees = fit_boosted_trees(described_sessions(early), FEATURES)
     save_purchase_trees(spark, new_trees, challenger)
     scored = with_scores(described_sessions(later), FEATURES, {"saved_prob": saved_trees, "new_prob": new_trees})
     rows = materialize(scored.select(*SESSION, "label", "saved_prob", "new_prob"))

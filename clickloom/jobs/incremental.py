@@ -2,10 +2,12 @@
 
 A distinct count cannot be updated from the earlier count alone. So each table keeps its facts
 beside it: partial totals per key and distinct value. A batch of events adds its own facts, and
-only the keys that it touches are totalled again.
+only the keys that it touches are totalled again. Facts are laid out by key, so a batch reads only
+the parts that hold its keys, and every so often those of all batches are merged into one set.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,10 @@ from clickloom.operators.sessions import SESSION, SESSION_COLUMNS, TRAINING, des
 from clickloom.operators.skew import Lookup
 from clickloom.operators.summary import Summary
 from clickloom.schemas import EVENT, Schema
-from clickloom.sources.batches import BatchTable, KeyedTable
+from clickloom.sources.batches import HashedTable, KeyedTable
+from clickloom.sources.storage import Location, scratch_scope
+
+BATCHES_PER_COMPACTION = 16
 
 
 class IncrementalTotals:
@@ -26,25 +31,41 @@ class IncrementalTotals:
         self._summary = summary
         self._keys = keys
         facts = summary.facts(EVENT.empty(spark), keys)
-        self._facts = BatchTable(spark, f"{location}/facts", Schema(facts.dtypes))
+        self._root, self._fact_schema = Location(spark, location), Schema(facts.dtypes)
         self.table = KeyedTable(spark, f"{location}/totals", Schema(summary.totals(facts, keys).dtypes), keys)
 
+    def _facts(self, kind: str, batch: int) -> HashedTable:
+        return HashedTable(self._root.spark, f"{self._root.url}/{kind}/batch={batch}", self._fact_schema, self._keys)
+
+    def _newest(self, kind: str) -> int:
+        return next((n for n in (self._root / kind).numbered("batch") if self._facts(kind, n).is_complete()), -1)
+
+    def _history(self) -> list[HashedTable]:
+        """The sets of facts that together cover every batch once."""
+        compacted = self._newest("compacted")
+        later = (self._facts("facts", n) for n in (self._root / "facts").numbered("batch") if n > compacted)
+        return [facts for facts in (self._facts("compacted", compacted), *later) if facts.is_complete()]
+
     def apply(self, events: DataFrame, batch: int) -> None:
         """Merge a batch. Numbers must rise, and a batch that is already in is skipped."""
-        last = self.table.last_batch()
+        last, new = self.table.last_batch(), self._facts("facts", batch)
         if batch <= last:
-            if not self._facts.has(batch):
+            if not new.is_complete():
                 raise ValueError(f"batch {batch} cannot follow batch {last}")
             return
-        if (begun := self._facts.last_batch()) not in (last, batch):
+        if (begun := self._newest("facts")) not in (last, batch):
             raise ValueError(f"batch {begun} broke off and must be applied before batch {batch}")
-        self._facts.write(self._summary.facts(events, self._keys), batch)
-        facts = self._facts.read_batch(batch)
-        if last >= 0:
-            touched = extend(facts.select(*self._keys).distinct(), touched="true")
-            theirs = Lookup(touched, self._keys).attach(self._facts.read()).where("touched")
-            facts = self._summary.merge(theirs, self._keys)
-        self.table.upsert(self._summary.totals(facts, self._keys), batch)
+        new.write(self._summary.facts(events, self._keys))
+        facts, history = new.read(), self._history()
+        with scratch_scope():
+            if last >= 0:
+                slots, touched = new.slots_of(facts), extend(facts.select(*self._keys).distinct(), touched="true")
+                nearby = reduce(DataFrame.union, (stored.read(slots) for stored in history))
+                facts = self._summary.merge(Lookup(touched, self._keys).attach(nearby).where("touched"), self._keys)
+            self.table.upsert(self._summary.totals(facts, self._keys), batch)
+        if len(history) >= BATCHES_PER_COMPACTION:
+            everything = reduce(DataFrame.union, (stored.read() for stored in history))
+            self._facts("compacted", batch).write(self._summary.merge(everything, self._keys))
 
 
 class SessionFeatureTable:

@@ -1,36 +1,65 @@
 """Loading CSV exports, and keeping what could not be loaded."""
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions import extend
+from clickloom.functions import extend, named
 from clickloom.functions.numbers import only_if
 from clickloom.functions.times import utc_date
 from clickloom.jobs import JobResult, finished
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.exports import ACCEPTED, REJECTED_LINES, read_exports
 from clickloom.sources.messages import SKIPPED_MESSAGES, skipped_messages
-from clickloom.sources.storage import read_table, read_table_or_empty, replace_partitions, replace_table
+from clickloom.sources.storage import Location, read_table, read_table_or_empty, replace_table
 
 EVENT_TABLE = Schema(file_name="string", **EVENT, event_date="date")
 
+_FILES = Schema(file_name="string")
+_PARTITIONS = ("table", "event_date", "load")
+
+
+def _take_out(files: DataFrame, output: Location) -> None:
+    """Take the rows of these files out of earlier loads. Each partition that held any is kept under ``_replaced``."""
+    spark, manifest = output.spark, output / "_loads/files"
+    if not manifest.names():
+        return
+    loaded = read_table(spark, manifest.url, Schema(_FILES, load="string"))
+    loads = ", ".join(f"'{row.load}'" for row in loaded.join(files, "file_name", "semi").select("load").distinct().collect())
+    if not loads or not output.names():
+        return
+    stored = spark.read.parquet(output.url).where(f"load IN ({loads})")
+    partition = f"regexp_extract(_metadata.file_path, '({'=[^/]*/'.join(_PARTITIONS)}=[^/]*)/[^/]*$') AS name"
+    holders = stored.selectExpr("file_name", partition).distinct().join(extend(files, again="true"), "file_name", "left")
+    affected = holders.groupBy("name").agg(*named(again="any(again)", others="any(again IS NULL)")).where("again")
+    work = output / f"_replaced/{uuid.uuid4().hex}"
+    for name, _, has_others in affected.collect():
+        current, rest = output / name, work / f"rest/{name}"
+        if has_others:
+            spark.read.parquet(current.url).join(files, "file_name", "anti").write.parquet(rest.url)
+        current.move_to(work / name)
+        if has_others:
+            rest.move_to(current)
+
 
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> JobResult:
     """Load exports into ``output/table=events`` by day, and rejects into ``table=quarantine``.
 
-    Both tables come from one pass over the files. Under each day, a ``load`` folder is named
-    after the input location. Loading the same location again therefore replaces its own rows
-    on the days that it covers, and loading another adds to them.
+    Both tables come from one pass over the files. A file is known by its resolved path. Loading it again,
+    however its location is spelled and whatever it holds by now, replaces all its earlier rows.
     """
+    opened, load = read_exports(spark, exports), f"n{uuid.uuid4().hex}"
+    files = opened.file_names.distinct()
+    _take_out(files, Location(spark, output))
+    files.write.parquet(f"{output}/_loads/files/load={load}")
     records = extend(
-        read_exports(spark, exports).typed_records(),
+        opened.typed_records(),
         line_text=only_if(f"NOT {ACCEPTED}", "line_text"),
         table=f"if({ACCEPTED}, 'events', 'quarantine')",
         event_date=utc_date("event_time"),
-        load=f"'from-{hashlib.sha256(exports.rstrip('/').encode()).hexdigest()[:16]}'",
+        load=f"'{load}'",
     )
-    replace_partitions(records, output, ["table", "event_date", "load"])
+    records.hint("rebalance", *_PARTITIONS).write.partitionBy(*_PARTITIONS).parquet(output, mode="append")
     events = read_ingested_events(spark, output)
     return finished("ingest", events, events=events.count(), quarantined=read_rejected_lines(spark, output).count())
 

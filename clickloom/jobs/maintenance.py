@@ -53,16 +53,16 @@ def repair_score_log(log: DataFrame, output: str) -> JobResult:
     return finished("log repair", repaired, **counts.asDict())
 
 
-def reload_score_log(batches: Iterable[tuple[int, DataFrame]], destination: ScoreLog) -> JobResult:
-    """Empty a reporting copy of the log and fill it from numbered batches, which may repeat.
+def reload_score_log(batches: Iterable[DataFrame], destination: ScoreLog) -> JobResult:
+    """Empty a reporting copy of the log and fill it from batches, which may repeat.
 
     The rows are hourly totals of what the copy then holds, to reconcile with the source.
     """
     destination.reset()
     if not destination.read().isEmpty():
         raise RuntimeError("the destination still holds rows after it was emptied")
-    for number, rows in batches:
-        destination.append(rows, number)
+    for rows in batches:
+        destination.append(rows)
     too_wide = destination.quarantine.read().count()
     return finished("log reload", hourly_log_totals(destination.read()), too_wide=too_wide)
 

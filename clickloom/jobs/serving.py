@@ -1,6 +1,7 @@
 """The serving chain: publishing exports to the topic, and the dashboard over the score log."""
 
 import json
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
@@ -9,16 +10,17 @@ from clickloom.functions import extend, named
 from clickloom.functions.times import interval_number, shifted
 from clickloom.jobs import JobResult, finished
 from clickloom.models.store import SessionModels
-from clickloom.operators.dashboard import METRICS, dashboard_snapshot, latest_scores
+from clickloom.operators.dashboard import METRICS, SNAPSHOT, dashboard_snapshot, latest_scores
 from clickloom.operators.sessions import REPLAY_WINDOW_SECONDS
 from clickloom.session import concurrently
 from clickloom.sources.exports import ACCEPTED, read_exports
 from clickloom.sources.messages import encode_messages, wire_values
-from clickloom.sources.score_log import ScoreLog
-from clickloom.sources.storage import Location, scratch_folder
+from clickloom.sources.score_log import FolderScoreLog, ScoreLog
+from clickloom.sources.storage import Location, materialize, scratch_folder
 from clickloom.sources.topics import FolderTopic, Topic
-from clickloom.streaming.features import WindowFeatures
-from clickloom.streaming.slices import as_log_rows
+from clickloom.streaming.dashboard import DashboardTotals
+from clickloom.streaming.features import FinalWindowFeatures
+from clickloom.streaming.slices import RECEIPT, as_log_rows
 
 
 def publish_exports(exports: str, topic: Topic, log: ScoreLog) -> JobResult:
@@ -30,22 +32,41 @@ def publish_exports(exports: str, topic: Topic, log: ScoreLog) -> JobResult:
     return finished("publish", wire_values(topic.read()), **counted.get)
 
 
-def refresh_dashboard(log: DataFrame, payload: str, as_of: datetime | None = None) -> JobResult:
-    """Compute the nine metrics, and write them with the newest rows as one JSON file.
+def _micros(moment: datetime | None) -> int | None:
+    return moment and (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
 
-    ``as_of`` stands for now and needs a time zone. It defaults to the newest row's time.
-    """
-    spark = log.sparkSession
-    micros = as_of and (as_of - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
-    snapshot, newest = concurrently(
-        spark, lambda: dashboard_snapshot(log, micros).toArrow(), lambda: sorted(latest_scores(log).collect())
-    )
+
+def _publish(measure: Callable[[], DataFrame], rows: DataFrame, payload: str) -> JobResult:
+    """Replace the payload with the metrics that ``measure`` gives and the newest of the log ``rows``."""
+    spark = rows.sparkSession
+    snapshot, newest = concurrently(spark, lambda: measure().toArrow(), lambda: sorted(latest_scores(rows).collect()))
     (metrics,) = snapshot.select(list(METRICS)).to_pylist()
     content = metrics | {"recent_rows": [row.asDict() for row in newest]}
     Location(spark, payload).write_text(json.dumps(content, ensure_ascii=False))
     return finished("dashboard", spark.createDataFrame(snapshot), **metrics)
 
 
+def refresh_dashboard(log: DataFrame, payload: str, as_of: datetime | None = None) -> JobResult:
+    """Compute the nine metrics, and write them with the newest rows as one JSON file.
+
+    ``as_of`` stands for now and needs a time zone. It defaults to the newest row's time.
+    """
+    return _publish(lambda: dashboard_snapshot(log, _micros(as_of)), log, payload)
+
+
+class LiveDashboard:
+    """A dashboard that reads each log row once, and starts again from nothing when the log is emptied."""
+
+    def __init__(self, log: FolderScoreLog, payload: str, location: str):
+        self._totals, self._payload = DashboardTotals(log, location), payload
+
+    def refresh(self, as_of: datetime | None = None) -> JobResult:
+        """Catch up with the log and publish what :func:`refresh_dashboard` would, also if no row has come."""
+        self._totals.drain()
+        newest_rows = self._totals.result()
+        return _publish(lambda: SNAPSHOT.conform(self._totals.metrics(_micros(as_of))), newest_rows, self._payload)
+
+
 def replay_exports(exports: str, models: str, log: ScoreLog) -> JobResult:
     """The whole chain in one run: exports to a topic, to scores in the log, to its totals.
 
@@ -57,10 +78,11 @@ def replay_exports(exports: str, models: str, log: ScoreLog) -> JobResult:
     topic = FolderTopic(spark, f"{folder}/topic")
     published = publish_exports(exports, topic, log).report["sent"]
 
-    consumer = WindowFeatures(topic, f"{folder}/consumer", loaded.definition)
+    consumer = FinalWindowFeatures(topic, f"{folder}/consumer", loaded.definition)
     consumer.drain()
-    slices = extend(consumer.result(), slice_end=shifted("window_start", REPLAY_WINDOW_SECONDS))
-    log.append(as_log_rows(slices, loaded, interval_number("created_at", REPLAY_WINDOW_SECONDS)), 0)
+    slices = extend(materialize(consumer.result()), slice_end=shifted("window_start", REPLAY_WINDOW_SECONDS))
+    scored = as_log_rows(slices, loaded, interval_number("created_at", REPLAY_WINDOW_SECONDS))
+    log.append_new(scored, Location(spark, folder) / RECEIPT, batch=0)
     consumed = slices.selectExpr("coalesce(sum(messages), 0)").first()[0]
 
     totals = [name for name in METRICS if not name.startswith("recent_")]

@@ -60,7 +60,7 @@ class TrainingTable:
 
 
 def _fit_trees(holdout: Holdout) -> BoostedTrees | None:
-    return fit_boosted_trees(holdout.rows.where(IS_TRAIN), FEATURES, SESSION_KEY)
+    return fit_boosted_trees(holdout.rows.where(IS_TRAIN), FEATURES)
 
 
 def _fit_network(holdout: Holdout) -> NetworkFit:

@@ -11,9 +11,9 @@ from clickloom.models.scoring import LEADING_FACTORS, one_row_per_factor
 from clickloom.models.segments import RfmSpace
 from clickloom.operators.evaluation import auc_report, classify
 from clickloom.operators.ordering import with_serial
-from clickloom.operators.profiles import DEFAULT_CUTOFF, labelled_behaviour, with_rfm_scores
+from clickloom.operators.profiles import DEFAULT_CUTOFF, labelled_behaviour, user_behaviour, with_rfm_scores
 from clickloom.operators.sampling import IS_TEST, IS_TRAIN, stratified_holdout
-from clickloom.schemas import CHURN_PREDICTIONS, USER_PROFILE
+from clickloom.schemas import CHURN_PREDICTIONS, USER_PROFILE, Schema
 from clickloom.sources.storage import (
     materialize,
     read_table,
@@ -22,6 +22,8 @@ from clickloom.sources.storage import (
     replace_table,
 )
 
+CHURN_FORECASTS = Schema(CHURN_PREDICTIONS, is_new="boolean", purchase_count="bigint", recency_days="int")
+
 _IDS_PER_DATE = 10**11
 
 
@@ -66,24 +68,43 @@ def explain_churn(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame
     return one_row_per_factor(model.predict(users), "user_id", "churn_prob")
 
 
-def predict_churn(events: DataFrame, model: str, output: str, cutoff: date = DEFAULT_CUTOFF) -> JobResult:
-    """Fit and save the churn model, and write the reloaded model's predictions for the cutoff.
-
-    The table is partitioned by ``predict_dt``, so a rerun replaces that date's rows only.
-    """
-    spark = events.sparkSession
-    users, fitted = _fit_churn(events, cutoff)
-    fitted.save(spark, model)
-    reloaded = ChurnModel.load(spark, model)
-    rounded = f"CAST(churn_prob AS {CHURN_PREDICTIONS['churn_probability']})"
+def _write_predictions(model: ChurnModel, users: DataFrame, day: date, output: str, schema: Schema) -> DataFrame:
+    """Store one day's predictions and read them back. A rerun replaces that day's rows only."""
+    rounded = f"CAST(churn_prob AS {schema['churn_probability']})"
     predictions = extend(
-        reloaded.predict(with_serial(users, "user_id")),
-        id=f"{cutoff.toordinal() * _IDS_PER_DATE}L + serial",
+        model.predict(with_serial(users, "user_id")),
+        id=f"{day.toordinal() * _IDS_PER_DATE}L + serial",
         churn_probability=rounded,
         prediction_label=f"if({classify(rounded)} = 1, 'Yes', 'No')",
-        predict_dt=f"DATE '{cutoff}'",
+        predict_dt=f"DATE '{day}'",
         **{f"top_factor{place + 1}": f"factors[{place}].feature" for place in range(LEADING_FACTORS)},
     )
-    replace_partitions(CHURN_PREDICTIONS.conform(predictions), output, ["predict_dt"])
-    stored = read_table_or_empty(spark, output, CHURN_PREDICTIONS).where(f"predict_dt = DATE '{cutoff}'")
+    replace_partitions(schema.conform(predictions), output, ["predict_dt"])
+    return read_table_or_empty(users.sparkSession, output, schema).where(f"predict_dt = DATE '{day}'")
+
+
+def train_churn_model(events: DataFrame, model: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Fit and save the churn model. Returns the labelled users with their ``split``."""
+    users, fitted = _fit_churn(events, cutoff)
+    fitted.save(events.sparkSession, model)
+    return users
+
+
+def predict_churn(events: DataFrame, model: str, output: str, cutoff: date = DEFAULT_CUTOFF) -> JobResult:
+    """Fit and save the churn model, and write the reloaded model's predictions for the cutoff."""
+    users = train_churn_model(events, model, cutoff)
+    reloaded = ChurnModel.load(events.sparkSession, model)
+    stored = _write_predictions(reloaded, users, cutoff, output, CHURN_PREDICTIONS)
     return finished("churn", stored, **_test_auc(reloaded.predict(users)))
+
+
+def forecast_churn(events: DataFrame, model: str, output: str, day: date, new_from: date = DEFAULT_CUTOFF) -> JobResult:
+    """Apply the saved churn model to everyone active before ``day``. It needs no labels and fits nothing.
+
+    ``is_new`` marks the users without an event before ``new_from``, usually the cutoff of the training.
+    """
+    saved = ChurnModel.load(events.sparkSession, model)
+    users = materialize(extend(user_behaviour(events, day), is_new=f"first_day >= DATE '{new_from}'"))
+    stored = _write_predictions(saved, users, day, output, CHURN_FORECASTS)
+    counts = ("count(*) AS users", "count_if(is_new) AS newcomers", "count_if(prediction_label = 'Yes') AS at_risk")
+    return finished("churn forecast", stored, **stored.selectExpr(*counts).first().asDict())

@@ -6,6 +6,7 @@ records for one destination as a single compressed parcel.
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from clickloom.llm.arrays import bounds_of, order_by, run_bounds
 
@@ -29,6 +30,11 @@ def pack(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def by_destination(parcels: DataFrame, tasks: int) -> GroupedData:
+    """Group parcels for ``applyInArrow``, dealing the destinations out to ``tasks`` tasks in turn."""
+    return parcels.repartitionById(tasks, "destination").groupBy("destination")
+
+
 def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of all these parcels, one parcel after another."""
     bounds, codec = bounds_of(parcels["records"].to_numpy()), pa.Codec("zstd")

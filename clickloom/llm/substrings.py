@@ -4,7 +4,7 @@
    its slice are settled on the spot, so a passage in a third of all documents is sent once per slice.
 2. The remaining windows are shuffled into buckets by fingerprint. There every occurrence but
    the earliest is found to be a repeat. Buckets grow in number with the corpus, not in size.
-3. Each document's repeated windows merge into maximal intervals, which are cut from its text.
+3. The repeats are shuffled back by document and merge into maximal intervals, which are cut from the text.
 
 Windows count as equal when their bucket and 80 further bits agree. The chance that a window is
 mistaken for another is about 10^-18 at any corpus size.
@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions import named
 from clickloom.llm.arrays import flat_lists, list_column, merge_intervals, order_by, owners, run_bounds, run_heads, scramble
 from clickloom.llm.corpus import identified, parts_for, settle, with_fields
-from clickloom.llm.parcels import PARCELS, pack, unpack
+from clickloom.llm.parcels import PARCELS, by_destination, pack, unpack
 from clickloom.llm.words import VERBATIM, WHITE_SPACE, RollingHash, Words, text_batches, text_slices
 
 # One bucket receives the windows of this much text: about a million, and four million at most.
@@ -30,7 +29,7 @@ _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u2"), ("doc_id", "<i8"), ("star
 _SECOND_BASE = 0xD6E8FEB86659FD93
 _SPANS = "doc_id long, starts array<int>, stops array<int>"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
-# Destinations past the last bucket receive settled intervals instead of windows to compare.
+# Destinations past the last bucket are blocks of documents. They receive intervals instead of windows.
 _INTERVAL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 
@@ -46,13 +45,27 @@ def _later_occurrences(windows: np.ndarray) -> np.ndarray:
     return later
 
 
+def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays(merge_intervals(doc_ids, starts, stops), dtype=_INTERVAL).view(np.ndarray)
+
+
 def _intervals(windows: np.ndarray, width: int) -> np.ndarray:
-    merged = merge_intervals(windows["doc_id"], windows["start"], windows["start"] + width)
-    return np.rec.fromarrays(merged, dtype=_INTERVAL).view(np.ndarray)
+    return _merged(windows["doc_id"], windows["start"], windows["start"] + width)
+
+
+def _spans_by_document(parcels: pa.Table) -> pa.Table:
+    pieces = unpack(parcels, _INTERVAL)
+    spans = _merged(*(pieces[field] for field in _INTERVAL.names))
+    bounds = run_bounds(spans["doc_id"])
+    lists = {f"{field}s": list_column(bounds, spans[field].copy()) for field in ("start", "stop")}
+    return pa.table({"doc_id": spans["doc_id"][bounds[:-1]], **lists})
 
 
 def repeated_spans(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Word intervals that repeated windows cover. A document can have many rows, whose intervals overlap."""
+    """For each document with repeated windows, the ``starts`` and ``stops`` of the maximal intervals that they cover."""
+
+    def block_of(intervals: np.ndarray) -> np.ndarray:
+        return buckets + scramble(intervals["doc_id"].astype(np.uint64)) % buckets
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -65,29 +78,25 @@ def repeated_spans(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             later = _later_occurrences(windows)
             yield pack(windows[~later], (second[~later] >> 16 & 0xFFFFFFFF) % buckets)
             settled = _intervals(windows[later], width)
-            yield pack(settled, buckets + scramble(settled["doc_id"].astype(np.uint64)) % buckets)
+            yield pack(settled, block_of(settled))
 
     def find_repeats(parcels: pa.Table) -> pa.Table:
-        if parcels["destination"][0].as_py() < buckets:
-            windows = unpack(parcels, _WINDOW)
-            found = _intervals(windows[_later_occurrences(windows)], width)
-        else:
-            found = unpack(parcels, _INTERVAL)
-        bounds = run_bounds(found["doc_id"])
-        lists = {f"{field}s": list_column(bounds, found[field].copy()) for field in ("start", "stop")}
-        return pa.table({"doc_id": found["doc_id"][bounds[:-1]], **lists})
+        if parcels["destination"][0].as_py() >= buckets:
+            return parcels
+        windows = unpack(parcels, _WINDOW)
+        found = _intervals(windows[_later_occurrences(windows)], width)
+        return pa.table(pack(found, block_of(found)))
 
-    parcels = docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(fingerprint, PARCELS)
-    return parcels.repartition(buckets, "destination").groupBy("destination").applyInArrow(find_repeats, _SPANS)
+    sent = docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(fingerprint, PARCELS)
+    repeats = by_destination(sent, buckets).applyInArrow(find_repeats, PARCELS)
+    return by_destination(repeats, buckets).applyInArrow(_spans_by_document, _SPANS)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.StructArray:
-    """Merge each text's word intervals and cut them out, with the white space that follows them."""
+    """Cut each text's word intervals out, with the white space that follows them."""
     words = Words(texts, VERBATIM)
     (starts, bounds), (stops, _) = flat_lists(starts), flat_lists(stops)
-    rows, starts, stops = merge_intervals(owners(np.diff(bounds)), starts, stops)
-    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-    word_starts = np.append(words.starts, len(words.data))
+    rows, word_starts = owners(np.diff(bounds)), np.append(words.starts, len(words.data))
     begins, ends = (word_starts[words.bounds[rows] + edge] - words.text_bounds[rows] for edge in (starts, stops))
     kept = texts.cast(pa.binary()).to_pylist()
     for row in np.flatnonzero(np.diff(bounds)):
@@ -123,10 +132,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
 
     docs, text_bytes = identified(docs)
     spans = settle(repeated_spans(docs, width, parts_for(docs.sparkSession, text_bytes, BUCKET_TEXT_BYTES)))
-    # A document has fewer intervals than words, so these lists are smaller than its text.
-    lists = named(starts="flatten(collect_list(starts))", stops="flatten(collect_list(stops))")
-    marked = docs.select("doc_id", F.struct("*").alias("row")).join(
-        spans.groupBy("doc_id").agg(*lists).hint("shuffle_hash"), "doc_id", "left"
-    )
+    marked = docs.select("doc_id", F.struct("*").alias("row")).join(spans.hint("shuffle_hash"), "doc_id", "left")
     result = cut("row.text", *(F.expr(f"coalesce({edges}, array())") for edges in ("starts", "stops")))
     return with_fields(marked, result, _CUT, base="row")

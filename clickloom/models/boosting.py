@@ -1,19 +1,17 @@
 """Second-order gradient boosting with log loss, fitted from histograms that Spark sums up.
 
-MLlib's boosted trees have no L1 or L2 penalty and take one job per level of every tree. This
-fit has the penalties, and keeps the work small in three ways:
+MLlib's boosted trees are first-order and have no L1 or L2 penalty on their leaves. This
+fit has the penalties. Trees grow one after another, a level per pass, and two things keep the
+passes small:
 
 * Spark bins the features and merges all rows with the same bins into one weighted cell.
-* Several variants, such as folds or feature subsets, share each pass over the cells.
-* Trees overlap like stations on an assembly line. A pass adds one level to each of up to
-  ``depth`` trees, so a fit takes about one pass per tree. A tree's upper splits are chosen
-  while its predecessors still grow; its last splits and all its leaf values see them finished.
+* Several variants, such as folds or feature subsets, share each pass. Each has its own bins and
+  cells, so it is the model that a fit on its rows alone would give.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from clickloom.functions import named
-from clickloom.functions.numbers import indicator
-from clickloom.models.matrices import quantile_grid, sigmoid
+from clickloom.models.matrices import sigmoid
+from clickloom.models.quantiles import bin_edges
 from clickloom.models.shards import Shards
 from clickloom.models.trees import LEAF, BoostedTrees, tree_record
 from clickloom.session import SEED
@@ -30,7 +28,7 @@ from clickloom.sources.storage import materialize
 
 BINS = 64
 
-_PASSES_PER_MARGIN_UPDATE = 10
+_TREES_PER_MARGIN_UPDATE = 5
 _MIN_GAIN = 1e-6
 # Gradients are multiples of this, so that their sums do not depend on the order of adding.
 _GRADIENT_STEP = 2.0**-24
@@ -38,7 +36,7 @@ _GRADIENT_STEP = 2.0**-24
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The defaults are the purchase model's. Without ``overlap``, trees grow one at a time."""
+    """The defaults are the purchase model's."""
 
     trees: int = 100
     depth: int = 4
@@ -49,7 +47,6 @@ class BoostingParams:
     row_share: float = 1.0
     column_share: float = 1.0
     balance_classes: bool = True
-    overlap: bool = True
     seed: int = SEED
 
 
@@ -61,12 +58,11 @@ class Variant(NamedTuple):
 
 
 class _Cells(NamedTuple):
-    """A shard of cells: bins by column, row counts by label, and the rest by variant."""
+    """One variant's cells in one shard: their bins by column, row counts by label, and log-odds so far."""
 
     number: int
     bins: np.ndarray
     counts: np.ndarray
-    in_variant: np.ndarray
     margins: np.ndarray
 
 
@@ -92,30 +88,28 @@ class _Tree:
         return nodes
 
 
-def _pack(n_columns: int, priors: np.ndarray, number: int, matrix: np.ndarray) -> _Cells:
-    bins, in_variant, counts = np.split(matrix.T, [n_columns, -2])
-    return _Cells(
-        number,
-        bins.astype(np.uint8, order="C"),
-        counts.astype(np.int64, order="C"),
-        in_variant.astype(bool, order="C"),
-        np.repeat(priors[:, None], len(matrix), axis=1),
-    )
+def _pack(priors: np.ndarray, number: int, matrix: np.ndarray) -> list[_Cells]:
+    parts = (matrix[matrix[:, 0] == variant, 1:].T for variant in range(len(priors)))
+    return [
+        _Cells(number, part[2:].astype(np.uint8, order="C"), part[:2].astype(np.int64), np.full(part.shape[1], prior))
+        for part, prior in zip(parts, priors, strict=True)
+    ]
 
 
-def _with_trees(finished: Sequence[_Tree], cells: _Cells) -> _Cells:
-    margins = cells.margins.copy()
+def _with_trees(finished: Sequence[_Tree], shard: Sequence[_Cells]) -> list[_Cells]:
+    shard = list(shard)
     for tree in finished:
-        margins[tree.variant] += tree.leaf_values.take(tree.route(cells.bins))
-    return cells._replace(margins=margins)
+        cells = shard[tree.variant]
+        shard[tree.variant] = cells._replace(margins=cells.margins + tree.leaf_values.take(tree.route(cells.bins)))
+    return shard
 
 
 def _derivatives(cells: _Cells, tree: _Tree, positive_weight: float, params: BoostingParams) -> np.ndarray:
     """Gradient and curvature of the loss of each cell's rows, or of the tree's sample of them."""
-    counts = cells.counts * cells.in_variant[tree.variant]
+    counts = cells.counts
     if params.row_share < 1:
         counts = np.random.default_rng([params.seed, tree.number, cells.number, 1]).binomial(counts, params.row_share)
-    probability = sigmoid(cells.margins[tree.variant])
+    probability = sigmoid(cells.margins)
     negative = np.stack([probability, probability * (1 - probability)])
     positive = positive_weight * (negative - [[1], [0]])
     steps = counts[0] * np.rint(negative / _GRADIENT_STEP) + counts[1] * np.rint(positive / _GRADIENT_STEP)
@@ -127,19 +121,17 @@ def _histograms(
     positive_weights: Sequence[float],
     finished: Sequence[_Tree],
     growing: Sequence[_Tree],
-    cells: _Cells,
+    shard: Sequence[_Cells],
 ) -> list[np.ndarray]:
-    """Per growing tree: sums of gradient and curvature by node, column and bin."""
-    cells = _with_trees(finished, cells)
-    derivatives, histograms = {}, []
-    for tree in growing:
-        if params.row_share < 1 or tree.variant not in derivatives:
-            derivatives[tree.variant] = _derivatives(cells, tree, positive_weights[tree.variant], params)
+    """For each variant's growing tree: sums of gradient and curvature by node, column and bin."""
+    histograms = []
+    for tree, cells, positive_weight in zip(growing, _with_trees(finished, shard), positive_weights, strict=True):
+        derivatives = _derivatives(cells, tree, positive_weight, params)
         nodes, starts = 2 ** len(tree.levels), tree.route(cells.bins) * BINS
         histogram = np.empty((2, nodes, len(tree.columns), BINS))
         for place, column in enumerate(tree.columns):
             slots = starts + cells.bins[column]
-            for order, values in enumerate(derivatives[tree.variant]):
+            for order, values in enumerate(derivatives):
                 histogram[order, :, place] = np.bincount(slots, values, nodes * BINS).reshape(nodes, BINS)
         histograms.append(histogram)
     return histograms
@@ -170,38 +162,30 @@ def _deepened(tree: _Tree, histogram: np.ndarray, params: BoostingParams) -> _Tr
     return replace(tree, leaf_values=params.learning_rate * _best_step(leaves, params)[0])
 
 
-def _seedling(variant: int, number: int, columns: np.ndarray, params: BoostingParams) -> _Tree:
+def _seedling(variant: int, number: int, width: int, params: BoostingParams) -> _Tree:
     random = np.random.default_rng([params.seed, number])
-    drawn = random.choice(columns, max(1, int(len(columns) * params.column_share)), replace=False)
-    return _Tree(variant, number, np.sort(drawn))
+    return _Tree(variant, number, np.sort(random.choice(width, max(1, int(width * params.column_share)), replace=False)))
 
 
 def _grow(
-    shards: Shards,
-    inputs: Sequence[np.ndarray],
-    positive_weights: Sequence[float],
-    params: BoostingParams,
+    shards: Shards, widths: Sequence[int], positive_weights: Sequence[float], params: BoostingParams
 ) -> list[_Tree]:
-    """Run passes until every variant has all its trees."""
+    """Grow every variant's trees. Each split sees all earlier trees of its variant finished."""
     finished: list[_Tree] = []
-    growing: list[_Tree] = []
-    started = in_margins = 0
-    for passes in count(1):
-        if started < params.trees and (params.overlap or not growing):
-            growing += [_seedling(variant, started, columns, params) for variant, columns in enumerate(inputs)]
-            started += 1
-        if not growing:
-            return finished
-        if passes % _PASSES_PER_MARGIN_UPDATE == 0:
+    in_margins = 0
+    for number in range(params.trees):
+        if number and number % _TREES_PER_MARGIN_UPDATE == 0:
             shards.update(partial(_with_trees, finished[in_margins:]))
             in_margins = len(finished)
-        sums = shards.total(partial(_histograms, params, positive_weights, finished[in_margins:], growing))
-        deeper = [_deepened(tree, histogram, params) for tree, histogram in zip(growing, sums, strict=True)]
-        finished += [tree for tree in deeper if tree.leaf_values is not None]
-        growing = [tree for tree in deeper if tree.leaf_values is None]
+        growing = [_seedling(variant, number, width, params) for variant, width in enumerate(widths)]
+        for _ in range(params.depth):
+            sums = shards.total(partial(_histograms, params, positive_weights, finished[in_margins:], growing))
+            growing = [_deepened(tree, histogram, params) for tree, histogram in zip(growing, sums, strict=True)]
+        finished += growing
+    return finished
 
 
-def _stored(tree: _Tree, inputs: np.ndarray, edges: Sequence[np.ndarray], prior: float) -> dict:
+def _stored(tree: _Tree, edges: Sequence[np.ndarray], prior: float) -> dict:
     """A tree over bins as a stored tree over values. The first one also carries the prior."""
     nodes: list = []
 
@@ -215,7 +199,7 @@ def _stored(tree: _Tree, inputs: np.ndarray, edges: Sequence[np.ndarray], prior:
         if cut == BINS:
             return add(level + 1, 2 * node)
         nodes.append(None)
-        split = inputs.tolist().index(column), float(edges[column][cut - 1])
+        split = column, float(edges[column][cut - 1])
         nodes[place] = (*split, add(level + 1, 2 * node), add(level + 1, 2 * node + 1), 0.0)
         return place
 
@@ -223,83 +207,58 @@ def _stored(tree: _Tree, inputs: np.ndarray, edges: Sequence[np.ndarray], prior:
     return tree_record(BoostedTrees.SCHEMA, tree.number, nodes)
 
 
-def _bin_edges(quantiles: np.ndarray) -> np.ndarray:
-    """The least value of every bin but the first."""
-    values = np.unique(quantiles)
-    return values[np.unique(np.arange(BINS) * len(values) // BINS)][1:]
+def _training_rows(rows: DataFrame, variant: Variant, label: str) -> DataFrame:
+    values = {f"input_{n}": f"coalesce(nanvl(double({name}), 0D), 0D)" for n, name in enumerate(variant.columns)}
+    return rows.where(variant.where).select(*named(label=label, **values))
 
 
-def _binned_cells(
-    rows: DataFrame, columns: Sequence[str], edges: Sequence[np.ndarray], flags: Sequence[str]
-) -> DataFrame:
-    """One row per combination of bins and variants, with its number of rows of each label."""
-    bins = [f"bin_{name}" for name in columns]
+def _binned(rows: DataFrame, edges: Sequence[np.ndarray], variant: int, width: int) -> DataFrame:
+    """A variant's training rows as ``width`` bins, of which those beyond its own columns are 0."""
+    inputs, bins = rows.columns[1:], [f"bin_{n}" for n in range(width)]
     # The bucketizer wants two bins at least, so a constant column gets an edge out of reach.
     splits = [[-np.inf, *(edge.tolist() or [np.finfo(float).max.item()]), np.inf] for edge in edges]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=bins).transform(rows)
-    cells = binned.groupBy(*named(**{name: f"tinyint({name})" for name in bins}), *flags)
-    return materialize(cells.agg(*named(negatives="count_if(label = 0)", positives="count_if(label = 1)")))
+    binned = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=bins[: len(inputs)]).transform(rows)
+    values = {name: f"tinyint({name if n < len(inputs) else 0})" for n, name in enumerate(bins)}
+    return binned.select("label", *named(variant=str(variant), **values))
 
 
 def fit_boosted_variants(
-    rows: DataFrame,
-    variants: Sequence[Variant],
-    key: str,
-    label: str = "label",
-    params: BoostingParams = BoostingParams(),
+    rows: DataFrame, variants: Sequence[Variant], label: str = "label", params: BoostingParams = BoostingParams()
 ) -> list[BoostedTrees | None]:
-    """Fit one model per variant; None for one whose rows lack a label.
-
-    ``rows`` is read several times. Bin edges are shared, and are chosen without labels from the
-    rows that any variant trains on.
-    """
+    """Fit one model per variant; None for one whose rows lack a label. ``rows`` is read several times."""
     counts = (f"count_if(({variant.where}) AND {label} = {value})" for variant in variants for value in (0, 1))
     sizes = np.array(rows.selectExpr(*counts).first()).reshape(-1, 2)
     usable = sizes.all(axis=1)
     if not usable.any():
         return [None] * len(variants)
     chosen = [variant for variant, fits in zip(variants, usable, strict=True) if fits]
-    models = iter(_fit(rows, chosen, sizes[usable], key, label, params))
+    models = iter(_fit(rows, chosen, sizes[usable], label, params))
     return [next(models) if fits else None for fits in usable]
 
 
 def _fit(
-    rows: DataFrame,
-    variants: Sequence[Variant],
-    class_sizes: np.ndarray,
-    key: str,
-    label: str,
-    params: BoostingParams,
+    rows: DataFrame, variants: Sequence[Variant], class_sizes: np.ndarray, label: str, params: BoostingParams
 ) -> list[BoostedTrees]:
-    columns = list(dict.fromkeys(name for variant in variants for name in variant.columns))
-    inputs = [np.array([columns.index(name) for name in variant.columns]) for variant in variants]
-    flags = {f"in_variant_{number}": indicator(variant.where) for number, variant in enumerate(variants)}
-    values = {name: f"coalesce(nanvl(double({name}), 0D), 0D)" for name in columns}
-    used = rows.where(" OR ".join(f"({variant.where})" for variant in variants))
-    used = used.select(key, *named(label=label, **values, **flags))
-
-    grid = quantile_grid(used, columns, key, int(class_sizes.sum(axis=1).max()))
-    edges = [_bin_edges(quantiles) for quantiles in grid]
-    cells = _binned_cells(used, columns, edges, list(flags))
+    tables = [_training_rows(rows, variant, label) for variant in variants]
+    edges, widths = bin_edges(tables, BINS), [len(variant.columns) for variant in variants]
+    binned = reduce(DataFrame.union, (_binned(table, edges[n], n, max(widths)) for n, table in enumerate(tables)))
+    variant, *bins = binned.columns[1:]
+    counts = {"negatives": "count_if(label = 0)", "positives": "count_if(label = 1)"}
+    cells = materialize(binned.groupBy(variant, *bins).agg(*named(**counts)))
 
     odds = class_sizes[:, 1] / class_sizes[:, 0]
     positive_weights = 1 / odds if params.balance_classes else np.ones_like(odds)
     priors = np.zeros_like(odds) if params.balance_classes else np.log(odds)
-    pack = partial(_pack, len(columns), priors)
-    with Shards(cells, cells.count(), cells.columns[:-2], cells.columns, pack) as shards:
-        trees = _grow(shards, inputs, positive_weights, params)
+    with Shards(cells, cells.count(), [variant, *bins], [variant, *counts, *bins], partial(_pack, priors)) as shards:
+        trees = _grow(shards, widths, positive_weights, params)
     return [
-        BoostedTrees([_stored(tree, own, edges, prior) for tree in trees if tree.variant == number], len(own))
-        for number, (own, prior) in enumerate(zip(inputs, priors, strict=True))
+        BoostedTrees([_stored(tree, edges[n], priors[n]) for tree in trees if tree.variant == n], width)
+        for n, width in enumerate(widths)
     ]
 
 
 def fit_boosted_trees(
-    rows: DataFrame,
-    columns: Sequence[str],
-    key: str,
-    label: str = "label",
-    params: BoostingParams = BoostingParams(),
+    rows: DataFrame, columns: Sequence[str], label: str = "label", params: BoostingParams = BoostingParams()
 ) -> BoostedTrees | None:
     """Fit one model on all ``rows``; None if they lack a label."""
-    return fit_boosted_variants(rows, [Variant(columns)], key, label, params)[0]
+    return fit_boosted_variants(rows, [Variant(columns)], label, params)[0]

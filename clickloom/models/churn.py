@@ -1,11 +1,9 @@
 """The churn model: boosted trees over the nineteen behaviour columns of a user profile."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
 from clickloom.models.boosting import BoostingParams, fit_boosted_trees
@@ -13,7 +11,10 @@ from clickloom.models.scoring import with_leading_factors, with_scores
 from clickloom.models.store import ModelFolder
 from clickloom.models.trees import BoostedTrees
 from clickloom.operators.ordering import lower_medians
+from clickloom.operators.skew import Lookup
 from clickloom.schemas import USER_BEHAVIOUR, Schema
+from clickloom.sources.storage import materialize, read_table, replace_table
+from clickloom.sources.tables import table_location
 
 CHURN_PARAMS = BoostingParams(
     trees=150,
@@ -27,24 +28,22 @@ CHURN_PARAMS = BoostingParams(
 )
 
 # Categories have no order of their own, so the trees see each one's churn rate instead, drawn
-# towards the overall rate as if this many average users had joined it. Categories with fewer
-# users than that, or beyond the most frequent ones, are treated like unseen ones.
+# towards the overall rate as if this many average users had joined it.
 _PRIOR_USERS = 20
-_MAX_CATEGORIES = 10_000
+# In training, a user gets the rate of the other folds, so that no input holds the user's own label.
+_FOLDS = 5
 
-_CATEGORY_KEY = "xxhash64(top1_category)"
-_RATES = Schema(category_key="bigint", category_rate="double")
+# Having no category is a category too.
+_CATEGORY_KEY = "coalesce('=' || top1_category, '')"
+_FOLD = f"pmod(xxhash64(user_id, 'fold'), {_FOLDS})"
+_RATES = Schema(category_key="string", category_rate="double")
 _INPUTS = {name: name for name in USER_BEHAVIOUR} | {"top1_category": "category_rate"}
 _COLUMNS = list(_INPUTS.values())
-_TABLE, _MANIFEST = "churn_trees", "churn_model.json"
+_TABLE, _RATE_TABLE, _MANIFEST = "churn_trees", "category_rates", "churn_model.json"
 
 
-def _with_category_rate(users: DataFrame, rates: Mapping[int, float], overall: float) -> DataFrame:
-    if not rates:
-        return extend(users, category_rate=f"{overall}D")
-    table = users.sparkSession.createDataFrame(pa.table([list(rates), list(rates.values())], schema=_RATES.arrow()))
-    joined = extend(users, category_key=_CATEGORY_KEY).join(F.broadcast(table), "category_key", "left")
-    return joined.drop("category_key").fillna({"category_rate": overall})
+def _rate(churned: str, users: str, overall: float) -> str:
+    return f"({churned} + {_PRIOR_USERS * overall}D) / ({users} + {_PRIOR_USERS})"
 
 
 @dataclass(frozen=True)
@@ -53,27 +52,29 @@ class ChurnModel:
 
     trees: BoostedTrees | None
     churn_share: float
-    category_rates: Mapping[int, float]
+    category_rates: Lookup
     baselines: Sequence[float]
 
     @classmethod
     def fit(cls, users: DataFrame, params: BoostingParams = CHURN_PARAMS) -> "ChurnModel":
         """Fit on users with behaviour columns and ``is_churn``. They are read several times."""
         share = users.selectExpr("coalesce(avg(is_churn), 0D)").first()[0]
-        rate = f"(sum(is_churn) + {_PRIOR_USERS * share}D) / (count(*) + {_PRIOR_USERS})"
-        categories = users.groupBy(*named(key=_CATEGORY_KEY)).agg(*named(users="count(*)", rate=rate))
-        common = categories.where(f"users >= {_PRIOR_USERS}").orderBy(F.desc("users"), "key")
-        rates = {row.key: row.rate for row in common.take(_MAX_CATEGORIES)}
-        inputs = _with_category_rate(users, rates, share)
-        trees = fit_boosted_trees(inputs, _COLUMNS, "user_id", "is_churn", params)
-        return cls(trees, share, rates, lower_medians(inputs, _COLUMNS))
+        keys, keyed = ["category_key", "fold"], extend(users, category_key=_CATEGORY_KEY, fold=_FOLD)
+        folds = keyed.groupBy(*keys).agg(*named(churned="sum(is_churn)", users="count(*)"))
+        rates = folds.groupBy("category_key").agg(*named(category_rate=_rate("sum(churned)", "sum(users)", share)))
+        others = (f"sum({name}) OVER (PARTITION BY category_key) - {name}" for name in ("churned", "users"))
+        out_of_fold = Lookup(folds.select(*keys, *named(category_rate=_rate(*others, share))), keys)
+        inputs = materialize(out_of_fold.attach(keyed).select(*_COLUMNS, "is_churn"))
+        trees = fit_boosted_trees(inputs, _COLUMNS, "is_churn", params)
+        return cls(trees, share, Lookup(rates, ["category_key"]), lower_medians(inputs, _COLUMNS))
 
     def predict(self, users: DataFrame) -> DataFrame:
         """Add ``churn_prob``, and the leading ``factors`` against the median training user.
 
         The factors are computed only if they are selected.
         """
-        inputs = _with_category_rate(users, self.category_rates, self.churn_share)
+        rated = self.category_rates.attach(extend(users, category_key=_CATEGORY_KEY))
+        inputs = rated.drop("category_key").fillna({"category_rate": self.churn_share})
         scored = with_scores(inputs, _COLUMNS, {"churn_prob": self.trees})
         explained = with_leading_factors(scored, _INPUTS, self.trees, self.baselines)
         return explained.drop("category_rate").fillna({"churn_prob": self.churn_share})
@@ -83,12 +84,12 @@ class ChurnModel:
         folder = ModelFolder(spark, location, _MANIFEST)
         folder.write_manifest({"complete": False})
         folder.write_records(_TABLE, BoostedTrees.SCHEMA, self.trees)
+        replace_table(self.category_rates.rows, table_location(location, _RATE_TABLE))
         folder.write_manifest(
             {
                 "complete": True,
                 "features": list(_INPUTS),
                 "churn_share": self.churn_share,
-                "category_rates": list(self.category_rates.items()),
                 "baselines": self.baselines,
             }
         )
@@ -100,4 +101,5 @@ class ChurnModel:
         if not manifest.get("complete") or manifest["features"] != list(_INPUTS):
             raise ValueError(f"{location} holds no complete model of the profile's columns")
         trees = BoostedTrees(records, len(_INPUTS)) if records else None
-        return cls(trees, manifest["churn_share"], dict(manifest["category_rates"]), manifest["baselines"])
+        rates = Lookup(read_table(spark, table_location(location, _RATE_TABLE), _RATES), ["category_key"])
+        return cls(trees, manifest["churn_share"], rates, manifest["baselines"])

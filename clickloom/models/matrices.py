@@ -7,14 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.sampling import drawn
-
 # Models are applied to this many rows at a time, so that their scratch arrays stay in cache.
 CHUNK_ROWS = 256
 
-_GRID_STEPS = 1_000
-_GRID_SAMPLE_ROWS = 100_000
-
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow at either end."""
@@ -50,18 +45,3 @@ def apply_rowwise(function: Callable[[np.ndarray], np.ndarray], columns: Sequenc
         return pa.ListArray.from_arrays(offsets, outputs.ravel())
 
     return F.arrow_udf(apply, "array<double>")(as_list(columns))
-
-
-def quantile_grid(rows: DataFrame, columns: Sequence[str], key: str, size: int) -> np.ndarray:
-    """Every thousandth quantile of each column, one row of the result per column.
-
-    They are exact quantiles of a bounded sample drawn by key hash, and so, unlike a sketch,
-    do not depend on how the ``size`` rows are partitioned.
-    """
-    sample = rows.where(drawn(_GRID_SAMPLE_ROWS / size, key, "'grid'"))
-    ordered = sample.selectExpr(*(f"sort_array(collect_list(double({name}))) {name}" for name in columns))
-    picks = (
-        f"transform(sequence(0L, {_GRID_STEPS}), i -> {name}[int(i * (size({name}) - 1) div {_GRID_STEPS})])"
-        for name in columns
-    )
-    return np.array(ordered.selectExpr(*picks).first(), dtype=float)

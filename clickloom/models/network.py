@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from clickloom.models.matrices import CHUNK_ROWS, log_loss, quantile_grid, sigmoid
+from clickloom.models.matrices import CHUNK_ROWS, sigmoid
+from clickloom.models.quantiles import exact_quantiles
 from clickloom.models.shards import Shards
 from clickloom.schemas import Schema
 from clickloom.session import SEED
@@ -23,10 +24,8 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
-# A crawler's inputs are thousands of times the usual. These keep one such row from taking
-# over a step or the held-back loss.
+# A crawler's inputs are thousands of times the usual. This keeps one such row from taking over a step.
 _MAX_GRADIENT_NORM = 5.0
-_MAX_ROW_LOSS = 16.0
 
 _HUGE_INPUT = 2.0**400
 _NEGLIGIBLE_PROBABILITY = 1e-300
@@ -34,10 +33,10 @@ _NEGLIGIBLE_PROBABILITY = 1e-300
 
 @dataclass(frozen=True)
 class NetworkParams:
-    """Fitting stops once the held-back loss fails to fall by ``min_gain`` for a while.
+    """Fitting stops once the held-back loss has not fallen by ``min_gain`` for ``patience`` passes.
 
-    That is ``patience_passes`` on small data. On large data each pass is many optimiser steps, so
-    two passes suffice if they add up to ``patience_steps``.
+    That loss is the Brier score, the mean squared error of the probabilities. Unlike the log loss it
+    cannot be decided by one crawler.
     """
 
     hidden: tuple[int, ...] = (128, 64, 32)
@@ -45,14 +44,10 @@ class NetworkParams:
     batch_size: int = 200
     learning_rate: float = 1e-3
     l2: float = 1e-4
-    min_gain: float = 0.002
-    patience_passes: int = 10
-    patience_steps: int = 200
+    min_gain: float = 0.001
+    patience: int = 10
     seed: int = SEED
 
-    def is_out_of_patience(self, passes: int, steps: float) -> bool:
-        return passes >= self.patience_passes or (passes >= 2 and steps >= self.patience_steps)
-
 
 def _activations(layers: Layers, inputs: np.ndarray, bias_scale: np.ndarray | float = 1.0) -> list[np.ndarray]:
     """The inputs and the output of every layer. All but the last are rectified."""
@@ -159,7 +154,7 @@ def _pack(centre: np.ndarray, spread: np.ndarray, number: int, matrix: np.ndarra
 def _run_pass(params: NetworkParams, widths: Sequence[int], number: int, state: _Adam, shard: _Examples) -> list:
     """Judge the shared weights on the shard's held-back rows, then train on its other rows."""
     margin = _activations(_as_layers(state.parameters, widths), shard.inputs[shard.held_back])[-1]
-    loss = np.fmin(log_loss(margin[:, 0], shard.labels[shard.held_back]), _MAX_ROW_LOSS).sum()
+    loss = np.square(sigmoid(np.nan_to_num(margin[:, 0])) - shard.labels[shard.held_back]).sum()
     order = np.random.default_rng([params.seed, number, shard.number]).permutation(np.flatnonzero(~shard.held_back))
     for start in range(0, len(order), params.batch_size):
         batch = order[start : start + params.batch_size]
@@ -170,9 +165,9 @@ def _run_pass(params: NetworkParams, widths: Sequence[int], number: int, state:
     return [loss, *(len(order) * part for part in state)]
 
 
-def _robust_scale(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _robust_scale(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each input's median and a spread that outliers cannot inflate, from its quantiles."""
-    least, low, centre, high, greatest = np.quantile(grid, [0, 0.05, 0.5, 0.95, 1], axis=1)
+    least, low, centre, high, greatest = exact_quantiles(rows, columns, [0, 0.05, 0.5, 0.95, 1])
     return centre, np.select([high > low, greatest > least], [(high - low) / 3, greatest - least], 1.0)
 
 
@@ -200,10 +195,10 @@ def fit_network(
     ).first()
     if labels < 2:
         return NetworkFit(None, [])
-    centre, spread = _robust_scale(quantile_grid(rows, columns, key, size))
+    centre, spread = _robust_scale(rows, columns)
     widths = (len(columns), *params.hidden, 1)
     state = best = _initial(widths, params.seed)
-    losses, target, pass_of_gain, steps_of_gain = [], np.inf, 0, 0.0
+    losses, target, pass_of_gain = [], np.inf, 0
     with Shards(rows, size, [key], [*columns, label, "int(held_back)"], partial(_pack, centre, spread)) as shards:
         for passes in range(params.max_passes + 1):
             loss, *sums = shards.total(partial(_run_pass, params, widths, passes, state))
@@ -211,8 +206,8 @@ def fit_network(
             if losses[-1] == min(losses):
                 best = state
             if losses[-1] < target:
-                target, pass_of_gain, steps_of_gain = losses[-1] - params.min_gain, passes, state.steps
-            elif params.is_out_of_patience(passes - pass_of_gain, state.steps - steps_of_gain):
+                target, pass_of_gain = losses[-1] - params.min_gain, passes
+            elif passes - pass_of_gain >= params.patience:
                 break
             state = _Adam(*(part / (size - judged) for part in sums))
     return NetworkFit(_stored(_as_layers(best.parameters, widths), centre, spread), losses)

@@ -19,7 +19,7 @@ from clickloom.models.shards import shard_count
 from clickloom.operators.ordering import literal, over
 from clickloom.operators.profiles import RFM_MEASURES
 from clickloom.schemas import Schema
-from clickloom.session import SEED, concurrently
+from clickloom.session import SEED, cached, concurrently
 from clickloom.sources.storage import materialize
 
 SEGMENTS = 4
@@ -33,6 +33,7 @@ _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-6
 _RESTARTS = 3
 _ATTEMPTS = 10
+_COPIES_PER_ROW = 1_024
 
 
 def _squared_distances(centres: Centres) -> str:
@@ -70,22 +71,25 @@ class RfmSpace:
         the rows. Otherwise nearly all starts would fall among the few heavy spenders.
         """
         copies = f"ceil(users / {self._size / self.distinct_points}D)"
-        split = extend(self._points, copy=f"explode(sequence(1, {copies}))", weight=f"users / {copies}")
-        dealt = split.repartition(shard_count(self.distinct_points), *RFM_MEASURES, "copy")
-        vectors = array_to_vector(F.array(*_AXES)).alias("features")
-        return dealt.sortWithinPartitions(*RFM_MEASURES).select(vectors, "weight")
-
-    def _fit(self, k: int, start: str, seed: int) -> tuple[float, Centres]:
-        """The scatter and centres of one run. A run that leaves a cluster empty does not count."""
+        counted = extend(self._points, copies=copies, weight=f"users / {copies}")
+        bundles = extend(counted, first=f"explode(sequence(1L, copies, {_COPIES_PER_ROW}L))")
+        dealt = bundles.repartition(shard_count(self.distinct_points), *RFM_MEASURES, "first")
+        each_copy = f"explode(sequence(first, least(first + {_COPIES_PER_ROW - 1}, copies)))"
+        split = extend(dealt.sortWithinPartitions(*RFM_MEASURES), copy=each_copy)
+        return split.select(array_to_vector(F.array(*_AXES)).alias("features"), "weight")
+
+    @staticmethod
+    def _fit(vectors: DataFrame, k: int, start: str, seed: int) -> tuple[float, Centres]:
+        """The scatter and centres of one run. It does not count if it leaves a cluster empty or has not converged."""
         kmeans = KMeans(
             k=k, weightCol="weight", initMode=start, initSteps=3, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
         )
-        model = kmeans.fit(self._weighted_vectors())
-        uses_all = sum(size > 0 for size in model.summary.clusterSizes) == k
+        model = kmeans.fit(vectors)
+        counts = model.summary.numIter < _MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == k
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        return model.summary.trainingCost if uses_all else math.inf, centres
+        return model.summary.trainingCost if counts else math.inf, centres
 
-    def centres(self, k: int, seed: int = SEED, restarts: int = 1) -> Centres:
+    def _centres(self, vectors: DataFrame, k: int, seed: int, restarts: int = 1) -> Centres:
         """The centres of a converged grouping that uses ``k`` clusters, or one per point.
 
         Spread-out starts can spend clusters on single outliers, and random ones can miss a small
@@ -94,11 +98,11 @@ class RfmSpace:
         if self.distinct_points <= k:
             return sorted(self._points.select(*_AXES).collect())
         for seeds in batched(range(seed, seed + _ATTEMPTS * restarts), restarts):
-            runs = (partial(self._fit, k, *start) for start in product(("k-means||", "random"), seeds))
+            runs = (partial(self._fit, vectors, k, *start) for start in product(("k-means||", "random"), seeds))
             scatter, centres = min(concurrently(self._points.sparkSession, *runs))
             if scatter < math.inf:
                 return centres
-        raise RuntimeError(f"k-means left a cluster empty in {_ATTEMPTS} attempts")
+        raise RuntimeError(f"k-means found no converged grouping into {k} clusters in {_ATTEMPTS} attempts")
 
     def _means(self, centres: Centres) -> Centres:
         """The mean of each non-empty cluster, in cluster order."""
@@ -109,7 +113,8 @@ class RfmSpace:
         """The users with their ``cluster`` and their ``distance`` to its mean."""
         if not self.distinct_points:
             return extend(self._users, cluster="0", distance="0D").drop(*_AXES)
-        centres = self.centres(k, seed, _RESTARTS)
+        with cached(self._weighted_vectors()) as vectors:
+            centres = self._centres(vectors, k, seed, _RESTARTS)
         assigned = extend(self._users, cluster=_nearest(centres))
         distance = f"sqrt({_squared_distances(self._means(centres))}[cluster])"
         return extend(assigned, distance=distance).drop(*_AXES)
@@ -120,7 +125,8 @@ class RfmSpace:
         counts = [k for k in counts if k <= self.distinct_points]
         if not counts:
             return _SWEEP.empty(spark)
-        fits = concurrently(spark, *(partial(self.centres, k, seed) for k in counts))
+        with cached(self._weighted_vectors()) as vectors:
+            fits = concurrently(spark, *(partial(self._centres, vectors, k, seed) for k in counts))
         groupings = ", ".join(f"{len(centres)}, {_squared_distances(centres)}" for centres in fits)
         placed = self._points.selectExpr("*", f"stack({len(fits)}, {groupings}) AS (k, distances)")
         clusters = placed.groupBy("k", *named(found="array_position(distances, array_min(distances))")).agg(

@@ -66,11 +66,6 @@ class _Ensemble:
             depth[level] = np.repeat(depth[parents], 2) + 1
         return depth
 
-    def greatest_threshold(self, feature: int) -> float:
-        """The value from which on a feature makes no further difference; 0 if it is unused."""
-        splits = (zip(tree["split_feature"], tree["threshold"], strict=True) for tree in self.records)
-        return max((at for tree in splits for used, at in tree if used == feature), default=0.0)
-
     def _leaves(self, features: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches in each tree."""
         values = features.ravel()

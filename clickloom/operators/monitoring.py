@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,18 @@ def flush_log_totals(log: DataFrame) -> DataFrame:
     return joined.selectExpr("created_at", "log_rows", "sessions", "distinct_ids", "purchases", *_SCORE_SUMS)
 
 
+def run_log_totals(log: DataFrame, last_ids: Sequence[int | None]) -> DataFrame:
+    """Control totals for consecutive runs, given the greatest id in the log after each. A run may have no rows."""
+    ends = (f"int(id > {last}L)" if last is not None else "1" for last in last_ids[:-1])
+    run_no = " + ".join(["0", *ends])
+    once = log.groupBy("id").count().where("count = 1").groupBy(*named(run_no=run_no)).agg(*named(unique_ids="count(*)"))
+    totals = {"log_rows": "count(id)", "sessions": "count(DISTINCT session_id)", **_SCORE_SUMS}
+    every_run = log.sparkSession.range(len(last_ids)).selectExpr("int(id) AS run_no")
+    rows = extend(log, run_no=run_no).unionByName(every_run, allowMissingColumns=True)
+    runs = rows.groupBy("run_no").agg(*named(**totals, first_id="min(id)", last_id="max(id)"))
+    return runs.join(once, "run_no", "left").fillna(0, "unique_ids").select("run_no", *totals, "unique_ids", "first_id", "last_id")
+
+
 def latest_probabilities(log: DataFrame) -> DataFrame:
     """Both purchase probabilities from each session's last log row."""
     sessions = log.where("session_id <> ''").groupBy(*named(user_session="session_id"))

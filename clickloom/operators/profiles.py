@@ -165,9 +165,21 @@ def churn_by_rfm_cell(users: DataFrame) -> DataFrame:
     )
 
 
-def labelled_behaviour(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The nineteen behaviour columns and ``is_churn`` per user, with quotients rounded."""
+def _with_behaviour(totals: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
     rounded = {name: rounded_ratio(*parts) for name, parts in _QUOTIENTS.items()}
-    totals = extend(_per_user(events, cutoff, _ENGAGEMENT | _TIMING), **rounded)
-    users = with_churn_labels(totals.join(user_top_category(events, cutoff), USER), events, cutoff)
-    return users.selectExpr(*USER, *USER_BEHAVIOUR, "is_churn")
+    return extend(totals, **rounded).join(user_top_category(events, cutoff), USER)
+
+
+def user_behaviour(events: DataFrame, cutoff: date) -> DataFrame:
+    """The nineteen behaviour columns per user, with quotients rounded, and the ``first_day`` of any activity."""
+    totals = _per_user(events, cutoff, _ENGAGEMENT | _TIMING | Summary(least={"first_day": _DAY}))
+    return _with_behaviour(totals, events, cutoff).selectExpr(*USER, *USER_BEHAVIOUR, "first_day")
+
+
+def labelled_behaviour(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The behaviour columns with ``is_churn``, which the same aggregation takes from the later purchases."""
+    observed, later = (f"event_time {sign} {midnight(cutoff)}" for sign in ("<", ">="))
+    relevant = with_defaults(events.where(f"user_id IS NOT NULL AND ({observed} OR {later} AND {IS_PURCHASE})"))
+    summary = (RFM | _ENGAGEMENT | _TIMING).where(observed) | Summary(least={"is_churn": indicator(observed)})
+    totals = with_rfm_measures(summary.aggregate(relevant, USER).where("total_events > 0"), cutoff)
+    return _with_behaviour(totals, events, cutoff).selectExpr(*USER, *USER_BEHAVIOUR, "is_churn")

@@ -25,8 +25,6 @@ HELD_BACK_SHARE = Fraction(15, 100)
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
-_BUCKET_BITS = 12
-
 
 def nearest(share: Fraction, size: int) -> int:
     return math.floor(share * size + Fraction(1, 2))
@@ -43,7 +41,8 @@ class RandomOrder:
     def __init__(self, rows: DataFrame, key: str, label: str, seed: int = SEED):
         self._key, self._label = key, label
         self._draw = f"xxhash64({seed}L, {key})"
-        bucket = f"shiftright({self._draw}, {64 - _BUCKET_BITS})"
+        # With about the square root of the rows in buckets, the counts and any one bucket both stay small.
+        bucket = f"shiftright({self._draw}, {63 - rows.count().bit_length() // 2})"
         self._rows = rows.select(*named(label=label, bucket=bucket, draw=self._draw, key=key))
         counts = sorted(self._rows.groupBy("label", "bucket").count().collect())
         self._buckets = {value: [row[1:] for row in counts if row[0] == value] for value in LABELS}

@@ -21,7 +21,7 @@ SAMPLE_RATE = 0.002
 HOT_SAMPLED_ROWS = 10
 
 _SLOTS = 1 << 16
-_SALTED_KEYS = 1_000
+_SALTED_KEYS_PER_TASK = 8
 _SALTS = 1_024
 
 BROADCAST_ROWS = 1_000_000
@@ -67,9 +67,11 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key, spreading the hottest keys over many tasks.
 
-    Only the lookup rows of those keys are repeated. All other keys join as usual.
+    Only the lookup rows of those keys are repeated. Eight keys per task of the join are eligible, so any
+    key that joins as usual holds under an eighth of one task's share of the rows.
     """
-    hottest = _hot_fingerprints(skew_sample(rows), keys).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    eligible = _SALTED_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = _hot_fingerprints(skew_sample(rows), keys).orderBy(F.desc("count")).take(eligible)
     if not hottest:
         return rows.join(lookup, list(keys), "left")
     hot = f"{_fingerprint(keys)} IN ({', '.join(f'{row.fingerprint}L' for row in hottest)})"

@@ -33,6 +33,11 @@ class Summary:
             {**self.distinct, **other.distinct},
         )
 
+    def where(self, condition: str) -> "Summary":
+        """The same summary over only the rows for which ``condition`` holds."""
+        parts = (self.sums, self.least, self.greatest, self.distinct)
+        return Summary(*({name: only_if(condition, sql) for name, sql in part.items()} for part in parts))
+
     def aggregate(
         self, rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
     ) -> DataFrame:
@@ -93,11 +98,6 @@ class Summary:
         facts = inputs.drop(*self.distinct).unionByName(first_seen, allowMissingColumns=True)
         return self.totals(facts, keys)
 
-    def with_value_sets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Totals with the distinct values themselves. ``keys`` must keep every group small."""
-        sets = {name: f"collect_set({name})" for name in self.distinct}
-        return self.inputs(rows, keys).groupBy(*keys).agg(*named(**self._merged(), **sets))
-
     def inputs(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """What each row contributes, under the names of the output columns."""
         return rows.select(*keys, *named(**self.sums, **self.least, **self.greatest, **self.distinct))

@@ -36,16 +36,17 @@ files AS (
     FROM (SELECT file_name, any_value(fields) FILTER (line_no = 1) AS names
           FROM split_lines GROUP BY ALL)),
 csv_records AS (
-    SELECT file_name, {", ".join(f"fields[list_position(names, '{c}')] AS {c}" for c in EVENT)}
+    SELECT file_name, line_no, {", ".join(f"fields[list_position(names, '{c}')] AS {c}" for c in EVENT)}
     FROM split_lines JOIN files USING (file_name)
     WHERE line_no <> 1 AND coalesce(missing, '') = '' AND len(fields) = len(names)),
-csv_events AS (
-    SELECT file_name, {_time("event_time", " UTC")} AS event_time,
+numbered_events AS (
+    SELECT file_name, line_no, {_time("event_time", " UTC")} AS event_time,
         nullif(event_type, '') AS event_type, {_id("product_id")} AS product_id,
         nullif(category_code, '') AS category_code, nullif(brand, '') AS brand,
         coalesce({_PRICE}, 0) AS price, {_id("user_id")} AS user_id,
         nullif(user_session, '') AS user_session
     FROM csv_records),
+csv_events AS (SELECT * EXCLUDE line_no FROM numbered_events),
 published AS (
     SELECT event_time[1:19] AS event_time, event_type, product_id, category_code, brand,
         coalesce({_PRICE}, 0) AS price, user_id, user_session

@@ -60,13 +60,16 @@ SESSION_FEATURES = f"WITH {FEATURE_TABLES} SELECT * FROM features"
 
 SERVING_FEATURES = f"WITH {LOG_TABLE} {sessions_of('logged', 'true')}"
 
-_PROTOTYPE_SIZE = "count(*) - if(first(event_type ORDER BY event_id) = 'purchase', 1, 0)"
 
-PROTOTYPE_FEATURES = f"""
-WITH {LOG_TABLE}
-SELECT user_session, {nine_features("event_type IS DISTINCT FROM 'purchase'", _PROTOTYPE_SIZE)},
-    {LABEL} AS label
-FROM logged WHERE user_session IS NOT NULL GROUP BY user_session"""
+def _prototype_sessions(events: str, order: str) -> str:
+    size = f"count(*) - if(first(event_type ORDER BY {order}) = 'purchase', 1, 0)"
+    return f"""SELECT user_session, {nine_features("event_type IS DISTINCT FROM 'purchase'", size)}, {LABEL} AS label
+    FROM {events} WHERE user_session IS NOT NULL GROUP BY user_session"""
+
+
+PROTOTYPE_FEATURES = f"WITH {LOG_TABLE} {_prototype_sessions('logged', 'event_id')}"
+
+PROTOTYPE_FEATURES_OF_EXPORTS = f"WITH {CSV_TABLES} {_prototype_sessions('numbered_events', 'file_name, line_no')}"
 
 PRE_PURCHASE_FEATURES = f"""
 WITH {LOG_TABLE},

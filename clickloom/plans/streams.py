@@ -1,8 +1,5 @@
 """The streaming jobs, each run over a recorded topic or score log."""
 
-import time
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import instant
@@ -14,14 +11,14 @@ from clickloom.plans.monitoring import metric_store_copy
 from clickloom.plans.users import rfm_scores
 from clickloom.schemas import METRIC, SCORE_LOG, SCORES
 from clickloom.sources.score_log import FolderScoreLog
-from clickloom.sources.storage import materialize, scratch_folder
+from clickloom.sources.storage import scratch_folder
 from clickloom.sources.tables import load_table, table_location
 from clickloom.sources.topics import FolderFeed, FolderTopic
 from clickloom.streaming.alerts import IntentAlerts
 from clickloom.streaming.closing import ClosedWindows, Visits
 from clickloom.streaming.dashboard import DashboardMetrics, LiveActivity, SessionEstimates
 from clickloom.streaming.features import ProfiledSessions, RunningFeatures, WindowFeatures
-from clickloom.streaming.job import TRIGGER_SECONDS, StreamJob
+from clickloom.streaming.job import Job
 from clickloom.streaming.offsets import BACKLOG_BATCH_ROWS, EventArchive, NewMessageCounts, OffsetLedger
 from clickloom.streaming.replay import replay, waves
 from clickloom.streaming.slices import ScoredSlices, SliceFeatures, SliceScorer, WallClockScorer
@@ -35,7 +32,12 @@ class TopicReplay:
         self.topic = FolderTopic(spark, scratch_folder(spark, "topic"), batch_limit)
         self.location = scratch_folder(spark, "consumer")
 
-    def through(self, job: StreamJob) -> DataFrame:
+    def halfway(self) -> str:
+        """The instant midway between the first and the last arrival."""
+        middle = "shiftright(unix_micros(min(arrived_at)) + unix_micros(max(arrived_at)), 1)"
+        return instant(self.recording.selectExpr(middle).first()[0])
+
+    def through(self, job: Job) -> DataFrame:
         return replay(self.recording, "arrived_at", self.topic, job)
 
 
@@ -47,12 +49,12 @@ class LogReplay:
         self.log = FolderFeed(spark, scratch_folder(spark, "log"), SCORE_LOG)
         self.location = scratch_folder(spark, "reader")
 
-    def through(self, job: StreamJob) -> DataFrame:
+    def through(self, job: Job) -> DataFrame:
         return replay(self.recording, "id", self.log, job)
 
 
-def _empty_log(spark: SparkSession) -> FolderScoreLog:
-    return FolderScoreLog(spark, scratch_folder(spark, "log"))
+def empty_log(spark: SparkSession) -> FolderScoreLog:
+    return FolderScoreLog(spark, f"{scratch_folder(spark, 'log')}/log")
 
 
 def stream_slice_features(spark: SparkSession, data: str) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_slice_features(spark: SparkSession, data: str) -> DataFrame:
 def score_message_stream(spark: SparkSession, data: str) -> DataFrame:
     """The score log that the consumer writes with the saved models."""
     run = TopicReplay(spark, data)
-    log = run.through(SliceScorer(run.topic, SessionModels.load(spark, data), _empty_log(spark), run.location))
+    log = run.through(SliceScorer(run.topic, SessionModels.load(spark, data), empty_log(spark), run.location))
     return log.select("created_at", "session_id", "event_type", *SCORES)
 
 
@@ -78,28 +80,17 @@ def train_then_score_stream(spark: SparkSession, data: str) -> DataFrame:
 
 
 def stream_wall_clock_scoring(spark: SparkSession, data: str) -> DataFrame:
-    """The log of a consumer on its own five-second clock, while the recording is played live.
-
-    The consumer would stop after sixty idle seconds, but need not wait once the player is done.
-    """
+    """The log of a consumer on its own five-second clock, which stops after sixty idle seconds."""
     run = TopicReplay(spark, data)
-    scorer = WallClockScorer(run.topic, SessionModels.load(spark, data), _empty_log(spark), run.location)
-
-    def play() -> None:
-        for number, wave in enumerate(waves(run.recording, "arrived_at")):
-            time.sleep(TRIGGER_SECONDS / 2 if number else 0)
-            run.topic.append(wave)
-
-    with ThreadPoolExecutor(1) as background:
-        player = background.submit(play)
-        scorer.run_until_idle(input_ended=player.done)
-        player.result()
+    run.topic.append(run.recording)
+    scorer = WallClockScorer(run.topic, SessionModels.load(spark, data), empty_log(spark), run.location)
+    scorer.run_until_idle()
     return scorer.result()
 
 
 def replay_files_to_dashboard(spark: SparkSession, data: str) -> DataFrame:
     """The dashboard's totals after the CSV exports have passed through the serving chain."""
-    return serving.replay_exports(table_location(data, "event_csv_lines"), data, _empty_log(spark)).rows
+    return serving.replay_exports(table_location(data, "event_csv_lines"), data, empty_log(spark)).rows
 
 
 def stream_window_features(spark: SparkSession, data: str) -> DataFrame:
@@ -135,7 +126,7 @@ def stream_intent_alerts(spark: SparkSession, data: str) -> DataFrame:
 def stream_sessions_with_profile(spark: SparkSession, data: str) -> DataFrame:
     """Live sessions with the stored RFM scores of their users."""
     run = TopicReplay(spark, data)
-    return run.through(ProfiledSessions(run.topic, materialize(rfm_scores(spark, data)), run.location))
+    return run.through(ProfiledSessions(run.topic, rfm_scores(spark, data), run.location))
 
 
 def stream_archive_events(spark: SparkSession, data: str) -> DataFrame:
@@ -156,8 +147,7 @@ def stream_drain_backlog(spark: SparkSession, data: str) -> DataFrame:
 def stream_from_latest(spark: SparkSession, data: str) -> DataFrame:
     """What a consumer reads if it subscribes halfway through the recording."""
     run = TopicReplay(spark, data)
-    middle = "shiftright(unix_micros(min(arrived_at)) + unix_micros(max(arrived_at)), 1)"
-    halfway = instant(run.recording.selectExpr(middle).first()[0])
+    halfway = run.halfway()
     run.topic.append(run.recording.where(f"arrived_at <= {halfway}"))
     consumer = NewMessageCounts(run.topic, run.location)
     return replay(run.recording.where(f"arrived_at > {halfway}"), "arrived_at", run.topic, consumer, count=2)

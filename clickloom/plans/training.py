@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import audits, training
 from clickloom.jobs.training import TrainingTable
-from clickloom.operators.sessions import PROTOTYPE
+from clickloom.operators.sessions import PROTOTYPE, SESSION
 from clickloom.schemas import Schema
 from clickloom.sources.storage import scratch_folder
 from clickloom.sources.tables import load_table, table_location
@@ -33,6 +33,13 @@ def train_prototype_models(spark: SparkSession, data: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(report["models"], _MODEL_QUALITY.arrow()))
 
 
+def train_prototype_from_exports(spark: SparkSession, data: str) -> DataFrame:
+    """The prototype's features of the CSV exports in line order, scored by the three models trained on them."""
+    table = TrainingTable.from_exports(spark, table_location(data, "event_csv_lines"), PROTOTYPE)
+    scored = training.train_session_models(table, scratch_folder(spark, "models")).rows
+    return table.features.join(scored.drop("label"), SESSION)
+
+
 def fit_purchase_trees(spark: SparkSession, data: str) -> DataFrame:
     """Every session's purchase probability from newly fitted boosted trees."""
     return training.train_purchase_trees(_from_log(spark, data)).rows

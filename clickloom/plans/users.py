@@ -1,6 +1,6 @@
 """User profiles, segments and churn."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,8 @@ from clickloom.operators.profiles import DEFAULT_CUTOFF
 from clickloom.sources.storage import materialize, scratch_folder
 from clickloom.sources.tables import load_table
 
+MONTH_END = date(2019, 11, 1)
+
 
 def _events(spark: SparkSession, data: str) -> DataFrame:
     return load_table(spark, data, "shop_events")
@@ -99,3 +101,13 @@ def predict_user_churn(spark: SparkSession, data: str) -> DataFrame:
     """The churn prediction table."""
     folder = scratch_folder(spark, "churn")
     return users.predict_churn(_events(spark, data), f"{folder}/model", f"{folder}/predictions").rows.drop("id")
+
+
+def forecast_user_churn(spark: SparkSession, data: str) -> DataFrame:
+    """The saved churn model's forecast for everyone seen by the end of the month, newcomers included."""
+    events, folder = _events(spark, data), scratch_folder(spark, "churn")
+    users.train_churn_model(events, f"{folder}/model")
+    forecast = users.forecast_churn(events, f"{folder}/model", f"{folder}/predictions", MONTH_END).rows
+    return forecast.select(
+        "user_id", "predict_dt", "is_new", "purchase_count", "recency_days", "churn_probability", "prediction_label"
+    )

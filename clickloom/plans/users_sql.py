@@ -99,3 +99,9 @@ SELECT user_id, total_events, purchase_count, unique_products, n_sessions, total
     CASE last_week_events WHEN 0 THEN 'idle' WHEN total_events THEN 'new' ELSE 'active' END outcome,
     DATE '2019-10-22' AS feature_dt
 FROM totals"""
+
+FORECAST_INPUTS = """
+SELECT user_id, DATE '2019-11-01' AS predict_dt, min(day) >= DATE '2019-10-22' AS is_new,
+    count(*) FILTER (event_type = 'purchase') AS purchase_count, (predict_dt - max(day))::INT AS recency_days
+FROM (SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM shop_events)
+WHERE user_id IS NOT NULL AND day < DATE '2019-11-01' GROUP BY user_id"""

@@ -4,12 +4,13 @@ A restarted job may deliver its last batch again. All of these give each batch a
 own, so the second delivery takes the place of the first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import extend, named
 from clickloom.schemas import Schema
+from clickloom.session import cached
 from clickloom.sources.storage import Location, OwnFolder, read_table, read_table_or_empty
 
 _NO_LIMIT = (1 << 63) - 1
@@ -41,20 +42,10 @@ class BatchTable:
         """Store a batch, in place of any earlier attempt at it."""
         _write_complete(self.schema.conform(rows), self._folder(batch))
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store rows beside what the batch already holds."""
-        self.schema.conform(rows).write.mode("append").parquet(self._folder(batch))
-
-    def has(self, batch: int) -> bool:
-        return Location(self.spark, self._folder(batch)).exists()
-
     def last_batch(self) -> int:
         """The last batch that was written completely, or -1 without one."""
         return _newest_complete(Location(self.spark, self.location), "batch", _NO_LIMIT)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return read_table_or_empty(self.spark, self._folder(batch), self.schema)
-
     def read(self) -> DataFrame:
         return read_table_or_empty(self.spark, self.location, self.schema)
 
@@ -145,3 +136,39 @@ class SnapshotTable:
         _write_complete(self.schema.conform(rows), folder.url)
         while len(self._written) > self.VERSIONS_KEPT:
             self._written.pop(0).remove()
+
+
+class HashedTable:
+    """A table written once, in parts by key hash, so that a reader of few keys opens few files."""
+
+    PART_ROWS = 50_000
+    SLOTS = 1 << 16
+
+    def __init__(self, spark: SparkSession, location: str, schema: Schema, keys: Sequence[str]):
+        self.spark = spark
+        self.schema = schema
+        self._root = Location(spark, location)
+        self._part_count = self._root / "_parts.json"
+        self._slot = f"pmod(xxhash64({', '.join(keys)}), {self.SLOTS})"
+
+    def is_complete(self) -> bool:
+        return self._part_count.read_json() is not None
+
+    def write(self, rows: DataFrame) -> None:
+        """Store the rows, in place of any earlier attempt. Rebalancing spreads a hot key's part over many tasks."""
+        with cached(self.schema.conform(rows)) as rows:
+            parts = min(1 << (rows.count() // self.PART_ROWS).bit_length(), self.SLOTS)
+            writer = extend(rows, part=f"{self._slot} % {parts}").hint("rebalance", "part").write.partitionBy("part")
+            writer.option("partitionOverwriteMode", "static").parquet(self._root.url, mode="overwrite")
+        self._part_count.write_json(parts)
+
+    def slots_of(self, rows: DataFrame) -> set[int]:
+        """Which of the ``SLOTS`` hash slots the keys of these rows fall into."""
+        return set(rows.selectExpr(f"collect_set({self._slot})").first()[0])
+
+    def read(self, slots: Collection[int] = range(SLOTS)) -> DataFrame:
+        """The parts that hold these slots."""
+        count = self._part_count.read_json()
+        parts = {slot % count for slot in slots}.intersection(self._root.numbered("part"))
+        folders = [f"{self._root.url}/part={part}" for part in sorted(parts)]
+        return self.spark.read.schema(self.schema.ddl).parquet(*folders) if folders else self.schema.empty(self.spark)

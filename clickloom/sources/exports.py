@@ -46,18 +46,20 @@ _ONE_SPLIT_PER_TASK = {
 class Exports:
     """A set of CSV files: the column layout of each, and all their lines after the header.
 
-    ``sampled_lines`` is a :func:`skew_sample` of the lines.
+    A line's ``line_place`` rises within its file. ``sampled_lines`` is a :func:`skew_sample` of the
+    lines, and ``file_names`` lists the files, some perhaps more than once.
     """
 
     layouts: Lookup
     lines: DataFrame
     sampled_lines: DataFrame
+    file_names: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Exports":
         """Exports kept as a table of ``file_name``, ``line_no`` and ``line_text``."""
-        data_lines = lines.where("line_no <> 1")
-        return cls(_layouts(lines.where("line_no = 1")), data_lines, skew_sample(data_lines))
+        data_lines = extend(lines.where("line_no <> 1"), line_place="line_no")
+        return cls(_layouts(lines.where("line_no = 1")), data_lines, skew_sample(data_lines), lines.select("file_name"))
 
     @classmethod
     def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> "Exports":
@@ -65,10 +67,16 @@ class Exports:
 
         Only a task that reads a single split knows which line is a file's first. One such scan
         sets aside the first lines, any others that look like a header, and the sample. Later scans
-        then skip header-like lines by content, however their work is divided.
+        then skip header-like lines by content, however their work is divided. A line's place is the
+        byte at which its split starts plus the lines that its task has read, so it stays below the next split.
         """
         text = spark.read.text(paths)
-        columns = named(file_name="_metadata.file_path", line_no="bigint(NULL)", line_text="value")
+        columns = named(
+            file_name="_metadata.file_path",
+            line_no="bigint(NULL)",
+            line_text="value",
+            line_place=f"_metadata.file_block_start + {PLACE_IN_TASK}",
+        )
         marks = named(
             first=f"{PLACE_IN_TASK} = 0 AND _metadata.file_block_start = 0",
             header_like=_LIKE_A_HEADER,
@@ -77,12 +85,13 @@ class Exports:
         with session_settings(spark, _ONE_SPLIT_PER_TASK):
             marked = materialize(text.select(*columns, *marks).where("first OR header_like OR sampled"))
 
-        def aside(condition: str) -> DataFrame:
-            return marked.where(condition).select(*EXPORT_LINES)
-
-        lines = text.where(f"NOT {_LIKE_A_HEADER}").select(*columns).union(aside("header_like AND NOT first"))
-        lines = _without_one_copy(lines, aside("first AND NOT header_like"))
-        return cls(_layouts(aside("first")), lines, aside("sampled AND NOT first"))
+        first_lines = marked.where("first")
+        if marked.where("first <> header_like").isEmpty():
+            lines = text.where(f"NOT {_LIKE_A_HEADER}").select(*columns)
+        else:
+            lines = _without_first_lines(text.select(*columns), first_lines)
+        sampled = marked.where("sampled AND NOT first").select(*lines.columns)
+        return cls(_layouts(first_lines), lines, sampled, first_lines.select("file_name"))
 
     def sample(self) -> "Exports":
         """The same files with only the sampled lines, so that no others need parsing."""
@@ -101,7 +110,7 @@ class Exports:
             END""",
         )
         fields = {name: only_if(ACCEPTED, unquoted(f"get(fields, {name}_at)")) for name in EVENT}
-        return judged.select(*REJECTED_LINES, *named(**fields))
+        return judged.select(*REJECTED_LINES, "line_place", *named(**fields))
 
     def typed_records(self) -> DataFrame:
         """:meth:`records` in the event types. An unreadable value is null, or 0 for a price."""
@@ -109,8 +118,9 @@ class Exports:
         return extend(self.records(), **typed | {"price": f"coalesce({typed['price']}, 0D)"})
 
     def events(self) -> DataFrame:
-        """The accepted lines as typed events."""
-        return self.typed_records().where(ACCEPTED).selectExpr("file_name", *EVENT)
+        """The accepted lines as typed events. Their ``event_id`` is a pair that orders them by file name and line."""
+        accepted = self.typed_records().where(ACCEPTED)
+        return accepted.selectExpr("struct(file_name, line_place) AS event_id", "file_name", *EVENT)
 
     def validate(self) -> DataFrame:
         """Per file: the columns it lacks, and how many lines and values cannot be used."""
@@ -136,13 +146,12 @@ class Exports:
         return report.selectExpr("file_name", *defaults).fillna(defaults)
 
 
-def _without_one_copy(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
-    """Take out the rare first lines that look like no header. Only equal lines are shuffled."""
-    if first_lines.isEmpty():
-        return lines
-    marked = Lookup(extend(first_lines.drop("line_no"), first="true"), ["file_name", "line_text"]).attach(lines)
-    copies = marked.where("first").select(*EXPORT_LINES).exceptAll(first_lines)
-    return marked.where("first IS NULL").select(*EXPORT_LINES).union(copies)
+def _without_first_lines(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """For files whose first line is not the only one like a header. Only lines equal to it are shuffled."""
+    keys = ["file_name", "line_text"]
+    copies = Lookup(first_lines.select(*keys, "first"), keys).attach(lines).where("first")
+    firsts = Lookup(copies.groupBy("file_name").agg(*named(first_place="min(line_place)")), ["file_name"])
+    return firsts.attach(lines).where("line_place > first_place").drop("first_place")
 
 
 def _layouts(headers: DataFrame) -> Lookup:

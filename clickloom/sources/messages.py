@@ -36,6 +36,7 @@ _ENVELOPE = f"""from_json(
     'items array<struct<{Schema(WIRE, price="variant").ddl}>>, corrupt string',
     map('columnNameOfCorruptRecord', 'corrupt',
         'allowSingleQuotes', 'false',
+        'maxNumLen', '{(1 << 31) - 1}',
         'allowNonNumericNumbers', 'false'))"""
 
 _REASON = f"""CASE

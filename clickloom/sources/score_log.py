@@ -1,7 +1,10 @@
 """The score log: one row per session and flush, in Parquet or in a database table."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +12,7 @@ from clickloom.functions import extend
 from clickloom.operators.ordering import over
 from clickloom.schemas import SCORE_LOG
 from clickloom.session import cached
-from clickloom.sources.batches import BatchTable
-from clickloom.sources.storage import Location, read_table_or_empty
+from clickloom.sources.storage import Location
 from clickloom.sources.topics import FolderFeed
 
 # The log's table name and column widths in the reporting database.
@@ -22,6 +24,7 @@ TOO_WIDE = f"(length(session_id) > {SESSION_WIDTH} OR length(event_type) > {EVEN
 
 _IDS_PER_FLUSH = 1 << 30
 _ID_LANES = 1 << 10
+_NO_ID = -(1 << 63) + 1
 
 
 def with_log_ids(rows: DataFrame, flush: str) -> DataFrame:
@@ -29,6 +32,7 @@ def with_log_ids(rows: DataFrame, flush: str) -> DataFrame:
 
     Each flush owns a range of ids, so ``rows`` must hold whole flushes. Within one, sessions
     are numbered in interleaved lanes, which keeps a large flush out of any single task.
+    :meth:`ScoreLog.append_new` moves these ids past those that a log already has.
     """
     lane = f"pmod(hash(session_id), {_ID_LANES})"
     place = f"bigint(row_number() {over([f'bigint({flush})', lane], 'session_id')} - 1) * {_ID_LANES} + {lane}"
@@ -36,87 +40,124 @@ def with_log_ids(rows: DataFrame, flush: str) -> DataFrame:
     return extend(extend(rows, id=place), id=f"bigint({flush}) * {_IDS_PER_FLUSH} + {checked}")
 
 
-class _Runs:
-    """Log rows in a folder, under ``run=N/batch=M``. Only the newest run is read or added to.
+class _Extent(NamedTuple):
+    rows: int
+    too_wide: int
+    low: int
+    high: int
 
-    Emptying the log begins a new run. Earlier ones stay on disk until their owner clears them.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.root = Location(spark, location)
 
-    def _table(self, ahead: int) -> BatchTable:
-        run = max(self.root.numbered("run"), default=0) + ahead
-        return BatchTable(self.root.spark, f"{self.root.url}/run={run}", SCORE_LOG)
-
-    def current(self) -> BatchTable:
-        return self._table(ahead=0)
-
-    def begin(self) -> None:
-        """A file without rows lets any Parquet reader see the schema."""
-        self._table(ahead=1).add(SCORE_LOG.empty(self.root.spark), batch=-1)
+def _measure(rows: DataFrame) -> _Extent:
+    return _Extent(*rows.selectExpr("count(*)", f"count_if({TOO_WIDE})", "min(id)", "max(id)").first())
 
 
 class ScoreLog(ABC):
-    """Appends that may be repeated, with rows too wide for the log set aside in Parquet."""
+    """A log that holds each id once, so a write may be repeated. It takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, quarantine: str):
-        self.spark = spark
-        self._too_wide = _Runs(spark, quarantine)
+    The folder ``aside`` keeps what is not in the log: rows that are too wide for it, what a reset took
+    out, and the greatest id ever given out.
+    """
 
-    @property
-    def quarantine(self) -> BatchTable:
-        return self._too_wide.current()
+    def __init__(self, spark: SparkSession, aside: str):
+        self.spark = spark
+        self._aside = Location(spark, aside)
+        self.quarantine = FolderFeed(spark, f"{self._aside.url}/too_wide", SCORE_LOG)
+        self._last_id: int | None = None
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add one batch. Delivering the same batch again adds nothing."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows under their own ids, except those whose id the log has already."""
+        with cached(SCORE_LOG.conform(rows)) as rows:
+            extent = _measure(rows)
+            if extent.rows:
+                last_id = self._greatest_id()
+                self._reserve(max(last_id, extent.high))
+                self._store(rows, extent, may_repeat=extent.low <= last_id)
+
+    def append_new(self, rows: DataFrame, receipt: Location, batch: int) -> None:
+        """Add a consumer's batch from :func:`with_log_ids`, under ids above all that were ever logged.
+
+        The ids are reserved before anything is written and noted in the consumer's ``receipt``. A retry
+        so gets the same ids, and another consumer, whatever its batch numbers, never does.
+        """
         with cached(SCORE_LOG.conform(rows)) as rows:
-            total, too_wide = rows.selectExpr("count(*)", f"count_if({TOO_WIDE})").first()
-            if too_wide:
-                self.quarantine.write(rows.where(TOO_WIDE), batch)
-            if too_wide < total:
-                self._write(rows.where(f"NOT {TOO_WIDE}"), batch)
+            extent = _measure(rows)
+            if not extent.rows:
+                return
+            noted_batch, shift = receipt.read_json() or (None, None)
+            if noted_batch != batch:
+                shift = max(self._greatest_id(), 0) + 1 - extent.low
+                self._reserve(extent.high + shift)
+                receipt.write_json((batch, shift))
+            moved = extent._replace(low=extent.low + shift, high=extent.high + shift)
+            self._store(extend(rows, id=f"id + {shift}L"), moved, may_repeat=noted_batch == batch)
+
+    def _greatest_id(self) -> int:
+        noted = (self._aside / "last_id.json").read_json()
+        if self._last_id is None or noted is None:
+            stored = self.read().select("id").union(self.quarantine.read().select("id"))
+            self._last_id = stored.selectExpr(f"coalesce(max(id), {_NO_ID}L)").first()[0]
+        return max(self._last_id, _NO_ID if noted is None else noted)
+
+    def _reserve(self, last_id: int) -> None:
+        (self._aside / "last_id.json").write_json(last_id)
+
+    def _store(self, rows: DataFrame, extent: _Extent, may_repeat: bool) -> None:
+        def new(condition: str, stored: Callable[[], DataFrame]) -> DataFrame:
+            if not may_repeat:
+                return rows.where(condition)
+            return rows.where(condition).join(stored().where(f"id BETWEEN {extent.low} AND {extent.high}"), "id", "anti")
+
+        if extent.too_wide:
+            self.quarantine.append(new(TOO_WIDE, self.quarantine.read))
+        if extent.too_wide < extent.rows:
+            self._write(new(f"NOT {TOO_WIDE}", self.read))
 
     def reset(self) -> None:
         """Leave an empty log with its declared schema, whether or not there was one."""
-        self._empty()
-        self._too_wide.begin()
+        earlier_run = self._aside / f"emptied/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._empty(earlier_run / "log")
+        if (too_wide := Location(self.spark, self.quarantine.location)).exists():
+            too_wide.move_to(earlier_run / "too_wide")
 
     @abstractmethod
     def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def _write(self, rows: DataFrame, batch: int) -> None: ...
+    def _write(self, rows: DataFrame) -> None: ...
 
     @abstractmethod
-    def _empty(self) -> None: ...
+    def _empty(self, keep_in: Location) -> None: ...
 
 
 class FolderScoreLog(ScoreLog):
-    """The log as a Parquet table. Readers of the table do not see its ``_too_wide`` folder."""
+    """The log as a plain Parquet table: files in one folder, and nothing else in it.
+
+    A reset deletes nothing. It moves the old files to ``<location>.aside/emptied``, for their owner to clear.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, f"{location}/_too_wide")
-        self._runs = _Runs(spark, location)
+        self.location = location.rstrip("/")
+        super().__init__(spark, f"{self.location}.aside")
+        self._table = FolderFeed(spark, self.location, SCORE_LOG)
 
     def read(self) -> DataFrame:
-        """The current run, or all of a plain table that was written without runs."""
-        if self._runs.root.numbered("run"):
-            return self._runs.current().read()
-        return read_table_or_empty(self.spark, self._runs.root.url, SCORE_LOG)
+        return self._table.read()
 
     def stream(self) -> DataFrame:
-        """Follow the run that is current now."""
-        return FolderFeed(self.spark, self._runs.current().location, SCORE_LOG).stream()
+        return self._table.stream()
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
-        # Streams follow the log by file name and would read rewritten files a second time,
-        # so a repeated batch only adds the rows that its first attempt did not store.
-        table = self._runs.current()
-        table.add(rows.join(table.read_batch(batch), "id", "anti") if table.has(batch) else rows, batch)
+    def _write(self, rows: DataFrame) -> None:
+        self._table.append(rows)
 
-    def _empty(self) -> None:
-        self._runs.begin()
+    def _empty(self, keep_in: Location) -> None:
+        folder = Location(self.spark, self.location)
+        if names := folder.names():
+            is_table = folder.is_folder() and all(name.endswith(".parquet") for name in names)
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            if not is_table or reader.parquet(self.location).columns != list(SCORE_LOG):
+                raise FileExistsError(f"{self.location} holds something other than a score log")
+            folder.move_to(keep_in)
+        self._table.append(SCORE_LOG.empty(self.spark))
 
 
 class DatabaseScoreLog(ScoreLog):
@@ -153,12 +194,10 @@ class DatabaseScoreLog(ScoreLog):
         ranges = {"partitionColumn": "id", "lowerBound": str(low or 0), "upperBound": str(high or 0)}
         return SCORE_LOG.conform(self._load(**ranges))
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
-        low, high = rows.selectExpr("min(id)", "max(id)").first()
-        stored = self._load().where(f"id BETWEEN {low} AND {high}")
-        self._save(rows.join(stored, "id", "anti"), "append")
+    def _write(self, rows: DataFrame) -> None:
+        self._save(rows, "append")
 
-    def _empty(self) -> None:
+    def _empty(self, keep_in: Location) -> None:
         self._save(SCORE_LOG.empty(self.spark), "overwrite")
 
 

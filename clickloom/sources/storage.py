@@ -1,8 +1,12 @@
 """Files and Parquet tables on any file system that Spark can reach."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +31,17 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        files, path = self._resolve()
+        return files.isDirectory(path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. The target must not exist."""
+        (files, path), (_, new_path) = self._resolve(), target._resolve()
+        files.mkdirs(new_path.getParent())
+        if target.exists() or not files.rename(path, new_path):
+            raise OSError(f"{self.url} could not be moved to {target.url}")
+
     def make_folder(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)
@@ -64,6 +79,13 @@ class Location:
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        self.write_text(json.dumps(value))
+
+    def read_json(self) -> Any:
+        """The stored value; None if the file is missing, or empty because its write broke off."""
+        return json.loads(self.exists() and self.read_text() or "null")
+
 
 class OwnFolder(Location):
     """A folder that this run created, and therefore the only kind that it may remove."""
@@ -77,12 +99,16 @@ class OwnFolder(Location):
     def remove(self) -> None:
         files, path = self._resolve()
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
 
     def remove_at_exit(self) -> None:
         files, path = self._resolve()
         files.deleteOnExit(path)
 
 
+_SCOPED_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -94,12 +120,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
+    """A new folder on shared storage that lasts until its :func:`scratch_scope`, or else the application, ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/clickloom-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder.url
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this thread made in it."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into shared storage and read them from there.
 

@@ -1,19 +1,26 @@
 """Sources that can be followed as a stream: Kafka topics and growing Parquet folders."""
 
+import json
+import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.functions import PLACE_IN_TASK, named
+from clickloom.functions import PLACE_IN_TASK, extend, named
 from clickloom.schemas import MESSAGES, Schema
 from clickloom.sources.storage import Location, read_table_or_empty
 
 DEFAULT_TOPIC = "user_actions"
 
+# How far each partition of a topic reached at some moment, and in which files of a folder.
+POSITIONS = Schema(topic_partition="bigint", file="string", start_after="bigint")
+
 # The producer waits up to 100 ms to fill batches of 64 KiB.
 _PRODUCER_OPTIONS = {"kafka.linger.ms": "100", "kafka.batch.size": "65536"}
 _FILES_PER_BATCH = 8
+_FILE = "_metadata.file_path"
 
 
 class Feed(Protocol):
@@ -56,15 +63,58 @@ class FolderFeed:
         return reader.parquet(self.location, recursiveFileLookup=True)
 
 
+class NumberedFeed(FolderFeed):
+    """A feed from one query to the next. Each batch appears whole, and once however often it is delivered."""
+
+    def _numbers(self) -> list[int]:
+        return Location(self.spark, self.location).numbered("delivery")
+
+    def _publish(self, rows: DataFrame, number: int) -> None:
+        target = Location(self.spark, f"{self.location}/delivery={number}")
+        if not target.exists():
+            draft = Location(self.spark, f"{self.location}.drafts/{uuid.uuid4().hex}")
+            complete = self.schema.empty(self.spark).unionByName(rows, allowMissingColumns=True)
+            self.schema.conform(complete).write.parquet(draft.url)
+            draft.move_to(target)
+
+    def deliver(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch. Columns that it lacks are null."""
+        self._publish(rows, 2 * batch)
+
+    def deliver_last(self, rows: DataFrame) -> None:
+        """Add rows after the last batch so far, unless that has been done."""
+        self._publish(rows, max(self._numbers(), default=-2) | 1)
+
+    def read_last(self, before: int) -> DataFrame:
+        """What was delivered last before this batch."""
+        number = next((number for number in self._numbers() if number < 2 * before), None)
+        return read_table_or_empty(self.spark, f"{self.location}/delivery={number}", self.schema)
+
+    def read(self) -> DataFrame:
+        Location(self.spark, self.location).make_folder()
+        return self.spark.read.schema(self.schema.ddl).parquet(self.location, recursiveFileLookup=True)
+
+
 class FolderTopic(FolderFeed):
     """A folder that stands in for a message topic where there is no broker."""
 
     def __init__(self, spark: SparkSession, location: str, batch_limit: int | None = None):
         super().__init__(spark, location, MESSAGES, batch_limit)
 
-    def last_arrival(self) -> DataFrame:
-        """One ``arrived_at`` that no message so far exceeds."""
-        return self.read().selectExpr("max(arrived_at) AS arrived_at")
+    def last_arrival(self, after: str) -> DataFrame:
+        """One ``arrived_at`` that no message so far exceeds; null if none lies ``after`` that instant."""
+        return self.read().where(f"arrived_at >= {after}").selectExpr("max(arrived_at) AS arrived_at")
+
+    def positions(self) -> DataFrame:
+        """Rows of ``POSITIONS`` for what the topic holds now, one per partition and file."""
+        Location(self.spark, self.location).make_folder()
+        files = self.spark.read.schema(self.schema.ddl).parquet(self.location, recursiveFileLookup=True)
+        return files.groupBy("topic_partition", *named(file=_FILE)).agg(*named(start_after="max(msg_offset)"))
+
+    def stream_after(self, positions: DataFrame) -> DataFrame:
+        """Follow the topic without opening the recorded files. The stream itself keeps a list of them too."""
+        backlog = positions.selectExpr("collect_set(file)").first()[0]
+        return self.stream().where(~F.expr(_FILE).isin(backlog))
 
     def publish(self, payloads: DataFrame) -> None:
         """Append payloads. Each task is a topic partition and continues after the last offset."""
@@ -104,10 +154,24 @@ class KafkaTopic:
         )
         return MESSAGES.conform(records.select(*columns))
 
-    def last_arrival(self) -> DataFrame:
+    def last_arrival(self, after: str) -> DataFrame:
         """One ``arrived_at`` that no message so far exceeds."""
         return self.spark.sql("SELECT current_timestamp() AS arrived_at")
 
+    def positions(self) -> DataFrame:
+        """Rows of ``POSITIONS`` for what the topic holds now, one per partition."""
+        return extend(self.read().groupBy("topic_partition").agg(*named(start_after="max(msg_offset)")), file="NULL")
+
+    def options_after(self, positions: DataFrame) -> dict[str, str]:
+        """Consumer options that start after the recorded offsets, and at the earliest (-2) of other partitions."""
+        nexts = dict(positions.selectExpr("topic_partition", "start_after + 1").collect())
+        offsets = {str(partition): nexts.get(partition, -2) for partition in range(max(nexts, default=-1) + 1)}
+        start = json.dumps({self.consumer_options["subscribe"]: offsets}) if offsets else "earliest"
+        return self.consumer_options | {"startingOffsets": start}
+
+    def stream_after(self, positions: DataFrame) -> DataFrame:
+        return self.as_messages(self.spark.readStream.load(format="kafka", **self.options_after(positions)))
+
     def publish(self, payloads: DataFrame) -> None:
         values = payloads.selectExpr("payload AS value")
         values.write.format("kafka").options(**self.producer_options).save()

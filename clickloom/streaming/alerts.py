@@ -1,103 +1,59 @@
 """One alert per live session, when it first looks likely to buy and has not bought yet.
 
-Two queries run in a chain, because ``applyInPandasWithState`` cannot follow an aggregation. The
-first reduces messages to a few digests per session and slice, so even a crawler reaches the second
-as a handful of rows. The second folds digests into per-session state and applies the trees.
-
-The state is small and still exact. The trees only compare a distinct count with thresholds, so
-values beyond the greatest threshold cannot change a score and need not be remembered.
+All state is exact and lies in one streaming aggregate. It has a row per session and distinct value with
+the slice that first showed it, and a row per session with its totals so far. An aggregate gives only its
+value after a batch, while a session is judged at every slice within one. So each batch sends its final
+totals back to the query's own input, and the next batch counts on from there.
 """
 
-import json
-import math
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
-from itertools import groupby
-from operator import itemgetter
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions import extend, named
-from clickloom.models.matrices import chunks
+from clickloom.models.scoring import with_scores
 from clickloom.models.trees import BoostedTrees
 from clickloom.operators.evaluation import DECISION_THRESHOLD
+from clickloom.operators.ordering import UP_TO_HERE, over
 from clickloom.operators.sessions import FEATURES, SESSION, TRAINING
 from clickloom.schemas import Schema
-from clickloom.sources.storage import read_table_or_empty
+from clickloom.session import cached
 from clickloom.sources.topics import FolderFeed, Topic
-from clickloom.streaming.job import TRIGGER_SECONDS, StreamJob
-from clickloom.streaming.slices import GRACE_SECONDS, SLICE_KEYS, SlicedJob
+from clickloom.streaming.slices import GRACE_SECONDS, AfterSlices, SliceFacts
 
-_LANES = 64
-_DISTINCT_COUNTS = ("np", "nc", "nb")
 _ALERTS = Schema(user_session="string", alert_at="timestamp", n="bigint", c="bigint", buy_prob="double")
+_VALUES = ("np", "nc", "nb")
+_TOTALS = Schema(dict.fromkeys(("n", "v", "c", *_VALUES), "bigint"), pmax="double", pmin="double", label="int")
+_EXTREMES = {"pmax": "max", "pmin": "min", "label": "max"}
+_PAST = Schema(user_session="string", **{f"past_{name}": kind for name, kind in _TOTALS.items()})
 
 
-@dataclass
-class _SoFar:
-    """A session's state. Once it has bought or been alerted, only ``settled`` is kept."""
-
-    settled: bool = False
-    n: int = 0
-    v: int = 0
-    c: int = 0
-    pmax: float = 0.0
-    pmin: float = 0.0
-    values: dict[str, list] = field(default_factory=dict)
-
-    def absorb(self, digest: Mapping, limits: Mapping[str, int]) -> None:
-        self.settled |= digest["label"] == 1
-        self.n, self.v, self.c = self.n + digest["n"], self.v + digest["v"], self.c + digest["c"]
-        self.pmax = max(self.pmax, digest["pmax"])
-        self.pmin = min(filter(None, (self.pmin, digest["pmin"])), default=0.0)
-        for name, limit in limits.items():
-            self.values[name] = list({*self.values.get(name, ()), *digest[name]})[:limit]
-
-    def features(self) -> tuple:
-        distinct = (len(self.values[name]) for name in _DISTINCT_COUNTS)
-        return (self.n, self.v, self.c, self.c / self.n, *distinct, self.pmax, self.pmin)
-
-    def advance(self, digests: Iterable[Mapping], limits: Mapping[str, int]) -> dict[int, tuple]:
-        """Take in digests, and give the features at each slice end until the session is settled."""
-        features, slice_end = {}, itemgetter("slice_end")
-        for end, of_slice in groupby(sorted(digests, key=slice_end), slice_end):
-            for digest in of_slice:
-                self.absorb(digest, limits)
-            if self.settled:
-                break
-            features[end] = self.features()
-        return features
-
-
-class _SliceDigests(SlicedJob):
-    """Counts, prices and bounded lists of distinct values per session, slice and lane.
-
-    A digest travels as one JSON column, as the state operator pays for each column of each group.
-    """
+def _latest(prefix: str) -> dict[str, str]:
+    """A session's latest totals as ``past_*``. Each only ever moves one way, so its extreme is its latest."""
+    return {f"past_{name}": f"{_EXTREMES.get(name, 'max')}({prefix}{name})" for name in _TOTALS}
 
-    def __init__(self, topic: Topic, limits: Mapping[str, int], location: str, grace_seconds: int):
-        super().__init__(topic, location, grace_seconds)
-        self._limits = limits
-        self.output = FolderFeed(self.spark, f"{location}/table", Schema(user_session="string", digest="string"))
 
-    def _writer(self) -> DataStreamWriter:
-        events = extend(self._events(), lane=f"pmod(hash(product_id, category_code, brand), {_LANES})")
-        lanes = TRAINING.summary().with_value_sets(events, [*SLICE_KEYS, "lane"]).where("n + label > 0")
-        bounded = ", ".join(f"slice({name}, 1, {limit}) AS {name}" for name, limit in self._limits.items())
-        digest = f"to_json(struct(unix_micros(slice.end) AS slice_end, label, n, v, c, pmax, pmin, {bounded}))"
-        digests = TRAINING.finish(lanes).select(*SESSION, *named(digest=digest))
-        return digests.writeStream.format("parquet").option("path", self.output.location)
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
-    def result(self) -> DataFrame:
-        return self.output.read()
 
+def _totals_by_slice(rows: DataFrame) -> DataFrame:
+    """Each session's totals at the end of each of its slices in a batch of facts and touched state rows."""
+    added = {name: f"coalesce(past_{name}, {f'int({name} IS NOT NULL)' if name in _VALUES else name})" for name in _TOTALS}
+    parts = rows.select(*SESSION, *named(slice_end="if(past_n IS NULL, slice_end, NULL)", in_batch="n IS NOT NULL", **added))
+    merged = {name: f"{_EXTREMES.get(name, 'sum')}({name})" for name in _TOTALS}
+    steps = parts.groupBy(*SESSION, "slice_end").agg(*named(in_batch="any(in_batch)", **merged))
+    # The past has no slice and so comes first. Values from slices of earlier batches are part of it.
+    running = {name: f"{call} {over(SESSION, 'slice_end', UP_TO_HERE)}" for name, call in merged.items()}
+    return extend(steps.where("in_batch OR slice_end IS NULL"), **running).where("in_batch")
 
-class IntentAlerts(StreamJob):
-    """Judges a session at the end of each slice, on the leak-free features of all it has sent."""
+
+class IntentAlerts(AfterSlices):
+    """Judges a session at the end of each slice, on the leak-free features of all it has sent.
+
+    The state does not depend on the trees, so the job can be restarted with retrained ones.
+    """
 
     def __init__(
         self,
@@ -107,46 +63,32 @@ class IntentAlerts(StreamJob):
         threshold: float = DECISION_THRESHOLD,
         grace_seconds: int = GRACE_SECONDS,
     ):
-        super().__init__(topic.spark, location)
-        self._trees = trees
-        self._threshold = threshold
-        self._limits = {
-            name: max(math.ceil(trees.greatest_threshold(FEATURES.index(name))), 1) for name in _DISTINCT_COUNTS
-        }
-        self._digests = _SliceDigests(topic, self._limits, f"{location}/digests", grace_seconds)
+        facts = SliceFacts(topic, TRAINING.summary(), f"{location}/slices", grace_seconds)
+        super().__init__(facts, location, _ALERTS)
+        self._trees, self._threshold = trees, threshold
+        self._facts, self._past = facts.output, FolderFeed(self.spark, f"{location}/totals", _PAST)
 
     def _writer(self) -> DataStreamWriter:
-        trees, threshold, limits = self._trees, self._threshold, self._limits
-
-        def judge(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            session = _SoFar(**json.loads(state.get[0])) if state.exists else _SoFar()
-            features = session.advance((json.loads(text) for frame in frames for text in frame["digest"]), limits)
-            scores = (score for chunk in chunks(np.array(list(features.values()))) for score in trees.score(chunk))
-            for (end, (n, _, c, *_)), score in zip(features.items(), scores, strict=True):
-                if score > threshold:
-                    session.settled = True
-                    yield pd.DataFrame([(key[0], end, n, c, score)], columns=list(_ALERTS))
-                    break
-            state.update((json.dumps({"settled": True} if session.settled else vars(session)),))
-
-        sessions, in_micros = self._digests.output.stream().groupBy(*SESSION), Schema(_ALERTS, alert_at="bigint")
-        alerts = sessions.applyInPandasWithState(
-            judge, in_micros.ddl, "so_far string", "append", GroupStateTimeout.NoTimeout
-        )
-        timed = extend(alerts, alert_at="timestamp_micros(alert_at)")
-        return timed.writeStream.format("parquet").option("path", f"{self.location}/table")
-
-    def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
-        return self._digests.start(interval_seconds) + super().start(interval_seconds)
-
-    def drain(self, flush: bool = True) -> list[int]:
-        sizes = self._digests.drain(flush)
-        super().drain()
-        return sizes
-
-    def finish(self) -> None:
-        self._digests.finish()
-        super().drain()
-
-    def result(self) -> DataFrame:
-        return read_table_or_empty(self.spark, f"{self.location}/table", _ALERTS)
+        facts = self._facts.stream()
+        touched = _stacked(facts.select(*SESSION, *_VALUES, "slice_end"), facts.select(*SESSION), self._past.stream())
+        state = touched.groupBy(*SESSION, *_VALUES).agg(*named(slice_end="min(slice_end)", **_latest("past_")))
+        return _stacked(state, facts.drop(*_VALUES)).writeStream.outputMode("update").foreachBatch(self._judge)
+
+    def _judge(self, rows: DataFrame, batch: int) -> None:
+        scored = with_scores(TRAINING.finish(_totals_by_slice(rows)), FEATURES, {"buy_prob": self._trees})
+        with cached(extend(scored, qualifies=f"label = 0 AND n > 0 AND buy_prob > {self._threshold}")) as judged:
+            if not judged.count():
+                return
+            earliest = named(alert="min(struct(slice_end AS alert_at, n, c, buy_prob))")
+            self._table.write(judged.where("qualifies").groupBy(*SESSION).agg(*earliest).select("*", "alert.*"), batch)
+            # An alert settles a session as a purchase does.
+            totals = extend(judged, label="if(qualifies, 1, label)", pmin="nullif(pmin, 0)")
+            self._past.append(totals.groupBy(*SESSION).agg(*named(**_latest(""))))
+
+    def _catch_up(self) -> None:
+        """Each batch has to see what the one before it sent back, which a fixed backlog would not allow."""
+        query = self._start(processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()

@@ -1,149 +1,112 @@
 """Jobs that write each group once, when it closes, and then forget it.
 
-Their rules lie just outside the built-in operators. A watermark moves once per batch, so what it
-drops depends on the batching; a session window keeps all of a session's distinct products in one
-state row. So the open groups are carried from batch to batch as a table, which shuffles like any
-other and holds only what is still open.
+Both read closed slices, which come in order of arrival however the topic was batched, and keep their
+open groups in Spark's state store as rows of fixed size.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions import extend, named
-from clickloom.functions.numbers import only_if
-from clickloom.functions.times import HOUR, MICROS, instant, interval_number, shifted
+from clickloom.functions.times import HOUR, MICROS, floor_time, instant, interval_number, shifted
 from clickloom.operators.events import EVENT_COUNTS, last_event
-from clickloom.operators.ordering import BEFORE_HERE, UP_TO_HERE, over, with_running
-from clickloom.operators.sessions import REPLAY_WINDOW_SECONDS, SESSION, with_window_start
+from clickloom.operators.ordering import BEFORE_HERE, with_running
+from clickloom.operators.sessions import REPLAY_WINDOW_SECONDS, SESSION, SLICE_SECONDS
 from clickloom.operators.skew import salted_join
 from clickloom.operators.summary import Summary
-from clickloom.schemas import Schema
-from clickloom.session import cached, concurrently
-from clickloom.sources.batches import BatchTable, SnapshotTable
-from clickloom.sources.messages import ARRIVAL_ORDER, decode_messages
-from clickloom.sources.topics import Feed
-from clickloom.streaming.job import IDLE_SECONDS, TRIGGER_SECONDS, StreamJob
-
-
-class _ClosingJob(StreamJob):
-    """Moves groups from ``open_groups`` to the result in numbered steps.
-
-    Micro-batch b is step 2b, and ending the input after it is step 2b + 1. A step reads only
-    what earlier steps wrote, so repeating it gives the same tables.
-    """
-
-    def __init__(self, events: DataFrame, open_schema: Schema, closed_schema: Schema, location: str):
-        super().__init__(events.sparkSession, location)
-        self._events = events
-        self.open_groups = SnapshotTable(self.spark, f"{location}/open", open_schema)
-        self._closed = BatchTable(self.spark, f"{location}/table", closed_schema)
-
-    @abstractmethod
-    def _step(self, events: DataFrame, step: int) -> None:
-        """Merge a batch into the open groups and hand them to :meth:`_settle`."""
+from clickloom.schemas import EVENT, MESSAGES, Schema
+from clickloom.session import cached
+from clickloom.sources.batches import BatchTable
+from clickloom.sources.messages import ARRIVAL_ORDER
+from clickloom.sources.topics import NumberedFeed, Topic
+from clickloom.streaming.job import IDLE_SECONDS
+from clickloom.streaming.slices import GRACE_SECONDS, AfterSlices, SlicedJob, SliceFacts
 
-    def _final_rows(self, groups: DataFrame) -> DataFrame:
-        return groups
+_DECODED = Schema({name: MESSAGES[name] for name in ARRIVAL_ORDER}, **EVENT)
+_COUNTS = dict.fromkeys(EVENT_COUNTS.sums, "bigint")
 
-    def _settle(self, groups: DataFrame, is_closed: str, step: int) -> None:
-        with cached(groups):
-            self._closed.write(self._final_rows(groups.where(is_closed)), step)
-            self.open_groups.write(groups.where(f"({is_closed}) IS NOT TRUE"), step)
 
-    def _on_batch(self, events: DataFrame, batch: int) -> None:
-        with cached(events):
-            self._step(events, 2 * batch)
+class _OnTimeCounts(SlicedJob):
+    """Sets late messages aside, and passes on the counts of the others by session and window.
 
-    def _writer(self) -> DataStreamWriter:
-        return self._events.writeStream.foreachBatch(self._on_batch)
+    A watermark moves once per batch, so what it dropped would depend on the batching. Here each message
+    is held against all that arrived before it. Every delivery has a row without session that carries the
+    newest event time so far.
+    """
 
-    def finish(self) -> None:
-        self.drain()
-        last_step = self.open_groups.latest_version()
-        if last_step % 2 == 0:
-            self._settle(self.open_groups.read(), "true", last_step + 1)
+    def __init__(self, topic: Topic, location: str, lateness_seconds: int, grace_seconds: int):
+        super().__init__(topic, location, grace_seconds)
+        self._lateness = lateness_seconds
+        counts = Schema(user_session="string", event_time="timestamp", **_COUNTS)
+        self.output = NumberedFeed(self.spark, f"{location}/table", counts)
+        late = Schema(_DECODED, deliveries="bigint", delay_seconds="double")
+        self.late_messages = BatchTable(self.spark, f"{location}/late", late)
+
+    def _groups(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("slice", *_DECODED).agg(*named(deliveries="count(*)"))
+
+    def _emit(self, messages: DataFrame, batch: int) -> None:
+        timed = messages.where("event_time IS NOT NULL")
+        earlier = instant(self.output.read_last(before=batch).selectExpr("unix_micros(max(event_time))").first()[0])
+        arrivals = with_running(
+            timed.groupBy("arrived_at").agg(*named(newest="max(event_time)")),
+            {"seen": ("max", "newest")},
+            order="arrived_at",
+            block=interval_number("arrived_at", SLICE_SECONDS),
+            frame=BEFORE_HERE,
+        )
+        delay = f"(unix_micros(greatest(seen, {earlier})) - unix_micros(event_time)) / {MICROS}"
+        is_late = f"(delay_seconds > {self._lateness})"
+        with cached(extend(salted_join(timed, arrivals, ["arrived_at"]), delay_seconds=delay)) as judged:
+            self.late_messages.write(judged.where(is_late), batch)
+            windows = judged.where(f"{is_late} IS NOT TRUE").groupBy(
+                *SESSION, *named(window_start=floor_time("event_time", REPLAY_WINDOW_SECONDS))
+            )
+            sums = {name: f"sum(deliveries * {sql})" for name, sql in EVENT_COUNTS.sums.items()}
+            counts = windows.agg(*named(event_time="max(event_time)", **sums))
+            newest_before = self.spark.sql(f"SELECT {earlier} AS event_time")
+            self.output.deliver(counts.unionByName(newest_before, allowMissingColumns=True), batch)
 
     def result(self) -> DataFrame:
-        return self._closed.read()
+        return self.output.read()
 
 
-class ClosedWindows(_ClosingJob):
+class ClosedWindows(AfterSlices):
     """Event counts per session and event-time window, appended once and never revised.
 
     A message is late if its time lies more than ``lateness_seconds`` behind that of any message
     that arrived strictly before it. It then goes to ``late_messages`` with its delay.
     """
 
-    _KEYS = ["window_start", *SESSION]
-    _WINDOWS = Schema(window_start="timestamp", user_session="string", **dict.fromkeys(EVENT_COUNTS.sums, "bigint"))
-    _MARKS = Schema(arrived_at="timestamp", newest="timestamp")
+    def __init__(self, topic: Topic, location: str, lateness_seconds: int = HOUR, grace_seconds: int = GRACE_SECONDS):
+        on_time = _OnTimeCounts(topic, f"{location}/slices", lateness_seconds, grace_seconds)
+        super().__init__(on_time, location, Schema(window_start="timestamp", user_session="string", **_COUNTS))
+        self._lateness, self._counts, self.late_messages = lateness_seconds, on_time.output, on_time.late_messages
 
-    def __init__(self, topic: Feed, location: str, lateness_seconds: int = HOUR):
-        events = with_window_start(decode_messages(topic.stream()))
-        super().__init__(events, self._WINDOWS, self._WINDOWS, location)
-        self._lateness = lateness_seconds
-        self._marks = SnapshotTable(self.spark, f"{location}/marks", self._MARKS)
-        self.late_messages = BatchTable(self.spark, f"{location}/late", Schema(events.dtypes, delay_seconds="double"))
-
-    def _arrivals(self, events: DataFrame, step: int) -> DataFrame:
-        """Per arrival instant: its ``newest`` event time, and the newest ``seen`` before it."""
-        times = events.selectExpr("arrived_at", "event_time AS newest").union(self._marks.read(before=step))
-        return with_running(
-            times.groupBy("arrived_at").agg(*named(newest="max(newest)")),
-            {"seen": ("max", "newest")},
-            order="arrived_at",
-            block=interval_number("arrived_at", TRIGGER_SECONDS),
-            frame=BEFORE_HERE,
-        )
+    def _writer(self) -> DataStreamWriter:
+        """Whatever could fall behind this watermark has been judged late already."""
+        counts = self._counts.stream().withWatermark("event_time", f"{self._lateness} seconds")
+        windows = counts.groupBy(*named(window=f"window(event_time, '{REPLAY_WINDOW_SECONDS} seconds')"), *SESSION)
+        totals = windows.agg(*named(**{name: f"sum({name})" for name in _COUNTS})).where("events > 0")
+        return extend(totals, window_start="window.start").writeStream.foreachBatch(self._table.write)
 
-    def _save_marks(self, last_arrival: str, seen: str, newest: str, step: int) -> None:
-        """Sum up all arrivals so far in two, from which the next batch carries on.
-
-        That batch may bring more messages of the last instant. They are judged by what was seen
-        before it, so that is kept as well as the newest time of all.
-        """
-        marks = self.spark.sql(f"VALUES ({shifted(last_arrival, -1 / MICROS)}, {seen}), ({last_arrival}, {newest})")
-        self._marks.write(marks.toDF(*self._MARKS).dropna(), step)
-
-    def _add_to_windows(self, on_time: DataFrame, seen: str, step: int) -> None:
-        """A window closes once any further message for it would be late."""
-        counts = EVENT_COUNTS.inputs(on_time, self._KEYS).union(self.open_groups.read(before=step))
-        is_closed = f"window_start <= {shifted(seen, -self._lateness - REPLAY_WINDOW_SECONDS)}"
-        self._settle(EVENT_COUNTS.merge(counts, self._KEYS), is_closed, step)
-
-    def _step(self, events: DataFrame, step: int) -> None:
-        with cached(self._arrivals(events, step)) as arrivals:
-            peaks = arrivals.selectExpr(*(f"unix_micros(max({name}))" for name in ("arrived_at", "seen", "newest")))
-            last_arrival, seen, newest = map(instant, peaks.first())
-            delay = f"(unix_micros(seen) - unix_micros(event_time)) / {MICROS}"
-            judged = extend(salted_join(events, arrivals, ["arrived_at"]), delay_seconds=delay)
-            is_late = f"(delay_seconds > {self._lateness})"
-            concurrently(
-                self.spark,
-                lambda: self.late_messages.write(judged.where(is_late), step),
-                lambda: self._add_to_windows(judged.where(f"{is_late} IS NOT TRUE"), seen, step),
-                lambda: self._save_marks(last_arrival, seen, newest, step),
-            )
+    def _end_input(self) -> None:
+        last_window = floor_time("max(if(user_session IS NULL, NULL, event_time))", REPLAY_WINDOW_SECONDS)
+        past_it = shifted(last_window, REPLAY_WINDOW_SECONDS + self._lateness)
+        self._counts.deliver_last(self._counts.read().selectExpr(f"greatest(max(event_time), {past_it}) event_time"))
 
 
-class Visits(_ClosingJob):
+class Visits(AfterSlices):
     """One summary per visit: a session's messages up to a gap of more than ``idle_seconds``.
 
-    Time is cut into cells as long as the gap, so a session's messages in one cell always belong
-    to one visit. Visits are then chained from one row per cell, and each is known by its last.
+    Visits are Spark's session windows. Their distinct products are counted from the slices' facts once,
+    when they close, so a crawler that never leaves keeps no list in the state.
     """
 
-    _KEYS = [*SESSION, "cell"]
-    _SUMMARY = (
+    _TOTALS = (
         EVENT_COUNTS
         | last_event(*ARRIVAL_ORDER)
-        | Summary(
-            least={"first_arrival": "arrived_at"},
-            greatest={"last_arrival": "arrived_at"},
-            distinct={"products": "product_id"},
-        )
+        | Summary(least={"first_arrival": "arrived_at"}, greatest={"last_arrival": "arrived_at"})
     )
     _VISITS = Schema(
         user_session="string",
@@ -156,27 +119,39 @@ class Visits(_ClosingJob):
         last_event_type="string",
     )
 
-    def __init__(self, topic: Feed, location: str, idle_seconds: int = IDLE_SECONDS):
-        events = extend(decode_messages(topic.stream()), cell=interval_number("arrived_at", idle_seconds))
-        super().__init__(events, Schema(self._SUMMARY.facts(events, self._KEYS).dtypes), self._VISITS, location)
-        self._idle = idle_seconds
-
-    def _step(self, events: DataFrame, step: int) -> None:
-        facts = self._SUMMARY.facts(events, self._KEYS).unionByName(self.open_groups.read(before=step))
-        with cached(facts):
-            now = instant(facts.selectExpr("unix_micros(max(last_arrival))").first()[0])
-            placed = salted_join(facts, self._visits_of_cells(facts), self._KEYS)
-            regrouped = extend(placed, cell=interval_number("visit_end", self._idle))
-            visits = self._SUMMARY.merge(regrouped, [*self._KEYS, "visit_end"])
-            self._settle(visits, f"{shifted('visit_end', self._idle)} < {now}", step)
-
-    def _visits_of_cells(self, facts: DataFrame) -> DataFrame:
-        """For each session and cell, the last arrival so far of the visit that it belongs to."""
-        cells = facts.groupBy(*self._KEYS).agg(*named(opens="min(first_arrival)", closes="max(last_arrival)"))
-        next_opens = f"lag(opens) {over(SESSION, 'cell DESC')}"
-        ends_visit = f"({next_opens} <= {shifted('closes', self._idle)}) IS NOT TRUE"
-        ends = extend(cells, visit_end=only_if(ends_visit, "closes"))
-        return ends.select(*self._KEYS, *named(visit_end=f"min(visit_end) {over(SESSION, 'cell DESC', UP_TO_HERE)}"))
-
-    def _final_rows(self, groups: DataFrame) -> DataFrame:
-        return extend(self._SUMMARY.totals(groups, self._KEYS), last_event_type="last.event_type")
+    def __init__(
+        self, topic: Topic, location: str, idle_seconds: int = IDLE_SECONDS, grace_seconds: int = GRACE_SECONDS
+    ):
+        if idle_seconds < SLICE_SECONDS:
+            raise ValueError(f"a visit cannot end within a slice of {SLICE_SECONDS} seconds")
+        summary = self._TOTALS | Summary(distinct={"product_id": "product_id"})
+        facts = SliceFacts(topic, summary, f"{location}/slices", grace_seconds)
+        super().__init__(facts, location, self._VISITS)
+        self._idle, self._facts = idle_seconds, facts.output
+
+    def _writer(self) -> DataStreamWriter:
+        """A fact opens a window at its first arrival, and a row without counts another at its last."""
+        facts = self._facts.stream()
+        ends = facts.selectExpr(*SESSION, "last_arrival AS time")
+        timed = extend(facts, time="first_arrival").unionByName(ends, allowMissingColumns=True)
+        marked = extend(timed.withWatermark("time", "0 seconds"), visit=f"session_window(time, '{self._idle} seconds')")
+        return self._TOTALS.merge(marked, [*SESSION, "visit"]).where("events > 0").writeStream.foreachBatch(self._close)
+
+    def _close(self, visits: DataFrame, batch: int) -> None:
+        keys = [*SESSION, "first_arrival"]
+        first, last = (interval_number(time, SLICE_SECONDS) for time in ("first_arrival", "last_arrival"))
+        with cached(visits):
+            earliest, latest = visits.selectExpr(f"min({first})", f"max({last})").first()
+            if earliest is None:
+                return
+            slices = visits.selectExpr(*keys, f"explode(sequence({first}, {last})) AS slice_no")
+            facts = self._facts.read().where(f"slice_no BETWEEN {earliest} AND {latest}")
+            seen = salted_join(facts.select(*SESSION, "slice_no", "product_id"), slices, [*SESSION, "slice_no"]).dropna()
+            counted = visits.join(seen.groupBy(*keys).agg(*named(products="count(DISTINCT product_id)")), keys, "left")
+            self._table.write(extend(counted, products="coalesce(products, 0)", last_event_type="last.event_type"), batch)
+
+    def _end_input(self) -> None:
+        # A watermark counts whole milliseconds.
+        past_all = shifted("max(last_arrival)", self._idle + 0.001)
+        ends = named(first_arrival=past_all, last_arrival=past_all)
+        self._facts.deliver_last(self._facts.read().where("user_session IS NOT NULL").select(*ends))

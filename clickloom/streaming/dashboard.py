@@ -1,12 +1,17 @@
 """Dashboard figures kept current as the score log grows, without reading it again."""
 
+from abc import abstractmethod
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions import extend, named
+from clickloom.functions import extend
 from clickloom.functions.times import instant, shifted
 from clickloom.operators.dashboard import (
     ADDITIVE_TOTALS,
+    LATEST_ROWS,
     METRICS,
     RECENT_SECONDS,
     live_activity,
@@ -17,32 +22,81 @@ from clickloom.operators.metrics import upsert_metrics
 from clickloom.operators.sketches import minute_sketches, sessions_by_minute
 from clickloom.operators.skew import thin_repeats
 from clickloom.operators.summary import Summary
-from clickloom.schemas import METRIC_STORE, Schema
+from clickloom.schemas import METRIC_STORE, SCORE_LOG, Schema
 from clickloom.session import cached
 from clickloom.sources.batches import SnapshotTable
-from clickloom.sources.topics import Feed
-from clickloom.streaming.job import StreamJob, UpsertingJob
+from clickloom.sources.score_log import FolderScoreLog
+from clickloom.sources.storage import Location
+from clickloom.sources.topics import FolderFeed
+from clickloom.streaming.job import Job, StreamJob, UpsertingJob
+
+Log = FolderScoreLog | FolderFeed
+
+
+class LogFollower(Job):
+    """A job over a log folder that starts afresh whenever the log has been emptied.
 
+    It remembers one file of the log. A log only grows, so once that file is gone, all that was read is
+    void, and the job moves on to a new checkpoint. It never writes to the log.
+    """
+
+    def __init__(self, log: Log, location: str):
+        super().__init__(log.spark, location)
+        self._log, self._memo = log, Location(log.spark, location) / "run.json"
+        self._jobs: dict[int, StreamJob] = {}
+        self._files_read: list[str] = []
+
+    @abstractmethod
+    def _follow(self, location: str, is_first_run: bool) -> StreamJob:
+        """The job for one run of the log."""
+
+    def _current(self) -> tuple[StreamJob, list[str]]:
+        files = Location(self.spark, self._log.location).names()
+        run, witness = self._memo.read_json() or (0, None)
+        if witness not in files and (witness or files):
+            run += bool(witness)
+            self._memo.write_json((run, min(files, default=None)))
+        if run not in self._jobs:
+            self._jobs = {run: self._follow(f"{self.location}/run={run}", run == 0)}
+        return self._jobs[run], files
+
+    def drain(self, flush: bool = True) -> list[int]:
+        sizes = []
+        while True:
+            job, files = self._current()
+            try:
+                if files and files != self._files_read:
+                    sizes += job.drain(flush)
+            except StreamingQueryException:
+                if self._current()[0] is job:
+                    raise
+            if self._current()[0] is job:
+                self._files_read = files
+                return sizes
 
-class LiveActivity(UpsertingJob):
+    def result(self) -> DataFrame:
+        return self._current()[0].result()
+
+
+class LiveActivity(LogFollower):
     """Views, carts and purchases of the trailing minute, at every three-second tick."""
 
-    def __init__(self, log: Feed, location: str):
-        super().__init__(live_activity(log.stream()), ["tick"], location)
+    def _follow(self, location: str, is_first_run: bool) -> StreamJob:
+        return UpsertingJob(live_activity(self._log.stream()), ["tick"], location)
 
 
-class SessionEstimates(UpsertingJob):
+class SessionEstimates(LogFollower):
     """Estimated distinct sessions in and up to each minute, from one sketch per minute."""
 
-    def __init__(self, log: Feed, location: str):
-        super().__init__(minute_sketches(log.stream()), ["minute_start"], location)
+    def _follow(self, location: str, is_first_run: bool) -> StreamJob:
+        return UpsertingJob(minute_sketches(self._log.stream()), ["minute_start"], location)
 
     def result(self) -> DataFrame:
         return sessions_by_minute(super().result())
 
 
-class DashboardMetrics(StreamJob):
-    """Upserts the nine dashboard metrics into the metric store after every batch.
+class _RunningTotals(StreamJob):
+    """The totals behind the nine metrics, and the newest rows, which are its result.
 
     Spark's state holds the sessions seen so far and lets each through once, which makes the
     exact session count a sum like the other totals. Those are kept per instant for the trailing
@@ -52,35 +106,74 @@ class DashboardMetrics(StreamJob):
     _SUMMARY = ADDITIVE_TOTALS | recent_counts() | Summary(sums={"total_sessions": "0"})
     _KEYS = ["created_at"]
 
-    def __init__(self, log: Feed, store: str, location: str):
+    def __init__(self, log: Log, location: str, after_batch: Callable[["_RunningTotals"], None] = lambda totals: None):
         super().__init__(log.spark, location)
-        rows = log.stream()
-        debuts = thin_repeats(rows.select("session_id").dropna()).dropDuplicates().selectExpr("1 AS total_sessions")
-        self._increments = self._SUMMARY.inputs(rows, self._KEYS).unionByName(debuts, allowMissingColumns=True)
-        totals = Schema(self._SUMMARY.merge(self._increments, self._KEYS).dtypes)
+        self._log, self._after_batch = log, after_batch
+        totals = Schema(self._SUMMARY.facts(SCORE_LOG.empty(self.spark), self._KEYS).dtypes)
         self._totals = SnapshotTable(self.spark, f"{location}/totals", totals)
-        self._store = SnapshotTable(self.spark, store, METRIC_STORE)
+        self._newest = SnapshotTable(self.spark, f"{location}/newest", SCORE_LOG)
 
     def _writer(self) -> DataStreamWriter:
-        return self._increments.writeStream.foreachBatch(self._refresh)
-
-    def _refresh(self, increments: DataFrame, batch: int) -> None:
-        merged = self._SUMMARY.merge(increments.unionByName(self._totals.read(before=batch)), self._KEYS)
-        with cached(merged):
-            rows, newest = merged.selectExpr("count(*)", "unix_micros(max(created_at))").first()
-            as_of = instant(newest)
-            aged = extend(merged, created_at=f"if(created_at > {shifted(as_of, -RECENT_SECONDS)}, created_at, NULL)")
+        rows = self._log.stream()
+        debuts = thin_repeats(rows.select("session_id").dropna()).dropDuplicates().selectExpr("1 AS total_sessions")
+        return rows.unionByName(debuts, allowMissingColumns=True).writeStream.foreachBatch(self._add)
+
+    def _add(self, news: DataFrame, batch: int) -> None:
+        with cached(news):
+            rows, debuts = news.where("total_sessions IS NULL"), news.select("total_sessions").dropna()
+            parts = self._SUMMARY.inputs(rows, self._KEYS).unionByName(debuts, allowMissingColumns=True)
+            parts = parts.unionByName(self._totals.read(before=batch))
+            now = instant(parts.selectExpr("unix_micros(least(max(created_at), current_timestamp()))").first()[0])
+            aged = extend(parts, created_at=f"if(created_at > {shifted(now, -RECENT_SECONDS)}, created_at, NULL)")
             self._totals.write(self._SUMMARY.merge(aged, self._KEYS), batch)
-        if rows:
-            with cached(self._metrics(self._totals.read(), as_of)) as metrics:
-                self._store.write(upsert_metrics(self._store.read(), metrics, keep_newer=False))
-
-    def _metrics(self, totals: DataFrame, as_of: str) -> DataFrame:
-        recent = {name: f"if(created_at IS NULL, 0, {name})" for name in recent_counts().sums}
-        overall = with_derived_metrics(self._SUMMARY.merge(extend(totals, **recent), []))
-        pairs = ", ".join(f"'{name}', string({name})" for name in METRICS)
-        values = overall.selectExpr(f"stack({len(METRICS)}, {pairs}) AS (metric_key, metric_value)")
-        return values.select("*", *named(updated_at=as_of))
+            candidates = rows.select(*SCORE_LOG).union(self._newest.read(before=batch))
+            self._newest.write(candidates.orderBy("id", ascending=False).limit(LATEST_ROWS), batch)
+        self._after_batch(self)
+
+    def metrics(self, as_of_micros: int | None = None) -> DataFrame:
+        """``as_of`` and the nine metrics, with exact decimals. Now defaults to the newest row's time."""
+        totals = self._totals.read()
+        if as_of_micros is None:
+            as_of_micros = totals.selectExpr("unix_micros(max(created_at))").first()[0]
+        as_of = instant(as_of_micros)
+        is_recent = f"created_at > {shifted(as_of, -RECENT_SECONDS)}"
+        recent = {name: f"if({is_recent}, {name}, 0)" for name in recent_counts().sums}
+        return extend(with_derived_metrics(self._SUMMARY.merge(extend(totals, **recent), [])), as_of=as_of)
+
+    def result(self) -> DataFrame:
+        return self._newest.read()
+
+
+class DashboardTotals(LogFollower):
+    """Everything that the dashboard shows: :meth:`metrics`, and the log's newest rows as the result."""
+
+    def _follow(self, location: str, is_first_run: bool) -> _RunningTotals:
+        return _RunningTotals(self._log, location)
+
+    def metrics(self, as_of_micros: int | None = None) -> DataFrame:
+        return self._current()[0].metrics(as_of_micros)
+
+
+class DashboardMetrics(LogFollower):
+    """Upserts the nine dashboard metrics into the metric store after every batch.
+
+    A log that never had a row leaves the store as it is; one that was emptied sets the metrics to 0.
+    """
+
+    def __init__(self, log: Log, store: str, location: str):
+        super().__init__(log, location)
+        self._store = SnapshotTable(self.spark, store, METRIC_STORE)
+
+    def _follow(self, location: str, is_first_run: bool) -> StreamJob:
+        def upsert(totals: _RunningTotals) -> None:
+            pairs = ", ".join(f"'{name}', string({name})" for name in METRICS)
+            metrics = totals.metrics().where(f"total_events > 0 OR NOT {is_first_run}")
+            values = metrics.selectExpr(f"stack({len(METRICS)}, {pairs}) AS (metric_key, metric_value)", "as_of updated_at")
+            with cached(values):
+                if values.count():
+                    self._store.write(upsert_metrics(self._store.read(), values, keep_newer=False))
+
+        return _RunningTotals(self._log, location, upsert)
 
     def result(self) -> DataFrame:
         return self._store.read()

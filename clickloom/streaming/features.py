@@ -1,6 +1,7 @@
 """Session tables that are revised as messages arrive, however late."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.functions.numbers import only_if
 from clickloom.operators.events import EVENT_COUNTS, last_event
@@ -17,11 +18,14 @@ from clickloom.operators.sessions import (
 )
 from clickloom.operators.skew import salted_join
 from clickloom.operators.summary import Summary
-from clickloom.schemas import Schema
+from clickloom.schemas import MESSAGES, Schema
 from clickloom.session import cached
+from clickloom.sources.batches import BatchTable, HashedTable
 from clickloom.sources.messages import ARRIVAL_ORDER, decode_messages
 from clickloom.sources.topics import Feed
-from clickloom.streaming.job import UpsertingJob
+from clickloom.streaming.job import StreamJob, UpsertingJob
+
+_WINDOW_KEYS = ["window_start", *SESSION]
 
 
 class RunningFeatures(UpsertingJob):
@@ -32,6 +36,14 @@ class RunningFeatures(UpsertingJob):
         super().__init__(described_sessions(totals).selectExpr(*SESSION_COLUMNS), SESSION, location)
 
 
+def _window_summary(definition: FeatureDefinition) -> Summary:
+    return definition.summary("event_time") | last_event("event_time") | Summary(sums={"messages": "1"})
+
+
+def _window_rows(totals: DataFrame, definition: FeatureDefinition) -> DataFrame:
+    return definition.finish(totals).selectExpr(*_WINDOW_KEYS, *FEATURES, "messages", "last.event_type last_event_type")
+
+
 class WindowFeatures(UpsertingJob):
     """Features, message count and last event per session and event-time window.
 
@@ -40,17 +52,37 @@ class WindowFeatures(UpsertingJob):
     """
 
     def __init__(self, topic: Feed, location: str, definition: FeatureDefinition = SERVING):
-        keys = ["window_start", *SESSION]
-        summary = definition.summary("event_time") | last_event("event_time") | Summary(sums={"messages": "1"})
-        totals = summary.running(with_window_start(decode_messages(topic.stream())), keys)
-        columns = (*keys, *FEATURES, "messages", "last.event_type AS last_event_type")
-        super().__init__(definition.finish(totals).selectExpr(*columns), keys, location)
+        totals = _window_summary(definition).running(with_window_start(decode_messages(topic.stream())), _WINDOW_KEYS)
+        super().__init__(_window_rows(totals, definition), _WINDOW_KEYS, location)
+
+
+class FinalWindowFeatures(StreamJob):
+    """The rows of :class:`WindowFeatures` for a reader who needs them only once the topic is drained.
+
+    It keeps no state: each batch stores its own facts, and the result totals them once.
+    """
+
+    def __init__(self, topic: Feed, location: str, definition: FeatureDefinition = SERVING):
+        super().__init__(topic.spark, location)
+        self._topic, self._definition, self._summary = topic, definition, _window_summary(definition)
+        self._table = BatchTable(self.spark, f"{location}/facts", Schema(self._facts(MESSAGES.empty(self.spark)).dtypes))
+
+    def _facts(self, messages: DataFrame) -> DataFrame:
+        return self._summary.facts(with_window_start(decode_messages(messages)), _WINDOW_KEYS)
+
+    def _writer(self) -> DataStreamWriter:
+        return self._topic.stream().writeStream.foreachBatch(lambda rows, batch: self._table.write(self._facts(rows), batch))
+
+    def result(self) -> DataFrame:
+        facts = self._summary.merge(self._table.read(), _WINDOW_KEYS)
+        return _window_rows(self._summary.totals(facts, _WINDOW_KEYS), self._definition)
 
 
 class ProfiledSessions(UpsertingJob):
     """Live sessions with the stored RFM scores of their latest user.
 
-    Scores are joined to the changed sessions of a batch, not to each message.
+    Scores are joined to the changed sessions of a batch, not to each message. They are copied on the
+    first start, laid out by user, so that a batch reads only the parts that hold its users.
     """
 
     _SCHEMA = Schema(
@@ -67,8 +99,11 @@ class ProfiledSessions(UpsertingJob):
         summary = EVENT_COUNTS | Summary(greatest={"latest": user})
         totals = summary.running(decode_messages(topic.stream()), SESSION)
         super().__init__(totals.selectExpr("*", "latest.user_id"), SESSION, location, self._SCHEMA)
-        self._profiles = profiles.selectExpr(*USER, *RFM_SCORES)
+        scores = Schema({name: self._SCHEMA[name] for name in (*USER, *RFM_SCORES)})
+        self._profiles = HashedTable(self.spark, f"{location}/profiles", scores, USER)
+        if not self._profiles.is_complete():
+            self._profiles.write(profiles)
 
     def _upsert(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            super()._upsert(salted_join(rows, self._profiles, USER), batch)
+            super()._upsert(salted_join(rows, self._profiles.read(self._profiles.slots_of(rows)), USER), batch)

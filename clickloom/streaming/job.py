@@ -1,13 +1,11 @@
 """What all streaming jobs share: a checkpoint, ways to run, and a result table."""
 
-import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickloom.schemas import Schema
 from clickloom.session import session_settings
@@ -16,8 +14,6 @@ from clickloom.sources.batches import KeyedTable
 TRIGGER_SECONDS = 5
 IDLE_SECONDS = 60
 
-log = logging.getLogger(__name__)
-
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Keep state off the heap and spread over every core, unless the session says otherwise."""
@@ -26,12 +22,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": f"{stores}.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-class StreamJob(ABC):
-    """A query that keeps its checkpoint and its tables under ``location``.
+class Job(ABC):
+    """Follows a source, and keeps its checkpoints and tables under ``location``.
 
     A job made again with the same location carries on where the last one stopped. An error in
     a batch stops the job, and the batch is delivered again on the next start.
@@ -42,63 +39,74 @@ class StreamJob(ABC):
         self.location = location
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter: ...
+    def drain(self, flush: bool = True) -> list[int]:
+        """Work off what the source holds now, then stop. Returns the rows that its latest batches read.
+
+        Groups that the last batch has closed take one more batch to be written. A caller who
+        is about to deliver more input can save that batch with ``flush=False``.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
+    def finish(self) -> None:
+        """Drain an input that has ended, and write the groups that are still open as well."""
+        self.drain()
+
+    def run_until_idle(self, idle_seconds: float = IDLE_SECONDS, interval_seconds: float = TRIGGER_SECONDS) -> None:
+        """Drain the source at every interval until it has been silent that long, then finish."""
+        last_input = time.monotonic()
+        while True:
+            began = time.monotonic()
+            if self.drain():
+                last_input = time.monotonic()
+            elif began - last_input >= idle_seconds:
+                return self.finish()
+            time.sleep(max(began + interval_seconds - time.monotonic(), 0))
+
+
+class StreamJob(Job):
+    """A job that is one streaming query."""
+
+    # Whether the query can stay running, rather than having to stop each time that it has caught up.
+    can_stand = True
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter: ...
+
     def _start(self, flush: bool = True, **trigger: object) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.location}/checkpoint")
         flushing = {"spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower()}
         with session_settings(self.spark, _state_settings(self.spark) | flushing):
             return writer.trigger(**trigger).start()
 
-    def _warn_of_late_input(self, batches: Sequence[StreamingQueryProgress]) -> None:
-        if late := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-            log.warning("%s: %d groups arrived behind the watermark and were dropped", self.location, late)
-
     def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
         """Follow the source in the background. The first query returned is the one reading it."""
+        if not self.can_stand:
+            raise ValueError("with a batch limit this job has to be run by drain or run_until_idle")
         return [self._start(processingTime=f"{interval_seconds} seconds")]
 
     def drain(self, flush: bool = True) -> list[int]:
-        """Work off what the source holds now, then stop. Returns the latest batches' sizes.
-
-        Groups that the last batch has closed take one more batch to be written. A caller who
-        is about to deliver more input can save that batch with ``flush=False``.
-        """
         query = self._start(flush, availableNow=True)
         query.awaitTermination()
-        batches = query.recentProgress
-        self._warn_of_late_input(batches)
-        return [batch.numInputRows for batch in batches if batch.numInputRows]
-
-    def run_until_idle(
-        self,
-        idle_seconds: float = IDLE_SECONDS,
-        interval_seconds: float = TRIGGER_SECONDS,
-        input_ended: Callable[[], bool] = lambda: False,
-    ) -> None:
-        """Follow the source until it is silent that long or known to have ended, then finish."""
+        return [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+
+    def run_until_idle(self, idle_seconds: float = IDLE_SECONDS, interval_seconds: float = TRIGGER_SECONDS) -> None:
+        if not self.can_stand:
+            return super().run_until_idle(idle_seconds, interval_seconds)
         reader, *_ = queries = self.start(interval_seconds)
         last_batch, last_input = -1, time.monotonic()
         try:
             while not any(query.awaitTermination(1) for query in queries):
                 if new := [b for b in reader.recentProgress if b.numInputRows and b.batchId > last_batch]:
                     last_batch, last_input = new[-1].batchId, time.monotonic()
-                    self._warn_of_late_input(new)
-                is_over = input_ended() or time.monotonic() - last_input >= idle_seconds
-                if is_over and not reader.status["isTriggerActive"]:
+                if time.monotonic() - last_input >= idle_seconds and not reader.status["isTriggerActive"]:
                     break
         finally:
             for query in queries:
                 query.stop()
-        self.finish()
-
-    def finish(self) -> None:
-        """Drain an input that has ended, and write the groups that are still open as well."""
-        self.drain()
+        return self.finish()
 
 
 class UpsertingJob(StreamJob):

@@ -12,7 +12,7 @@ from clickloom.schemas import EVENT, Schema
 from clickloom.sources.batches import SnapshotTable
 from clickloom.sources.messages import ADDRESS, KEPT, decode_messages, inspect_messages
 from clickloom.sources.storage import read_table_or_empty
-from clickloom.sources.topics import Feed, Topic
+from clickloom.sources.topics import POSITIONS, Feed, Topic
 from clickloom.streaming.job import StreamJob, UpsertingJob
 
 BACKLOG_BATCH_ROWS = 50_000
@@ -64,13 +64,15 @@ class FromLatest:
     def __init__(self, topic: Topic, location: str):
         self.spark = topic.spark
         self._topic = topic
-        recorded = SnapshotTable(self.spark, location, Schema(topic_partition="bigint", start_after="bigint"))
+        recorded = SnapshotTable(self.spark, location, POSITIONS)
         if recorded.latest_version() < 0:
-            recorded.write(topic.read().groupBy(*_PARTITION).agg(*named(start_after="max(msg_offset)")))
-        self.offsets = recorded.read()
+            recorded.write(topic.positions())
+        self._positions = recorded.read()
+        self.offsets = self._positions.groupBy(*_PARTITION).agg(*named(start_after="max(start_after)"))
 
     def stream(self) -> DataFrame:
-        messages = self._topic.stream().join(self.offsets, _PARTITION, "left")
+        """The source skips the backlog. The filter only catches its messages when they are delivered again."""
+        messages = self._topic.stream_after(self._positions).join(self.offsets, _PARTITION, "left")
         return messages.where("start_after IS NULL OR msg_offset > start_after").drop("start_after")
 
 

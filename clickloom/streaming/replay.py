@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from clickloom.sources.topics import FolderFeed
-from clickloom.streaming.job import StreamJob
+from clickloom.streaming.job import Job
 
 WAVES = 3
 
@@ -25,7 +25,7 @@ def waves(recording: DataFrame, clock: str, count: int = WAVES) -> list[DataFram
     return [recording.where(part).hint("rebalance") for part in parts]
 
 
-def replay(recording: DataFrame, clock: str, feed: FolderFeed, job: StreamJob, count: int = WAVES) -> DataFrame:
+def replay(recording: DataFrame, clock: str, feed: FolderFeed, job: Job, count: int = WAVES) -> DataFrame:
     """Deliver a recording to the feed that ``job`` follows, and return the job's final result.
 
     The job is started from its checkpoint for each wave and stops when it has caught up.

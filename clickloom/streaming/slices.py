@@ -4,27 +4,37 @@ A slice is one session's messages within five seconds. Slices follow the time at
 received a message, so the same topic gives the same slices however fast it is consumed.
 """
 
+import json
+import logging
+from abc import abstractmethod
+from functools import cached_property
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.functions import extend
-from clickloom.functions.times import floor_time, interval_number, shifted
+from clickloom.functions.times import floor_time, instant, interval_number, shifted
 from clickloom.models.scoring import normalize_scores
 from clickloom.models.store import SessionModels
 from clickloom.operators.events import last_event
 from clickloom.operators.sessions import FEATURES, SERVING, SESSION, SLICE_SECONDS, FeatureDefinition
 from clickloom.operators.summary import Summary
-from clickloom.schemas import Schema
+from clickloom.schemas import MESSAGES, Schema
+from clickloom.session import cached
 from clickloom.sources.batches import BatchTable
 from clickloom.sources.messages import ARRIVAL_ORDER, decode_messages
 from clickloom.sources.score_log import ScoreLog, with_log_ids
-from clickloom.sources.topics import FolderFeed, Topic
-from clickloom.streaming.job import StreamJob
+from clickloom.sources.storage import Location
+from clickloom.sources.topics import FolderFeed, NumberedFeed, Topic
+from clickloom.streaming.job import TRIGGER_SECONDS, StreamJob
 
 GRACE_SECONDS = 5
+RECEIPT = "log_ids.json"
 
 SLICE_KEYS = ["slice", *SESSION]
 
+_SLICE = f"window(arrived_at, '{SLICE_SECONDS} seconds')"
+
 
 def _slice_summary(definition: FeatureDefinition) -> Summary:
     return definition.summary(f"struct({', '.join(ARRIVAL_ORDER)})") | last_event(*ARRIVAL_ORDER)
@@ -36,11 +46,20 @@ def as_log_rows(slices: DataFrame, models: SessionModels, flush: str) -> DataFra
     return normalize_scores(models.score(with_log_ids(slices.withColumnsRenamed(names), flush)))
 
 
+def _slice_end(time: str) -> str:
+    return shifted(floor_time(time, SLICE_SECONDS), SLICE_SECONDS)
+
+
 class SlicedJob(StreamJob):
-    """A job over decoded messages, each tagged with its ``slice`` under a watermark.
+    """Groups decoded messages by their ``slice`` in the state store, and emits each group when that closes.
+
+    A slice closes only after every partition of the topic has been read ``grace_seconds`` past its end.
+    Without a batch limit, each batch reads all partitions to their ends, so the messages themselves move
+    the watermark. A limited batch may leave any older message unread. Then only the job's own clock moves
+    it, which ticks once all that the topic held at the start of a drain has been read.
 
-    A slice closes once the topic is ``grace_seconds`` past its end. That has to cover how far
-    the reading of one topic partition can lag behind another.
+    The grace covers messages that become readable a moment after their arrival time. Any that turn up
+    later still are kept in ``stragglers``.
     """
 
     def __init__(self, topic: Topic, location: str, grace_seconds: int = GRACE_SECONDS):
@@ -48,22 +67,130 @@ class SlicedJob(StreamJob):
         self._topic = topic
         self._grace_seconds = grace_seconds
         self._clock = FolderFeed(self.spark, f"{location}/clock", Schema(arrived_at="timestamp"))
+        self.stragglers = BatchTable(self.spark, f"{location}/stragglers", MESSAGES)
+        self.can_stand = not topic.batch_limit
 
-    def _events(self) -> DataFrame:
-        """The messages, and among them the clock's ticks as rows without a session."""
-        events = decode_messages(self._topic.stream())
-        timed = events.unionByName(self._clock.stream(), allowMissingColumns=True)
-        marked = timed.withWatermark("arrived_at", f"{self._grace_seconds} seconds")
-        return extend(marked, slice=f"window(arrived_at, '{SLICE_SECONDS} seconds')")
+    @abstractmethod
+    def _groups(self, events: DataFrame) -> DataFrame:
+        """An aggregation of the events whose keys include ``slice`` and the session."""
+
+    @abstractmethod
+    def _emit(self, groups: DataFrame, batch: int) -> None:
+        """Handle the groups of the slices that have closed. All groups of a slice come together."""
+
+    def _no_groups(self) -> DataFrame:
+        return self._groups(extend(decode_messages(MESSAGES.empty(self.spark)), slice=_SLICE))
+
+    def _writer(self) -> DataStreamWriter:
+        """The clock's ticks go along as rows without a session, and the raw messages go past the aggregation."""
+        messages, ticks, delay = self._topic.stream(), self._clock.stream(), f"{self._grace_seconds} seconds"
+        events = decode_messages(messages)
+        if self._topic.batch_limit:
+            timed = ticks.withWatermark("arrived_at", delay).unionByName(events, allowMissingColumns=True)
+        else:
+            timed = ticks.unionByName(events, allowMissingColumns=True).withWatermark("arrived_at", delay)
+        sliced = extend(extend(timed, slice=_SLICE), arrived_at=shifted("arrived_at", 0))
+        closed, raw = self._groups(sliced).selectExpr("struct(*) AS closed"), messages.selectExpr("struct(*) AS message")
+        return closed.unionByName(raw, allowMissingColumns=True).writeStream.foreachBatch(self._on_batch)
+
+    def _watermark(self, batch: int) -> int:
+        """Up to which microsecond slices were closed by the given batch, as its checkpoint records."""
+        entry = Location(self.spark, f"{self.location}/checkpoint/offsets/{batch}")
+        return json.loads(entry.read_text().splitlines()[1])["batchWatermarkMs"] * 1000 if entry.exists() else 0
+
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        is_group, closed_until = "closed.user_session IS NOT NULL", self._watermark(batch - 1)
+        is_straggler = f"{_slice_end('message.arrived_at')} <= {instant(closed_until)}"
+        with cached(rows.where(f"{is_group} OR {is_straggler}")) as rows:
+            groups, stragglers = rows.selectExpr("count(closed)", "count(message)").first()
+            if stragglers:
+                self.stragglers.write(rows.where(is_straggler).select("message.*"), batch)
+                logging.getLogger(__name__).warning("%d messages came after their slices had closed", stragglers)
+            if groups:
+                self._emit(rows.where(is_group).select("closed.*"), batch)
+
+    def _last_arrival(self) -> str:
+        """Messages in closed slices cannot be the last, which lets a folder skip their files."""
+        committed = Location(self.spark, f"{self.location}/checkpoint/commits").names()
+        arrivals = self._topic.last_arrival(after=instant(self._watermark(max(map(int, committed), default=-1))))
+        return instant(arrivals.selectExpr("unix_micros(arrived_at)").first()[0])
+
+    def _tick(self, time: str) -> None:
+        self._clock.append(self.spark.sql(f"SELECT {time} AS arrived_at").dropna())
+
+    def drain(self, flush: bool = True) -> list[int]:
+        if not self._topic.batch_limit:
+            return super().drain(flush)
+        read_through = self._last_arrival()
+        if sizes := super().drain(flush=False):
+            self._tick(read_through)
+            if flush:
+                super().drain()
+        return sizes
 
     def finish(self) -> None:
         """Only input moves a watermark, so a tick moves it to the end of the last slice."""
         if self._topic.batch_limit:
             # The backlog may take several batches, and the tick must not overtake any of them.
-            self.drain(flush=False)
-        tick = shifted(floor_time("arrived_at", SLICE_SECONDS), SLICE_SECONDS + self._grace_seconds)
-        self._clock.append(extend(self._topic.last_arrival(), arrived_at=tick).dropna())
-        self.drain()
+            super().drain(flush=False)
+        self._tick(shifted(_slice_end(self._last_arrival()), self._grace_seconds))
+        super().drain()
+
+
+class SliceFacts(SlicedJob):
+    """Passes on the facts of a summary for every closed slice and session, with ``slice_end`` and ``slice_no``."""
+
+    def __init__(self, topic: Topic, summary: Summary, location: str, grace_seconds: int):
+        super().__init__(topic, location, grace_seconds)
+        self._summary = summary
+        self.output = NumberedFeed(self.spark, f"{location}/table", Schema(self._flat(self._no_groups()).dtypes))
+
+    @staticmethod
+    def _flat(facts: DataFrame) -> DataFrame:
+        return extend(facts, slice_end="slice.end", slice_no=interval_number("slice.start", SLICE_SECONDS)).drop("slice")
+
+    def _groups(self, events: DataFrame) -> DataFrame:
+        return self._summary.facts(events, SLICE_KEYS)
+
+    def _emit(self, groups: DataFrame, batch: int) -> None:
+        self.output.deliver(self._flat(groups), batch)
+
+    def result(self) -> DataFrame:
+        return self.output.read()
+
+
+class AfterSlices(StreamJob):
+    """A second query, which reads what a :class:`SlicedJob` passes on and appends to a table.
+
+    The first query puts the topic in order, so the second sees the same input however it was batched.
+    """
+
+    def __init__(self, first: SlicedJob, location: str, schema: Schema):
+        super().__init__(first.spark, location)
+        self._first, self.stragglers, self.can_stand = first, first.stragglers, first.can_stand
+        self._table = BatchTable(self.spark, f"{location}/table", schema)
+
+    def _end_input(self) -> None:
+        """Give the second query whatever it takes to close its open groups."""
+
+    def _catch_up(self) -> None:
+        super().drain()
+
+    def start(self, interval_seconds: float = TRIGGER_SECONDS) -> list[StreamingQuery]:
+        return self._first.start(interval_seconds) + super().start(interval_seconds)
+
+    def drain(self, flush: bool = True) -> list[int]:
+        sizes = self._first.drain(flush)
+        self._catch_up()
+        return sizes
+
+    def finish(self) -> None:
+        self._first.finish()
+        self._end_input()
+        self._catch_up()
+
+    def result(self) -> DataFrame:
+        return self._table.read()
 
 
 class SliceFeatures(SlicedJob):
@@ -79,21 +206,21 @@ class SliceFeatures(SlicedJob):
         super().__init__(topic, location, grace_seconds)
         self._definition = definition
         self._summary = _slice_summary(definition)
-        self._facts = self._summary.facts(self._events(), SLICE_KEYS)
-        self._table = BatchTable(self.spark, f"{location}/table", Schema(self._slices(self._facts).dtypes))
+
+    def _groups(self, events: DataFrame) -> DataFrame:
+        return self._summary.facts(events, SLICE_KEYS)
 
     def _slices(self, facts: DataFrame) -> DataFrame:
-        """All facts of a slice leave the state together, so adding them up needs none."""
-        totals = self._summary.totals(facts.where("user_session IS NOT NULL"), SLICE_KEYS)
-        return self._definition.finish(totals).selectExpr(
+        return self._definition.finish(self._summary.totals(facts, SLICE_KEYS)).selectExpr(
             "slice.end AS slice_end", *SESSION, *FEATURES, "last.event_type AS last_event_type"
         )
 
-    def _writer(self) -> DataStreamWriter:
-        return self._facts.writeStream.foreachBatch(lambda facts, batch: self._emit(self._slices(facts), batch))
+    @cached_property
+    def _table(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.location}/table", Schema(self._slices(self._no_groups()).dtypes))
 
-    def _emit(self, slices: DataFrame, batch: int) -> None:
-        self._table.write(slices, batch)
+    def _emit(self, groups: DataFrame, batch: int) -> None:
+        self._table.write(self._slices(groups), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -114,9 +241,9 @@ class SliceScorer(SliceFeatures):
         self._models = models
         self._log = log
 
-    def _emit(self, slices: DataFrame, batch: int) -> None:
-        flush = interval_number("created_at", SLICE_SECONDS)
-        self._log.append(as_log_rows(slices, self._models, flush), batch)
+    def _emit(self, groups: DataFrame, batch: int) -> None:
+        rows = as_log_rows(self._slices(groups), self._models, interval_number("created_at", SLICE_SECONDS))
+        self._log.append_new(rows, Location(self.spark, self.location) / RECEIPT, batch)
 
     def result(self) -> DataFrame:
         return self._log.read()
@@ -155,7 +282,7 @@ class WallClockScorer(StreamJob):
         summary = _slice_summary(definition)
         totals = definition.finish(summary.totals(summary.facts(events, keys), keys))
         slices = extend(totals, last_event_type="last.event_type")
-        self._log.append(as_log_rows(slices, self._models, f"{batch}L"), batch)
+        self._log.append_new(as_log_rows(slices, self._models, "0"), Location(self.spark, self.location) / RECEIPT, batch)
 
     def result(self) -> DataFrame:
         return self._log.read()

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: building small tables, and comparing results."""
 
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -19,6 +21,8 @@ START = datetime(2019, 10, 1, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -67,6 +71,13 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((rows.selectExpr(*columns) if columns else rows).toArrow())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The operator tree of the physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue().split("\n\n")[0]
+
+
 def sql_result(data: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

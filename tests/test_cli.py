@@ -1,4 +1,5 @@
 import json
+from argparse import Namespace
 
 import pytest
 
@@ -30,8 +31,16 @@ def test_from_a_file_through_the_topic_and_the_log_to_the_dashboard(run, exports
     assert run("score", topic=topic, models=tiny, log=log, state=tmp_path / "state", until="ended") == {"rows": 2}
     metrics = run("dashboard", log=log, payload=tmp_path / "payload.json")
     assert (metrics["total_sessions"], metrics["total_purchases"]) == (2, 1)
+    live = {"log": log, "payload": tmp_path / "live.json", "state": tmp_path / "dashboard"}
+    assert run("live-dashboard", **live) == metrics
+    assert live["payload"].read_text() == (tmp_path / "payload.json").read_text()
     replayed = run("replay", exports=exports, models=tiny, log=log)
     assert (replayed["total_events"], replayed["avg_buy_prob"]) == (2, metrics["avg_buy_prob"])
+    # The replayed rows are stamped with their events' times, which are long past by the real clock.
+    idle = metrics | {"recent_views": 0, "recent_purchases": 0}
+    assert idle != metrics
+    assert run("dashboard", log=log, payload=tmp_path / "payload.json", as_of="now") == idle
+    assert run("live-dashboard", **live, as_of="now") == idle
 
 
 def test_loaded_events_feed_the_other_jobs(run, exports, tmp_path):
@@ -42,6 +51,15 @@ def test_loaded_events_feed_the_other_jobs(run, exports, tmp_path):
     assert run("refresh-profiles", events=events, output=tmp_path / "users", cutoff="2019-10-02") == {"new": 1}
 
 
+def test_the_prototype_is_trained_from_exports_and_from_loaded_events_in_line_order(spark, run, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n{LINE.replace('view', 'purchase')}")
+    report = run("train", exports=tmp_path / "export.csv", features="prototype", models=tmp_path / "models")
+    assert (report["sessions"], report["purchase_rate"]) == (1, 1)
+    run("load", exports=tmp_path / "export.csv", output=tmp_path / "loaded")
+    options = Namespace(exports=None, events=f"{tmp_path}/loaded/table=events", features="prototype")
+    assert cli._training_table(spark, options).features.first().n == 0
+
+
 def test_a_metric_store_begins_with_its_initial_rows_only_once(run, tiny, tmp_path):
     inputs = {"updates": f"{tiny}/metric_updates.parquet", "initial": f"{tiny}/metric_store.parquet"}
     first, second = (run("merge-metrics", **inputs, store=tmp_path / "s", output=tmp_path / "o") for _ in range(2))

@@ -8,6 +8,8 @@ import pytest
 
 from clickloom.functions.text import csv_fields, unquoted
 from clickloom.jobs.ingest import ingest_exports, read_rejected_lines
+from clickloom.jobs.training import TrainingTable
+from clickloom.operators.sessions import PROTOTYPE
 from clickloom.schemas import EVENT, EXPORT_LINES, Schema
 from clickloom.session import session_settings
 from clickloom.sources.exports import Exports, read_exports
@@ -79,6 +81,7 @@ def test_every_short_line_is_split_as_by_a_strict_csv_reader(spark):
     [
         ("product_id", {"007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "-1": None, "1.0": None, "٣": None}),
         ("price", {"-2.50": -2.5, "3": 3.0, "": 0.0, ".5": 0.0, "1e3": 0.0, "NaN": 0.0, "4 ": 0.0}),
+        ("price", {"0" * 400 + "7.5": 7.5, "1" + "0" * 308: 1e308, "9" * 400: 0.0}),
         (
             "event_time",
             {
@@ -107,3 +110,28 @@ def test_a_rerun_adds_nothing_and_another_location_adds_its_own_rows(spark, tmp_
     assert [report["events"] for report in reports] == [2, 2, 3]
     assert (output / "table=events" / "event_date=2019-10-01").is_dir()
     assert rows_of(read_rejected_lines(spark, str(output)), "line_text", "reason") == [("cut,off", "wrong_field_count")]
+
+
+def test_a_corrected_file_replaces_all_its_rows_however_its_path_is_spelled(spark, tmp_path):
+    exports, output = tmp_path / "exports", str(tmp_path / "out")
+    exports.mkdir()
+    (exports / "a.csv").write_text(f"{HEADER}\n{LINE}\n{LINE.replace('10-01', '10-09')}\ncut,off")
+    (exports / "b.csv").write_text(f"{HEADER}\n{LINE.replace('s1', 'other')}")
+    assert ingest_exports(spark, str(exports), output).report == {"events": 3, "quarantined": 1}
+    (exports / "a.csv").write_text(f"{HEADER}\n{LINE.replace('10-01', '10-02')}")
+    for spelling in (f"{exports}/../exports/a.csv", f"file://{exports}/*.csv"):
+        rows, report = ingest_exports(spark, spelling, output)
+        assert report == {"events": 2, "quarantined": 0}
+        assert rows_of(rows, "user_session", "day(event_date)") == [("other", 1), ("s1", 2)]
+
+
+@pytest.mark.parametrize("brand", ["acme", "event_time"])
+def test_prototype_features_follow_file_and_line_order_across_splits(spark, tmp_path, brand):
+    view, purchase = LINE, LINE.replace("view", "purchase").replace("acme", brand)
+    filling = [view.replace("s1", "filling")] * 500
+    lines = [purchase.replace("s1", "opens"), view, *filling, view.replace("s1", "opens"), purchase]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines, purchase.replace("s1", "spans")]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, view.replace("s1", "spans"), purchase.replace("s1", "lone")]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        features = TrainingTable.from_exports(spark, str(tmp_path), PROTOTYPE).features
+    assert dict(rows_of(features, "user_session", "n")) == {"filling": 500, "lone": 0, "opens": 1, "s1": 2, "spans": 1}

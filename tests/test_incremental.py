@@ -4,8 +4,11 @@ from datetime import date
 
 import pytest
 
+from clickloom.jobs import incremental
 from clickloom.jobs.incremental import SessionFeatureTable, UserActivityTable
 from clickloom.jobs.scoring import backfill_scores
+from clickloom.operators.skew import Lookup
+from clickloom.sources.batches import HashedTable
 from tests.support import at, event_log, rows_of
 
 DAY = 86_400
@@ -32,6 +35,19 @@ def test_a_batch_rewrites_only_its_sessions_and_counts_once(spark, tmp_path):
         table.merge(second, 3)
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_store_which_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HashedTable, "PART_ROWS", 100)
+    monkeypatch.setattr(incremental, "BATCHES_PER_COMPACTION", 2)
+    rows_read, attach = [], Lookup.attach
+    monkeypatch.setattr(Lookup, "attach", lambda keys, facts: rows_read.append(facts.count()) or attach(keys, facts))
+    table = SessionFeatureTable(spark, str(tmp_path))
+    everyone = events_of(spark, *((str(number), "view", 1) for number in range(3_000)))
+    for batch, events in enumerate((everyone, everyone, events_of(spark, ("7", "cart", 2)))):
+        table.merge(events, batch)
+    assert rows_read[0] == 6_000 and rows_read[1] < 3_000 / 20
+    assert rows_of(table.read().where("n <> 2"), "user_session", "n", "np") == [("7", 3, 2)]
+
+
 def test_idle_users_age_and_a_repeated_refresh_changes_nothing(spark, tmp_path):
     visits = [(1, 0), (2, 0), (2, 7), (3, 13), (3, 14)]
     events = event_log(spark, [{"user_id": user, "event_time": at(day * DAY), "product_id": 9} for user, day in visits])

@@ -4,7 +4,7 @@ import json
 
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.messages import decode_messages, encode_messages, skipped_messages
-from clickloom.sources.topics import FolderTopic, KafkaTopic, open_topic
+from clickloom.sources.topics import POSITIONS, FolderTopic, KafkaTopic, open_topic
 from tests.support import at, messages, rows_of, table
 
 SKIPPED = {
@@ -56,6 +56,7 @@ def test_unusual_but_valid_messages_are_kept(spark):
         ('{"user_session": "s", "brand": {"a":[1]}, "price": 1e3}', {"brand": '{"a":[1]}', "price": 1000.0}),
         ('{"user\\u005fsession": "caf\\u00e9", "corrupt": 1, "items": 2}', {"user_session": "café"}),
         ('{"user_session": "s", "product_id": 9007199254740993}', {"product_id": 2**53 + 1}),
+        (f'{{"user_session": "s", "extra": {"9" * 1200}, "user_id": {"9" * 1200}}}', {"user_id": None}),
         ('{"user_session": "s", "user_id": 1.0}', {"user_id": None}),
         ('{"user_session": "a", "user_session": "b", "price": -0.1}', {"user_session": "b", "price": -0.1}),
         ('{"user_session": "s", "event_time": "2019-10-01T00:00:00"}', {"event_time": None}),
@@ -86,6 +87,8 @@ def test_a_kafka_location_gives_connector_options_and_the_same_columns(spark):
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
     }
+    recorded = table(spark, POSITIONS, [(0, None, 41), (2, None, 6)])
+    assert json.loads(topic.options_after(recorded)["startingOffsets"]) == {"clicks": {"0": 42, "1": -2, "2": 7}}
     assert topic.producer_options["topic"] == "clicks"
     record = Schema(key="binary", value="binary", partition="int", offset="bigint", timestamp="timestamp")
     assert rows_of(KafkaTopic.as_messages(table(spark, record, [(None, b"{}", 2, 9, at(1))]))) == [(2, 9, at(1), b"{}")]

@@ -9,6 +9,7 @@ from clickloom.models import network
 from clickloom.models.boosting import BoostingParams, Variant, fit_boosted_trees, fit_boosted_variants
 from clickloom.models.forest import fit_isolation_forest
 from clickloom.models.matrices import chunks, log_loss, sigmoid
+from clickloom.models.quantiles import exact_quantiles
 from clickloom.models.scoring import with_scores_by_group
 from clickloom.models.shards import Shards
 from clickloom.models.store import SessionModels, load_purchase_network
@@ -52,8 +53,8 @@ def brute_force_step(x, gradient, curvature, params, levels) -> np.ndarray:
     return step
 
 
-@pytest.mark.parametrize("params", [FEW_TREES, replace(FEW_TREES, l1=3.0, l2=20.0, balance_classes=False)])
-def test_trees_grown_one_at_a_time_equal_brute_force_boosting(planted, params):
+@pytest.mark.parametrize("params", [BoostingParams(trees=12), replace(FEW_TREES, l1=3.0, l2=20.0, balance_classes=False)])
+def test_the_trees_equal_brute_force_boosting(planted, params):
     x, y = arrays(planted)
     odds = y.mean() / (1 - y.mean())
     weights = np.where((y == 1) & params.balance_classes, 1 / odds, 1)
@@ -61,29 +62,36 @@ def test_trees_grown_one_at_a_time_equal_brute_force_boosting(planted, params):
     for _ in range(params.trees):
         p = sigmoid(margin)
         margin += brute_force_step(x, weights * (p - y), weights * p * (1 - p), params, params.depth)
-    trees = fit_boosted_trees(planted, INPUTS, "id", params=replace(params, overlap=False))
+    trees = fit_boosted_trees(planted, INPUTS, params=params)
     assert trees.margin(x) == pytest.approx(margin, abs=1e-5)
 
 
-def test_overlapping_trees_have_exact_leaves_and_lose_nothing_to_brute_force(planted):
-    params = BoostingParams(trees=40, depth=3)
-    x, y = arrays(planted)
-    weights = np.where(y == 1, (y == 0).sum() / y.sum(), 1)
-    margin, greedy = np.zeros(len(y)), np.zeros(len(y))
-    for added in fit_boosted_trees(planted, INPUTS, "id", params=params).contributions(x).T:
-        p, q = sigmoid(margin), sigmoid(greedy)
-        for value in np.unique(added):
-            own = weights * (added == value)
-            assert value == pytest.approx(-0.1 * (own @ (p - y)) / (own @ (p * (1 - p)) + 1), abs=1e-5)
-        margin += added
-        greedy += brute_force_step(x, weights * (q - y), weights * q * (1 - q), params, params.depth)
-    assert weights @ log_loss(margin, y) < 1.03 * (weights @ log_loss(greedy, y))
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_signal_in_200_of_300_000_rows_is_found(spark, sign):
+    rows = spark.range(300_000).selectExpr(f"if(id < 200, {sign} * (id + 1), 0) AS x0", "int(id < 200) AS label")
+    trees = fit_boosted_trees(rows, ["x0"], params=BoostingParams(trees=2, depth=2))
+    common, *rare = trees.score(sign * np.arange(201.0)[:, None])
+    assert common < min(rare)
+
+
+def test_changing_a_held_out_fold_leaves_its_model_unchanged(planted):
+    folds = [Variant(["fine", "x1"], f"id % 5 <> {fold}") for fold in range(2)]
+    original, changed = (
+        fit_boosted_variants(planted.selectExpr("*", f"x0 + id / 4000 + {shift} AS fine"), folds, params=FEW_TREES)
+        for shift in ("0", "if(id % 5 = 0, 3.3, 0)")
+    )
+    assert original[0].records == changed[0].records and original[1].records != changed[1].records
+
+
+def test_quantiles_cover_all_rows_on_any_partitioning(spark):
+    rows = spark.range(1, 200_001, 1, 7).selectExpr("id", "if(id = 77, 5, 0) AS spike")
+    assert exact_quantiles(rows, ["id", "spike"], [0, 0.05, 1]).tolist() == [[1, 0], [10_000, 0], [200_000, 5]]
 
 
 def test_variants_that_share_passes_equal_separate_fits(planted):
     variants = [Variant(["x3", "x1"], "id < 3000"), Variant(INPUTS, "label = 0"), Variant(INPUTS, "id >= 1000")]
-    first, one_label, last = fit_boosted_variants(planted, variants, "id", params=FEW_TREES)
-    alone = fit_boosted_trees(planted.where("id < 3000").repartition(3), ["x3", "x1"], "id", params=FEW_TREES)
+    first, one_label, last = fit_boosted_variants(planted, variants, params=FEW_TREES)
+    alone = fit_boosted_trees(planted.where("id < 3000").repartition(3), ["x3", "x1"], params=FEW_TREES)
     assert first.records == alone.records and one_label is None
     scored = with_scores_by_group(planted, INPUTS, "label", {0: None, 1: last}, "p").toPandas()
     x, y = arrays(planted)
@@ -92,7 +100,7 @@ def test_variants_that_share_passes_equal_separate_fits(planted):
 
 def test_a_fit_that_keeps_losing_its_cached_shards_gives_the_same_trees(spark, planted, monkeypatch):
     params = replace(FEW_TREES, trees=12, row_share=0.8)
-    undisturbed = fit_boosted_trees(planted, INPUTS, "id", params=params)
+    undisturbed = fit_boosted_trees(planted, INPUTS, params=params)
     run_pass = Shards.total
 
     def after_losing_the_cache(shards, measure):
@@ -101,7 +109,7 @@ def test_a_fit_that_keeps_losing_its_cached_shards_gives_the_same_trees(spark, p
         return run_pass(shards, measure)
 
     monkeypatch.setattr(Shards, "total", after_losing_the_cache)
-    assert fit_boosted_trees(planted, INPUTS, "id", params=params).records == undisturbed.records
+    assert fit_boosted_trees(planted, INPUTS, params=params).records == undisturbed.records
 
 
 def test_many_shards_are_summed_in_stages_to_the_same_total(planted, monkeypatch):
@@ -113,7 +121,7 @@ def test_many_shards_are_summed_in_stages_to_the_same_total(planted, monkeypatch
 
 def test_sampled_rows_and_columns_still_find_the_signal(planted):
     params = replace(FEW_TREES, trees=20, row_share=0.8, column_share=0.5)
-    trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, "id", params=params)
+    trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, params=params)
     x, y = arrays(planted.where("id >= 3000"))
     assert auc(trees.score(x), y) > 0.93
     assert all(len(set(tree["split_feature"]) - {-1}) <= 2 for tree in trees.records)
@@ -149,7 +157,7 @@ def test_the_network_stops_early_and_is_not_thrown_by_a_crawler(spark, planted):
     assert [layer["n_out"] for layer in fit.network.records] == [128, 64, 32, 1]
     assert len(fit.losses) < 200
     x, y = arrays(planted.where("id < 3000 AND held_back"))
-    assert -np.log(np.abs(1 - y - fit.network.score(x))).mean() == pytest.approx(min(fit.losses))
+    assert np.square(y - fit.network.score(x)).mean() == pytest.approx(min(fit.losses))
 
 
 def test_the_network_does_not_go_on_memorising_rows_that_repeat(planted):
@@ -158,6 +166,12 @@ def test_the_network_does_not_go_on_memorising_rows_that_repeat(planted):
     assert len(network.fit_network(rows, INPUTS, "id").losses) < 100
 
 
+@pytest.mark.parametrize("batch_size", [5, 2_000])
+def test_patience_is_ten_passes_however_many_steps_a_pass_has(planted, batch_size):
+    standstill = network.NetworkParams(hidden=(2,), batch_size=batch_size, learning_rate=0)
+    assert len(network.fit_network(planted, INPUTS, "id", params=standstill).losses) == 1 + 10
+
+
 def test_network_scores_ignore_a_rows_place_and_survive_huge_inputs(spark, tiny):
     saved = load_purchase_network(spark, tiny)
     rows = np.random.default_rng(0).uniform(0, 9, (700, 9))

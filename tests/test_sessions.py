@@ -3,7 +3,7 @@ import pytest
 from clickloom.operators import sessions
 from clickloom.operators.events import clean_events
 from clickloom.plans.sessions import session_features
-from tests.support import event_log, rows_of
+from tests.support import event_log, plan_of, rows_of
 
 COLUMNS = ("event_type", "product_id", "category_code", "brand", "price", "user_session")
 EVENTS = [
@@ -56,3 +56,8 @@ def test_without_hot_sessions_features_take_one_pruned_scan_and_one_shuffle(spar
     assert (tree.count("Scan"), tree.count("Exchange"), tree.count("Expand")) == (1, 1, 0)
     assert "PushedFilters: [IsNotNull(user_session)" in details
     assert "event_time" not in details and "user_id" not in details
+
+
+def test_a_crawler_adds_one_shuffle_of_partial_totals_but_no_scan_or_join(spark, medium):
+    plan = plan_of(session_features(spark, medium))
+    assert [plan.count(node) for node in ("Scan", "Generate", "Exchange", "Join", "Expand")] == [1, 1, 2, 0, 0]

@@ -6,7 +6,7 @@ from clickloom.jobs.maintenance import merge_metric_updates, reload_score_log
 from clickloom.schemas import METRIC_STORE, METRIC_UPDATES, SCORE_LOG, Schema
 from clickloom.sources.batches import KeyedTable, SnapshotTable
 from clickloom.sources.score_log import DatabaseScoreLog, FolderScoreLog, open_score_log, with_log_ids
-from clickloom.sources.storage import OwnFolder, replace_table, shared_folder
+from clickloom.sources.storage import Location, OwnFolder, replace_table, scratch_folder, scratch_scope, shared_folder
 from tests.support import at, rows_of, table
 
 PAIRS = Schema(key="string", value="int")
@@ -78,26 +78,57 @@ def test_a_reload_drops_leftovers_and_stores_each_fitting_row_once(spark, tmp_pa
     location = str(tmp_path / "log")
     log = DatabaseStandIn(spark, location, str(tmp_path / "wide")) if in_database else FolderScoreLog(spark, location)
     log.reset()
-    log.append(table(spark, SCORE_LOG, [{"id": 99}]), 7)
+    log.append(table(spark, SCORE_LOG, [{"id": 99}, {"id": 98, "session_id": "s" * 101}]))
     sessions = [None, "", "s" * 100, "s" * 101]
     rows = table(spark, SCORE_LOG, [{"id": n, "session_id": session} for n, session in enumerate(sessions)])
-    result = reload_score_log([(0, rows.where("id = 1")), (0, rows), (0, rows)], log)
-    assert rows_of(log.read(), "id", "session_id") == list(enumerate(sessions[:3]))
+    result = reload_score_log([rows.where("id = 1"), rows, rows], log)
+    assert rows_of(spark.read.parquet(location), "id", "session_id") == list(enumerate(sessions[:3]))
     assert result.report == {"too_wide": 1}
 
 
 def test_an_emptied_log_keeps_its_schema(spark, tmp_path):
     open_score_log(spark, str(tmp_path / "missing")).reset()
-    stored = spark.read.parquet(str(tmp_path / "missing")).drop("run", "batch")
+    stored = spark.read.parquet(str(tmp_path / "missing"))
     assert stored.isEmpty() and stored.dtypes == list(SCORE_LOG.items())
 
 
-def test_emptying_a_log_removes_no_files(spark, tmp_path):
-    log = FolderScoreLog(spark, str(tmp_path))
-    log.append(table(spark, SCORE_LOG, [{"id": 1}]), 0)
-    files = set(tmp_path.rglob("*"))
-    log.reset()
-    assert log.read().isEmpty() and files < set(tmp_path.rglob("*"))
+def test_an_emptied_log_is_empty_for_any_reader_and_its_rows_are_kept_beside_it(spark, tmp_path):
+    location = str(tmp_path / "log")
+    table(spark, SCORE_LOG, [{"id": 1}]).write.parquet(location)
+    FolderScoreLog(spark, location).reset()
+    assert spark.read.parquet(*map(str, (tmp_path / "log").rglob("*.parquet"))).isEmpty()
+    assert rows_of(spark.read.parquet(f"{location}.aside/emptied/*/log"), "id") == [(1,)]
+
+
+def test_only_a_score_log_is_emptied(spark, tmp_path):
+    table(spark, PAIRS, [("a", 1)]).write.parquet(str(tmp_path / "pairs"))
+    (tmp_path / "notes.txt").write_text("keep")
+    before = set(tmp_path.rglob("*"))
+    for location in (tmp_path / "pairs", tmp_path / "notes.txt", tmp_path):
+        with pytest.raises(FileExistsError, match="other than a score log"):
+            FolderScoreLog(spark, str(location)).reset()
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_consumer_keeps_its_reserved_ids_when_another_writes_before_its_retry(spark, tmp_path, monkeypatch):
+    def write(consumer: str) -> None:
+        rows = with_log_ids(table(spark, SCORE_LOG, [{"session_id": consumer}]), "0")
+        FolderScoreLog(spark, f"{tmp_path}/log").append_new(rows, Location(spark, f"{tmp_path}/{consumer}"), batch=0)
+
+    table(spark, SCORE_LOG, [{"id": 2**62, "session_id": "old"}]).write.parquet(f"{tmp_path}/log")
+    with monkeypatch.context() as stopped_before_writing:
+        stopped_before_writing.setattr(FolderScoreLog, "_write", lambda log, rows: None)
+        write("a")
+    for consumer in "baab":
+        write(consumer)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/log"), f"id - {2**62}", "session_id") == list(enumerate(["old", *"ab"]))
+
+
+def test_a_scratch_scope_removes_only_the_folders_made_in_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = scratch_folder(spark, "inner")
+    assert Location(spark, outer).exists() and not Location(spark, inner).exists()
 
 
 def test_a_plain_table_can_be_read_as_a_log(spark, tiny):

@@ -1,6 +1,7 @@
 """What the final results cannot show: restarts, awkward batch borders, and what is forgotten."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,14 +13,14 @@ from clickloom.plans import streams, streams_sql
 from clickloom.schemas import SCORE_LOG
 from clickloom.sources.batches import SnapshotTable
 from clickloom.sources.score_log import FolderScoreLog
-from clickloom.sources.topics import FolderTopic
+from clickloom.sources.topics import FolderTopic, NumberedFeed
 from clickloom.streaming.alerts import IntentAlerts
 from clickloom.streaming.closing import ClosedWindows, Visits
-from clickloom.streaming.dashboard import DashboardMetrics
+from clickloom.streaming.dashboard import DashboardMetrics, LiveActivity
 from clickloom.streaming.exports import ExportWatcher
 from clickloom.streaming.offsets import EventArchive, NewMessageCounts, OffsetLedger
 from clickloom.streaming.slices import ScoredSlices, SliceFeatures, SliceScorer, WallClockScorer
-from tests.support import at, messages, payload, rows_of, sql_result, table
+from tests.support import assert_same_table, at, messages, payload, rows_of, sql_result, table
 from tests.test_exports import HEADER, LINE
 
 
@@ -75,14 +76,35 @@ def test_a_stop_after_a_log_write_and_inside_a_slice_loses_and_repeats_nothing(
     assert rows_of(log.quarantine.read(), "length(session_id)") == [(101,)]
 
 
-def test_a_lagging_message_counts_within_the_grace_and_is_reported_beyond_it(topic, state, caplog):
+def open_sessions(job) -> list[tuple]:
+    """The sessions that a job's own query holds in its state store."""
+    state = job.spark.read.format("statestore").load(f"{job.location}/checkpoint")
+    return rows_of(state.select("key.user_session").dropna().distinct())
+
+
+def test_a_lagging_message_counts_within_the_grace_and_is_kept_aside_beyond_it(topic, state):
     job = SliceFeatures(topic, state, grace_seconds=30)
     topic.send((100, payload("ahead")))
     job.drain()
-    topic.send((75, payload("lagging")), (10, payload("too late")))
+    topic.send((70, payload("lagging")), (69.999, payload("too late")))
     job.finish()
     assert rows_of(job.result(), "user_session") == [("ahead",), ("lagging",)]
-    assert "behind the watermark" in caplog.text
+    assert rows_of(job.stragglers.read(), "payload") == [(payload("too late"),)]
+
+
+@pytest.mark.parametrize(("batch_limit", "by_partition"), [(None, False), (800, False), (1_600, True)])
+def test_slices_do_not_depend_on_batching(spark, small, batch_limit, by_partition):
+    run = streams.TopicReplay(spark, small, batch_limit)
+    job = SliceFeatures(run.topic, run.location)
+    if by_partition:
+        for (partition,) in rows_of(run.recording.select("topic_partition").distinct()):
+            run.topic.append(run.recording.where(f"topic_partition = {partition}").orderBy("arrived_at").coalesce(1))
+        assert len(job.drain()) > 2 and not job.result().isEmpty()
+        job.finish()
+    else:
+        run.through(job)
+    assert_same_table(job.result().toArrow(), sql_result(small, streams_sql.STREAM_SLICE_FEATURES))
+    assert job.stragglers.read().isEmpty()
 
 
 def test_slices_follow_the_definition_that_the_models_were_fitted_on(topic, models, state):
@@ -107,43 +129,56 @@ def test_the_wall_clock_scorer_stops_when_idle_and_forgets_between_triggers(spar
     assert first.created_at < second.created_at and first[1:-1] == second[1:-1]
 
 
-def test_a_recording_played_live_logs_every_session(spark, tiny):
-    log = streams.stream_wall_clock_scoring(spark, tiny).toPandas()
-    expected = sql_result(tiny, streams_sql.SCORE_MESSAGE_STREAM)["session_id"].to_pylist()
-    assert set(log.session_id) == set(expected) and log.id.is_unique
-    assert not log.duplicated(["created_at", "session_id"]).any()
+def test_fresh_consumers_in_turn_lose_no_rows_and_get_rising_ids(spark, models, tmp_path):
+    for run in "ab":
+        topic, log = Producer(spark, f"{tmp_path}/topic-{run}"), FolderScoreLog(spark, f"{tmp_path}/log")
+        topic.send(*((0, payload(f"{run}{number}")) for number in range(3_000)))
+        WallClockScorer(topic, models, log, f"{tmp_path}/state-{run}").drain()
+    logged = log.read().orderBy("id").toPandas()
+    assert logged.id.is_unique and "".join(logged.session_id.str[0]) == "a" * 3_000 + "b" * 3_000
 
 
 def test_messages_of_one_instant_do_not_make_each_other_late_across_batches(topic, state, monkeypatch):
-    job = ClosedWindows(topic, state)
-    topic.send((0, payload("old", second=0)), (1, payload("a", second=20_000)), (2, payload("b", second=90_000)))
+    job = ClosedWindows(topic, state, grace_seconds=0)
+    topic.send((0, payload("old", second=0)), (1, payload("a", second=20_000)), (5, payload("b", second=90_000)))
     job.drain()
-    assert rows_of(job.result(), "user_session") == [("old",)]
-    assert rows_of(job.open_groups.read(), "user_session") == [("a",), ("b",)]
-    topic.send((2, payload("a", second=20_001)), (3, payload("a", second=20_002)), (3, payload("c", second=86_400)))
-    fails_after(monkeypatch, ClosedWindows, "_settle", job.drain)
-    ClosedWindows(topic, state).finish()
+    assert rows_of(job.result(), "user_session") == [("old",)] and open_sessions(job) == [("a",)]
+    topic.send((5, payload("a", second=20_001)), (6, payload("a", second=20_002)), (10, payload("c", second=86_400)))
+    fails_after(monkeypatch, NumberedFeed, "deliver", job.drain)
+    ClosedWindows(topic, state, grace_seconds=0).finish()
     assert rows_of(job.result(), "user_session", "events") == [("a", 2), ("b", 1), ("c", 1), ("old", 1)]
     assert rows_of(job.late_messages.read(), "event_time", "delay_seconds") == [(at(20_002), 69_998)]
-    assert job.open_groups.read().isEmpty()
+    assert not open_sessions(job)
 
 
 def test_a_visit_survives_exactly_sixty_idle_seconds_and_is_then_forgotten(topic, state):
-    job = Visits(topic, state)
-    topic.send((0, payload("gone")), (1, payload("a", product_id=1)), (61, payload("b")))
+    job = Visits(topic, state, grace_seconds=0)
+    topic.send((0, payload("gone")), (6, payload("a", product_id=1)), (61, payload("b")), (66, payload("b")))
     job.drain()
-    assert rows_of(job.result(), "user_session") == [("gone",)]
-    assert rows_of(job.open_groups.read(), "user_session") == [("a",), ("b",)]
-    topic.send((61, payload("a", "cart", product_id=1)), (121.000001, payload("a", product_id=1)))
+    assert rows_of(job.result(), "user_session") == [("gone",)] and open_sessions(job) == [("a",), ("b",)]
+    topic.send((66, payload("a", "cart", product_id=1)), (126.000001, payload("a", product_id=1)))
     for _ in range(2):
-        Visits(topic, state).finish()
+        Visits(topic, state, grace_seconds=0).finish()
     visits = rows_of(job.result().where("user_session = 'a'"), "first_arrival", "events", "products", "last_event_type")
-    assert visits == [(at(1), 2, 1, "cart"), (at(121.000001), 1, 1, "view")]
+    assert visits == [(at(6), 2, 1, "cart"), (at(126.000001), 1, 1, "view")] and not open_sessions(job)
+
+
+def likely_from(feature: str, threshold: float) -> BoostedTrees:
+    nodes = [(FEATURES.index(feature), threshold, 1, 2, 0.0), (-1, 0.0, -1, -1, -1.0), (-1, 0.0, -1, -1, 1.0)]
+    return BoostedTrees([tree_record(BoostedTrees.SCHEMA, 0, nodes)], len(FEATURES))
+
+
+def test_alerts_restarted_with_retrained_trees_see_exact_counts(topic, state):
+    topic.send(*((0, payload(session, product_id=n % size)) for session, size in (("a", 10), ("b", 7)) for n in range(10)))
+    IntentAlerts(topic, likely_from("c", 0.5), state).finish()
+    topic.send((20, payload("a", product_id=10)), (20, payload("b", product_id=0)), (21, payload("b", product_id=9)))
+    job = IntentAlerts(topic, likely_from("np", 8.5), state)
+    job.finish()
+    assert rows_of(job.result(), "user_session", "alert_at", "n") == [("a", at(25), 11)]
 
 
 def test_an_alert_comes_once_when_enough_distinct_products_have_added_up(topic, state):
-    nodes = [(FEATURES.index("np"), 2.5, 1, 2, 0.0), (-1, 0.0, -1, -1, -1.0), (-1, 0.0, -1, -1, 1.0)]
-    trees = BoostedTrees([tree_record(BoostedTrees.SCHEMA, 0, nodes)], len(FEATURES))
+    trees = likely_from("np", 2.5)
     products = [2**60, 2**60 + 1, 2**60 + 2]
     topic.send(*((0, payload(session, product_id=product)) for session in "abc" for product in products[:2]))
     IntentAlerts(topic, trees, state).finish()
@@ -169,11 +204,15 @@ def test_a_backlog_is_drained_in_bounded_batches_and_only_once(spark, state, tmp
     assert rows_of(ledger.result()) == [(0, 40, 40, 0, 39, 0, 40, 0)]
 
 
-def test_a_restarted_subscriber_does_not_skip_ahead_again(topic, state):
+def test_a_restarted_subscriber_does_not_skip_ahead_again_and_never_opens_the_backlog(topic, state):
+    """The test blanks the backlog's files, so that opening one would fail."""
     topic.send((0, payload("backlog")))
     NewMessageCounts(topic, state)
+    files = list(Path(topic.location).glob("*.parquet"))
     topic.send((1, payload("a")), (2, b""))
     restarted = NewMessageCounts(topic, state)
+    for backlog in files:
+        backlog.write_bytes(bytes(backlog.stat().st_size))
     restarted.drain()
     assert rows_of(restarted.result()) == [(0, 0, 1, 2, 1, 1)]
 
@@ -195,7 +234,7 @@ def test_metrics_follow_the_log_and_a_repeated_batch_counts_once(spark, state, t
     def grow(batch: int, second: int, *sessions: str) -> None:
         view = {"event_type": "view", "created_at": at(second)}
         rows = [view | {"id": 9 * batch + n, "session_id": session} for n, session in enumerate(sessions)]
-        log.append(table(spark, SCORE_LOG, rows), batch)
+        log.append(table(spark, SCORE_LOG, rows))
 
     def current() -> list[str]:
         values = dict(rows_of(job.result(), "metric_key", "metric_value"))
@@ -208,9 +247,26 @@ def test_metrics_follow_the_log_and_a_repeated_batch_counts_once(spark, state, t
     fails_after(monkeypatch, SnapshotTable, "write", job.drain)
     job.drain()
     assert current() == ["3", "2", "1", "0.0000"]
+    log.reset()
+    job.drain()
+    assert current() == ["0", "0", "0", "0.0000"]
+    grow(0, 0, "a")
+    job.drain()
+    assert current() == ["1", "1", "1", "0.0000"]
+
+
+def test_following_a_plain_log_leaves_it_unchanged_and_notices_when_anyone_replaces_it(spark, state, tmp_path):
+    location = tmp_path / "logs" / "log"
+    job = LiveActivity(FolderScoreLog(spark, str(location)), state)
+    for size in (100, 7):
+        table(spark, SCORE_LOG, [{"id": n, "created_at": at(0)} for n in range(size)]).write.parquet(str(location), "overwrite")
+        before = set(location.parent.rglob("*"))
+        job.run_until_idle(idle_seconds=0, interval_seconds=0)
+        assert rows_of(job.result(), "max(log_rows)") == [(size,)] and set(location.parent.rglob("*")) == before
 
 
-def test_the_watcher_loads_each_file_once_and_quarantines_unusable_ones(spark, state, tmp_path):
+def test_the_watcher_loads_each_file_once_and_quarantines_unusable_ones(spark, state, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.storage.shared_folder", lambda spark: str(tmp_path / "scratch"))
     watched = tmp_path / "exports"
     watched.mkdir()
     waves = [{"a [1].csv": f"{HEADER}\n{LINE}\n{LINE}"}, {"b.csv": f"extra,{HEADER}\n1,{LINE}", "c.csv": "x,y\n1,2"}]
@@ -221,3 +277,4 @@ def test_the_watcher_loads_each_file_once_and_quarantines_unusable_ones(spark, s
         watcher.drain()
     assert rows_of(watcher.result()) == [(at(0).date(), 3, 3, 0, 0, 2)]
     assert rows_of(watcher.quarantine.read(), "line_text", "reason") == [("1,2", "unusable_header")]
+    assert not list((tmp_path / "scratch").iterdir())

@@ -33,6 +33,9 @@ def running(request, in_background, small, medium, folder):
         return TrainingTable.from_exports(spark, table_location(small, "event_csv_lines"))
 
     jobs = {
+        test_the_wall_clock_consumer_logs_every_session: lambda spark: streams.stream_wall_clock_scoring(spark, small),
+        test_the_churn_forecast: lambda spark: user_plans.forecast_user_churn(spark, small),
+        test_the_prototype_from_exports: lambda spark: training_plans.train_prototype_from_exports(spark, small),
         test_the_training_job: lambda spark: training.train_session_models(exported(spark), f"{folder}/models"),
         test_the_trees: lambda spark: training_plans.fit_purchase_trees(spark, small),
         test_the_network: lambda spark: training.train_purchase_network(TrainingTable(events(spark))),
@@ -177,3 +180,22 @@ def test_churn_factors(result, small):
     beside(result.where("factor_rank = 1"), small, users_sql.CHURN_LABELS)
     by_user = result.toPandas().sort_values("factor_rank").groupby("user_id")
     assert (by_user.feature.nunique() == 3).all() and by_user.margin_drop.is_monotonic_decreasing.all()
+
+
+def test_the_churn_forecast(result, small):
+    rows = beside(result, small, users_sql.FORECAST_INPUTS)
+    probability = rows.churn_probability.astype(float)
+    assert probability.between(0, 1).all() and ((probability >= 0.5) == (rows.prediction_label == "Yes")).all()
+    assert probability[rows.purchase_count > 0].mean() < probability[rows.purchase_count == 0].mean()
+
+
+def test_the_prototype_from_exports(result, small):
+    rows = beside(result, small, sessions_sql.PROTOTYPE_FEATURES_OF_EXPORTS)
+    test = rows[rows.split == "test"]
+    assert min(auc(test[name], test.label) for name in ("buy_prob_xgb", "buy_prob_mlp")) > 0.7
+
+
+def test_the_wall_clock_consumer_logs_every_session(result, small):
+    log, expected = result.toPandas(), sql_result(small, streams_sql.SCORE_MESSAGE_STREAM)["session_id"].to_pylist()
+    assert set(log.session_id) == set(expected) and log.id.is_unique
+    assert not log.duplicated(["created_at", "session_id"]).any()

@@ -5,14 +5,15 @@ from datetime import date
 import numpy as np
 import pytest
 
-from clickloom.jobs.users import predict_churn
+from clickloom.jobs.users import forecast_churn, predict_churn
 from clickloom.models.boosting import BoostingParams
 from clickloom.models.churn import ChurnModel
 from clickloom.models.segments import RfmSpace
-from clickloom.operators.profiles import RFM_MEASURES
+from clickloom.operators.profiles import RFM_MEASURES, labelled_behaviour
 from clickloom.plans import users, users_sql
 from clickloom.schemas import USER_BEHAVIOUR
-from tests.support import event_log, rows_of, sql_result
+from clickloom.sources.tables import load_table
+from tests.support import at, event_log, plan_of, rows_of, sql_result
 
 
 def standardised(frame) -> np.ndarray:
@@ -74,3 +75,40 @@ def test_one_label_is_everyones_probability_and_a_rerun_replaces_only_its_date(s
     stored = spark.read.parquet(str(tmp_path / "out")).toPandas()
     assert stored.groupby("predict_dt").size().tolist() == [3, 2] and stored.id.is_unique
     assert set(stored.churn_probability) == {1}
+
+    visits = [{"user_id": user, "event_time": at(day * 86_400)} for user, day in ((1, 0), (1, 20), (2, 20), (3, 31))]
+    for _ in range(2):
+        locations = (str(tmp_path / name) for name in ("model", "forecast"))
+        forecast = forecast_churn(event_log(spark, visits), *locations, date(2019, 11, 1), date(2019, 10, 9))
+    assert rows_of(forecast.rows, "user_id", "is_new", "recency_days", "prediction_label") == [
+        (1, False, 11, "Yes"),
+        (2, True, 11, "Yes"),
+    ]
+
+
+def test_every_category_keeps_its_rate_and_no_user_is_encoded_by_their_own_label(spark, tmp_path):
+    columns = (f"{'string(id)' if name == 'top1_category' else 0} AS {name}" for name in USER_BEHAVIOUR)
+    rows = spark.range(12_000).selectExpr("id AS user_id", *columns, "int(id % 2) AS is_churn")
+    ChurnModel.fit(rows, BoostingParams(trees=2, depth=1)).save(spark, str(tmp_path))
+    model = ChurnModel.load(spark, str(tmp_path))
+    rates = rows_of(model.category_rates.rows.groupBy("category_rate").count())
+    assert rates == [(pytest.approx(10 / 21), 6_000), (pytest.approx(11 / 21), 6_000)]
+    assert rows_of(model.predict(rows).select("churn_prob").distinct()) == [(0.5,)]
+
+
+def test_profiles_take_two_scans_of_the_log_and_one_join(spark, tiny):
+    plan = plan_of(labelled_behaviour(load_table(spark, tiny, "shop_events")))
+    assert (plan.count("Scan"), plan.count("Join")) == (2, 1)
+
+
+def test_all_restarts_share_one_set_of_vectors_and_none_counts_unless_it_converged(spark, monkeypatch):
+    rows = spark.range(9_000).selectExpr("greatest(id, 6000) AS recency_days", "0 AS purchase_count", "0 total_spend")
+    space, built = RfmSpace(rows), []
+    vectors = space._weighted_vectors()
+    assert rows_of(vectors, "count(*)", "sum(weight)") == [(2_999 + 2_001, pytest.approx(9_000))]
+    monkeypatch.setattr(space, "_weighted_vectors", lambda: built.append(vectors) or vectors)
+    monkeypatch.setattr("clickloom.models.segments._MAX_ITERATIONS", 1)
+    monkeypatch.setattr("clickloom.models.segments._ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="no converged grouping"):
+        space.segment()
+    assert len(built) == 1
