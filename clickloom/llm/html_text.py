@@ -44,6 +44,8 @@ _FURNITURE_NAMES = _words(
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits already lie beyond Unicode, and the parser refuses to convert thousands of them.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 # A further region is content if it has this share of the dense text of the largest one.
@@ -137,6 +139,10 @@ class _LineReader(HTMLParser):
             if self._depth("a"):
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` up to the next ``>`` as a comment, as browsers do; the base class raises on most."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -226,7 +232,7 @@ def _content(lines: list[_Line]) -> list[str]:
 def main_text(html: str | None) -> str:
     """The blocks of a page's main content, in page order, joined by line feeds."""
     reader = _LineReader()
-    reader.feed(html or "")
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     return "\n".join(_content(reader.lines)) if reader.lines else ""
 
