@@ -2,8 +2,8 @@
 
 Pieces are dealt into groups of bounded size, and each group packs its own by best-fit decreasing.
 Bins that are nearly full are final. The underfull ones become the items of the next round, in which
-the leftovers of many groups meet, until one group holds them all. Rounds move lengths only; the token
-ids are joined once, at the end.
+the leftovers of many groups meet, until one group holds them all. Rounds move one size per item; the
+pieces follow their bins down the tree once, at the end.
 """
 
 import math
@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
-from clickloom.llm.arrays import owners, run_bounds
 from clickloom.llm.corpus import settle, with_fields
 
-# A piece, the item that it belongs to by now, its place in that item, and whether the item is a final bin.
-_PLACES = "piece_key long, length long, item long, offset long, final boolean"
+# An item (a piece, or an underfull bin of the round before), its bin and place there, and whether the bin is done.
+_PLACES = "item long, size long, bin long, offset long, final boolean"
 # The free share up to which a bin counts as full, by round. Best fit leaves at most one bin per group
 # half empty, so the last value ends the rounds even when no two leftovers fit together.
 _SLACK = (1 / 1024, 1 / 256, 1 / 64, 1 / 16, 1 / 4, 1 / 2)
@@ -45,57 +44,60 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array(places, np.int64).reshape(-1, 2).T)
 
 
-def _pack_round(pieces: DataFrame, capacity: int, groups: int, slack: int, first_group: int) -> DataFrame:
-    """Pack the items of each group. A bin is numbered by its group and its place there."""
+def _pack_round(items: DataFrame, capacity: int, groups: int, slack: int, first_group: int) -> DataFrame:
+    """Pack the items of each group into rows of ``_PLACES``. A bin is numbered by its group and its place there."""
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("draw", "ascending"), ("item", "ascending")])
-        bounds, lengths = run_bounds(group["item"].to_numpy()), group["length"].to_numpy()
-        sizes = np.add.reduceat(lengths, bounds[:-1])
-        largest_first = np.argsort(-sizes, kind="stable")
-        bins, offsets = np.empty((2, len(sizes)), np.int64)
-        bins[largest_first], offsets[largest_first] = best_fit(sizes[largest_first].tolist(), capacity)
-        items = owners(np.diff(bounds))
+        group = group.sort_by([("size", "descending"), ("draw", "ascending"), ("item", "ascending")])
+        sizes = group["size"].to_numpy()
+        bins, offsets = best_fit(sizes.tolist(), capacity)
         return pa.table(
             {
-                "piece_key": group["piece_key"],
-                "length": lengths,
-                "item": (first_group + group["group"][0].as_py() << 32) + bins[items],
-                "offset": group["offset"].to_numpy() + offsets[items],
-                "final": (np.bincount(bins, sizes) >= capacity - slack)[bins[items]],
+                "item": group["item"],
+                "size": sizes,
+                "bin": ((first_group + group["group"][0].as_py()) << 32) + bins,
+                "offset": offsets,
+                "final": (np.bincount(bins, sizes) >= capacity - slack)[bins],
             }
         )
 
-    dealt = extend(pieces, group=f"CAST(pmod(draw, {groups}) AS int)").repartitionById(groups, "group")
-    return settle(dealt.groupBy("group").applyInArrow(pack, _PLACES))
+    dealt = extend(items, draw="xxhash64(item)", group=f"CAST(pmod(xxhash64(item), {groups}) AS int)")
+    return settle(dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack, _PLACES))
+
+
+def _final_places(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Follow the items of a round into the sequences that later rounds gave to their underfull bins."""
+    merged = later.selectExpr("item AS bin", "bin AS sequence", "offset AS shift")
+    moved = earlier.where("NOT final").join(merged, "bin")
+    moved = extend(moved, bin="sequence", offset="offset + shift", final="true").select(*earlier.columns)
+    return earlier.where("final").union(moved)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 100_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, filling sequences of ``capacity`` from 0 without gaps.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, filling sequences of ``capacity`` without gaps.
 
     Every row is placed exactly once, repeated rows included, and keeps its other columns; the two new
     ones replace namesakes. A length that is null, below 1 or above the capacity is an error, and an empty
-    table stays empty. One task packs about ``group_pieces`` rows. Which of two equally long pieces goes
+    table stays empty. One task packs about ``group_pieces`` items. Which of two equally long pieces goes
     where follows the order in which the rows were read.
     """
-    keyed = settle(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece_key")))
-    open_pieces = keyed.selectExpr("piece_key", "CAST(row.length AS long) length", "piece_key AS item", "0L AS offset")
-    count, fitting = open_pieces.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity})").first()
-    if fitting < count:
-        raise ValueError(f"every piece needs a length from 1 to {capacity}")
+    keyed = settle(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("item")))
+    items = keyed.selectExpr("item", "CAST(row.length AS long) AS size")
+    count, fitting = items.selectExpr("count(*)", f"count_if(size BETWEEN 1 AND {capacity})").first()
+    if fitting < count or group_pieces < 2:
+        raise ValueError(f"every piece needs a length from 1 to {capacity}, and a group room for two pieces")
 
     rounds, first_group = [], 0
     while count or not rounds:
-        groups = max(math.ceil(count / max(group_pieces, 2 * capacity)), 1)
+        groups = max(math.ceil(count / group_pieces), 1)
         slack = capacity if groups == 1 else math.ceil(capacity * _SLACK[min(len(rounds), len(_SLACK) - 1)])
-        packed = _pack_round(extend(open_pieces, draw="xxhash64(item)"), capacity, groups, slack, first_group)
-        rounds.append(packed.where("final"))
-        open_pieces, first_group = packed.where("NOT final"), first_group + groups
-        count = open_pieces.count() if groups > 1 else 0
-
-    places = reduce(DataFrame.union, rounds).select("piece_key", "item", "offset")
-    place = F.expr("(item AS sequence_id, offset)")
-    return with_fields(keyed.join(places, "piece_key"), place, "sequence_id long, offset long", base="row")
+        rounds.append(_pack_round(items, capacity, groups, slack, first_group))
+        items = rounds[-1].where("NOT final").groupBy(*named(item="bin")).agg(*named(size="sum(size)"))
+        count, first_group = items.count() if groups > 1 else 0, first_group + groups
+
+    places = reduce(_final_places, reversed(rounds)).select("item", "bin", "offset")
+    place = F.expr("(bin AS sequence_id, offset)")
+    return with_fields(keyed.join(places, "item"), place, "sequence_id long, offset long", base="row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
