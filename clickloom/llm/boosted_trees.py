@@ -63,9 +63,8 @@ def fit_trees(
     count, width = rows.shape
     weights = weights / (weights.mean() if count else 1)
     base = float(np.log((weights @ labels + 1) / (weights @ (1 - labels) + 1)))
-    model = FlatTrees(
-        base, np.zeros((trees, 2**depth - 1), np.int64), np.full((trees, 2**depth - 1), np.inf), np.zeros((trees, 2**depth))
-    )
+    inner_nodes = (trees, 2**depth - 1)
+    model = FlatTrees(base, np.zeros(inner_nodes, np.int64), np.full(inner_nodes, np.inf), np.zeros((trees, 2**depth)))
     edges = np.array([_edges(column, labels) for column in rows.T])
     bins = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.uint8)
     log_odds, everyone = np.full(count, base), np.arange(count)

@@ -1,9 +1,8 @@
 """Table-level helpers that the operators share: identity, sizing, stored steps and bounded samples."""
 
 import math
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,32 +10,30 @@ from clickloom.functions import named
 from clickloom.session import SEED, session_settings
 from clickloom.sources.storage import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_MAX_CLASSES = 1_000
 MAX_LABELLED_ROWS = 1_000_000
+# A task holds one group at a time, and works through up to this many.
+GROUPS_PER_TASK = 32
 
-
-class Corpus(NamedTuple):
-    """Documents with one row per ``doc_id``, and the size of their texts in bytes."""
-
-    rows: DataFrame
-    text_bytes: int
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MAX_CLASSES = 1_000
 
 
-def identified(docs: DataFrame) -> Corpus:
+def identified(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, for operators that compare documents with each other.
 
     A row without an id cannot be referred to and takes no part. Rows that share an id are one
-    document, for which the row with the greatest text stands. Texts are shuffled only if some id
-    does repeat.
+    document, for which the row with the greatest text stands. Only ids are read unless one repeats.
     """
     rows = docs.where("doc_id IS NOT NULL")
-    ids = rows.groupBy("doc_id").agg(*named(copies="count(*)", size="max(octet_length(text))"))
-    most_copies, text_bytes = ids.agg(F.max("copies"), F.sum("size")).first()
-    if (most_copies or 0) > 1:
-        chosen = named(row="max_by(struct(*), struct(text, to_json(struct(*))))")
-        rows = rows.groupBy("doc_id").agg(*chosen).select("row.*")
-    return Corpus(rows, text_bytes or 0)
+    if not rows.groupBy("doc_id").agg(*named(copies="count(*)")).where("copies > 1").count():
+        return rows
+    chosen = named(row="max_by(struct(*), struct(text, to_json(struct(*))))")
+    return settle(rows.groupBy("doc_id").agg(*chosen).select("row.*"))
+
+
+def text_parts(docs: DataFrame, bytes_per_part: int) -> int:
+    """:func:`parts_for` the size of all texts."""
+    return parts_for(docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, bytes_per_part)
 
 
 def with_fields(rows: DataFrame, result: Column, fields: str, base: str | None = None) -> DataFrame:
@@ -53,6 +50,12 @@ def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
     return max(math.ceil(amount / per_part), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by a column of ``count`` numbers from 0, dealing the groups out to tasks in turn."""
+    tasks = min(parts_for(rows.sparkSession, count, GROUPS_PER_TASK), count)
+    return rows.repartitionById(tasks, column).groupBy(column)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store a step in the shared folder and free the shuffle files that produced it."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

@@ -33,7 +33,7 @@ def word_features(words: Words, chosen: np.ndarray, hashes: np.ndarray) -> Featu
     """For each chosen word: its lexicon entry (given as ``hashes``), prefixes, suffixes and byte n-grams."""
 
     def slots_of(values: np.ndarray, kind: int) -> np.ndarray:
-        return (values + (kind << 32)) * _SPREAD >> 64 - FEATURE_BITS
+        return ((values + (kind << 32)) * _SPREAD) >> (64 - FEATURE_BITS)
 
     starts, stops = words.starts[chosen], words.stops[chosen]
     single = [hashes]
@@ -45,7 +45,8 @@ def word_features(words: Words, chosen: np.ndarray, hashes: np.ndarray) -> Featu
     slots = np.empty(bounds[-1], np.int32)
     for kind, values in enumerate(single):
         slots[bounds[:-1] + kind] = slots_of(values, kind)
-    slots[ranges(bounds[:-1] + len(single), n_grams)] = slots_of(words.read(ranges(starts, n_grams), _GRAM_BYTES), len(single))
+    grams = words.read(ranges(starts, n_grams), _GRAM_BYTES)
+    slots[ranges(bounds[:-1] + len(single), n_grams)] = slots_of(grams, len(single))
     return Features(slots, bounds)
 
 

@@ -58,7 +58,7 @@ def _sieve_of(shingles: DataFrame) -> _Sieve:
     """Build the filter of the ``token`` column in Spark. Only its cells reach the driver."""
     count, widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
     cells = np.zeros(min(1 << (4 * count).bit_length(), MAX_FILTER_CELLS), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftrightunsigned(token, {shift}) & 63 AS int))" for shift in _FILTER_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(token, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     filled = shingles.groupBy(*named(cell=f"token & {len(cells) - 1}")).agg(*named(bits=f"bit_or({bits})")).toArrow()
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return _Sieve(shingles.sparkSession.sparkContext.broadcast(cells), sorted(widths))
@@ -152,7 +152,7 @@ def find_contamination(
         raise ValueError("need 1 <= shingle <= window and a containment in (0, 1]")
     share = Fraction(containment).limit_denominator(1_000_000)
     least_common = f"array({', '.join(str(math.ceil(share * size)) for size in range(window + 1))})[size(tokens)]"
-    texts = identified(docs.selectExpr("CAST(doc_id AS long)", "text")).rows
+    texts = identified(docs.selectExpr("CAST(doc_id AS long)", "text"))
     item_windows = settle(_item_windows(items, window, shingle))
     windows = extend(item_windows.drop("item_id").distinct(), needed=least_common)
     shingles = windows.selectExpr("words", "width", "needed", "posexplode(tokens) AS (offset, token)")
@@ -183,6 +183,6 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Keep, with all their columns, the documents in which :func:`find_contamination` finds nothing."""
-    docs = identified(docs).rows
+    docs = identified(docs)
     contaminated = find_contamination(docs, items, window).where("n_hit > 0")
     return docs.join(settle(contaminated.select("doc_id")), "doc_id", "left_anti").select(docs["*"])

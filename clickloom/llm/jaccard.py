@@ -219,6 +219,9 @@ class JaccardJoin:
         sets = self._sets.where("prefix > 0").drop("digest", "prefix")
         return settle(tiles.join(sets, "doc_id").groupBy("anchor", "row", "column").applyInArrow(join, _LINKS))
 
+    def _spanning_links(self, tiles: DataFrame) -> DataFrame:
+        return self._join_tiles(tiles, spanning=True).select("right_id", "left_id")
+
     def _within_parts(self) -> DataFrame:
         """Every part of a neighbourhood as one tile, each with the anchor, through which the parts connect."""
         members = extend(self._members, parts="1")
@@ -245,7 +248,8 @@ class JaccardJoin:
         """Per document: ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same non-empty set."""
         sets = self._sets.select("doc_id", "n_shingles", "digest")
         alone = sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS class_id")
-        return alone.unionByName(salted_join(sets.where("digest IS NOT NULL"), self._classes, ["digest"]).drop("digest"))
+        classed = salted_join(sets.where("digest IS NOT NULL"), self._classes, ["digest"])
+        return alone.unionByName(classed.drop("digest"))
 
     def links(self) -> DataFrame:
         """Every similar pair of classes: ``left_id`` < ``right_id``, ``n_common``, ``n_union`` and ``similarity``.
@@ -258,12 +262,12 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """:meth:`membership` with ``component_id``: the smallest ``doc_id`` reachable by links, or its own."""
-        roots = connected_components(self._join_tiles(self._within_parts(), spanning=True).select("right_id", "left_id"))
+        roots = connected_components(self._spanning_links(self._within_parts()))
         if self._any_split:
             members = self._members.join(self._split.select("anchor"), "anchor", "left_semi")
             members = _with_root(_with_root(members, roots, "doc_id", "component_id"), roots, "anchor", "anchor_root")
             tiles = self._between_parts(settle(extend(members, settled="component_id = anchor_root")))
-            roots = connected_components(roots.union(self._join_tiles(tiles, spanning=True).select("right_id", "left_id")))
+            roots = connected_components(roots.union(self._spanning_links(tiles)))
         labelled = _with_root(self.membership(), roots, "class_id", "component_id")
         return labelled.select("doc_id", "n_shingles", "component_id", "class_id")
 
@@ -275,6 +279,6 @@ def _with_root(rows: DataFrame, roots: DataFrame, key: str, name: str) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep the document with the smallest id of every component of :class:`JaccardJoin`, with all its columns."""
-    docs = identified(docs).rows
+    docs = identified(docs)
     copies = JaccardJoin(docs, threshold, width).components().where("doc_id <> component_id")
     return docs.join(settle(copies.select("doc_id")), "doc_id", "left_anti").select(docs["*"])

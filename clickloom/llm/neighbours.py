@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
 from clickloom.llm.arrays import as_matrix, matrix_column, ranges, run_bounds, run_heads
-from clickloom.llm.corpus import parts_for, settle
+from clickloom.llm.corpus import numbered_groups, parts_for, settle
 from clickloom.llm.cross_polytope import CrossPolytopeHash
 from clickloom.operators.skew import salted_join
 
@@ -70,7 +70,8 @@ def _shortlists(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[tup
         kth = np.partition(estimates, min(k, len(norms)) - 1, axis=1)[:, min(k, len(norms)) - 1]
         margin = 1e-12 * (norms.max() + np.square(some.values).sum(axis=1))
         pairs = np.argwhere(others & ~(estimates > (kth + margin)[:, None])).T
-        for rows, columns in np.array_split(pairs, pairs.shape[1] * some.values.shape[1] // TASK_COMPONENTS + 1, axis=1):
+        components = pairs.shape[1] * some.values.shape[1]
+        for rows, columns in np.array_split(pairs, components // TASK_COMPONENTS + 1, axis=1):
             distances = np.sqrt(np.square(some.values[rows] - candidates.values[columns]).sum(axis=1))
             yield some.ids[rows], candidates.ids[columns], distances
 
@@ -174,20 +175,32 @@ class NeighbourIndex:
                 return Calibration(int(probes), float(np.mean(needed <= probes)))
             limit *= 4
 
-    def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
-        k, width = self._k, self._width
-        sides = ((self._rows, "false"), (settle(self._with_buckets(queries, probes)), "true"))
-        entries = [rows.selectExpr("vec_id", "embedding", f"{asks} AS asks", "explode(buckets) AS bucket") for rows, asks in sides]
-        entries = extend(reduce(DataFrame.union, entries), tile="bucket")
+    def _cells(self, entries: DataFrame) -> GroupedData:
+        """Deal buckets out to cells of bounded size. A crowded bucket is first cut into a grid of tiles.
+
+        Each of its vectors goes to one row of that grid and each query to one column, so they meet once.
+        """
         parts = f"CAST(ceil(count_if({{}}) / {self._tile_rows}) AS int)"
-        sizes = entries.groupBy("bucket").agg(*named(rows=parts.format("NOT asks"), columns=parts.format("asks")))
-        crowded = settle(sizes.where("CAST(rows AS long) * columns > 1"))
-        cells = parts_for(self._spark, entries.count() * width, TASK_COMPONENTS)
+        grids = entries.groupBy("bucket").agg(*named(rows=parts.format("NOT asks"), columns=parts.format("asks")))
+        crowded = settle(grids.where("CAST(rows AS long) * columns > 1"))
+        cells = parts_for(self._spark, entries.count() * self._width, TASK_COMPONENTS)
+        tiled = extend(entries, tile="bucket")
         if tiles := crowded.agg(F.expr("sum(CAST(rows AS long) * columns)")).first()[0]:
-            split = salted_join(entries, crowded, ["bucket"]).fillna(1, ["rows", "columns"])
-            own, other = "pmod(hash(vec_id), if(asks, columns, rows))", "explode(sequence(0, if(asks, rows, columns) - 1))"
-            entries = extend(extend(split, other=other), tile=f"xxhash64(bucket, if(asks, other, {own}), if(asks, {own}, other))")
-            cells += 2 * tiles * self._tile_rows * width // TASK_COMPONENTS
+            spread = extend(
+                salted_join(entries, crowded, ["bucket"]).fillna(1, ["rows", "columns"]),
+                own="pmod(hash(vec_id), if(asks, columns, rows))",
+                other="explode(sequence(0, if(asks, rows, columns) - 1))",
+            )
+            tiled = extend(spread, tile="xxhash64(bucket, if(asks, other, own), if(asks, own, other))")
+            cells += 2 * tiles * self._tile_rows * self._width // TASK_COMPONENTS
+        dealt = tiled.selectExpr(f"CAST(pmod(hash(tile), {cells}) AS int) cell", "tile", "asks", "vec_id", "embedding")
+        return numbered_groups(dealt, "cell", cells)
+
+    def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
+        k, width = self._k, self._width
+
+        def entries(rows: DataFrame, asks: bool) -> DataFrame:
+            return rows.selectExpr("vec_id", "embedding", f"{asks} AS asks", "explode(buckets) AS bucket")
 
         def rerank(cell: pa.Table) -> pa.Table:
             vectors, tiles, asks = _Vectors.of(cell, width), cell["tile"].to_numpy(), cell["asks"].to_numpy()
@@ -196,8 +209,9 @@ class NeighbourIndex:
             pairs = ((vectors.take(rows[asks[rows]]), vectors.take(rows[~asks[rows]])) for rows in members)
             return _best_of((best for pair in pairs if len(pair[1].ids) for best in _shortlists(*pair, k)), k)
 
-        dealt = entries.selectExpr(f"CAST(pmod(hash(tile), {cells}) AS int) cell", "tile", "asks", "vec_id", "embedding")
-        return settle(_ranked(dealt.repartitionById(cells, "cell").groupBy("cell").applyInArrow(rerank, _FOUND), k))
+        probing = settle(self._with_buckets(queries, probes))
+        cells = self._cells(entries(self._rows, asks=False).union(entries(probing, asks=True)))
+        return settle(_ranked(cells.applyInArrow(rerank, _FOUND), k))
 
     def search(self, queries: DataFrame, probes: int) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and exact ``distance`` of each query's nearest candidates.

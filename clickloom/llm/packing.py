@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
-from clickloom.llm.corpus import settle, with_fields
+from clickloom.llm.corpus import numbered_groups, settle, with_fields
 
 # An item (a piece, or an underfull bin of the round before), its bin and place there, and whether the bin is done.
 _PLACES = "item long, size long, bin long, offset long, final boolean"
@@ -62,7 +62,7 @@ def _pack_round(items: DataFrame, capacity: int, groups: int, slack: int, first_
         )
 
     dealt = extend(items, draw="xxhash64(item)", group=f"CAST(pmod(xxhash64(item), {groups}) AS int)")
-    return settle(dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack, _PLACES))
+    return settle(numbered_groups(dealt, "group", groups).applyInArrow(pack, _PLACES))
 
 
 def _final_places(later: DataFrame, earlier: DataFrame) -> DataFrame:

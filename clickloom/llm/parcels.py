@@ -1,25 +1,45 @@
 """Shuffling very many small fixed-width records in few rows.
 
 A hash per word would cost more in Spark's row overhead than in data. A task therefore sends its
-records for one destination as a single compressed parcel.
+records for one destination as a single compressed parcel. Among millions of destinations a parcel
+would hold a record or two, so it is then addressed to a range of them, and a further shuffle pools
+the parcels of each range and splits them more finely.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from clickloom.llm.arrays import bounds_of, order_by, run_bounds
+from clickloom.functions import extend
+from clickloom.llm.arrays import bounds_of, order_by, portions, run_bounds
+from clickloom.llm.corpus import GROUPS_PER_TASK, numbered_groups, parts_for
 
 PARCELS = "destination int, records int, parcel binary"
+# Records are split at most this many ways at a time.
+FAN_OUT = 4_096
+
+_POOLED_RECORDS = 1_000_000
+_ADDRESS = np.dtype("<i4")
+
+
+def _as_bytes(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(-1, records.itemsize)
 
 
-def pack(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` per destination. Records keep their order."""
+def _compress(rows: np.ndarray, destinations: np.ndarray, span: int) -> pa.RecordBatch:
+    """One parcel per range of ``span`` destinations. Records that have further to go carry their address."""
+    if span > 1:
+        rows = np.hstack((rows, _as_bytes(destinations.astype(_ADDRESS))))
+        destinations = destinations // span
     order, codec = order_by(destinations), pa.Codec("zstd")
     destinations = destinations[order]
     bounds = run_bounds(destinations)
     # Stored byte plane by byte plane, the unused high bytes of ids and counts compress to nothing.
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0).T
+    planes = rows.take(order, axis=0).T
     parcels = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in zip(bounds, bounds[1:])]
     return pa.record_batch(
         {
@@ -30,16 +50,55 @@ def pack(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def by_destination(parcels: DataFrame, tasks: int) -> GroupedData:
-    """Group parcels for ``applyInArrow``, dealing the destinations out to ``tasks`` tasks in turn."""
-    return parcels.repartitionById(tasks, "destination").groupBy("destination")
-
-
-def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of all these parcels, one parcel after another."""
+def _decompress(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     bounds, codec = bounds_of(parcels["records"].to_numpy()), pa.Codec("zstd")
-    rows = np.empty((bounds[-1], layout.itemsize), np.uint8)
+    rows = np.empty((bounds[-1], width), np.uint8)
     for a, b, parcel in zip(bounds, bounds[1:], parcels["parcel"]):
-        planes = codec.decompress(parcel.as_buffer(), (b - a) * layout.itemsize)
-        rows[a:b] = np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T
-    return rows.view(layout).ravel()
+        planes = codec.decompress(parcel.as_buffer(), (b - a) * width)
+        rows[a:b] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    return rows
+
+
+@dataclass(frozen=True)
+class Route:
+    """Carries records of one ``layout`` to ``destinations`` groups that are numbered from 0."""
+
+    layout: np.dtype
+    destinations: int
+    fan_out: int = FAN_OUT
+
+    def _spans(self) -> list[int]:
+        """How many destinations a parcel stands for in each shuffle. The last is 1."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.destinations:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def pack(self, records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``PARCELS`` that send each record to its destination."""
+        return _compress(_as_bytes(records), destinations, self._spans()[0])
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The packed records as one group of parcels per ``destination``, for ``applyInArrow``."""
+        for span in self._spans()[1:]:
+            parcels = self._split(parcels, span)
+        return numbered_groups(parcels, "destination", self.destinations)
+
+    def unpack(self, parcels: pa.Table) -> np.ndarray:
+        """The records of delivered parcels, in no particular order."""
+        return _decompress(parcels, self.layout.itemsize).view(self.layout).ravel()
+
+    def _split(self, parcels: DataFrame, span: int) -> DataFrame:
+        """Repack parcels into ranges of ``span`` destinations. Many tasks share the work on one wider range."""
+        width = self.layout.itemsize
+
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for pooled in portions(batch["records"].to_numpy(), _POOLED_RECORDS):
+                    rows, addresses = np.hsplit(_decompress(batch[pooled], width + _ADDRESS.itemsize), [width])
+                    yield _compress(rows, addresses.copy().view(_ADDRESS).ravel(), span)
+
+        tasks = parts_for(parcels.sparkSession, self.destinations, GROUPS_PER_TASK)
+        lanes = math.ceil(tasks / math.ceil(self.destinations / (span * self.fan_out)))
+        laned = extend(parcels, task=f"destination * {lanes} + spark_partition_id() % {lanes}")
+        return laned.repartitionById(tasks, "task").sortWithinPartitions("destination").mapInArrow(repack, PARCELS)

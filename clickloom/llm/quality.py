@@ -25,10 +25,9 @@ _BYTE_KINDS = {
     "exclamation": b"!",
 }
 _LETTER_KINDS = 3
-_KIND_OF_BYTE = bytes(
-    next((kind for kind, members in enumerate(_BYTE_KINDS.values()) if byte in members), len(_BYTE_KINDS) + (byte == 32))
-    for byte in range(256)
-)
+_SYMBOL, _GAP = len(_BYTE_KINDS), len(_BYTE_KINDS) + 1
+_KINDS = {byte: kind for kind, members in enumerate(_BYTE_KINDS.values()) for byte in members} | {ord(" "): _GAP}
+_KIND_OF_BYTE = bytes(_KINDS.get(byte, _SYMBOL) for byte in range(256))
 
 STATISTICS = (
     "log_words",
@@ -71,7 +70,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     rolling = RollingHash(hashes)
     distinct, most_frequent = _repetition(owners(words.counts), hashes, count)
     rows, firsts = words.windows(2)
-    byte_counts = (reduce_lists(np.add, kinds == kind, words.text_bounds, np.int32) for kind in range(len(_BYTE_KINDS) + 1))
+    byte_counts = (reduce_lists(np.add, kinds == kind, words.text_bounds, np.int32) for kind in range(_GAP))
     return np.column_stack(
         [
             np.log1p(words.counts),
@@ -101,7 +100,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10
     weighted back to the labels' true shares. Null labels are ignored; without any, every score is one half.
     """
     examples, rates = labelled_texts(docs, labels, max_examples)
-    measured = examples.mapInArrow(_measure, "doc_id long, label int, statistics array<double>").toArrow().sort_by("doc_id")
+    measured = examples.mapInArrow(_measure, "doc_id long, label int, statistics array<double>")
+    measured = measured.toArrow().sort_by("doc_id")
     good = measured["label"].to_numpy()
     weights = 1 / np.where(good, rates.get(1, 1.0), rates.get(0, 1.0))
     return fit_trees(as_matrix(measured["statistics"], len(STATISTICS)), good, weights)
@@ -116,6 +116,7 @@ def score_quality(docs: DataFrame, model: FlatTrees) -> DataFrame:
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.probabilities(text_statistics(texts[rows])) for rows in text_slices(texts)]))
+        statistics = (text_statistics(texts[rows]) for rows in text_slices(texts))
+        return pa.array(np.concatenate([model.probabilities(some) for some in statistics]))
 
     return docs.withColumn("quality", quality("text"))

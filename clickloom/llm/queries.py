@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """One column of the label table as ``label``, without the held-out fifth."""
-    return read_table(spark, folder, "labels").where(f"NOT ({_LABEL_HELD_OUT})").selectExpr("doc_id", f"{column} AS label")
+    labels = read_table(spark, folder, "labels").where(f"NOT ({_LABEL_HELD_OUT})")
+    return labels.selectExpr("doc_id", f"{column} AS label")
 
 
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
@@ -81,11 +82,13 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of a benchmark item, and of which items."""
-    found = decontamination.find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     digests = named(
-        n_items="CAST(size(item_ids) AS long)", items_sha256="sha2(array_join(item_ids, ','), 256)", contaminated="n_hit > 0"
+        n_items="CAST(size(item_ids) AS long)",
+        items_sha256="sha2(array_join(item_ids, ','), 256)",
+        contaminated="n_hit > 0",
     )
-    return found.select("doc_id", "n_words", "n_hit", *digests)
+    return decontamination.find_contamination(docs, items).select("doc_id", "n_words", "n_hit", *digests)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickloom.llm.arrays import bounds_of, order_by, owners, ranges, run_bounds, run_heads, scramble
-from clickloom.llm.corpus import Corpus, parts_for
-from clickloom.llm.parcels import PARCELS, pack, unpack
+from clickloom.llm.arrays import bounds_of, order_by, owners, ranges, reduce_lists, run_bounds, run_heads, scramble
+from clickloom.llm.corpus import numbered_groups, text_parts
+from clickloom.llm.parcels import PARCELS, Route
 from clickloom.llm.words import CASELESS, RollingHash, Words
 
 BLOCK_TEXT_BYTES = 6 << 20
 
-_COUNT = np.dtype([("key", "<u4"), ("count", "<i8")])
+_COUNT = np.dtype([("key", "<u4"), ("count", "<i4"), ("block", "<i4")])
 _TOTAL = np.dtype([("key", "<u8"), ("count", "<i8")])
 
 
@@ -46,46 +46,45 @@ def shingle_sets(docs: pa.Table, width: int) -> ShingleSets:
     return ShingleSets(docs["doc_id"].to_numpy(), shingles[distinct], bounds_of(sizes))
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """Answer every block with the totals of those of its shingles that two or more documents hold."""
-    counts = unpack(parcels, _COUNT)
+def _add_up(counts: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
+    """The totals of the shingles that two or more documents hold, each with a block that counted it."""
     order = order_by(counts["key"])
     keys = counts["key"][order]
     bounds = run_bounds(keys)
-    totals = np.repeat(np.add.reduceat(counts["count"][order], bounds[:-1]), np.diff(bounds))
+    totals = np.repeat(reduce_lists(np.add, counts["count"][order], bounds, np.int64), np.diff(bounds))
     shared = totals > 1
     answers = np.empty(shared.sum(), _TOTAL)
-    answers["key"] = keys[shared].astype(np.uint64) | parcels["destination"][0].as_py() << 32
-    answers["count"] = totals[shared]
-    senders = np.repeat(parcels["block"].to_numpy(), parcels["records"].to_numpy())
-    return pa.table(pack(answers, senders[order[shared]]))
+    answers["key"], answers["count"] = keys[shared].astype(np.uint64) | (bucket << 32), totals[shared]
+    return answers, counts["block"][order[shared]]
 
 
 def with_document_frequencies(
-    corpus: Corpus, width: int, describe: Callable[[ShingleSets, np.ndarray], pa.Table], schema: str
+    docs: DataFrame, width: int, describe: Callable[[ShingleSets, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``describe`` to each block's sets and the corpus-wide document frequency of each of their shingles.
 
     Shingles are counted by bucket and 32 bits, so about one in 5,000 also gets another's count. Such a
     frequency is never too low, and it is the same wherever the shingle occurs.
     """
-    parts = parts_for(corpus.rows.sparkSession, corpus.text_bytes, BLOCK_TEXT_BYTES)
+    parts = text_parts(docs, BLOCK_TEXT_BYTES)
+    to_buckets, to_blocks = Route(_COUNT, parts), Route(_TOTAL, parts)
 
-    def count(docs: pa.Table) -> pa.Table:
-        keys = np.sort(shingle_sets(docs, width).shingles % (parts << 32))
+    def count(block: pa.Table) -> pa.Table:
+        keys = np.sort(shingle_sets(block, width).shingles % (parts << 32))
         bounds = run_bounds(keys)
         keys, counts = keys[bounds[:-1]], np.empty(len(bounds) - 1, _COUNT)
-        counts["key"], counts["count"] = keys & 0xFFFFFFFF, np.diff(bounds)
-        parcels = pa.table(pack(counts, keys >> 32))
-        return parcels.append_column("block", pa.repeat(docs["block"][0], len(parcels)))
+        counts["key"], counts["count"], counts["block"] = keys & 0xFFFFFFFF, np.diff(bounds), block["block"][0].as_py()
+        return pa.table(to_buckets.pack(counts, keys >> 32))
 
-    def look_up(docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        sets, totals = shingle_sets(docs, width), unpack(parcels, _TOTAL)
+    def add_up(parcels: pa.Table) -> pa.Table:
+        return pa.table(to_blocks.pack(*_add_up(to_buckets.unpack(parcels), parcels["destination"][0].as_py())))
+
+    def look_up(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        sets, totals = shingle_sets(block, width), to_blocks.unpack(parcels)
         places = pc.index_in(sets.shingles % (parts << 32), pa.array(totals["key"].copy()))
         return describe(sets, np.append(totals["count"], 1)[places.fill_null(-1).to_numpy()])
 
-    texts = corpus.rows.selectExpr(f"CAST(pmod(xxhash64(doc_id), {parts}) AS int) block", "CAST(doc_id AS long)", "text")
-    blocks = texts.repartitionById(parts, "block").groupBy("block")
-    counts = blocks.applyInArrow(count, f"{PARCELS}, block int").repartitionById(parts, "destination")
-    totals = counts.groupBy("destination").applyInArrow(_add_up, PARCELS).repartitionById(parts, "destination")
-    return blocks.cogroup(totals.groupBy("destination")).applyInArrow(look_up, schema)
+    texts = docs.selectExpr(f"CAST(pmod(xxhash64(doc_id), {parts}) AS int) block", "CAST(doc_id AS long)", "text")
+    blocks = numbered_groups(texts, "block", parts)
+    totals = to_buckets.deliver(blocks.applyInArrow(count, PARCELS)).applyInArrow(add_up, PARCELS)
+    return blocks.cogroup(to_blocks.deliver(totals)).applyInArrow(look_up, schema)

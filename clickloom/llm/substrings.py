@@ -17,20 +17,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import flat_lists, list_column, merge_intervals, order_by, owners, run_bounds, run_heads, scramble
-from clickloom.llm.corpus import identified, parts_for, settle, with_fields
-from clickloom.llm.parcels import PARCELS, by_destination, pack, unpack
+from clickloom.llm.arrays import (
+    flat_lists,
+    list_column,
+    merge_intervals,
+    order_by,
+    owners,
+    run_bounds,
+    run_heads,
+    scramble,
+)
+from clickloom.llm.corpus import identified, settle, text_parts, with_fields
+from clickloom.llm.parcels import PARCELS, Route
 from clickloom.llm.words import VERBATIM, WHITE_SPACE, RollingHash, Words, text_batches, text_slices
 
 # One bucket receives the windows of this much text: about a million, and four million at most.
 BUCKET_TEXT_BYTES = 8 << 20
 
-_WINDOW = np.dtype([("hash", "<u8"), ("check", "<u2"), ("doc_id", "<i8"), ("start", "<i4")])
+# A window that is yet to be compared has no ``stop``. With one, it is an interval already known to repeat.
+_WINDOW = np.dtype([("hash", "<u8"), ("check", "<u2"), ("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+_INTERVAL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 _SECOND_BASE = 0xD6E8FEB86659FD93
 _SPANS = "doc_id long, starts array<int>, stops array<int>"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
-# Destinations past the last bucket are blocks of documents. They receive intervals instead of windows.
-_INTERVAL = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+
+
+def _fingerprints(docs: pa.RecordBatch, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of these documents, and its bucket."""
+    words = Words(docs["text"], VERBATIM)
+    hashes, (texts, firsts) = words.hashes(), words.windows(width)
+    second = RollingHash(hashes, _SECOND_BASE).of(firsts, width)
+    windows = np.zeros(len(firsts), _WINDOW)
+    windows["hash"], windows["check"] = RollingHash(hashes).of(firsts, width), second >> 48
+    windows["doc_id"], windows["start"] = docs["doc_id"].to_numpy()[texts], firsts - words.bounds[texts]
+    return windows, ((second >> 16) & 0xFFFFFFFF) % buckets
 
 
 def _later_occurrences(windows: np.ndarray) -> np.ndarray:
@@ -39,57 +59,51 @@ def _later_occurrences(windows: np.ndarray) -> np.ndarray:
     order = order_by(leading_bits)
     heads = run_heads(leading_bits[order])
     alike = order[~(heads & np.roll(heads, -1))]
-    alike = alike[np.lexsort([windows[field][alike] for field in reversed(_WINDOW.names)])]
+    alike = alike[np.lexsort([windows[field][alike] for field in ("start", "doc_id", "check", "hash")])]
     later = np.zeros(len(windows), bool)
     later[alike] = ~run_heads(windows["hash"][alike], windows["check"][alike])
     return later
 
 
-def _merged(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    return np.rec.fromarrays(merge_intervals(doc_ids, starts, stops), dtype=_INTERVAL).view(np.ndarray)
-
-
-def _intervals(windows: np.ndarray, width: int) -> np.ndarray:
-    return _merged(windows["doc_id"], windows["start"], windows["start"] + width)
-
-
-def _spans_by_document(parcels: pa.Table) -> pa.Table:
-    pieces = unpack(parcels, _INTERVAL)
-    spans = _merged(*(pieces[field] for field in _INTERVAL.names))
-    bounds = run_bounds(spans["doc_id"])
-    lists = {f"{field}s": list_column(bounds, spans[field].copy()) for field in ("start", "stop")}
-    return pa.table({"doc_id": spans["doc_id"][bounds[:-1]], **lists})
+def _covered(repeats: np.ndarray, width: int, layout: np.dtype) -> np.ndarray:
+    """The maximal intervals that repeated windows and known intervals cover, sorted, as records of ``layout``."""
+    stops = np.maximum(repeats["stop"], repeats["start"] + width)
+    doc_ids, starts, stops = merge_intervals(repeats["doc_id"], repeats["start"], stops)
+    intervals = np.zeros(len(doc_ids), layout)
+    intervals["doc_id"], intervals["start"], intervals["stop"] = doc_ids, starts, stops
+    return intervals
 
 
 def repeated_spans(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """For each document with repeated windows, the ``starts`` and ``stops`` of the maximal intervals that they cover."""
+    """For each document with repeated windows, the ``starts`` and ``stops`` of the maximal intervals they cover."""
+    by_fingerprint, by_document = Route(_WINDOW, buckets), Route(_INTERVAL, buckets)
 
-    def block_of(intervals: np.ndarray) -> np.ndarray:
-        return buckets + scramble(intervals["doc_id"].astype(np.uint64)) % buckets
+    def home_of(intervals: np.ndarray) -> np.ndarray:
+        return scramble(intervals["doc_id"].astype(np.uint64)) % buckets
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            words = Words(batch["text"], VERBATIM)
-            hashes, (texts, firsts) = words.hashes(), words.windows(width)
-            second = RollingHash(hashes, _SECOND_BASE).of(firsts, width)
-            windows = np.empty(len(firsts), _WINDOW)
-            windows["hash"], windows["check"] = RollingHash(hashes).of(firsts, width), second >> 48
-            windows["doc_id"], windows["start"] = batch["doc_id"].to_numpy()[texts], firsts - words.bounds[texts]
+            windows, destinations = _fingerprints(batch, width, buckets)
             later = _later_occurrences(windows)
-            yield pack(windows[~later], (second[~later] >> 16 & 0xFFFFFFFF) % buckets)
-            settled = _intervals(windows[later], width)
-            yield pack(settled, block_of(settled))
+            settled = _covered(windows[later], width, _WINDOW)
+            yield by_fingerprint.pack(windows[~later], destinations[~later])
+            yield by_fingerprint.pack(settled, home_of(settled))
 
     def find_repeats(parcels: pa.Table) -> pa.Table:
-        if parcels["destination"][0].as_py() >= buckets:
-            return parcels
-        windows = unpack(parcels, _WINDOW)
-        found = _intervals(windows[_later_occurrences(windows)], width)
-        return pa.table(pack(found, block_of(found)))
+        windows = by_fingerprint.unpack(parcels)
+        found = _covered(windows[(windows["stop"] > 0) | _later_occurrences(windows)], width, _INTERVAL)
+        return pa.table(by_document.pack(found, home_of(found)))
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        spans = _covered(by_document.unpack(parcels), width, _INTERVAL)
+        bounds = run_bounds(spans["doc_id"])
+        lists = {f"{field}s": list_column(bounds, spans[field].copy()) for field in ("start", "stop")}
+        return pa.table({"doc_id": spans["doc_id"][bounds[:-1]], **lists})
 
-    sent = docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(fingerprint, PARCELS)
-    repeats = by_destination(sent, buckets).applyInArrow(find_repeats, PARCELS)
-    return by_destination(repeats, buckets).applyInArrow(_spans_by_document, _SPANS)
+    # In a fixed order, a task that is run again after a loss settles and sends the same windows as before.
+    texts = docs.selectExpr("CAST(doc_id AS long)", "text").sortWithinPartitions("doc_id")
+    repeats = by_fingerprint.deliver(texts.mapInArrow(fingerprint, PARCELS)).applyInArrow(find_repeats, PARCELS)
+    return by_document.deliver(repeats).applyInArrow(merge, _SPANS)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.StructArray:
@@ -130,8 +144,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], starts[rows], stops[rows]) for rows in text_slices(texts)])
 
-    docs, text_bytes = identified(docs)
-    spans = settle(repeated_spans(docs, width, parts_for(docs.sparkSession, text_bytes, BUCKET_TEXT_BYTES)))
+    docs = identified(docs)
+    spans = settle(repeated_spans(docs, width, text_parts(docs, BUCKET_TEXT_BYTES)))
     marked = docs.select("doc_id", F.struct("*").alias("row")).join(spans.hint("shuffle_hash"), "doc_id", "left")
     result = cut("row.text", *(F.expr(f"coalesce({edges}, array())") for edges in ("starts", "stops")))
     return with_fields(marked, result, _CUT, base="row")

@@ -50,7 +50,8 @@ class TextEncoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _flatten(self._ids([(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]))
+        encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+        return _flatten(self._ids([text.decode(errors="replace") for text in encoded]))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts, VERBATIM)
@@ -60,7 +61,8 @@ class TextEncoder:
             self._known.clear()
         self._learn([word for word in distinct if word not in self._known])
         ids, counts = _flatten(list(map(self._known.__getitem__, distinct)))
-        return ids[ranges(bounds_of(counts)[numbers], counts[numbers])], reduce_lists(np.add, counts[numbers], words.bounds)
+        starts, counts = bounds_of(counts)[numbers], counts[numbers]
+        return ids[ranges(starts, counts)], reduce_lists(np.add, counts, words.bounds)
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words. Plain ones share the work with their variants in case and punctuation."""

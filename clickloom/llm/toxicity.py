@@ -197,7 +197,11 @@ def _fit_weights(examples: DataFrame, rates: Mapping[int, float], start: Lexicon
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, start: Lexicon = BASIC_ENGLISH, max_examples: int = 60_000, max_terms: int = 5_000
+    docs: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = BASIC_ENGLISH,
+    max_examples: int = 60_000,
+    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweight ``start`` from the documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
@@ -209,6 +213,7 @@ def learn_lexicon(
     if not rates:
         return start
     examples = settle(examples)
-    candidates = Lexicon(dict.fromkeys(_telling_terms(examples, max_terms), 0.0) | dict(start.weights), start.exceptions)
+    new_terms = dict.fromkeys(_telling_terms(examples, max_terms), 0.0)
+    candidates = Lexicon(new_terms | dict(start.weights), start.exceptions)
     weights = zip(candidates.weights, _fit_weights(examples, rates, candidates).round(3).tolist())
     return Lexicon({term: weight for term, weight in weights if weight > 0}, start.exceptions)

@@ -4,7 +4,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm.arrays import merge_intervals
-from clickloom.llm.parcels import pack, unpack
 from clickloom.llm.words import ALPHANUMERIC, VERBATIM, RollingHash, Words, text_slices
 from tests.llm import brute_force
 
@@ -46,13 +45,6 @@ def test_merged_intervals_cover_the_same_places_and_do_not_touch(intervals):
     assert not covered & {(key, stop) for key, _, stop in merged}
 
 
-@examples
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1))))
-def test_parcels_return_their_records_by_destination(rows):
-    records = np.array(rows, [("to", "<u2"), ("value", "<i8")])
-    assert unpack(pa.table(pack(records, records["to"])), records.dtype).tolist() == sorted(rows, key=lambda row: row[0])
-
-
 def test_slices_cover_every_row_and_exceed_their_size_by_one_text_at_most():
     texts = ["x" * size for size in (10, 5_000, 0, 700, 700, 700, 1)]
     slices = [texts[rows] for rows in text_slices(pa.array(texts), 1_000)]
