@@ -35,7 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.expr("if(n_removed > 0, length(text), row.n_chars)")
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(*(value.alias(name) for name, value in columns.items()))
+    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def filter_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
