@@ -84,7 +84,9 @@ class SlicedJob(StreamJob):
     def _writer(self) -> DataStreamWriter:
         """The clock's ticks go along as rows without a session, and the raw messages go past the aggregation."""
         messages, ticks, delay = self._topic.stream(), self._clock.stream(), f"{self._grace_seconds} seconds"
-        events = decode_messages(messages)
+        # Spark leaves the ticks out of a batch that has none. The state's schema must not change with that,
+        # so the one column that is never null in a message is declared nullable, as it is in a tick.
+        events = extend(decode_messages(messages), price="nullif(price, double('NaN'))")
         if self._topic.batch_limit:
             timed = ticks.withWatermark("arrived_at", delay).unionByName(events, allowMissingColumns=True)
         else:
