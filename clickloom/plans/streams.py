@@ -20,7 +20,7 @@ from clickloom.streaming.dashboard import DashboardMetrics, LiveActivity, Sessio
 from clickloom.streaming.features import ProfiledSessions, RunningFeatures, WindowFeatures
 from clickloom.streaming.job import Job
 from clickloom.streaming.offsets import BACKLOG_BATCH_ROWS, EventArchive, NewMessageCounts, OffsetLedger
-from clickloom.streaming.replay import replay, waves
+from clickloom.streaming.replay import replay
 from clickloom.streaming.slices import ScoredSlices, SliceFeatures, SliceScorer, WallClockScorer
 
 

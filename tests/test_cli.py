@@ -37,8 +37,9 @@ def test_from_a_file_through_the_topic_and_the_log_to_the_dashboard(run, exports
     replayed = run("replay", exports=exports, models=tiny, log=log)
     assert (replayed["total_events"], replayed["avg_buy_prob"]) == (2, metrics["avg_buy_prob"])
     # The replayed rows are stamped with their events' times, which are long past by the real clock.
-    idle = metrics | {"recent_views": 0, "recent_purchases": 0}
-    assert idle != metrics
+    # By those times the purchase ties with a view, and the view counts as the later.
+    idle = metrics | {"total_purchases": 0, "recent_views": 0, "recent_purchases": 0}
+    assert run("dashboard", log=log, payload=tmp_path / "payload.json") == idle | {"recent_views": 2}
     assert run("dashboard", log=log, payload=tmp_path / "payload.json", as_of="now") == idle
     assert run("live-dashboard", **live, as_of="now") == idle
 
