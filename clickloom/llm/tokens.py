@@ -1,94 +1,103 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from clickloom.llm.arrays import bounds_of, byte_strings, owners, ranges, reduce_lists
-from clickloom.llm.words import VERBATIM, Words, text_batches
+from clickloom.llm.words import VERBATIM, Words, number_distinct, text_batches
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_REMEMBERED_WORDS = 800_000
-_WORDS_PER_CALL = 200
+# A worker remembers words in a table of this many slots and their ids in one array, 64 MB each.
+_WORD_SLOTS = 1 << 22
+_REMEMBERED_IDS = 1 << 24
+_WORD = np.dtype([("hash", "<u8"), ("start", "<i4"), ("count", "<i4")])
+_TEXTS_PER_CALL = 256
 # Latin-1 letters, then punctuation that a word-level tokenizer splits off.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)$"
 _PROBE = "It's  THE Café,\tthe café!!\n 42 x.y (Ünï) é? a.,;:!?#$%&* b"
 
+# All ids, one text after another, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` tokenizer gives, for whole columns.
 
-    A tokenizer that marks word ends and ignores case and white space encodes every word on its own.
-    Each distinct word is then encoded once and remembered, which is about ten times faster. Any other
-    tokenizer gets the whole texts.
+    A tokenizer that marks word ends and ignores case and white space encodes every word on its own. Each
+    distinct word is then encoded once and remembered by its 64-bit hash, which is many times faster. Any
+    other tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._known = tokenizer, {}
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
-        if suffix:
-            self._ends_word[[id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        probe = pa.array([_PROBE])
-        self.by_word = bool(suffix) and np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, one text after another, and how many each text has. Null is the empty text."""
-        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return _flatten(self._ids([text.decode(errors="replace") for text in encoded]))
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        self._tokenizer = tokenizer
+        self._forget()
+        probe, self.by_word = pa.array([_PROBE]), bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+        self.by_word &= np.array_equal(self.encode(probe)[0], self._encode_whole(probe)[0])
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """Null is the empty text."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        return self._look_up(texts, self._encode_variants) if self.by_word else self._encode_whole(texts)
+
+    def _forget(self) -> None:
+        self._words, self._ids = np.zeros(_WORD_SLOTS, _WORD), np.empty(0, ID_TYPE)
+
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        ids, counts = [np.empty(0, ID_TYPE)], []
+        for some in batched(texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in some]
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
+            counts += map(len, lists)
+        return np.concatenate(ids), np.array(counts, np.int64)
+
+    def _encode_variants(self, words: pa.Array) -> Encoded:
+        """A plain word shares the work with its variants in case and punctuation."""
+        words = words.view(pa.string())
+        parts = pc.ascii_lower(pc.replace_substring_regex(words, _PLAIN_WORD, r"\1 \2"))
+        return self._look_up(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parts, words), self._encode_whole)
+
+    def _look_up(self, texts: pa.Array, learn: Callable[[pa.Array], Encoded]) -> Encoded:
+        """Encode word by word from memory, asking ``learn`` once for each word that is not there."""
         words = Words(texts, VERBATIM)
-        encoded = words.strings().dictionary_encode()
-        distinct, numbers = encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids, counts = _flatten(list(map(self._known.__getitem__, distinct)))
-        starts, counts = bounds_of(counts)[numbers], counts[numbers]
-        return ids[ranges(starts, counts)], reduce_lists(np.add, counts, words.bounds)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Plain ones share the work with their variants in case and punctuation."""
-        known, plain, others = self._known, [], set()
-        for word in words:
-            if match := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-                plain.append((word, match[1].lower().encode(), match[2].encode()))
-            else:
-                others.add(word)
-        others.update(marks for _, _, marks in plain if marks not in known)
-        stems = list({stem for _, stem, _ in plain if stem not in known})
-        for first in range(0, len(stems), _WORDS_PER_CALL):
-            some = stems[first : first + _WORDS_PER_CALL]
-            (ids,) = self._ids([b" ".join(some).decode()])
-            cuts = ((np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize).tolist()
-            if len(cuts) == len(some):
-                known.update(zip(some, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
-            else:
-                others.update(some)
-        known.update(zip(others, self._ids([word.decode(errors="replace") for word in others])))
-        known.update([(word, known[stem] + known[marks]) for word, stem, marks in plain])
-
-
-def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID_TYPE), sizes // ID_TYPE.itemsize
+        hashes = words.hashes()
+        slots = (hashes % _WORD_SLOTS).view(np.int64)
+        entries = self._words.take(slots)
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+
+        numbers, examples = number_distinct(hashes[unknown])
+        new = unknown[examples]
+        ids, counts = learn(words.strings(new))
+        learned = np.rec.fromarrays((hashes[new], len(self._ids) + bounds_of(counts)[:-1], counts), dtype=_WORD)
+        self._ids = np.concatenate((self._ids, ids))
+        self._words[slots[new]], entries[unknown] = learned, learned[numbers]
+
+        counts = entries["count"].astype(np.int64)
+        return self._ids[ranges(entries["start"], counts)], reduce_lists(np.add, counts, words.bounds)
+
+
+def _worker_encoder(shared: SimpleNamespace) -> TextEncoder:
+    """The encoder for a broadcast definition. It stays with that value, so a worker keeps it between tasks."""
+    if shared.encoder is None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(shared.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        shared.encoder = TextEncoder(tokenizer)
+    return shared.encoder
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -100,13 +109,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     if capacity < 1 or Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"need a positive capacity and a tokenizer of at most {MAX_TOKENIZER_BYTES} bytes")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_batches(batches):
-            encoder = encoder or TextEncoder(_single_threaded(definition.value))
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = _worker_encoder(shared.value).encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-counts // capacity)
             rows, numbers = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -122,12 +130,3 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             )
 
     return docs.selectExpr("CAST(doc_id AS long)", "text").mapInArrow(tokenize, PIECES)
-
-
-def _single_threaded(definition: str) -> Tokenizer:
-    """Load a tokenizer that keeps to its task's one core and never truncates or pads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickloom.llm import packing, queries
+from clickloom.llm import packing, queries, tokens
 from clickloom.llm.packing import assemble_sequences, best_fit, pack_pieces
 from clickloom.llm.tokens import ID_TYPE, TextEncoder, token_pieces
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts, with_clashes
@@ -45,6 +45,15 @@ def test_columns_get_the_ids_that_the_tokenizer_gives_each_text(name, by_word):
     check()
 
 
+def test_words_that_crowd_each_other_out_of_memory_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_WORD_SLOTS", 7)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 300)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = TextEncoder(tokenizer)
+    for text in (f"The café, the Café. {prose(number, 50, 40)}" for number in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_query_holds_every_token_in_nearly_the_fewest_sequences(spark, small):
     packed, tokenizer = queries.packed_documents(spark, small).toPandas(), Tokenizer.from_file(tokenizer_file())
     expected = []
