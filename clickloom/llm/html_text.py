@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 # A further region is content if it has this share of the dense text of the largest one.
 _REGION_SHARE = 0.3
+# So many lines of links in a row are a menu, even within a region.
+_MENU_LINES = 3
 
 
 @dataclass(eq=False, slots=True)
@@ -64,6 +67,9 @@ class _Element:
     furniture: "_Element | None" = field(default=None, repr=False)
     unseen: bool = False
 
+    def encloses(self, other: "_Element") -> bool:
+        return self is not other and self.first <= other.first and other.stop <= self.stop
+
 
 class _Line(NamedTuple):
     text: str
@@ -72,6 +78,14 @@ class _Line(NamedTuple):
     is_heading: bool
     inside: _Element
 
+    @property
+    def container(self) -> _Element:
+        return self.inside if self.inside.tag in _CONTAINERS else self.inside.container
+
+    @property
+    def is_prose(self) -> bool:
+        return self.is_heading or 2 * self.link_chars < len(self.text)
+
 
 class _LineReader(HTMLParser):
     """Turns parser events into lines. It keeps the open elements, not a document tree."""
@@ -179,7 +193,7 @@ def _region_of(line: _Line) -> _Element:
     """The line's article, or else the nearest container that holds more than this line."""
     if line.inside.article:
         return line.inside.article
-    region = line.inside if line.inside.tag in _CONTAINERS else line.inside.container
+    region = line.container
     while region.container and region.stop - region.first < 2 and region.tag != "main":
         region = region.container
     return region
@@ -203,30 +217,59 @@ def _without_furniture(lines: list[_Line]) -> list[bool]:
     return [line.inside.furniture is wrapper for line in lines]
 
 
-def _content(lines: list[_Line]) -> list[str]:
-    eligible = _without_furniture(lines)
-    own_chars = [max(len(line.text) - line.link_chars, 0) * ok for line, ok in zip(lines, eligible)]
+def _dense_chars(lines: list[_Line], eligible: list[bool]) -> list[int]:
+    """Each line's characters outside links if its smoothed text-to-tag ratio lies in the upper cluster, else 0."""
+    chars = np.array([max(len(line.text) - line.link_chars, 0) for line in lines]) * eligible
     # Logarithms keep one very long paragraph from forming the upper cluster alone.
-    ratios = np.log1p([chars / max(line.tags, 1) for line, chars in zip(lines, own_chars)])
-    dense = upper_cluster(smooth(ratios)) & (ratios > 0) | (ratios == ratios.max()) & (ratios > 0)
-
-    regions, dense_chars = [_region_of(line) for line in lines], Counter()
-    for number in np.flatnonzero(dense):
-        dense_chars[regions[number]] += own_chars[number]
-    articles = Counter({region: chars for region, chars in dense_chars.items() if region.tag in ("article", "main")})
-    if articles.total() >= _REGION_SHARE * dense_chars.total():
-        dense_chars = articles
-    least = _REGION_SHARE * max(dense_chars.values(), default=0)
-
-    extents = {}
+    ratios = np.log1p(chars / np.maximum([line.tags for line in lines], 1))
+    return (chars * (upper_cluster(smooth(ratios)) | (ratios == ratios.max()))).tolist()
+
+
+def _content_regions(lines: list[_Line], regions: list[_Element], dense_chars: list[int]) -> set[_Element]:
+    """The regions that hold much of the dense text, preferring those that the page marks as its article."""
+    sizes, direct = Counter(), Counter()
+    for line, region, chars in zip(lines, regions, dense_chars):
+        if chars:
+            sizes[region] += chars
+            direct[region] += chars * (line.container is region)
+    articles = Counter({region: size for region, size in sizes.items() if region.tag in ("article", "main")})
+    if articles.total() >= _REGION_SHARE * sizes.total():
+        sizes = articles
+    if not sizes:
+        return set()
+    # Boxes of one line each around the largest region are the page's frame, so they do not add up.
+    ((largest, most),) = sizes.most_common(1)
+    counted = {region: direct[region] if region.encloses(largest) else size for region, size in sizes.items()}
+    return {region for region, size in counted.items() if size >= _REGION_SHARE * most}
+
+
+def _opening(lines: list[_Line], region: _Element, start: int) -> int:
+    """Where a region's text begins: at a title, perhaps with a lead, if that stands just above a plain container."""
+    if region.tag not in ("article", "main"):
+        for number in reversed(range(start)):
+            if lines[number].container is not region.container or not lines[number].is_prose:
+                break
+            if lines[number].is_heading:
+                return number
+    return start
+
+
+def _content(lines: list[_Line]) -> list[str]:
+    eligible, regions = _without_furniture(lines), [_region_of(line) for line in lines]
+    chosen, extents = _content_regions(lines, regions, _dense_chars(lines, eligible)), {}
     for number, (line, region) in enumerate(zip(lines, regions)):
-        is_prose = eligible[number] and (line.is_heading or 2 * own_chars[number] > len(line.text))
-        if is_prose and region in dense_chars and dense_chars[region] >= least:
+        if region in chosen and eligible[number] and line.is_prose:
             extents[region] = (extents.get(region, (number,))[0], number + 1)
-    kept = np.zeros(len(lines), bool)
-    for start, stop in extents.values():
-        kept[start:stop] = True
-    return [line.text for line, keep, ok in zip(lines, kept, eligible) if keep and ok]
+    inside = np.zeros(len(lines), bool)
+    for region, (start, stop) in extents.items():
+        inside[_opening(lines, region, start) : stop] = True
+
+    blocks = []
+    for is_prose, run in groupby((lines[n] for n in np.flatnonzero(inside & eligible)), lambda line: line.is_prose):
+        texts = [line.text for line in run]
+        if is_prose or len(texts) < _MENU_LINES:
+            blocks += texts
+    return blocks
 
 
 def main_text(html: str | None) -> str:

@@ -36,6 +36,9 @@ LAYOUTS = {
     "furniture in the article": "<article class='post tag-social'><header>"
     + STORY.replace("</h1>", f"</h1></header><div class='ad'>{CHATTER}</div><p hidden>x</p><!-- <p>y</p> -->")
     + f"{LINKS}<div id=comments>{CHATTER}</div></article>",
+    "unnamed boxes around a short article": f"<div>{prose(7, 40)}</div>{LINKS}<div>{STORY}</div><div>{prose(8, 40)}",
+    "a title above the body": f"{LINKS}<div>{STORY.replace('</h1>', '</h1><div>')}</div></div>{LINKS}",
+    "a list of links in the article": f"<div>{STORY.replace('<p>Short', f'{LINKS}<p>Short')}</div>",
     "teasers": f"<article>{STORY}</article><article><h2><a href=x>More</a></h2><p>{prose(6, 20)}</p></article>",
 }
 
@@ -57,10 +60,11 @@ def test_smoothing_lifts_a_short_line_between_long_ones_into_the_upper_cluster()
 
 
 TAGS = "p div article nav form td li a b h1 br script svg button html".split()
+MARKUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&\n\x00", "word ", "<![", "<!--"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"<>&\n\x00", "word ", "<![", "<!--"])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
