@@ -8,8 +8,8 @@ out before any intersection is counted.
    too, and one whose prefix has none of them is done. Equal sets merge into one class.
 2. Each prefix token elects an *anchor*, the most typical set that holds it. The sets of all tokens
    with one anchor form a neighbourhood, so every candidate pair meets in one without being a row.
-3. Neighbourhoods are joined in tiles of bounded size: positional bound, the further orders, and
-   then the exact intersection.
+3. Neighbourhoods are joined in tiles, of bounded size and no larger than a task's fair share:
+   positional bound, the further orders, and then the exact intersection.
 4. Tiles of one neighbourhood are compared with each other last. When only components are wanted,
    sets that already reach the anchor are not compared again, so a huge group of near copies costs
    work in proportion to its size.
@@ -39,10 +39,10 @@ from clickloom.llm.arrays import (
     scramble,
 )
 from clickloom.llm.components import connected_components
-from clickloom.llm.corpus import identified, settle
+from clickloom.llm.corpus import identified, parts_for, settle
 from clickloom.llm.shingles import ShingleSets, with_document_frequencies
 from clickloom.llm.words import number_distinct
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import Lookup, salted_join
 
 # Bit k of a shingle's mark says that it lies in the set's prefix under order k.
 _SETS = (
@@ -53,6 +53,8 @@ _MAX_ORDERS = 6
 _PRESENT = 1 << _MAX_ORDERS
 # What a set costs in a tile besides its shingles. It keeps a tile of tiny sets from holding too many pairs.
 _SET_WEIGHT = 100
+# Smaller tiles would cost more to set up than to join.
+_MIN_TILE_SHINGLES = 10_000
 
 
 @dataclass(frozen=True)
@@ -179,8 +181,8 @@ class JaccardJoin:
     Words are runs without ASCII white space, with A-Z lower-cased; shingles compare by 64-bit hash. A
     text of fewer words is one shingle. A null or wordless text has the empty set and no link, and an
     empty table gives no rows. Only ``doc_id`` and ``text`` are read; see :func:`identified` for null and
-    repeated ids. ``orders`` and ``tile_shingles`` (about half of what one task holds at a time) change
-    the work but never the result.
+    repeated ids. ``orders`` and ``tile_shingles`` (about half of the most that one task holds at a time)
+    change the work but never the result.
     """
 
     def __init__(
@@ -192,9 +194,15 @@ class JaccardJoin:
         self._sets = settle(with_document_frequencies(identified(docs), width, self._filters.describe, _SETS))
         self._classes = settle(self._sets.where("prefix > 0").groupBy("digest").agg(*named(class_id="min(doc_id)")))
         self._members = settle(self._neighbourhoods())
-        parts = named(parts=f"CAST(ceil(sum(weight) / {tile_shingles}) AS int)")
-        self._split = settle(self._members.groupBy("anchor").agg(*parts).where("parts > 1"))
-        self._any_split, self._tile_shingles = not self._split.isEmpty(), tile_shingles
+        total = self._members.agg(F.sum("weight")).first()[0] or 0
+        fair_share = total // parts_for(docs.sparkSession, total, tile_shingles)
+        self._tile_shingles = min(max(fair_share, _MIN_TILE_SHINGLES), tile_shingles)
+        sizes = self._members.groupBy("anchor").agg(*named(parts=self._parts_of("true")))
+        self._split = Lookup(sizes.where("parts > 1"), ["anchor"])
+
+    def _parts_of(self, condition: str) -> str:
+        """An aggregate: into how many parts the members that meet the condition have to be divided."""
+        return f"int(least(ceil(sum(if({condition}, weight, 0)) / {self._tile_shingles}), count_if({condition})))"
 
     def _neighbourhoods(self) -> DataFrame:
         """``anchor``, ``doc_id`` and ``weight`` for each class that shares a prefix token with another."""
@@ -224,9 +232,7 @@ class JaccardJoin:
 
     def _within_parts(self) -> DataFrame:
         """Every part of a neighbourhood as one tile, each with the anchor, through which the parts connect."""
-        members = extend(self._members, parts="1")
-        if self._any_split:
-            members = salted_join(self._members, self._split, ["anchor"]).fillna(1, "parts")
+        members = self._split.attach(self._members).fillna(1, "parts")
         rows = "explode(if(doc_id = anchor, sequence(0, parts - 1), array(pmod(hash(doc_id), parts))))"
         return extend(extend(members, row=rows), column="row", probes="true", indexed="true", component_id="doc_id")
 
@@ -236,9 +242,8 @@ class JaccardJoin:
         Open members fill the first parts and settled ones the rest. There is a tile for every open part
         with itself and with each later part.
         """
-        parts = f"CAST(ceil(coalesce(sum(weight) FILTER (WHERE {{}}), 0) / {self._tile_shingles}) AS int)"
-        counts = named(n_open=parts.format("NOT settled"), n_settled=parts.format("settled"))
-        sized = salted_join(members, members.groupBy("anchor").agg(*counts), ["anchor"]).where("n_open > 0")
+        counts = named(n_open=self._parts_of("NOT settled"), n_settled=self._parts_of("settled"))
+        sized = Lookup(members.groupBy("anchor").agg(*counts), ["anchor"]).attach(members).where("n_open > 0")
         placed = extend(sized, part="if(settled, n_open + pmod(hash(doc_id), n_settled), pmod(hash(doc_id), n_open))")
         paired = extend(placed, other="explode(sequence(0, if(settled, n_open, n_open + n_settled) - 1))")
         roles = {"probes": "part <= other", "indexed": "part >= other"}
@@ -263,11 +268,12 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """:meth:`membership` with ``component_id``: the smallest ``doc_id`` reachable by links, or its own."""
         roots = connected_components(self._spanning_links(self._within_parts()))
-        if self._any_split:
-            members = self._members.join(self._split.select("anchor"), "anchor", "left_semi")
+        if not self._split.rows.isEmpty():
+            members = self._split.attach(self._members).where("parts > 1")
             members = _with_root(_with_root(members, roots, "doc_id", "component_id"), roots, "anchor", "anchor_root")
-            tiles = self._between_parts(settle(extend(members, settled="component_id = anchor_root")))
-            roots = connected_components(roots.union(self._spanning_links(tiles)))
+            members = settle(extend(members, settled="component_id = anchor_root"))
+            if not members.where("NOT settled").isEmpty():
+                roots = connected_components(roots.union(self._spanning_links(self._between_parts(members))))
         labelled = _with_root(self.membership(), roots, "class_id", "component_id")
         return labelled.select("doc_id", "n_shingles", "component_id", "class_id")
 
