@@ -1,6 +1,7 @@
 """Table-level helpers that the operators share: identity, sizing, stored steps and bounded samples."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from clickloom.functions import named
 from clickloom.session import SEED, session_settings
-from clickloom.sources.storage import materialize
+from clickloom.sources.storage import materialize, scratch_folder, scratch_scope
 
 MAX_LABELLED_ROWS = 1_000_000
 # A task holds one group at a time, and works through up to this many.
@@ -56,10 +57,24 @@ def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
     return rows.repartitionById(tasks, column).groupBy(column)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Store a step in the shared folder and free the shuffle files that produced it."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+def settle_last(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation, and remove the steps that it stored on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return settle(compute(), folder)
+
+
+def without_documents(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The :func:`identified` documents with all their columns, except those whose ``doc_id`` ``find`` returns."""
+    docs = identified(docs)
+    unwanted = settle_last(docs.sparkSession, lambda: find(docs).select("doc_id"))
+    return docs.join(unwanted, "doc_id", "left_anti").select(docs["*"])
 
 
 def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> tuple[DataFrame, dict]:

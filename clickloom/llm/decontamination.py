@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
 from clickloom.llm.arrays import bounds_of, list_column, merge_intervals, owners, ranges, scramble
-from clickloom.llm.corpus import identified, settle
+from clickloom.llm.corpus import identified, settle, without_documents
 from clickloom.llm.words import ALPHANUMERIC, RollingHash, Words, text_batches
 from clickloom.operators.skew import salted_join
 
@@ -183,6 +183,4 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Keep, with all their columns, the documents in which :func:`find_contamination` finds nothing."""
-    docs = identified(docs)
-    contaminated = find_contamination(docs, items, window).where("n_hit > 0")
-    return docs.join(settle(contaminated.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+    return without_documents(docs, lambda rows: find_contamination(rows, items, window).where("n_hit > 0"))

@@ -39,7 +39,7 @@ from clickloom.llm.arrays import (
     scramble,
 )
 from clickloom.llm.components import connected_components
-from clickloom.llm.corpus import identified, parts_for, settle
+from clickloom.llm.corpus import identified, parts_for, settle, without_documents
 from clickloom.llm.shingles import ShingleSets, with_document_frequencies
 from clickloom.llm.words import number_distinct
 from clickloom.operators.skew import Lookup, salted_join
@@ -285,6 +285,8 @@ def _with_root(rows: DataFrame, roots: DataFrame, key: str, name: str) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Keep the document with the smallest id of every component of :class:`JaccardJoin`, with all its columns."""
-    docs = identified(docs)
-    copies = JaccardJoin(docs, threshold, width).components().where("doc_id <> component_id")
-    return docs.join(settle(copies.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return JaccardJoin(rows, threshold, width).components().where("doc_id <> component_id")
+
+    return without_documents(docs, copies)

@@ -13,6 +13,7 @@ from clickloom.llm.arrays import as_matrix, matrix_column, owners, reduce_lists,
 from clickloom.llm.boosted_trees import FlatTrees, fit_trees
 from clickloom.llm.corpus import labelled_texts
 from clickloom.llm.words import VERBATIM, RollingHash, Words, text_batches, text_slices
+from clickloom.sources.storage import scratch_scope
 
 # The kinds of bytes whose shares of a text's words are measured. All others count as symbols.
 _BYTE_KINDS = {
@@ -93,6 +94,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("statistics", matrix_column(text_statistics(batch["text"])))
 
 
+@scratch_scope()
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> FlatTrees:
     """Fit the trees to the documents that ``labels`` (``doc_id``, ``label``) marks 1 for good or 0 for bad.
 

@@ -20,6 +20,7 @@ from clickloom.llm.arrays import flat_lists, list_column, owners, scramble
 from clickloom.llm.corpus import labelled_texts, settle
 from clickloom.llm.folding import fold
 from clickloom.llm.words import VERBATIM, Words, number_distinct, text_batches, text_slices
+from clickloom.sources.storage import scratch_scope
 
 THRESHOLD = 0.5
 
@@ -196,6 +197,7 @@ def _fit_weights(examples: DataFrame, rates: Mapping[int, float], start: Lexicon
     return weights
 
 
+@scratch_scope()
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,

@@ -38,11 +38,13 @@ def test_every_stage_takes_out_its_planted_case_and_nothing_else(spark, small):
     assert rows_of(corpus_pipeline.pack_sequences(spark, docs, small), "doc_id") == [(1,), (5,), (8,), (9,)]
 
 
-def test_the_whole_pipeline_packs_most_of_the_sample_corpus(spark, tiny):
+def test_the_whole_pipeline_packs_most_of_the_sample_corpus(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.storage.shared_folder", lambda spark: str(tmp_path))
     packed, docs = corpus_pipeline.run(spark, tiny).toPandas(), stored(tiny, "documents")
     kept = docs[docs.doc_id.isin(packed.doc_id)]
     assert kept.text.is_unique and 0.7 * len(docs) < len(kept) < len(docs)
     assert packed.groupby("sequence_id").length.sum().max() <= queries.SEQUENCE_TOKENS
+    assert len(list(tmp_path.iterdir())) == len(corpus_pipeline.STAGES)
 
 
 def test_an_empty_table_passes_every_stage(spark, tiny):
