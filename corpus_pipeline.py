@@ -6,10 +6,12 @@ benchmark. Null and empty texts pass every filter, and an empty table stays empt
 on, rows without an id are left out and rows that share one count as a single document.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import settle
+from clickloom.llm.corpus import settle_last
 from clickloom.llm.decontamination import drop_contaminated
 from clickloom.llm.jaccard import drop_near_duplicates
 from clickloom.llm.queries import packing_plan, read_table, training_labels
@@ -62,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_last(spark, partial(stage, spark, docs, sf_dir))
     return docs
