@@ -224,7 +224,9 @@ class JaccardJoin:
             links = np.hstack([np.empty((4, 0), np.int64), *_tile_links(sets, filters, spanning)])
             return pa.table(list(links), names)
 
-        sets = self._sets.where("prefix > 0").drop("digest", "prefix")
+        # Most sets are exact copies or in no tile, and need not be shuffled.
+        needed = Lookup(extend(tiles.select("doc_id").distinct(), needed="true"), ["doc_id"])
+        sets = needed.attach(self._sets.where("prefix > 0")).where("needed").drop("digest", "prefix", "needed")
         return settle(tiles.join(sets, "doc_id").groupBy("anchor", "row", "column").applyInArrow(join, _LINKS))
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
