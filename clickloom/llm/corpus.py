@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.functions import named
+from clickloom.llm.words import SLICE_BYTES
 from clickloom.session import SEED, session_settings
 from clickloom.sources.storage import materialize, scratch_folder, scratch_scope
 
@@ -16,6 +17,8 @@ MAX_LABELLED_ROWS = 1_000_000
 GROUPS_PER_TASK = 32
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# An Arrow batch is held several times over outside the heap, and by default it takes up to 64 MB of text.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 _MAX_CLASSES = 1_000
 
 
@@ -57,9 +60,15 @@ def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
     return rows.repartitionById(tasks, column).groupBy(column)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send texts to Python in small batches, unless the session has been given a size for them."""
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Store a step in the shared folder and free the shuffle files that produced it."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES | _SMALL_BATCHES):
         return materialize(rows, folder)
 
 

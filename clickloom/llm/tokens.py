@@ -19,11 +19,12 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# A worker remembers words in a table of this many slots and their ids in one array, 64 MB each.
-_WORD_SLOTS = 1 << 22
+# A worker remembers words in a table of this many slots and their ids in one array, about 32 MB each.
+_WORD_SLOTS = 1 << 21
 _REMEMBERED_IDS = 1 << 24
 _WORD = np.dtype([("hash", "<u8"), ("start", "<i4"), ("count", "<i4")])
 _TEXTS_PER_CALL = 256
+_SLICE_BYTES = 1 << 19
 # Latin-1 letters, then punctuation that a word-level tokenizer splits off.
 _PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)$"
 _PROBE = "It's  THE Café,\tthe café!!\n 42 x.y (Ünï) é? a.,;:!?#$%&* b"
@@ -53,7 +54,15 @@ class TextEncoder:
         return self._look_up(texts, self._encode_variants) if self.by_word else self._encode_whole(texts)
 
     def _forget(self) -> None:
-        self._words, self._ids = np.zeros(_WORD_SLOTS, _WORD), np.empty(0, ID_TYPE)
+        self._words = np.zeros(_WORD_SLOTS, _WORD)
+        self._ids = np.empty(0, np.uint16)
+
+    def _remember(self, ids: np.ndarray) -> None:
+        """Append in place, and in two bytes per id for as long as all fit."""
+        known = len(self._ids)
+        self._ids = self._ids.astype(np.result_type(self._ids, np.min_scalar_type(ids.max(initial=0))), copy=False)
+        self._ids.resize(known + len(ids), refcheck=False)
+        self._ids[known:] = ids
 
     def _encode_whole(self, texts: pa.Array) -> Encoded:
         ids, counts = [np.empty(0, ID_TYPE)], []
@@ -82,11 +91,11 @@ class TextEncoder:
         new = unknown[examples]
         ids, counts = learn(words.strings(new))
         learned = np.rec.fromarrays((hashes[new], len(self._ids) + bounds_of(counts)[:-1], counts), dtype=_WORD)
-        self._ids = np.concatenate((self._ids, ids))
+        self._remember(ids)
         self._words[slots[new]], entries[unknown] = learned, learned[numbers]
 
         counts = entries["count"].astype(np.int64)
-        return self._ids[ranges(entries["start"], counts)], reduce_lists(np.add, counts, words.bounds)
+        return self._ids[ranges(entries["start"], counts)].astype(ID_TYPE), reduce_lists(np.add, counts, words.bounds)
 
 
 def _worker_encoder(shared: SimpleNamespace) -> TextEncoder:
@@ -113,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _SLICE_BYTES):
             ids, counts = _worker_encoder(shared.value).encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-counts // capacity)

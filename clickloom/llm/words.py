@@ -42,9 +42,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` holds about ``limit`` bytes."""
+    """The same rows in batches whose column ``text`` holds about ``limit`` bytes.
+
+    Workers outlive their tasks, so at the end the memory that they no longer use goes back to the system.
+    """
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class Words:

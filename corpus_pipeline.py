@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import settle_last
+from clickloom.llm.corpus import prefer_small_batches, settle_last
 from clickloom.llm.decontamination import drop_contaminated
 from clickloom.llm.jaccard import drop_near_duplicates
 from clickloom.llm.queries import packing_plan, read_table, training_labels
@@ -21,6 +21,7 @@ from clickloom.llm.toxicity import drop_toxic, learn_lexicon
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learned from the folder's labelled documents, scores at 0.5 or more."""
+    prefer_small_batches(spark)
     labelled = read_table(spark, sf_dir, "documents")
     return drop_toxic(docs, learn_lexicon(labelled, training_labels(spark, sf_dir, "toxic")))
 
@@ -32,6 +33,7 @@ def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 or more words that occur earlier, update ``n_chars``, and drop what is cut to nothing."""
+    prefer_small_batches(spark)
     others = F.struct(F.lit(0).alias("text"), *(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias("row")))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
