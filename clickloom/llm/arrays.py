@@ -98,3 +98,9 @@ def byte_strings(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     """The stretches of ``data`` between consecutive byte ``bounds``, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def release_memory() -> None:
+    """Give the memory of freed arrays back to the system. A worker would otherwise keep it for later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

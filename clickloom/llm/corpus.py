@@ -14,11 +14,15 @@ from clickloom.sources.storage import materialize, scratch_folder, scratch_scope
 
 MAX_LABELLED_ROWS = 1_000_000
 # A task holds one group at a time, and works through up to this many.
-GROUPS_PER_TASK = 32
+GROUPS_PER_TASK = 64
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# An Arrow batch is held several times over outside the heap, and by default it takes up to 64 MB of text.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+# Spark's batches suit short rows: 4,096 of them in a scan, and up to 64 MB, copied several times, for Python.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
+_TASKS_PER_PARTITION = 3
 _MAX_CLASSES = 1_000
 
 
@@ -56,12 +60,12 @@ def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
 
 def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
     """Group by a column of ``count`` numbers from 0, dealing the groups out to tasks in turn."""
-    tasks = min(parts_for(rows.sparkSession, count, GROUPS_PER_TASK), count)
-    return rows.repartitionById(tasks, column).groupBy(column)
+    tasks = _TASKS_PER_PARTITION * parts_for(rows.sparkSession, count, _TASKS_PER_PARTITION * GROUPS_PER_TASK)
+    return rows.repartitionById(min(tasks, count), column).groupBy(column)
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """From now on send texts to Python in small batches, unless the session has been given a size for them."""
+    """From now on read texts and send them to Python in small batches, unless the session sets their sizes."""
     for key, value in _SMALL_BATCHES.items():
         spark.conf.set(key, spark.conf.get(key, value))
 

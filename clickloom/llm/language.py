@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 # The model is broadcast and takes 1 MB per language.
 MAX_LANGUAGES = 256
 
+# A slice takes as many steps as its longest text has words, so larger slices are cheaper.
+_SLICE_BYTES = 2 << 20
 _RESULT = "language string, confidence double, segments array<struct<language: string, start: int, stop: int>>"
 
 
@@ -105,6 +107,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf(_RESULT)
     def identify(texts: pa.Array) -> pa.Array:
         local_model = LanguageModel(languages, ChainModel(weights.value, transitions))
-        return pa.concat_arrays([_identify(texts[rows], local_model) for rows in text_slices(texts)])
+        return pa.concat_arrays([_identify(texts[rows], local_model) for rows in text_slices(texts, _SLICE_BYTES)])
 
     return with_fields(docs, identify("text"), _RESULT)

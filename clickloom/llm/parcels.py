@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from clickloom.functions import extend
-from clickloom.llm.arrays import bounds_of, order_by, portions, run_bounds
+from clickloom.llm.arrays import bounds_of, order_by, portions, release_memory, run_bounds
 from clickloom.llm.corpus import GROUPS_PER_TASK, numbered_groups, parts_for
 
 PARCELS = "destination int, records int, parcel binary"
@@ -86,6 +86,7 @@ class Route:
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The records of delivered parcels, in no particular order."""
+        release_memory()
         return _decompress(parcels, self.layout.itemsize).view(self.layout).ravel()
 
     def _split(self, parcels: DataFrame, span: int) -> DataFrame:

@@ -18,7 +18,7 @@ from clickloom.llm.corpus import numbered_groups, text_parts
 from clickloom.llm.parcels import PARCELS, Route
 from clickloom.llm.words import CASELESS, RollingHash, Words
 
-BLOCK_TEXT_BYTES = 6 << 20
+BLOCK_TEXT_BYTES = 3 << 20
 
 _COUNT = np.dtype([("key", "<u4"), ("count", "<i4"), ("block", "<i4")])
 _TOTAL = np.dtype([("key", "<u8"), ("count", "<i8")])
@@ -63,7 +63,7 @@ def with_document_frequencies(
 ) -> DataFrame:
     """Apply ``describe`` to each block's sets and the corpus-wide document frequency of each of their shingles.
 
-    Shingles are counted by bucket and 32 bits, so about one in 5,000 also gets another's count. Such a
+    Shingles are counted by bucket and 32 bits, so about one in 10,000 also gets another's count. Such a
     frequency is never too low, and it is the same wherever the shingle occurs.
     """
     parts = text_parts(docs, BLOCK_TEXT_BYTES)

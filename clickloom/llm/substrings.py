@@ -31,8 +31,8 @@ from clickloom.llm.corpus import identified, settle, text_parts, with_fields
 from clickloom.llm.parcels import PARCELS, Route
 from clickloom.llm.words import VERBATIM, WHITE_SPACE, RollingHash, Words, text_batches, text_slices
 
-# One bucket receives the windows of this much text: about a million, and four million at most.
-BUCKET_TEXT_BYTES = 8 << 20
+# One bucket receives the windows of this much text: about half a million, and two million at most.
+BUCKET_TEXT_BYTES = 4 << 20
 
 # A window that is yet to be compared has no ``stop``. With one, it is an interval already known to repeat.
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u2"), ("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])

@@ -10,10 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from clickloom.llm.arrays import bounds_of, byte_strings, owners, portions, ranges, scramble
+from clickloom.llm.arrays import bounds_of, byte_strings, owners, portions, ranges, release_memory, scramble
 
 # Tasks work on about this much text at a time, which bounds their memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ROW_BYTES = 64
 _SPACE = 0x20
@@ -42,14 +42,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` holds about ``limit`` bytes.
-
-    Workers outlive their tasks, so at the end the memory that they no longer use goes back to the system.
-    """
+    """The same rows in batches whose column ``text`` holds about ``limit`` bytes."""
+    release_memory()
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    release_memory()
 
 
 class Words:
