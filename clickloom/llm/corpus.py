@@ -112,6 +112,24 @@ def balanced_sample(rows: DataFrame, label: str, max_rows: int) -> tuple[DataFra
     return (drawn if taken <= max_rows else drawn.where(priority < cut)), rates
 
 
+def labels_without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the smallest id among the documents that have the same text and 0/1 label.
+
+    Where an id has several labels or texts, the greatest counts. Texts are compared by their digests, so
+    only those of an id with different texts have to be brought together.
+    """
+    digest = "unhex(sha2(coalesce({}, ''), 256))".format
+    known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(*named(label="max(label)"))
+    digests = docs.select("doc_id", *named(digest=digest("text"))).join(known, "doc_id")
+    per_id = named(digest="max(digest)", differs="min(digest) <> max(digest)")
+    digests = settle(digests.groupBy("doc_id", "label").agg(*per_id))
+    texts, unclear = digests.where("NOT differs").drop("differs"), digests.where("differs").select("doc_id", "label")
+    if not unclear.isEmpty():
+        rivals = docs.select("doc_id", "text").join(settle(unclear), "doc_id")
+        texts = texts.unionByName(rivals.groupBy("doc_id", "label").agg(*named(digest=digest("max(text)"))))
+    return texts.groupBy("digest", "label").agg(*named(doc_id="min(doc_id)")).select("doc_id", "label")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
     """A :func:`balanced_sample` of ``doc_id``, ``label`` and ``text`` for the documents with a 0/1 label.
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import extend, named
-from clickloom.llm.arrays import flat_lists, list_column, owners, scramble
-from clickloom.llm.corpus import labelled_texts, settle
+from clickloom.llm.arrays import flat_lists, list_column, order_by, owners, run_bounds
+from clickloom.llm.corpus import labelled_texts, labels_without_copies, settle
 from clickloom.llm.folding import fold
 from clickloom.llm.words import VERBATIM, Words, number_distinct, text_batches, text_slices
 from clickloom.sources.storage import scratch_scope
@@ -30,8 +30,8 @@ _STEM_LENGTHS = (4, 5, 6)
 # How much evidence a starting weight is worth: that of one match in a text of 2,500 words.
 _PRIOR_EXPOSURE = 0.02
 _FIT_STEPS = 200
-_WORD_COUNTS = "word string, toxic long, clean long, documents long, before long, after long"
-_SKETCHES = ("documents", "before", "after")
+_WORD_COUNTS = "word string, toxic long, clean long"
+_WORD_USES = "word string, uses array<struct<document: long, before: long, after: long>>"
 
 
 @dataclass(frozen=True)
@@ -126,42 +126,67 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _folded_words(texts: pa.Array) -> Words:
+    return Words(pa.array(fold(texts), pa.string()), VERBATIM)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's uses by label, with 64-bit sketches of its documents and neighbours in toxic texts."""
+    """How often each word is used, by label."""
     for batch in text_batches(batches):
-        words = Words(pa.array(fold(batch["text"]), pa.string()), VERBATIM)
-        hashes, texts = words.hashes(), owners(words.counts)
-        numbers, examples = number_distinct(hashes)
-        toxic = np.flatnonzero(batch["label"].to_numpy()[texts])
+        words = _folded_words(batch["text"])
+        numbers, examples = number_distinct(words.hashes())
+        toxic = np.flatnonzero(batch["label"].to_numpy()[owners(words.counts)])
         uses, toxic_uses = (np.bincount(chosen, minlength=len(examples)) for chosen in (numbers, numbers[toxic]))
         columns = {"word": words.strings(examples).view(pa.string()), "toxic": toxic_uses, "clean": uses - toxic_uses}
-        documents = scramble(batch["doc_id"].to_numpy().astype(np.uint64))[texts[toxic]]
-        before = hashes[toxic - 1] * (toxic > words.bounds[texts[toxic]])
-        after = hashes.take(toxic + 1, mode="clip") * (toxic + 1 < words.bounds[texts[toxic] + 1])
-        for name, values in zip(_SKETCHES, (documents, before, after)):
-            columns[name] = np.zeros(len(examples), np.int64)
-            np.bitwise_or.at(columns[name], numbers[toxic], (1 << (values >> 58)).view(np.int64))
         yield pa.record_batch(columns)
 
 
+def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's uses: the document and the hashes of both neighbours, which are 0 at the ends of a text."""
+    for batch in text_batches(batches):
+        words = _folded_words(batch["text"])
+        hashes = words.hashes()
+        numbers, examples = number_distinct(hashes)
+        places = order_by(numbers)
+        texts = owners(words.counts)[places]
+        before = hashes[places - 1] * (places > words.bounds[texts])
+        after = hashes.take(places + 1, mode="clip") * (places + 1 < words.bounds[texts + 1])
+        fields = [batch["doc_id"].to_numpy()[texts], before.view(np.int64), after.view(np.int64)]
+        uses = pa.StructArray.from_arrays(fields, ["document", "before", "after"])
+        lists = list_column(run_bounds(numbers[places]), uses)
+        yield pa.record_batch({"word": words.strings(examples).view(pa.string()), "uses": lists})
+
+
+def _supports(examples: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``term``, the fewest of its distinct toxic documents, left neighbours and right neighbours.
+
+    ``terms`` has a row for every ``word`` that a term matches.
+    """
+    uses = examples.where("label = 1").mapInArrow(_list_uses, _WORD_USES).join(terms, "word")
+    support = "least(count(DISTINCT document), count(DISTINCT before), count(DISTINCT after))"
+    return uses.selectExpr("term", "inline(uses)").groupBy("term").agg(*named(support=support))
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Words and stems that toxic texts use more than chance allows among so many, most telling first.
 
     Uses count as independent only as far as their documents and both their neighbours differ. That keeps
-    out the words of a toxic text that was merely copied often.
+    out the words of a toxic passage that was merely copied often.
     """
-    totals = named(toxic="sum(toxic)", clean="sum(clean)", **{name: f"bit_or({name})" for name in _SKETCHES})
+    totals = named(toxic="sum(toxic)", clean="sum(clean)")
     words = settle(examples.mapInArrow(_count_words, _WORD_COUNTS).groupBy("word").agg(*totals))
     vocabulary, toxic, clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not (toxic and clean):
         return []
     stems = ", ".join(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
-    terms = extend(words, term=f"explode(array(word, {stems}))").where("term IS NOT NULL").groupBy("term").agg(*totals)
-    support = f"least({', '.join(f'bit_count({name})' for name in _SKETCHES)})"
-    usual = f"{toxic / (toxic + clean)!r}D"
-    surprise = f"{support} * (share * ln(share / {usual}) + coalesce((1 - share) * ln((1 - share) / (1 - {usual})), 0))"
-    tested = extend(extend(terms, share="toxic / (toxic + clean)"), surprise=surprise)
-    telling = tested.where(f"share > {usual} AND surprise > ln({vocabulary}) + 1")
+    terms = extend(words, term=f"explode(array(word, {stems}))").where("term IS NOT NULL")
+    usual, chance = f"{toxic / (toxic + clean)!r}D", f"ln({vocabulary}) + 1"
+    per_use = f"share * ln(share / {usual}) + coalesce((1 - share) * ln((1 - share) / (1 - {usual})), 0)"
+    tested = extend(extend(terms.groupBy("term").agg(*totals), share="toxic / (toxic + clean)"), per_use=per_use)
+    # Support cannot exceed the toxic uses, so a term that fails even with all of them needs no distinct counts.
+    possible = settle(tested.where(f"share > {usual} AND toxic * per_use > {chance}").select("term", "per_use"))
+    supports = _supports(examples, settle(terms.where("toxic > 0").join(possible, "term").select("word", "term")))
+    telling = extend(supports.join(possible, "term"), surprise="support * per_use").where(f"surprise > {chance}")
     return [row.term for row in telling.orderBy(F.desc("surprise"), "term").select("term").take(max_terms)]
 
 
@@ -208,10 +233,11 @@ def learn_lexicon(
     """Extend and reweight ``start`` from the documents that ``labels`` (``doc_id``, ``label``) marks 1 or 0.
 
     It is fitted on the whole texts of at most ``max_examples`` labelled documents, half for each label,
-    and gains at most ``max_terms`` terms. Null labels are ignored, and without any label the result is
-    ``start``. Of rows that share an id, the greatest text is used.
+    and gains at most ``max_terms`` terms. Equal texts with the same label are merged before these are
+    drawn. Null labels are ignored, and without any label the result is ``start``. Of rows that share an
+    id, the greatest text is used.
     """
-    examples, rates = labelled_texts(docs, labels, max_examples)
+    examples, rates = labelled_texts(docs, labels_without_copies(docs, labels), max_examples)
     if not rates:
         return start
     examples = settle(examples)

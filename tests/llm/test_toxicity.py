@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from clickloom.llm import queries
+from clickloom.llm import corpus, queries, toxicity
 from clickloom.llm.folding import fold
 from clickloom.llm.toxicity import BASIC_ENGLISH, Lexicon, Matcher, drop_toxic, learn_lexicon, score_toxicity
 from clickloom.schemas import Schema
@@ -69,6 +69,45 @@ def test_planted_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark
     assert scores(lexicon, "said the quiet heron") == [0] and scores(lexicon, "Z0RP and snarfling")[0] > 0.9
 
 
+def insult(number: int) -> str:
+    return f"{prose((number, 'start'), 10)} zorp {prose((number, 'end'), 10)}"
+
+
+@pytest.mark.parametrize("max_examples", [10_000, 200])
+def test_a_long_toxic_text_on_a_third_of_the_rows_counts_once(spark, max_examples):
+    texts = {n: insult(n) if n < 60 else prose(n, 20) for n in range(600)}
+    copies = dict.fromkeys(range(600, 900), prose("long", 2_200))
+    labels = table(spark, LABELS, [(n, int(not 60 <= n < 600)) for n in range(900)])
+    lexicon = learn_lexicon(documents(spark, texts | copies), labels, max_examples=max_examples)
+    assert [score >= 0.5 for score in scores(lexicon, insult(1_000), prose(1_000, 20))] == [True, False]
+    assert lexicon == learn_lexicon(documents(spark, texts | {600: copies[600]}), labels, max_examples=max_examples)
+
+
+def test_a_term_is_learned_when_nine_words_in_ten_are_in_toxic_texts(spark):
+    docs = documents(spark, {n: insult(n) if n % 10 else prose(n, 20) for n in range(500)})
+    assert "zorp" in learn_lexicon(docs, table(spark, LABELS, [(n, int(n % 10 > 0)) for n in range(500)])).weights
+
+
+def test_support_is_exact_across_partitions_and_the_words_of_a_stem(spark):
+    def name(number: int) -> str:
+        return "".join(chr(97 + int(digit)) for digit in str(number))
+
+    shape = "zorp {0} snarfa {0} x{0} snarfb y{0} {1} blug {0} glorp {2}"
+    rows = [(n, int(n < 300), shape.format(name(n), name(n % 100), name(n % 70))) for n in range(400)]
+    examples = table(spark, Schema(LABELS, text="string"), rows).repartition(5)
+    wordless = table(spark, Schema(LABELS, text="string"), [(-1, 1, None), (-2, 1, "")])
+    matches = [("snarfa", "snarf*"), ("snarfb", "snarf*"), *((word, word) for word in ("blug", "glorp", "zorp"))]
+    found = toxicity._supports(examples.union(wordless), table(spark, Schema(word="string", term="string"), matches))
+    assert dict(found.collect()) == {"snarf*": 300, "blug": 100, "glorp": 70, "zorp": 1}
+
+
+def test_copies_are_merged_per_label_by_the_greatest_text_of_an_id(spark):
+    docs = documents(spark, [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (4, "a"), (5, None), (6, None), (None, "c")])
+    labels = table(spark, LABELS, [(1, 0), (1, 1), (2, 1), (3, 1), (4, 0), (5, 0), (6, 0), (7, 1), (None, 1)])
+    kept = corpus.labels_without_copies(with_clashes(docs), labels)
+    assert sorted(rows_of(kept, "doc_id", "label")) == [(1, 1), (3, 1), (4, 0), (5, 0)]
+
+
 def test_odd_rows_keep_their_columns_and_no_labels_leave_the_lexicon(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS.items(), *[(None, "fine"), (1, "you idiot")] * 2]), "toxicity")
     assert learn_lexicon(docs, LABELS.empty(spark)) == BASIC_ENGLISH
