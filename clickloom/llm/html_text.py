@@ -3,14 +3,15 @@
 The standard library's parser streams a page into lines, one per block of text, however its source is
 wrapped. Each line gets a ratio of text to tags. The ratios are smoothed with a Gaussian and split into
 two clusters by a threshold. The elements that hold the dense lines are the content regions, and they are
-kept whole, so that headings and short paragraphs stay with their article.
+kept whole, so that headings and short paragraphs stay with their article. Sibling sections that follow
+each other are one region.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ _VOID = _words("area base br col embed hr img input link meta param source track
 _UNSEEN = _words("audio button canvas iframe noscript object script select style svg template textarea title video")
 _FURNITURE = _words("aside dialog footer form header menu nav")
 _CONTAINERS = _words("article body center div html main section td")
+_SECTIONS = _words("div section")
 _BLOCKS = (_CONTAINERS | _FURNITURE) | _words(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend "
     "li ol p pre summary table tbody tfoot th thead tr ul"
@@ -49,7 +51,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-# A further region is content if it has this share of the dense text of the largest one.
+# A further region, or run of sections, is content if it has this share of the dense text of the largest region.
 _REGION_SHARE = 0.3
 # So many lines of links in a row are a menu, even within a region.
 _MENU_LINES = 3
@@ -225,8 +227,44 @@ def _dense_chars(lines: list[_Line], eligible: list[bool]) -> list[int]:
     return (chars * (upper_cluster(smooth(ratios)) | (ratios == ratios.max()))).tolist()
 
 
-def _content_regions(lines: list[_Line], regions: list[_Element], dense_chars: list[int]) -> set[_Element]:
-    """The regions that hold much of the dense text, preferring those that the page marks as its article."""
+def _section_runs(
+    lines: list[_Line], regions: list[_Element], eligible: list[bool], dense_chars: list[int]
+) -> dict[_Element, _Element]:
+    """Maps each region with dense text to the first in its run of adjacent sibling sections, or else to itself.
+
+    Only links and sparse text without a heading part two sections. A wrapper that adds no more than a
+    heading stands for the section in it.
+    """
+    parting = (
+        seen and not (chars or line.is_prose and (line.is_heading or lines[line.container.first].is_heading))
+        for line, seen, chars in zip(lines, eligible, dense_chars)
+    )
+    partings, wrappers, runs = list(accumulate(parting, initial=0)), {}, {}
+    firsts = {region: region for region, chars in zip(regions, dense_chars) if chars}
+    for region in firsts:
+        if region.tag in _SECTIONS:
+            section = region
+            while section not in wrappers and _is_wrapped(lines, section):
+                section = section.container
+            section = wrappers[region] = wrappers.get(section, section)
+            first = runs.get((section.container, partings[section.first]), region)
+            firsts[region] = runs[section.container, partings[section.stop]] = first
+    return firsts
+
+
+def _is_wrapped(lines: list[_Line], section: _Element) -> bool:
+    outer = section.container
+    above = (lines[number] for number in range(outer.first, section.first))
+    return outer.tag in _SECTIONS and outer.stop == section.stop and all(line.is_heading for line in above)
+
+
+def _content_regions(
+    lines: list[_Line], regions: list[_Element], eligible: list[bool], dense_chars: list[int]
+) -> dict[_Element, _Element]:
+    """The regions whose run holds much of the dense text, each with the first of that run.
+
+    Those that the page marks as its article are preferred.
+    """
     sizes, direct = Counter(), Counter()
     for line, region, chars in zip(lines, regions, dense_chars):
         if chars:
@@ -234,13 +272,19 @@ def _content_regions(lines: list[_Line], regions: list[_Element], dense_chars: l
             direct[region] += chars * (line.container is region)
     articles = Counter({region: size for region, size in sizes.items() if region.tag in ("article", "main")})
     if articles.total() >= _REGION_SHARE * sizes.total():
-        sizes = articles
+        # Without an article, the sections of the main element go on with its own text.
+        mains = set() if any(region.tag == "article" for region in articles) else set(articles)
+        sizes = articles | Counter({region: size for region, size in sizes.items() if region.container in mains})
     if not sizes:
-        return set()
+        return {}
     # Boxes of one line each around the largest region are the page's frame, so they do not add up.
     ((largest, most),) = sizes.most_common(1)
     counted = {region: direct[region] if region.encloses(largest) else size for region, size in sizes.items()}
-    return {region for region, size in counted.items() if size >= _REGION_SHARE * most}
+    firsts, totals = _section_runs(lines, regions, eligible, dense_chars), Counter()
+    for region, size in counted.items():
+        totals[firsts[region]] += size
+    large = {first for first, total in totals.items() if total >= _REGION_SHARE * most}
+    return {region: firsts[region] for region, size in counted.items() if size and firsts[region] in large}
 
 
 def _opening(lines: list[_Line], region: _Element, start: int) -> int:
@@ -256,10 +300,10 @@ def _opening(lines: list[_Line], region: _Element, start: int) -> int:
 
 def _content(lines: list[_Line]) -> list[str]:
     eligible, regions = _without_furniture(lines), [_region_of(line) for line in lines]
-    chosen, extents = _content_regions(lines, regions, _dense_chars(lines, eligible)), {}
+    chosen, extents = _content_regions(lines, regions, eligible, _dense_chars(lines, eligible)), {}
     for number, (line, region) in enumerate(zip(lines, regions)):
         if region in chosen and eligible[number] and line.is_prose:
-            extents[region] = (extents.get(region, (number,))[0], number + 1)
+            extents[chosen[region]] = (extents.get(chosen[region], (number,))[0], number + 1)
     inside = np.zeros(len(lines), bool)
     for region, (start, stop) in extents.items():
         inside[_opening(lines, region, start) : stop] = True

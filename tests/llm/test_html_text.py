@@ -48,6 +48,44 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+SECTIONS = [
+    "<section><h2>{}</h2>{}</section>",
+    "<div><h2>{}</h2>{}</div><aside>Elsewhere</aside>",
+    "<section><div><h2>{}</h2>{}</div></section>",
+    "<section><h2>{}</h2><div>{}</div></section>",
+]
+
+
+def in_sections(section: str, lengths: tuple[int, ...]) -> tuple[str, list[str]]:
+    """A story whose sections have so many paragraphs each, and its blocks."""
+    parts = [[f"Part {n}", *(prose((n, k), 60) for k in range(length))] for n, length in enumerate(lengths)]
+    markup = "".join(section.format(title, "".join(f"<p>{text}</p>" for text in texts)) for title, *texts in parts)
+    return markup, [block for part in parts for block in part]
+
+
+@pytest.mark.parametrize("section", SECTIONS)
+@pytest.mark.parametrize("lengths", [(10, 1, 10), (2, 10, 2), (10, 1, 1, 1, 10)])
+@pytest.mark.parametrize("frame", ["body", "main", "div"])
+def test_short_sections_stay_with_their_story(section, lengths, frame):
+    story, blocks = in_sections(section, lengths)
+    assert main_text(f"{FURNITURE}<{frame}>{story}</{frame}>{LINKS}").split("\n") == blocks
+
+
+def test_a_short_section_stays_on_a_page_that_holds_only_the_story():
+    story, blocks = in_sections(SECTIONS[0], (10, 1, 10))
+    assert main_text(story).split("\n") == blocks
+
+
+def test_sections_go_on_with_the_text_of_the_main_element():
+    story, blocks = in_sections(SECTIONS[0], (3, 1))
+    assert main_text(f"{FURNITURE}<main>{STORY}{story}</main>").split("\n") == BLOCKS + blocks
+
+
+def test_a_menu_ends_a_run_and_a_long_run_crowds_out_no_other_region():
+    (story, blocks), (sequel, more), (box, _) = (in_sections(SECTIONS[0], n) for n in [(10, 10, 10), (5,), (2,)])
+    assert main_text(LINKS.join([story, sequel, box])).split("\n") == blocks + more
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> caf&eacute;\n\t&amp;&nbsp;&#x74;e<b>a</b> <a href=x>here</a><p><b>one<br>two &lt;p&gt;<li>three"
     assert main_text(page) == "café & tea here\none\ntwo <p>\nthree"
