@@ -1,7 +1,7 @@
 """Feature tables that take new events without going back to the old ones.
 
 A distinct count cannot be updated from the earlier count alone. So each table keeps its facts
-beside it: partial totals per key and distinct value. A batch of events adds its own facts, and
+beside it: each key's partial totals and distinct values. A batch of events adds its own facts, and
 only the keys that it touches are totalled again. Facts are laid out by key, so a batch reads only
 the parts that hold its keys, and every so often those of all batches are merged into one set.
 """
@@ -15,7 +15,7 @@ from clickloom.functions import extend
 from clickloom.operators.events import clean_events
 from clickloom.operators.profiles import REACH, RFM, USER, observed_events, with_rfm_measures
 from clickloom.operators.sessions import SESSION, SESSION_COLUMNS, TRAINING, described_sessions
-from clickloom.operators.skew import Lookup
+from clickloom.operators.skew import Lookup, skew_sample
 from clickloom.operators.summary import Summary
 from clickloom.schemas import EVENT, Schema
 from clickloom.sources.batches import HashedTable, KeyedTable
@@ -55,17 +55,23 @@ class IncrementalTotals:
             return
         if (begun := self._newest("facts")) not in (last, batch):
             raise ValueError(f"batch {begun} broke off and must be applied before batch {batch}")
-        new.write(self._summary.facts(events, self._keys))
-        facts, history = new.read(), self._history()
+        new.write(self._summary.dense_facts(events, self._keys))
+        history = self._history()
         with scratch_scope():
-            if last >= 0:
-                slots, touched = new.slots_of(facts), extend(facts.select(*self._keys).distinct(), touched="true")
-                nearby = reduce(DataFrame.union, (stored.read(slots) for stored in history))
-                facts = self._summary.merge(Lookup(touched, self._keys).attach(nearby).where("touched"), self._keys)
-            self.table.upsert(self._summary.totals(facts, self._keys), batch)
+            totals = self._touched_totals(new, history) if last >= 0 else self._summary.totals(new.read(), self._keys)
+            self.table.upsert(totals, batch)
         if len(history) >= BATCHES_PER_COMPACTION:
             everything = reduce(DataFrame.union, (stored.read() for stored in history))
-            self._facts("compacted", batch).write(self._summary.merge(everything, self._keys))
+            self._facts("compacted", batch).write(self._summary.over_facts().dense_facts(everything, self._keys))
+
+    def _touched_totals(self, new: HashedTable, history: list[HashedTable]) -> DataFrame:
+        """The totals over all batches of the keys that occur in the new one."""
+        facts = new.read()
+        slots = new.slots_of(facts)
+        touched = Lookup(extend(facts.select(*self._keys).distinct(), touched="true"), self._keys)
+        nearby = reduce(DataFrame.union, (stored.read(slots) for stored in history))
+        needed = touched.attach(touched.candidates(nearby)).where("touched")
+        return self._summary.over_facts().aggregate(needed, self._keys, skew_sample(nearby))
 
 
 class SessionFeatureTable:

@@ -7,11 +7,13 @@ planning and row conversion every time.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from clickloom.models.matrices import as_list, to_matrix
@@ -20,6 +22,8 @@ MAX_SHARD_ROWS = 250_000
 _MIN_SHARD_ROWS = 8_000
 _SMALL_TABLE_SHARDS = 8
 _REDUCE_FAN_IN = 64
+# Up to this size, the results of all shards of a pass are not worth a shuffle.
+_COLLECTED_BYTES = 1 << 20
 
 
 def shard_count(rows: int) -> int:
@@ -32,6 +36,24 @@ def _added(left: Sequence, right: Sequence) -> list:
     return [first + second for first, second in zip(left, right, strict=True)]
 
 
+def _added_on_executors(results: RDD) -> RDD:
+    """Add up one result per partition to a single one, in stages. A fixed order keeps the rounding the same."""
+
+    def numbered(number: int, found: Iterator[Sequence]) -> Iterator[tuple[int, Sequence]]:
+        return ((number, result) for result in found)
+
+    def added_in_order(group: Iterator[tuple[int, Sequence]]) -> Iterator[Sequence]:
+        if ordered := sorted(group, key=itemgetter(0)):
+            yield reduce(_added, (result for _, result in ordered))
+
+    count = results.getNumPartitions()
+    while count > 1:
+        count = math.ceil(count / _REDUCE_FAN_IN)
+        groups = results.mapPartitionsWithIndex(numbered).partitionBy(count, lambda number: number // _REDUCE_FAN_IN)
+        results = groups.mapPartitions(added_in_order)
+    return results
+
+
 class Shards:
     """Rows dealt out by the hash of a unique key, each shard packed into one Python object.
 
@@ -60,7 +82,7 @@ class Shards:
         dealt = rows.repartition(count, *key).sortWithinPartitions(*key).select(as_list(columns))
         packed = dealt.mapInArrow(to_bytes, "bytes binary").rdd.mapPartitionsWithIndex(to_shard)
         self._cached = [packed.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._reduce_depth = math.ceil(math.log(count, _REDUCE_FAN_IN))
+        self._result_bytes = 0
 
     def __enter__(self) -> "Shards":
         return self
@@ -73,8 +95,15 @@ class Shards:
             self._cached.pop(0).unpersist()
 
     def total(self, measure: Callable[[Any], Sequence]) -> Sequence:
-        """One pass: the item-by-item sum of the numbers or arrays measured on each shard."""
-        result = self._cached[-1].map(measure).treeReduce(_added, self._reduce_depth)
+        """One pass: the item-by-item sum of the numbers or arrays measured on each shard.
+
+        The executors add the results up, so the driver receives one however many shards there are.
+        That takes a further stage, which is left out where earlier passes have shown them to be small.
+        """
+        results = self._cached[-1].map(measure)
+        are_small = 0 < self._result_bytes * results.getNumPartitions() <= _COLLECTED_BYTES
+        result = reduce(_added, (results if are_small else _added_on_executors(results)).collect())
+        self._result_bytes = max(self._result_bytes, sum(np.asarray(item).nbytes for item in result))
         self._release(keep=1)
         return result
 

@@ -7,7 +7,10 @@ import pytest
 from clickloom.jobs import incremental
 from clickloom.jobs.incremental import SessionFeatureTable, UserActivityTable
 from clickloom.jobs.scoring import backfill_scores
+from clickloom.operators import skew
+from clickloom.operators.sessions import session_features
 from clickloom.operators.skew import Lookup
+from clickloom.operators.summary import Summary
 from clickloom.sources.batches import HashedTable
 from tests.support import at, event_log, rows_of
 
@@ -18,6 +21,18 @@ def events_of(spark, *rows):
     return event_log(spark, [dict(zip(("user_session", "event_type", "product_id"), row)) for row in rows])
 
 
+def views_of(spark, sessions: int, each: int):
+    """Views in which no session repeats a product, a category or a brand."""
+    return spark.range(sessions * each).selectExpr(
+        f"string(id % {sessions}) AS user_session",
+        "'view' AS event_type",
+        f"id div {sessions} AS product_id",
+        "string(product_id) AS category_code",
+        "string(product_id) AS brand",
+        "double(product_id) AS price",
+    )
+
+
 def test_a_batch_rewrites_only_its_sessions_and_counts_once(spark, tmp_path):
     first = events_of(spark, ("a", "view", 1), ("b", "purchase", 1), ("c", "view", 1), ("d", "view", 1))
     second = events_of(spark, ("a", "view", 1), ("b", "view", 2), ("c", "purchase", 3))
@@ -48,6 +63,31 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store_which_is_compacted(sp
     assert rows_of(table.read().where("n <> 2"), "user_session", "n", "np") == [("7", 3, 2)]
 
 
+def test_products_categories_and_brands_share_their_rows_of_facts(spark, tmp_path):
+    SessionFeatureTable(spark, str(tmp_path)).merge(views_of(spark, 100, 5), 0)
+    assert spark.read.parquet(str(tmp_path / "facts" / "batch=0")).count() == 500
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_facts_of_its_sessions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    shuffled, join = [], skew.salted_join
+    monkeypatch.setattr(skew, "salted_join", lambda facts, *rest: shuffled.append(facts.count()) or join(facts, *rest))
+    table, stored, arriving = SessionFeatureTable(spark, str(tmp_path)), views_of(spark, 3_000, 2), views_of(spark, 50, 3)
+    table.merge(stored, 0)
+    table.merge(arriving, 1)
+    assert shuffled == [50 * (2 + 3)]
+    assert rows_of(table.read()) == rows_of(session_features(stored.union(arriving)))
+
+
+def test_a_store_of_plain_facts_takes_further_batches(spark, tmp_path, monkeypatch):
+    table, stored, arriving = SessionFeatureTable(spark, str(tmp_path)), views_of(spark, 20, 3), views_of(spark, 10, 4)
+    with monkeypatch.context() as plain:
+        plain.setattr(Summary, "dense_facts", Summary.facts)
+        table.merge(stored, 0)
+    table.merge(arriving, 1)
+    assert rows_of(table.read()) == rows_of(session_features(stored.union(arriving)))
+
+
 def test_idle_users_age_and_a_repeated_refresh_changes_nothing(spark, tmp_path):
     visits = [(1, 0), (2, 0), (2, 7), (3, 13), (3, 14)]
     events = event_log(spark, [{"user_id": user, "event_time": at(day * DAY), "product_id": 9} for user, day in visits])

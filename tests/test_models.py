@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from clickloom.models import network
 from clickloom.models.boosting import BoostingParams, Variant, fit_boosted_trees, fit_boosted_variants
@@ -119,6 +120,17 @@ def test_many_shards_are_summed_in_stages_to_the_same_total(planted, monkeypatch
     assert count == 80 and sums.tolist() == arrays(planted)[0].sum(axis=0).tolist()
 
 
+@pytest.mark.parametrize("shard_rows", [250, 50])
+def test_a_pass_sends_the_driver_one_total_however_many_shards_there_are(planted, monkeypatch, shard_rows):
+    monkeypatch.setattr("clickloom.models.shards.MAX_SHARD_ROWS", shard_rows)
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda results: received.append(collect(results)) or received[-1])
+    with Shards(planted, 4_000, ["id"], INPUTS, lambda number, matrix: matrix) as shards:
+        first, second = (shards.total(lambda matrix: [np.full(20_000, len(matrix) / 7)])[0] for _ in range(2))
+    assert [len(results) for results in received] == [1, 1]
+    assert first == pytest.approx(4_000 / 7) and first.tolist() == second.tolist()
+
+
 def test_sampled_rows_and_columns_still_find_the_signal(planted):
     params = replace(FEW_TREES, trees=20, row_share=0.8, column_share=0.5)
     trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, params=params)

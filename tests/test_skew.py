@@ -52,6 +52,12 @@ def test_facts_of_two_parts_merge_into_the_totals_of_the_whole(skewed, expected)
     assert rows_of(SUMMARY.totals(SUMMARY.merge(first.union(second), ["key"]), ["key"])) == expected
 
 
+def test_dense_facts_of_two_parts_give_the_totals_of_the_whole(skewed, expected):
+    first, second = (SUMMARY.dense_facts(skewed.where(f"id % 2 = {part}"), ["key"]) for part in (0, 1))
+    merged = SUMMARY.over_facts().dense_facts(first.union(second), ["key"])
+    assert rows_of(SUMMARY.totals(merged, ["key"])) == expected
+
+
 def test_a_lookup_too_large_to_broadcast_is_joined_evenly_and_exactly(spark, skewed, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
     names = spark.range(-1, 1_000).selectExpr("id AS key", "string(id) AS name")
