@@ -46,10 +46,8 @@ def _added_on_executors(results: RDD) -> RDD:
         if ordered := sorted(group, key=itemgetter(0)):
             yield reduce(_added, (result for _, result in ordered))
 
-    count = results.getNumPartitions()
-    while count > 1:
-        count = math.ceil(count / _REDUCE_FAN_IN)
-        groups = results.mapPartitionsWithIndex(numbered).partitionBy(count, lambda number: number // _REDUCE_FAN_IN)
+    while (count := results.getNumPartitions()) > 1:
+        groups = results.mapPartitionsWithIndex(numbered).repartition(math.ceil(count / _REDUCE_FAN_IN))
         results = groups.mapPartitions(added_in_order)
     return results
 

@@ -1,5 +1,6 @@
 """The learners, on planted signals and against brute-force versions."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -131,6 +132,21 @@ def test_a_pass_sends_the_driver_one_total_however_many_shards_there_are(planted
     assert first == pytest.approx(4_000 / 7) and first.tolist() == second.tolist()
 
 
+def test_folds_fitted_on_more_shards_give_the_same_trees_and_collect_no_more(planted, monkeypatch):
+    folds, params = [Variant(INPUTS * 4, f"id % 5 <> {fold}") for fold in range(5)], BoostingParams(trees=1)
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda results: received.append(collect(results)) or received[-1])
+
+    def fitted(shards: int) -> tuple[list, int]:
+        received.clear()
+        monkeypatch.setattr("clickloom.models.shards.shard_count", lambda rows: shards)
+        records = [trees.records for trees in fit_boosted_variants(planted, folds, params=params)]
+        return records, len(pickle.dumps(received))
+
+    (few_trees, few_bytes), (many_trees, many_bytes) = fitted(2), fitted(16)
+    assert many_trees == few_trees and many_bytes <= few_bytes
+
+
 def test_sampled_rows_and_columns_still_find_the_signal(planted):
     params = replace(FEW_TREES, trees=20, row_share=0.8, column_share=0.5)
     trees = fit_boosted_trees(planted.where("id < 3000"), INPUTS, params=params)
