@@ -88,11 +88,12 @@ class SessionFeatureTable:
 
     def changes_after(self, batch: int) -> DataFrame:
         """The table with each session's ``outcome`` since a batch: inserted, updated or kept."""
-        values = f"struct({', '.join(SESSION_COLUMNS[1:])})"
-        earlier = described_sessions(self._totals.table.read(before=batch + 1))
-        compared = self.read().join(earlier.selectExpr(*SESSION, f"{values} AS earlier"), SESSION, "left")
-        outcome = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {values} THEN 'kept' ELSE 'updated' END"
-        return extend(compared, outcome=outcome).drop("earlier")
+        table = self._totals.table
+        same = " AND ".join(f"{name} <=> earlier_{name}" for name in table.values)
+        # A session of nothing but purchases had totals, but was not yet in the table.
+        outcome = f"CASE WHEN coalesce(earlier_n, 0) = 0 THEN 'inserted' WHEN {same} THEN 'kept' ELSE 'updated' END"
+        compared = extend(table.read_with_earlier(before=batch + 1), outcome=outcome)
+        return described_sessions(compared).selectExpr(*SESSION_COLUMNS, "outcome")
 
 
 class UserActivityTable:
@@ -117,8 +118,8 @@ class UserActivityTable:
         cutoff = self._cutoff()
         if cutoff is None:
             raise FileNotFoundError("no profiles have been stored yet")
-        earlier = self._totals.table.read(before=cutoff.toordinal()).selectExpr(*USER, "total_events AS earlier")
-        profiles = with_rfm_measures(self._totals.table.read(), cutoff).join(earlier, USER, "left")
+        totals = self._totals.table.read_with_earlier(before=cutoff.toordinal())
+        profiles = extend(with_rfm_measures(totals, cutoff), earlier="earlier_total_events")
         return profiles.selectExpr(
             *USER,
             "total_events",

@@ -79,6 +79,15 @@ def test_a_batch_too_large_to_broadcast_shuffles_only_the_facts_of_its_sessions(
     assert rows_of(table.read()) == rows_of(session_features(stored.union(arriving)))
 
 
+def test_outcomes_take_one_shuffle_of_the_stored_totals(spark, tmp_path):
+    table = SessionFeatureTable(spark, str(tmp_path))
+    table.merge(events_of(spark, ("a", "view", 1), ("a", "purchase", 1), ("b", "view", 1)), 0)
+    table.merge(events_of(spark, ("a", "purchase", 2), ("b", "cart", 1), ("c", "view", 1), ("d", "purchase", 1)), 1)
+    changes = table.changes_after(0)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(changes, "user_session", "outcome") == [("a", "kept"), ("b", "updated"), ("c", "inserted")]
+
+
 def test_a_store_of_plain_facts_takes_further_batches(spark, tmp_path, monkeypatch):
     table, stored, arriving = SessionFeatureTable(spark, str(tmp_path)), views_of(spark, 20, 3), views_of(spark, 10, 4)
     with monkeypatch.context() as plain:

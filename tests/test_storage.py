@@ -51,6 +51,17 @@ def test_a_keyed_table_gives_the_newest_rows_across_full_batches(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "t" / "batch=2")).count() == 4
 
 
+def test_a_keyed_table_gives_earlier_values_from_beyond_a_full_batch(spark, tmp_path):
+    pairs = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], full_every=2)
+    for batch, rows in enumerate([[("a", 0), ("b", 0), (None, 0)], [("a", None)], [("c", 2)], [("b", 3)]]):
+        pairs.upsert(table(spark, PAIRS, rows), batch)
+    current = dict(rows_of(pairs.read()))
+    for before in range(5):
+        earlier = dict(rows_of(pairs.read(before)))
+        expected = {(key, value, earlier.get(key)) for key, value in current.items()}
+        assert set(rows_of(pairs.read_with_earlier(before))) == expected
+
+
 def test_snapshots_skip_a_broken_write_and_expire_only_their_own_versions(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), PAIRS).write(table(spark, PAIRS, [("a", 0)]))
     (tmp_path / "version=1").mkdir()
